@@ -94,7 +94,7 @@ def _growth_spans(counters: DataFrame) -> DataFrame:
         window.with_pane_starts(window.events(counters))
         .withColumns(
             {
-                "step": _increase(window.newer(last, "value", include_own=False), value),
+                "step": _increase(window.previous_arrival("value"), value),
                 "newer_start": window.newer(first, "sampled_at"),
                 "newer_end": window.newer(last, "sampled_at"),
                 "after_seam": window.newer(first, "value"),
@@ -105,7 +105,7 @@ def _growth_spans(counters: DataFrame) -> DataFrame:
     )
     both_parts = newer_part.withColumns(
         {
-            "step": _increase(value, window.older(last, "value")),
+            "step": _increase(value, window.next_expiry("value")),
             "older_start": window.older(last, "sampled_at"),
             "older_end": window.older(first, "sampled_at"),
             "before_seam": window.older(first, "value"),

@@ -45,19 +45,28 @@ class TrailingRange:
         next_event = F.lead("event_us").over(self._forward())
         return F.coalesce(next_event, F.col("pane_us") + self.lifetime_us)
 
-    def newer(self, aggregate: Aggregate, name: str, include_own: bool = True) -> Column:
+    def newer(self, aggregate: Aggregate, name: str) -> Column:
         """Aggregate a column over the rows that have arrived in this pane, oldest first."""
-        frame = self._forward().rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
+        frame = self._forward().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return aggregate(F.when(F.col("arrives"), F.col(name))).over(frame)
 
     def older(self, aggregate: Aggregate, name: str) -> Column:
         """Aggregate a column over the last pane's rows that are still in range, newest first."""
-        backward = self._pane().orderBy(F.desc("event_us"), F.desc("arrives"))
-        frame = backward.rowsBetween(Window.unboundedPreceding, -1)
+        frame = self._backward().rangeBetween(Window.unboundedPreceding, -1)
         return aggregate(F.when(~F.col("arrives"), F.col(name))).over(frame)
 
-    def _pane(self) -> WindowSpec:
-        return Window.partitionBy("pane_us", *self.keys)
+    def previous_arrival(self, name: str) -> Column:
+        """A column of the row that arrived last before this event, in this pane."""
+        frame = self._forward().rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(F.when(F.col("arrives"), F.col(name)), ignorenulls=True).over(frame)
+
+    def next_expiry(self, name: str) -> Column:
+        """A column of the row that expires first after this event, in this pane."""
+        frame = self._backward().rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(F.when(~F.col("arrives"), F.col(name)), ignorenulls=True).over(frame)
 
     def _forward(self) -> WindowSpec:
-        return self._pane().orderBy("event_us", "arrives")
+        return Window.partitionBy("pane_us", *self.keys).orderBy("event_us", "arrives")
+
+    def _backward(self) -> WindowSpec:
+        return Window.partitionBy("pane_us", *self.keys).orderBy(F.desc("event_us"))
