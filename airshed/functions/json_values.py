@@ -9,6 +9,18 @@ from pyspark.sql import functions as F
 
 _END = "end of document"
 
+# JSON types by the first four letters of the type that Spark infers for a value.
+_JSON_TYPES = {
+    "VOID": "null",
+    "STRI": "string",
+    "BIGI": "number",
+    "DECI": "number",
+    "DOUB": "number",
+    "BOOL": "boolean",
+    "ARRA": "array",
+    "OBJE": "object",
+}
+
 
 def parse_object(text: Column | str, schema: str) -> Column:
     """Read one well-formed JSON object with a declared schema; anything else is null.
@@ -26,28 +38,24 @@ def parse_object(text: Column | str, schema: str) -> Column:
     return F.transform(F.array(framed), unframe)[0]
 
 
+def json_type(value: Column) -> Column:
+    """One of 'null', 'string', 'number', 'boolean', 'array' and 'object'; null if missing."""
+    kinds = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    return kinds[F.substring(F.schema_of_variant(value), 1, 4)]
+
+
 def json_string(value: Column) -> Column:
     """The text of a JSON string, else null. No other kind of JSON value converts to binary."""
     return value.try_cast("binary").cast("string")
 
 
 def json_number(value: Column) -> Column:
-    """A JSON number as a double, else null: numeric strings and booleans do not count."""
-    return F.when(json_string(value).isNull(), value.try_cast("string").try_cast("double"))
+    """A JSON number that fits a double, else null: numeric strings and booleans do not count."""
+    # A cast that fails is slow, so the usual other types are ruled out first.
+    is_other = F.schema_of_variant(value).isin("STRING", "VOID", "BOOLEAN")
+    return F.when(~is_other, F.to_json(value).try_cast("double"))
 
 
 def is_absent(value: Column) -> Column:
     """True for a missing field and for JSON null."""
     return value.isNull() | F.is_variant_null(value)
-
-
-def json_type(value: Column) -> Column:
-    """One of 'null', 'string', 'number', 'boolean', 'array' and 'object'."""
-    scalar = F.when(json_number(value).isNotNull(), "number").otherwise("boolean")
-    return (
-        F.when(is_absent(value), "null")
-        .when(json_string(value).isNotNull(), "string")
-        .when(value.try_cast("boolean").isNotNull(), scalar)
-        .when(value.try_cast("array<variant>").isNotNull(), "array")
-        .otherwise("object")
-    )

@@ -40,11 +40,12 @@ def backfill(
     if not job.strip():
         raise ValueError("a backfill needs a job name")
     dates = sorted({business_date(str(day)) for day in business_dates})
+    raw = lake.raw.read_existing(spark)
     ensure_table(spark, table, lake.curated)
     if not dates:
         return
     requested = F.col("event_date").isin(dates)
-    lake.processed.replace_dates(measurements(lake.raw.read(spark)).where(requested), dates)
+    lake.processed.replace_dates(measurements(raw).where(requested), dates)
 
     # Late readings have spread each date's partial rows over many snapshot partitions.
     curated = lake.curated.read(spark)

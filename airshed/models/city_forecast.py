@@ -9,15 +9,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.models.scoring import bounded_exp, error_report
 from airshed.operators.readings import of_dust
 from airshed.sources.workspace import materialize
 
 # The ridge penalty weighs as much as this many rows, so a short history changes the guess little.
 _PRIOR_ROWS = 5.0
 
-# Keeps the exponential of a predicted logarithm finite.
-_MAX_LOG = 709.0
-
 
 def backtest(days: DataFrame, test_days: int = 14) -> DataFrame:
     """Train on all but the last `test_days` of the city-days, and predict each of those days."""
@@ -28,13 +26,17 @@ def backtest(days: DataFrame, test_days: int = 14) -> DataFrame:
     previous = F.greatest("previous_value", F.lit(0.0))
     predicted = previous
     if change is not None:
-        level = F.least(F.log1p(previous) + change, F.lit(_MAX_LOG))
-        predicted = F.greatest(F.expm1(level), F.lit(0.0))
+        predicted = F.greatest(bounded_exp(F.log1p(previous) + change) - 1, F.lit(0.0))
     return usable.where(is_test).select(
         "city", "event_date", "actual", "previous_value", predicted.alias("predicted")
     )
 
 
+def test_errors(forecasts: DataFrame, *keys: str) -> DataFrame:
+    """The errors of a backtest, beside those of repeating the previous day."""
+    return error_report(forecasts, "actual", "previous_value", *keys)
+
+
 def _examples(days: DataFrame) -> DataFrame:
     """Each city-day with its `label` and with `features` made only of earlier days."""
     history = Window.partitionBy("city").orderBy("day")

@@ -9,19 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.times import utc_hour
-from airshed.models.scoring import error_report
+from airshed.models.scoring import approximate_median, bounded_exp, error_report
 from airshed.operators.readings import STATION, of_dust
 from airshed.operators.relational import lookup
-from airshed.operators.sketches import QUANTILE_ACCURACY
 
 HELD_OUT_HOURS = (0, 5, 10, 15, 20)
 
 # The wider area's ratio weighs as much as this many pairs.
 _PRIOR_PAIRS = 5
 
-# Keeps the exponential of a predicted logarithm finite.
-_MAX_LOG = 709.0
-
 
 def pairs(readings: DataFrame) -> DataFrame:
     """Each positive PM2.5 reading with its PM10, if any, and its `role`: train, test or fill."""
@@ -47,7 +43,7 @@ def pairs(readings: DataFrame) -> DataFrame:
 def estimate(pairs: DataFrame) -> DataFrame:
     """Learn from the training pairs and add `predicted` to the others. Reads `pairs` repeatedly."""
     training = pairs.where(F.col("role") == "train")
-    log_ratio = _median(F.log("pm10") - F.log("pm25"))
+    log_ratio = approximate_median(F.log("pm10") - F.log("pm25"))
     rows = pairs.where(F.col("role") != "train").withColumn(
         "log_ratio", training.agg(log_ratio).scalar()
     )
@@ -58,17 +54,13 @@ def estimate(pairs: DataFrame) -> DataFrame:
         rows = lookup(rows, local, area, "left").select(
             *pairs.columns, (F.col("log_ratio") + pull).alias("log_ratio")
         )
-    level = F.least(F.log("pm25") + F.col("log_ratio"), F.lit(_MAX_LOG))
-    predicted = F.when(F.col("log_ratio").isNotNull(), F.exp(level)).otherwise(F.col("pm25"))
+    scaled = bounded_exp(F.log("pm25") + F.col("log_ratio"))
+    predicted = F.when(F.col("log_ratio").isNotNull(), scaled).otherwise(F.col("pm25"))
     return rows.select(*pairs.columns, predicted.alias("predicted"))
 
 
-def held_out_errors(pairs: DataFrame, estimates: DataFrame) -> DataFrame:
-    """The errors on the test pairs, beside those of always guessing the training median."""
-    usual = pairs.where(F.col("role") == "train").agg(_median(F.col("pm10"))).scalar()
+def test_errors(pairs: DataFrame, estimates: DataFrame, *keys: str) -> DataFrame:
+    """The errors on the held-out pairs, beside those of always guessing the training median."""
+    usual = pairs.where(F.col("role") == "train").agg(approximate_median(F.col("pm10"))).scalar()
     tested = estimates.where(F.col("role") == "test").withColumn("usual", usual)
-    return error_report(tested, "pm10", baseline=F.col("usual"))
-
-
-def _median(value: Column) -> Column:
-    return F.percentile_approx(value, 0.5, QUANTILE_ACCURACY)
+    return error_report(tested, "pm10", "usual", *keys)

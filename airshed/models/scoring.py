@@ -1,4 +1,7 @@
-"""Comparing a model's predictions with those of a naive baseline."""
+"""What the models share, above all the comparison with a naive baseline."""
+
+import math
+import sys
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,11 +9,21 @@ from pyspark.sql import functions as F
 from airshed.operators.sketches import QUANTILE_ACCURACY
 
 
-def error_report(rows: DataFrame, actual: str, baseline: Column) -> DataFrame:
-    """One row: the mean and median absolute error of `predicted` and of the baseline."""
+def approximate_median(value: Column) -> Column:
+    """A median from a summary of bounded size."""
+    return F.percentile_approx(value, 0.5, QUANTILE_ACCURACY)
+
+
+def bounded_exp(level: Column) -> Column:
+    """The exponential of a predicted logarithm, kept finite."""
+    return F.exp(F.least(level, F.lit(math.log(sys.float_info.max) - 1)))
+
+
+def error_report(rows: DataFrame, actual: str, baseline: str, *keys: str) -> DataFrame:
+    """Per group, the mean and median absolute error of `predicted` and of the baseline."""
     errors = []
-    for name, guess in (("model", F.col("predicted")), ("baseline", baseline)):
-        error = F.abs(guess - F.col(actual))
+    for name, guess in (("model", "predicted"), ("baseline", baseline)):
+        error = F.abs(F.col(guess) - F.col(actual))
         errors.append(F.avg(error).alias(f"{name}_mean_error"))
-        errors.append(F.percentile_approx(error, 0.5, QUANTILE_ACCURACY).alias(f"{name}_median_error"))
-    return rows.agg(F.count(actual).alias("test_rows"), *errors)
+        errors.append(approximate_median(error).alias(f"{name}_median_error"))
+    return rows.groupBy(*keys).agg(F.count(actual).alias("test_rows"), *errors)

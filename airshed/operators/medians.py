@@ -17,13 +17,13 @@ MAX_GROUP_ROWS = 200_000
 def split_by_size(
     rows: DataFrame, keys: Sequence[str], max_group_rows: int = MAX_GROUP_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Count the groups and return the rows of the ordinary ones and, if any, of the large ones."""
+    """Store the rows, and return those of the ordinary groups and, if any, of the large ones."""
+    rows = materialize(rows, "grouped-values")
     large = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows).select(*keys)
     if large.isEmpty():
         return rows, None
     large = materialize(large, "large-groups")
-    crowded = materialize(lookup(rows, large, keys, "left_semi"), "large-group-rows")
-    return lookup(rows, large, keys, "left_anti"), crowded
+    return lookup(rows, large, keys, "left_anti"), lookup(rows, large, keys, "left_semi")
 
 
 def distributed_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from airshed.functions.numbers import is_finite
 from airshed.functions.times import DAY, seconds_between, utc_date
 
 # A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
+QUANTILE_ACCURACY = 1_000
 
 # 2^13 HyperLogLog registers give a standard error of about 1.2%.
 _REGISTER_BITS = 13

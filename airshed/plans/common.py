@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.operators import city_days, readings, responses, snapshots
+from airshed.operators import city_days, metric_pages, readings, responses, snapshots
 from airshed.sources.catalog import TableName, create_database
 from airshed.sources.tables import read_documents, read_table
 from airshed.sources.workspace import working_folder
@@ -30,6 +30,12 @@ def polled_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingestion_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics page of each poller."""
+    tables = [read_table(spark, data_dir, n) for n in ("deployments", "poll_runs", "poll_attempts")]
+    return metric_pages.ingestion_pages(*tables, polled_snapshots(spark, data_dir))
+
+
 def curated_city_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table merged to one row per date, city, pollutant and unit."""
     return city_days.merge_sound(read_table(spark, data_dir, "curated_partials"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators.measurements import measurements, raw_messages
 from airshed.plans.common import CLOCK
-from airshed.sources.feeds import stream_table, stream_table_in_order
+from airshed.sources.feeds import stream_table, stream_table_in_steps
 from airshed.sources.workspace import working_folder
 from airshed.streaming.alerts import AlertStates
 from airshed.streaming.live_table import LiveTable
@@ -24,8 +24,10 @@ def stream_run_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alert_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each alert is inactive, pending or firing once all samples have arrived."""
-    samples = stream_table_in_order(spark, data_dir, "metric_samples", by="sampled_at")
-    return _final(AlertStates, samples)
+    table = AlertStates(spark, working_folder(spark, "live"))
+    for samples in stream_table_in_steps(spark, data_dir, "metric_samples", "sampled_at"):
+        table.update(samples)
+    return table.read()
 
 
 def stream_pollutant_gauges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from airshed.functions.times import DAY, plus_seconds
+from airshed.jobs.scraper import store_scrapes
 from airshed.operators import alerts, dashboard, scrapes, series
 from airshed.sources.tables import read_documents, read_table
-from airshed.sources.workspace import store, working_folder
+from airshed.sources.workspace import working_folder
 
 # The counters whose rates the dashboard and the alerts use, with their ranges in seconds.
 COUNTER_RANGES = (
@@ -18,9 +19,8 @@ COUNTER_RANGES = (
 
 def scrape_to_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the samples of all scraped pages, set bad lines aside, and return the samples."""
-    pages, folder = _scrapes(spark, data_dir), working_folder(spark, "scrapes")
-    store(scrapes.rejected_lines(pages), f"{folder}/rejected")
-    return store(scrapes.samples(pages), f"{folder}/samples")
+    folder = working_folder(spark, "scrapes")
+    return store_scrapes(_scrapes(spark, data_dir), f"{folder}/samples", f"{folder}/rejected")
 
 
 def rejected_scrape_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators import alerts, metric_pages, probes, runs, tool_calls
-from airshed.plans.common import polled_snapshots
+from airshed.plans.common import ingestion_pages
 from airshed.sources.tables import read_documents, read_table
 from airshed.sources.text_pages import read_pages, write_pages
 from airshed.sources.workspace import working_folder
@@ -54,13 +54,7 @@ def tool_call_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_ingestion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each poller's metrics page as text, and return the sample lines written."""
-    pages = metric_pages.ingestion_pages(
-        read_table(spark, data_dir, "deployments"),
-        _runs(spark, data_dir),
-        read_table(spark, data_dir, "poll_attempts"),
-        polled_snapshots(spark, data_dir),
-    )
-    return _export(pages)
+    return _export(ingestion_pages(spark, data_dir))
 
 
 def export_tool_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

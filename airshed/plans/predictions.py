@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airshed.models import (
     city_forecast,
@@ -12,7 +11,6 @@ from airshed.models import (
     sensor_faults,
     storage_growth,
 )
-from airshed.models.scoring import error_report
 from airshed.operators import places, readings
 from airshed.plans.common import archive, archived_readings, curated_city_days
 from airshed.sources.tables import read_documents
@@ -24,20 +22,30 @@ log = logging.getLogger(__name__)
 def forecast_city_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day PM2.5 forecasts for the last two weeks. Their error is written to the log."""
     forecasts = city_forecast.backtest(curated_city_days(spark, data_dir))
-    errors = error_report(forecasts, "actual", baseline=F.col("previous_value"))
-    log.info("forecast against repeating the previous day: %s", errors.first().asDict())
+    log.info("forecast errors: %s", city_forecast.test_errors(forecasts).first().asDict())
     return forecasts
 
 
+def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, the forecast's test error beside that of repeating the previous day."""
+    forecasts = city_forecast.backtest(curated_city_days(spark, data_dir))
+    return city_forecast.test_errors(forecasts, "city")
+
+
 def estimate_missing_pm10(spark: SparkSession, data_dir: str) -> DataFrame:
     """PM10 estimated from PM2.5 where it is missing or held out. The error is logged."""
-    pairs = materialize(pm10_estimates.pairs(archived_readings(spark, data_dir)), "dust-pairs")
+    pairs = _dust_pairs(spark, data_dir)
     estimates = materialize(pm10_estimates.estimate(pairs), "pm10-estimates")
-    errors = pm10_estimates.held_out_errors(pairs, estimates)
-    log.info("PM10 estimates against the training median: %s", errors.first().asDict())
+    log.info("PM10 errors: %s", pm10_estimates.test_errors(pairs, estimates).first().asDict())
     return estimates
 
 
+def pm10_estimate_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, the PM10 estimates' held-out error beside that of the training median."""
+    pairs = _dust_pairs(spark, data_dir)
+    return pm10_estimates.test_errors(pairs, pm10_estimates.estimate(pairs), "city")
+
+
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations in four groups by the shape of their daily PM2.5 cycle."""
     profiles = readings.diurnal_profiles(archived_readings(spark, data_dir))
@@ -53,3 +61,7 @@ def sensor_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading scored by how far it breaks its station's usual relation to its neighbours."""
     neighbours = places.neighbours(places.positions(archive(spark, data_dir)))
     return sensor_faults.fault_scores(archived_readings(spark, data_dir), neighbours)
+
+
+def _dust_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(pm10_estimates.pairs(archived_readings(spark, data_dir)), "dust-pairs")

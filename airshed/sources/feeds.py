@@ -1,10 +1,12 @@
 """Folders of Parquet files that are read as streams, in bounded batches."""
 
 import math
-import time
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airshed.sources.files import Folder
 from airshed.sources.tables import SCHEMAS, read_table, table_path
@@ -30,11 +32,12 @@ class FolderFeed:
         Folder(spark, self.path).create()
         return spark.read.schema(self.schema).parquet(self.path)
 
-    def stream(self, spark: SparkSession, batch_limit: int) -> DataFrame:
+    def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
         """The files, oldest first, as many at a time as fit `batch_limit` rows but at least one."""
         Folder(spark, self.path).create()
-        files = max(1, batch_limit // self.rows_per_file)
-        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files)
+        reader = spark.readStream.schema(self.schema)
+        if batch_limit is not None:
+            reader = reader.option("maxFilesPerTrigger", max(1, batch_limit // self.rows_per_file))
         return reader.parquet(self.path)
 
 
@@ -70,13 +73,18 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return feed.stream(spark, batch_limit)
 
 
-def stream_table_in_order(spark: SparkSession, data_dir: str, name: str, by: str) -> DataFrame:
-    """Replay a stored table so that no batch holds a lesser `by` than an earlier batch."""
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
+def stream_table_in_steps(
+    spark: SparkSession, data_dir: str, name: str, time: str, steps: int = 2
+) -> Iterator[DataFrame]:
+    """Replay a stored table in order of time. Drain the stream each time that it is yielded.
+
+    Files that are written together reach a stream in any order, so each span of time is added
+    only after the one before it has been taken, and forms one batch.
+    """
+    rows, micros = read_table(spark, data_dir, name), F.unix_micros(time)
+    first, last = (bound or 0 for bound in rows.agg(F.min(micros), F.max(micros)).first())
     feed = FolderFeed(working_folder(spark, "feed"), SCHEMAS[name])
-    feed.append(rows.repartitionByRange(2 * cores, by).sortWithinPartitions(by))
-    folder, now = Folder(spark, feed.path), int(time.time())
-    for age, file in enumerate(reversed(folder.find("*.parquet"))):
-        folder.set_modified(file, (now - age) * 1000)
-    return feed.stream(spark, cores * feed.rows_per_file)
+    for start, end in pairwise(first + (last + 1 - first) * i // steps for i in range(steps + 1)):
+        bounds = [F.timestamp_micros(F.lit(bound)) for bound in (start, end - 1)]
+        feed.append(rows.where(F.col(time).between(*bounds)))
+        yield feed.stream(spark)

@@ -16,7 +16,8 @@ class Folder:
 
     def create(self) -> None:
         """Make the folder and its parents if they are absent."""
-        self._fs.mkdirs(self._root)
+        if not self.exists():
+            self._fs.mkdirs(self._root)
 
     def create_temporary(self, prefix: str) -> str:
         """Make a uniquely named subfolder that lasts until the application ends."""
@@ -47,9 +48,9 @@ class Folder:
         if not self._fs.rename(self._child(source), destination):
             raise OSError(f"could not move {source} to {destination.toString()}")
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        """Set a file's modification time, by which file streams order their input."""
-        self._fs.setTimes(self._child(name), epoch_millis, -1)
+    def remove_own(self, name: str) -> None:
+        """Remove a subfolder that the caller itself made earlier in this run."""
+        self._fs.delete(self._child(name), True)
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

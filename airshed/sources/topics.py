@@ -45,7 +45,8 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> None:
         """Send each `payload` as an unkeyed message, at least once."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        messages.select(F.col("payload").alias("value")).write.save(format="kafka", **options)
+        records = messages.select(F.col("payload").alias("value"))
+        records.write.save(format="kafka", mode="append", **options)
 
 
 @dataclass(frozen=True)

@@ -44,6 +44,12 @@ class Zone:
         schema = StructType.fromDDL(self.schema)
         return spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
+    def read_existing(self, spark: SparkSession) -> DataFrame:
+        """All rows, for jobs that must not take a mistyped path for an empty zone."""
+        if not self.exists(spark):
+            raise FileNotFoundError(f"there is no zone at {self.path}")
+        return self.read(spark)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         self._writer(rows).mode("append").parquet(self.path)
@@ -72,10 +78,14 @@ class Zone:
         for file in folder.find(area + pattern):
             folder.move(file, file.removeprefix(area))
 
+    def drop_staging_area(self, spark: SparkSession, name: str) -> None:
+        """Remove a staging area that this run made and has emptied with `adopt`."""
+        Folder(spark, self.path).remove_own(f"{_STAGING}/{name}")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gathers each date into few files, yet splits a date that is large.
         if self.partition is None:
             return rows.write
+        # Rebalancing gathers each date into few files, yet splits a date that is large.
         return rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
 
 

@@ -48,7 +48,8 @@ class AlertStates(LiveTable):
         changes = self._log.write(self._changes(states, samples, start_us, end_us - 1), batch_id)
         in_reach = F.col("sampled_at") >= _instant(end_us - self._reach_us)
         self._recent.write(samples.where(in_reach), batch_id)
-        return _advance(self._watched(batch).unionByName(states, allowMissingColumns=True), changes)
+        watched = self._watched(batch).unionByName(states, allowMissingColumns=True)
+        return _advance(watched, changes).where("is_news").drop("is_news")
 
     def read(self) -> DataFrame:
         """The states at the last tick, even if that tick is not settled yet."""
@@ -57,7 +58,7 @@ class AlertStates(LiveTable):
         now_us = _newest_us(recent)
         if now_us is None or now_us % (series.STEP_S * MICROS):
             return states
-        return _advance(states, self._changes(states, recent, now_us, now_us))
+        return _advance(states, self._changes(states, recent, now_us, now_us)).drop("is_news")
 
     def transitions(self) -> DataFrame:
         """Every settled change of state, with the rule's severity and service."""
@@ -90,7 +91,7 @@ class AlertStates(LiveTable):
 
 
 def _advance(states: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply transitions to states. An alert without a state yet starts inactive."""
+    """Apply transitions to states, which start inactive; `is_news` marks new and changed ones."""
     state = F.col("state")
     updates = changes.withColumns(
         {
@@ -106,6 +107,7 @@ def _advance(states: DataFrame, changes: DataFrame) -> DataFrame:
             F.coalesce(newest["state"], F.lit("inactive")).alias("state"),
             newest["active_since"].alias("active_since"),
             F.zeroifnull(F.sum("times_fired")).alias("times_fired"),
+            ((F.count("changed_at") > 0) | (F.count(state) == 0)).alias("is_news"),
         )
     )
 

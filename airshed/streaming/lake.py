@@ -24,7 +24,7 @@ from airshed.streaming.drain import drain
 
 log = logging.getLogger(__name__)
 
-BATCH_LIMIT = 5_000
+BATCH_LIMIT = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -69,13 +69,16 @@ def ingest(
 
     def store_batch(messages: DataFrame, batch_id: int) -> None:
         receipt = f"{batch_id}.json"
-        if not receipts.exists(receipt):
-            staged = _stage(messages, batch_id, lake, clock or datetime.now(UTC))
-            receipts.write_text(receipt, json.dumps(asdict(staged)))
-        report = BatchReport(**json.loads(receipts.read_text(receipt)))
-        if report.raw_rows:
-            for zone in (lake.raw, lake.processed, lake.curated):
-                zone.adopt(spark, report.staged_as)
+        is_retry = receipts.exists(receipt)
+        if is_retry:
+            report = BatchReport(**json.loads(receipts.read_text(receipt)))
+        else:
+            report = _stage(messages, batch_id, lake, clock or datetime.now(UTC))
+            receipts.write_text(receipt, json.dumps(asdict(report)))
+        for zone in (lake.raw, lake.processed, lake.curated):
+            zone.adopt(spark, report.staged_as)
+            if not is_retry:
+                zone.drop_staging_area(spark, report.staged_as)
         if report.curated_rows:
             add_partition(spark, table, lake.curated, date.fromisoformat(report.snapshot_date))
         on_batch(report)

@@ -33,13 +33,16 @@ class PollutantGauges(LiveTable):
         )
 
     def changed_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        sums = ("total", "readings")
+        sums = ("total", "readings", "added")
         return (
-            batch.unionByName(self._table.read(before=batch_id))
+            batch.withColumn("added", F.lit(1))
+            .unionByName(self._table.read(before=batch_id), allowMissingColumns=True)
             .groupBy(*self.keys, "poll_time")
             .agg(*[F.sum(name).alias(name) for name in sums])
             .groupBy(*self.keys)
             .agg(*[F.max_by(name, "poll_time").alias(name) for name in ("poll_time", *sums)])
+            .where(F.col("added") > 0)
+            .drop("added")
         )
 
     def read(self) -> DataFrame:

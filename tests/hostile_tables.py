@@ -28,7 +28,7 @@ ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
-CITIES = ["Qelmora", "Qelmora", "qelmora ", "Ünter", "Ярск", "\uff21", "\U0001f332", "", None]
+CITIES = ["Qelmora", "Qelmora", "qelmora ", "L'Anse", "Ярск", "\uff21", "\U0001f332", "", None]
 PARAMETERS = ["pm25", "pm25", "pm25", "pm10", "pm10", "co", "\u00a0PM25\t", "pm2.5", ""]
 UNITS = ["µg/m³"] * 6 + ["ppm", "", None]
 NUMBERS = [0, 12, 12.0, 35.5, -999, 0.001, 4e-4, 1e7, 1.25e7, 9999999.5, 0.1 + 0.2]
