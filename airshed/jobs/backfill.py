@@ -44,7 +44,7 @@ def backfill(
     ensure_table(spark, table, lake.curated)
     if not dates:
         return
-    requested = F.col("event_date").isin(dates)
+    requested = F.col("event_date").isin([F.lit(str(day)).cast("date") for day in dates])
     lake.processed.replace_dates(measurements(raw).where(requested), dates)
 
     # Late readings have spread each date's partial rows over many snapshot partitions.

@@ -40,7 +40,8 @@ def describe_columns(service: SqlService, table: TableName) -> list[tuple[str, i
 
 def explain(service: SqlService, sql: str) -> list[str]:
     """The lines of the physical plan by which a statement would run. It is not run."""
-    (row,) = service.run(f"EXPLAIN FORMATTED {sql}").records()
-    if not row["plan"].startswith("== Physical Plan =="):
-        raise SqlError(row["plan"].strip())
-    return [line for line in row["plan"].splitlines() if line.strip()]
+    plan = "\n".join(row["plan"] for row in service.run(f"EXPLAIN FORMATTED {sql}").records())
+    # `EXPLAIN` reports a faulty statement as text instead of failing.
+    if not plan.startswith("== Physical Plan =="):
+        raise SqlError(plan.strip())
+    return [line for line in plan.splitlines() if line.strip()]

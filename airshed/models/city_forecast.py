@@ -49,9 +49,8 @@ def _examples(days: DataFrame) -> DataFrame:
     return (
         of_dust(days, "pm25")
         .where(F.col("city").isNotNull() & (F.col("min_value") >= 0))
-        .withColumns(
-            {"day": F.unix_date("event_date"), "level": F.log1p(F.greatest("avg_value", F.lit(0.0)))}
-        )
+        .withColumn("day", F.unix_date("event_date"))
+        .withColumn("level", F.log1p(F.greatest("avg_value", F.lit(0.0))))
         .select(
             "city",
             "event_date",
@@ -70,5 +69,7 @@ def _fit(training: DataFrame) -> Column | None:
         return None
     regression = LinearRegression(solver="normal", regParam=_PRIOR_ROWS / rows)
     model = regression.fit(training.select(array_to_vector("features").alias("features"), "label"))
-    terms = [F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients)]
-    return sum(terms, F.lit(model.intercept))
+
+    # Rounding hides the order in which the tasks' sums were added, so a refit gives the same model.
+    intercept, *weights = (round(float(w), 8) for w in (model.intercept, *model.coefficients))
+    return sum((F.col("features")[i] * weight for i, weight in enumerate(weights)), intercept)

@@ -5,11 +5,11 @@ with few pairs leans on its city's ratio, and a city with few on the ratio of al
 keep spikes and stuck sensors from distorting any of the three.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.times import utc_hour
-from airshed.models.scoring import approximate_median, bounded_exp, error_report
+from airshed.models.scoring import approximate_median, bounded_exp, error_report, log_quantiles
 from airshed.operators.readings import STATION, of_dust
 from airshed.operators.relational import lookup
 
@@ -43,7 +43,7 @@ def pairs(readings: DataFrame) -> DataFrame:
 def estimate(pairs: DataFrame) -> DataFrame:
     """Learn from the training pairs and add `predicted` to the others. Reads `pairs` repeatedly."""
     training = pairs.where(F.col("role") == "train")
-    log_ratio = approximate_median(F.log("pm10") - F.log("pm25"))
+    log_ratio = log_quantiles(F.log("pm10") - F.log("pm25"), 0.5)
     rows = pairs.where(F.col("role") != "train").withColumn(
         "log_ratio", training.agg(log_ratio).scalar()
     )

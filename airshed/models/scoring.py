@@ -14,6 +14,15 @@ def approximate_median(value: Column) -> Column:
     return F.percentile_approx(value, 0.5, QUANTILE_ACCURACY)
 
 
+def log_quantiles(log_ratio: Column, quantiles: float | list[float]) -> Column:
+    """Quantiles of logarithms, to a five-hundredth.
+
+    Rounding leaves few distinct values, which bounds the memory of the exact aggregate. Unlike a
+    sketch, it gives the same model however the rows are partitioned.
+    """
+    return F.percentile(F.rint(log_ratio * 500) / 500, quantiles)
+
+
 def bounded_exp(level: Column) -> Column:
     """The exponential of a predicted logarithm, kept finite."""
     return F.exp(F.least(level, F.lit(math.log(sys.float_info.max) - 1)))

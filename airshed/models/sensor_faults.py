@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.times import HOUR, floor_time
+from airshed.models.scoring import log_quantiles
 from airshed.operators.readings import CHANNEL, STATION
 from airshed.operators.relational import lookup
-from airshed.operators.sketches import QUANTILE_ACCURACY
 from airshed.sources.workspace import materialize
 
 _NEIGHBOUR = ("neighbour_city", "neighbour_location")
@@ -35,7 +35,7 @@ def fault_scores(
     """
     compared = materialize(_compare(readings, neighbours), "neighbour-readings")
     pair = [*CHANNEL, *_NEIGHBOUR]
-    quartiles = F.percentile_approx("gap", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
+    quartiles = log_quantiles(F.col("gap"), [0.25, 0.5, 0.75])
     spread = F.greatest((quartiles[2] - quartiles[0]) * _IQR_TO_SIGMA, F.lit(_MIN_SPREAD))
     bands = (
         compared.groupBy(*pair)
@@ -57,7 +57,7 @@ def fault_scores(
 
 
 def _compare(readings: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Each reading beside the level of each neighbour in that hour. Negative values vouch for none."""
+    """Each reading beside each neighbour's level in that hour, unless that one is negative."""
     levels = readings.select(
         *CHANNEL,
         "measurement_time",

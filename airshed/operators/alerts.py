@@ -138,7 +138,8 @@ def episodes(ticks: DataFrame, now: Column, rules: Sequence[AlertRule]) -> DataF
         adjacent=lambda earlier, later: seconds_between(earlier["tick"], later["tick"]) == STEP_S,
     )
     hold_s = rule_setting(rules, "hold_s")
-    return unbroken.select(*ALERT, *_milestones(F.col("first.since"), F.col("last.tick"), hold_s, now))
+    first, last = F.col("first.since"), F.col("last.tick")
+    return unbroken.select(*ALERT, *_milestones(first, last, hold_s, now))
 
 
 def _milestones(first: Column, last: Column, hold_s: Column, now: Column) -> list[Column]:

@@ -41,7 +41,8 @@ def rollup(measurements: DataFrame, *extra_keys: str) -> DataFrame:
 def curated_rows(measurements: DataFrame, snapshot_ts: datetime) -> DataFrame:
     """The partial rows that a batch adds to the curated zone."""
     stamp = F.lit(snapshot_ts)
-    return rollup(measurements).withColumns({"snapshot_ts": stamp, "snapshot_date": utc_date(stamp)})
+    stamps = {"snapshot_ts": stamp, "snapshot_date": utc_date(stamp)}
+    return rollup(measurements).withColumns(stamps)
 
 
 def merged(*statistics: str) -> list[Column]:

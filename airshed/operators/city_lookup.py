@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.text import normalize, or_empty
-from airshed.functions.times import HOUR, floor_time
 from airshed.operators.relational import lookup
-from airshed.operators.stations import reading_pivot, search_text
+from airshed.operators.stations import last_listed_readings, search_text
 from airshed.operators.timelines import Timeline, fill_forward
 from airshed.pollutants import POLLUTANTS
 
@@ -30,12 +29,12 @@ def answer_requests(
         F.col("called_at").alias("at"),
         normalize(or_empty("arg_city")).alias("city"),
     )
-    offered = lookup(
-        _with_latest_poll(asked, stations),
-        _candidates(deployments, stations, hours),
-        ["poll_id"],
-        "left",
-    )
+
+    # An as-of join: polls and calls on one timeline, where a poll precedes calls at its own time.
+    events = asked.unionByName(_polls(deployments, stations, hours), allowMissingColumns=True)
+    line = Timeline.by_time(events.sparkSession, ["deployment_id"], ["at", "call_id", "poll_id"])
+    offered = fill_forward(events, line, ["candidates"]).where(F.col("call_id").isNotNull())
+
     city, answer = F.col("city"), F.col("answer")
     matching = F.filter("candidates", lambda station: station["text"].contains(city))
     best = F.coalesce(F.get(matching, 0), F.get("candidates", 0))
@@ -48,18 +47,8 @@ def answer_requests(
     )
 
 
-def _with_latest_poll(asked: DataFrame, stations: DataFrame) -> DataFrame:
-    """An as-of join: polls and calls on one timeline, polls first where times are equal."""
-    polls = stations.where(F.col("location_pos") == 0).select(
-        "deployment_id", F.col("requested_at").alias("at"), "poll_id"
-    )
-    events = asked.unionByName(polls, allowMissingColumns=True).withColumn("tie", F.col("poll_id"))
-    line = Timeline(["deployment_id"], ["at", "call_id", "tie"], floor_time("at", HOUR))
-    return fill_forward(events, line, ["poll_id"]).where(F.col("call_id").isNotNull())
-
-
-def _candidates(deployments: DataFrame, stations: DataFrame, hours: DataFrame) -> DataFrame:
-    """Per poll, the stations that could answer, in list order: at most those of one response."""
+def _polls(deployments: DataFrame, stations: DataFrame, hours: DataFrame) -> DataFrame:
+    """Each poll with the `candidates` that could answer, in the order of its one response."""
     limits = deployments.select("deployment_id", "location_limit")
     within_limit = (
         lookup(stations, limits, ["deployment_id"], "left")
@@ -67,9 +56,9 @@ def _candidates(deployments: DataFrame, stations: DataFrame, hours: DataFrame) -
         .withColumn("text", search_text())
     )
     candidate = F.struct("location_pos", "text", *_ANSWER)
+    usable = F.when(F.col("updated_at") != "", candidate)
     return (
-        reading_pivot(within_limit, hours, "text")
-        .where(F.col("updated_at") != "")
-        .groupBy("poll_id")
-        .agg(F.sort_array(F.collect_list(candidate)).alias("candidates"))
+        last_listed_readings(within_limit, hours, "text", "deployment_id", "requested_at")
+        .groupBy("poll_id", "deployment_id", F.col("requested_at").alias("at"))
+        .agg(F.sort_array(F.collect_list(usable)).alias("candidates"))
     )

@@ -14,6 +14,7 @@ from airshed.operators.relational import lookup
 from airshed.pollutants import HIGH_PM25, MICROGRAMS
 
 _SERIES = ("city", "parameter", "unit")
+_SUMMARY = ("avg_value", "max_value", "sample_count")
 _CALENDAR_PAGE_DAYS = 16
 
 
@@ -71,7 +72,8 @@ def missing_days(days: DataFrame) -> DataFrame:
     reported = _in_cities(days).select("city", "parameter", "event_date").distinct()
     page = floor_to(F.unix_date("event_date"), _CALENDAR_PAGE_DAYS)
     calendar = reported.select("event_date").distinct().withColumn("page", page)
-    next_date = F.lead("event_date").over(Window.partitionBy("city", "parameter").orderBy("event_date"))
+    in_order = Window.partitionBy("city", "parameter").orderBy("event_date")
+    next_date = F.lead("event_date").over(in_order)
     pages = F.sequence(page, F.unix_date("next_date"), F.lit(_CALENDAR_PAGE_DAYS))
     holes = (
         reported.withColumn("next_date", next_date)
@@ -95,17 +97,16 @@ def month_subtotals(days: DataFrame) -> DataFrame:
         "all": [],
     }
     keys = ["parameter", "unit", "city", "month_start"]
-    statistics = ["avg_value", "max_value", "sample_count"]
     months = (
         days.withColumn("month_start", F.trunc("event_date", "month"))
         .groupBy(*keys)
-        .agg(*merged(*statistics))
+        .agg(*merged(*_SUMMARY))
     )
     grain = F.get(F.lit(list(grains)), F.grouping_id().cast("int")).alias("grain")
     return (
         months.groupingSets([["parameter", "unit", *level] for level in grains.values()], *keys)
-        .agg(grain, *merged(*statistics))
-        .select("grain", *keys, *statistics)
+        .agg(grain, *merged(*_SUMMARY))
+        .select("grain", *keys, *_SUMMARY)
     )
 
 
@@ -173,9 +174,7 @@ def worst_days(days: DataFrame, count: int = 10) -> DataFrame:
         _in_cities(days)
         .withColumn("place", F.row_number().over(worst_first))
         .where(F.col("place") <= count)
-        .select(
-            "parameter", "unit", "place", "event_date", "city", "avg_value", "max_value", "sample_count"
-        )
+        .select("parameter", "unit", "place", "event_date", "city", *_SUMMARY)
     )
 
 
@@ -203,7 +202,7 @@ def monthly_summary(days: DataFrame) -> DataFrame:
     return (
         _in_cities(days)
         .groupBy("city", month_text.alias("month_text"), "parameter", "unit")
-        .agg(*merged("avg_value", "max_value", "sample_count"), F.bit_or(day_bit).alias("days"))
+        .agg(*merged(*_SUMMARY), F.bit_or(day_bit).alias("days"))
         .groupBy("city", "month_text")
         .agg(
             F.bit_count(F.bit_or("days")).cast("long").alias("days_reported"),
@@ -214,7 +213,9 @@ def monthly_summary(days: DataFrame) -> DataFrame:
     )
 
 
-def pollution_episodes(days: DataFrame, threshold: float = HIGH_PM25, min_days: int = 2) -> DataFrame:
+def pollution_episodes(
+    days: DataFrame, threshold: float = HIGH_PM25, min_days: int = 2
+) -> DataFrame:
     """Spells of consecutive days with high PM2.5, and the peak PM10 during each."""
     place = F.row_number().over(Window.partitionBy("city").orderBy("event_date"))
     return (

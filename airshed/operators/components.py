@@ -52,8 +52,5 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id"))
         for end in ("one", "other")
     ]
-    return (
-        edges.select(F.explode(F.array("one", "other")).alias("node"), F.least(*ranked).alias("end"))
-        .groupBy("node")
-        .agg(F.min("end")["id"].alias("component"))
-    )
+    ends = edges.withColumn("node", F.explode(F.array("one", "other")))
+    return ends.groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("component"))

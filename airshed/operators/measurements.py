@@ -20,6 +20,7 @@ ENVELOPE_SCHEMA = """struct<
         measurements: array<struct<
             parameter: string, value: double, unit: string, lastUpdated: string>>>>"""
 
+_MESSAGE = ("kafka_partition", "kafka_offset", "kafka_timestamp")
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -57,7 +58,7 @@ def parse_envelopes(raw: DataFrame) -> DataFrame:
     )
     return (
         raw.withColumn("frame", F.from_json(framed, frame_schema, _STRICT_JSON))
-        .withColumn("envelope", envelope)
+        .withColumn("envelope", computed_once(envelope))
         .drop("frame")
     )
 
@@ -73,25 +74,22 @@ def measurements(raw: DataFrame) -> DataFrame:
         _sorted_readings(station["measurements"]).alias("readings"),
         *raw.columns,
     )
-    flat = (
-        stations.withColumn("reading", F.explode(_first_of_equals(F.col("readings"))))
-        .select(
-            "fetched_at",
-            "source_country",
-            "country",
-            "city",
-            "location",
-            "latitude",
-            "longitude",
-            reading["identity"]["parameter"].alias("parameter"),
-            reading["identity"]["value"].alias("value"),
-            reading["unit"].alias("unit"),
-            reading["identity"]["time"].alias("measurement_time"),
-            "kafka_timestamp",
-            "kafka_partition",
-            "kafka_offset",
-            "ingested_at",
-        )
+    flat = stations.withColumn("reading", F.explode(_first_of_equals(F.col("readings")))).select(
+        "fetched_at",
+        "source_country",
+        "country",
+        "city",
+        "location",
+        "latitude",
+        "longitude",
+        reading["identity"]["parameter"].alias("parameter"),
+        reading["identity"]["value"].alias("value"),
+        reading["unit"].alias("unit"),
+        reading["identity"]["time"].alias("measurement_time"),
+        "kafka_timestamp",
+        "kafka_partition",
+        "kafka_offset",
+        "ingested_at",
     )
     return flat.withColumns(
         {
@@ -124,17 +122,8 @@ def rejected_messages(raw: DataFrame) -> DataFrame:
         .when(F.zeroifnull(F.array_size(listed)) == 0, "no_measurements")
         .when(~F.exists(listed, _is_valid), "no_valid_measurement")
     )
-    return (
-        parse_envelopes(raw)
-        .select(
-            "kafka_partition",
-            "kafka_offset",
-            "kafka_timestamp",
-            computed_once(reason).alias("reason"),
-            "payload",
-        )
-        .where(F.col("reason").isNotNull())
-    )
+    rejected = parse_envelopes(raw).withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return rejected.select(*_MESSAGE, "reason", "payload")
 
 
 def _is_valid(measurement: Column) -> Column:

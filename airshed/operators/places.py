@@ -54,7 +54,8 @@ def identity_groups(archive: DataFrame) -> DataFrame:
     # Linking each name to the least name at its position connects as much as linking all pairs.
     placed = sightings.where(F.col("position").isNotNull())
     hubs = placed.groupBy("position").agg(F.min("node").alias("other"))
-    components = connected_components(lookup(placed, hubs, ["position"]).withColumnRenamed("node", "one"))
+    links = lookup(placed, hubs, ["position"]).withColumnRenamed("node", "one")
+    components = connected_components(links)
     names = lookup(sightings.select("node").distinct(), components, ["node"], "left").select(
         "node.*", F.coalesce("component", "node").alias("cluster")
     )

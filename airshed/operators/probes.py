@@ -12,6 +12,7 @@ from airshed.functions.json_values import json_number, json_string, parse_object
 from airshed.functions.numbers import one_decimal, parse_decimal
 from airshed.functions.text import or_empty
 from airshed.functions.times import MICROS, MINUTE, parse_flexible_time
+from airshed.operators.relational import computed_once
 
 LAG_RESPONSE = "struct<status: variant, data: struct<result: array<struct<value: array<variant>>>>>"
 STORAGE_RESPONSE = "struct<beans: array<struct<CapacityTotal: variant, CapacityUsed: variant>>>"
@@ -38,7 +39,8 @@ def with_lag(probes: DataFrame) -> DataFrame:
     """Add `lag`: the first number of a successful answer, if it fits 64 bits, else null."""
     answer = F.col("answer")
     number = parse_decimal(json_string(F.get(F.get(answer["data"]["result"], 0)["value"], 1)))
-    usable = (json_string(answer["status"]) == "success") & (number >= -(2.0**63)) & (number < 2.0**63)
+    fits = (number >= -(2.0**63)) & (number < 2.0**63)
+    usable = (json_string(answer["status"]) == "success") & fits
     return (
         probes.withColumn("answer", parse_object("lag_body", LAG_RESPONSE))
         .withColumn("lag", F.when(usable, number))
@@ -57,7 +59,7 @@ def with_storage(probes: DataFrame) -> DataFrame:
     )
     first = F.slice(F.filter(capacities, lambda report: report["total_bytes"] > 0), 1, 1)
     used, total = F.col("used_bytes"), F.col("total_bytes")
-    label = F.format_string("%sGB/%sGB", one_decimal(used / _GIBIBYTE), one_decimal(total / _GIBIBYTE))
+    label = F.format_string("%sGB/%sGB", *[one_decimal(size / _GIBIBYTE) for size in (used, total)])
     return probes.select("*", F.inline_outer(first)).withColumns(
         {"used_ratio": used / total, "storage_label": F.when(total.isNotNull(), label)}
     )
@@ -92,7 +94,7 @@ def job_starts(probes: DataFrame) -> DataFrame:
 
 
 def with_latest_job(probes: DataFrame) -> DataFrame:
-    """Add the label, start and age of the newest named job; all null if the lists are unreadable."""
+    """Add the label, start and age of the newest named job; nulls if the lists are unreadable."""
     valid = F.filter("jobs", lambda job: (job["name"] != "") & job["started_at"].isNotNull())
     ranked = F.transform(
         valid,
@@ -100,14 +102,15 @@ def with_latest_job(probes: DataFrame) -> DataFrame:
             job["started_at"].alias("started_at"), -place, job["name"].alias("name")
         ),
     )
-    newest = F.array(F.struct(F.col("jobs").isNotNull().alias("listed"), F.array_max(ranked).alias("job")))
-    listed, started_at = F.col("listed"), F.col("job.started_at")
+    newest = F.when(F.col("jobs").isNotNull(), F.array(F.array_max(ranked)))
+    listed, job = F.col("newest").isNotNull(), F.col("newest")[0]
+    started_at = job["started_at"].alias("started_at")
     minutes = (F.unix_micros("probed_at") - F.unix_micros(started_at)) / (MINUTE * MICROS)
     whole_minutes = F.rint(minutes).cast("long").cast("string")
-    label = F.concat("job.name", F.lit(" ("), whole_minutes, F.lit("m ago)"))
+    label = F.concat(job["name"], F.lit(" ("), whole_minutes, F.lit("m ago)"))
     return (
         with_jobs(probes)
-        .select(*probes.columns, F.inline(newest))
+        .withColumn("newest", computed_once(newest))
         .select(
             *probes.columns,
             F.when(listed, F.coalesce(label, F.lit("unknown"))).alias("job_label"),
@@ -120,7 +123,8 @@ def with_latest_job(probes: DataFrame) -> DataFrame:
 def status(probes: DataFrame, limits: StatusLimits = StatusLimits()) -> DataFrame:
     """Each probe's verdict, 'healthy' or 'degraded', or else the first signal that failed."""
     lag, ratio, minutes = F.col("lag"), F.col("used_ratio"), F.col("minutes_ago")
-    failed = F.when(lag.isNull(), "lag").when(ratio.isNull(), "storage").when(minutes.isNull(), "jobs")
+    signals = {"lag": lag, "storage": ratio, "jobs": minutes}
+    failed = F.coalesce(*[F.when(value.isNull(), name) for name, value in signals.items()])
     degraded = (lag > limits.lag) | (ratio > limits.used_ratio) | (minutes > limits.job_age_minutes)
     answers = {
         "kafka_lag": lag.try_cast("long"),

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from airshed.functions.numbers import is_finite
 from airshed.functions.text import or_empty
-from airshed.functions.times import DAY, HOUR, MICROS, floor_time, seconds_between, utc_date, utc_hour
+from airshed.functions.times import DAY, HOUR, MICROS, seconds_between, utc_date, utc_hour
 from airshed.operators.medians import MAX_GROUP_ROWS, distributed_median, split_by_size
 from airshed.operators.relational import lookup
 from airshed.operators.timelines import Timeline, stretches
-from airshed.operators.trailing import TrailingRange
+from airshed.operators.trailing import Aggregate, TrailingRange
 from airshed.pollutants import MICROGRAMS
 from airshed.sources.workspace import materialize
 
@@ -77,27 +77,21 @@ def repoll_bias(archive: DataFrame) -> DataFrame:
 def rolling_means(readings: DataFrame, span_s: int = DAY) -> DataFrame:
     """The count, mean and maximum of a channel's non-negative readings in the trailing span."""
     window = TrailingRange(CHANNEL, "measurement_time", F.lit(span_s * MICROS))
-    parts = {
-        f"{side.__name__}_{aggregate.__name__}": side(aggregate, "value")
-        for side in (window.newer, window.older)
-        for aggregate in (F.count, F.sum, F.max)
+
+    def both_parts(aggregate: Aggregate) -> list[Column]:
+        return [window.newer(aggregate, "value"), window.older(aggregate, "value")]
+
+    count, total = (sum(map(F.zeroifnull, both_parts(add_up))) for add_up in (F.count, F.sum))
+    statistics = {
+        "readings": count,
+        "mean_value": F.try_divide(total, count),
+        "max_value": F.greatest(*both_parts(F.max)),
     }
-    count = F.col("newer_count") + F.col("older_count")
-    return (
-        window.events(readings.where(F.col("value") >= 0))
-        .withColumns(parts)
-        .where("arrives")
-        .select(
-            *CHANNEL,
-            "measurement_time",
-            count.alias("readings"),
-            ((F.col("newer_sum") + F.zeroifnull("older_sum")) / count).alias("mean_value"),
-            F.greatest("newer_max", "older_max").alias("max_value"),
-        )
-    )
+    events = window.events(readings.where(F.col("value") >= 0)).withColumns(statistics)
+    return events.where("arrives").select(*CHANNEL, "measurement_time", *statistics)
 
 
-def gaps(readings: DataFrame, expected_every_s: int = HOUR, block_s: int = DAY) -> DataFrame:
+def gaps(readings: DataFrame, expected_every_s: int = HOUR) -> DataFrame:
     """The pairs of consecutive readings that lie farther apart than expected."""
 
     def on_time(earlier: Column, later: Column) -> Column:
@@ -105,7 +99,7 @@ def gaps(readings: DataFrame, expected_every_s: int = HOUR, block_s: int = DAY)
         return pause <= expected_every_s
 
     unbroken = stretches(
-        readings, _timeline(block_s), adjacent=on_time, keep=F.col("following").isNotNull()
+        readings, _timeline(readings), adjacent=on_time, keep=F.col("following").isNotNull()
     )
     before, after = F.col("last.measurement_time"), F.col("following.measurement_time")
     return unbroken.select(
@@ -116,10 +110,10 @@ def gaps(readings: DataFrame, expected_every_s: int = HOUR, block_s: int = DAY)
     )
 
 
-def stuck(readings: DataFrame, min_readings: int = 6, block_s: int = DAY) -> DataFrame:
+def stuck(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     """The stretches in which a channel repeats exactly one value. Gaps in time do not end one."""
     constant = stretches(
-        readings, _timeline(block_s), same=["value"], keep=F.col("length") >= min_readings
+        readings, _timeline(readings), same=["value"], keep=F.col("length") >= min_readings
     )
     return constant.select(
         *CHANNEL,
@@ -150,9 +144,10 @@ def outliers(
         .drop("size")
     )
     if large is not None:
-        medians = materialize(distributed_median(large, CHANNEL, "value", "median_value"), "medians")
-        centred = lookup(large, medians, CHANNEL)
-        spreads = distributed_median(centred.withColumn("off", F.abs(deviation)), CHANNEL, "off", "mad")
+        medians = distributed_median(large, CHANNEL, "value", "median_value")
+        centred = lookup(large, materialize(medians, "medians"), CHANNEL)
+        distances = centred.withColumn("distance", F.abs(deviation))
+        spreads = distributed_median(distances, CHANNEL, "distance", "mad")
         described = described.unionByName(lookup(centred, spreads, CHANNEL))
     scored = described.withColumn("score", F.try_divide(deviation, MAD_TO_SIGMA * F.col("mad")))
     return scored.where(F.abs("score") > max_score)
@@ -176,5 +171,5 @@ def diurnal_profiles(readings: DataFrame, max_group_rows: int = MAX_GROUP_ROWS)
     return hours.withColumn("relative_level", F.try_divide("median_value", usual))
 
 
-def _timeline(block_s: int) -> Timeline:
-    return Timeline(CHANNEL, ["measurement_time"], floor_time("measurement_time", block_s))
+def _timeline(readings: DataFrame) -> Timeline:
+    return Timeline.by_time(readings.sparkSession, CHANNEL, ["measurement_time"], DAY)

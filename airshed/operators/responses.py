@@ -33,16 +33,12 @@ _ID_LIMIT = 2**53
 
 def stations(location_pages: DataFrame) -> DataFrame:
     """One row per listed station. Its unread `sensors` list is kept for `sensors`."""
-    listed = (
-        location_pages.where(F.col("http_status") == _HTTP_OK)
-        .select(
-            "poll_id",
-            F.posexplode(parse_object("body", LOCATION_RESPONSE)["results"]).alias(
-                "location_pos", "station"
-            ),
-            "deployment_id",
-            "requested_at",
-        )
+    results = parse_object("body", LOCATION_RESPONSE)["results"]
+    listed = location_pages.where(F.col("http_status") == _HTTP_OK).select(
+        "poll_id",
+        F.posexplode(results).alias("location_pos", "station"),
+        "deployment_id",
+        "requested_at",
     )
     country_id = F.col("station.country.id")
     return listed.withColumns(
@@ -121,8 +117,8 @@ def failed_responses(pages: DataFrame) -> DataFrame:
         .when(status != _HTTP_OK, "http_error")
         .when(parse_object("body", "struct<results: variant>").isNull(), "undecodable")
     )
-    judged = pages.withColumn("error", computed_once(error))
-    return judged.where(F.col("error").isNotNull()).drop("body")
+    checked = pages.withColumn("error", computed_once(error))
+    return checked.where(F.col("error").isNotNull()).drop("body")
 
 
 def _text(field: str) -> Column:

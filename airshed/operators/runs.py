@@ -62,7 +62,7 @@ def hourly_attempt_counts(attempts: DataFrame) -> DataFrame:
     )
 
 
-def state_history(runs: DataFrame, block_s: int = HOUR) -> DataFrame:
+def state_history(runs: DataFrame) -> DataFrame:
     """Each poller's counters, failure streak and last success after every run."""
     failed = (~F.col("succeeded")).cast("long")
     steps = runs.select(
@@ -75,7 +75,7 @@ def state_history(runs: DataFrame, block_s: int = HOUR) -> DataFrame:
         failed.alias("consecutive_failures"),
         F.when(F.col("succeeded"), F.unix_seconds("finished_at")).alias("last_success_s"),
     )
-    history = scan(steps, _run_timeline(block_s), _accumulate_state)
+    history = scan(steps, _run_timeline(runs), _accumulate_state)
     return history.withColumn("last_success_s", F.zeroifnull("last_success_s"))
 
 
@@ -125,9 +125,8 @@ def unrecovered(failures: DataFrame, totals: DataFrame) -> DataFrame:
     """The failures that no success in `totals` follows."""
     successes = totals.select("deployment_id", "last_success")
     recovered = F.coalesce(F.struct(*RUN_ORDER) < F.col("last_success"), F.lit(False))
-    return lookup(failures, successes, ["deployment_id"], "left").where(~recovered).drop(
-        "last_success"
-    )
+    joined = lookup(failures, successes, ["deployment_id"], "left")
+    return joined.where(~recovered).drop("last_success")
 
 
 def with_streaks(totals: DataFrame, unrecovered: DataFrame) -> DataFrame:
@@ -155,7 +154,8 @@ def duration_histogram(runs: DataFrame) -> DataFrame:
 
 def freshness_color(age_s: Column) -> Column:
     """'green', 'orange' or 'red' for the seconds since the last success."""
-    return F.when(age_s < ORANGE_AFTER_S, "green").when(age_s < RED_AFTER_S, "orange").otherwise("red")
+    recent = F.when(age_s < ORANGE_AFTER_S, "green").when(age_s < RED_AFTER_S, "orange")
+    return recent.otherwise("red")
 
 
 def last_finish(runs: DataFrame) -> Column:
@@ -184,9 +184,9 @@ def health(deployments: DataFrame, runs: DataFrame, now: Column) -> DataFrame:
     )
 
 
-def outages(runs: DataFrame, block_s: int = HOUR) -> DataFrame:
+def outages(runs: DataFrame) -> DataFrame:
     """Each streak of failed runs and the success that ended it, if any."""
-    streaks = stretches(runs, _run_timeline(block_s), same=["succeeded"], keep=~F.col("succeeded"))
+    streaks = stretches(runs, _run_timeline(runs), same=["succeeded"], keep=~F.col("succeeded"))
     return streaks.select(
         F.col("first.run_id").alias("first_run_id"),
         "deployment_id",
@@ -197,8 +197,8 @@ def outages(runs: DataFrame, block_s: int = HOUR) -> DataFrame:
     )
 
 
-def _run_timeline(block_s: int) -> Timeline:
-    return Timeline(["deployment_id"], RUN_ORDER, floor_time("finished_at", block_s))
+def _run_timeline(runs: DataFrame) -> Timeline:
+    return Timeline.by_time(runs.sparkSession, ["deployment_id"], RUN_ORDER)
 
 
 def _finite_duration() -> Column:

@@ -51,7 +51,7 @@ def rejected_lines(scrapes: DataFrame) -> DataFrame:
 
 
 def target_uptime(scrapes: DataFrame) -> DataFrame:
-    """How often each target answered with a page free of rejected lines, and whether it does now."""
+    """How often each target gave a page free of rejected lines, and whether it does now."""
     lines = F.transform(F.split("body", "\n"), metric_text.clean_line)
     all_valid = F.forall(F.filter(lines, metric_text.is_content), metric_text.is_sample)
     return (

@@ -1,8 +1,7 @@
 """Evaluating stored metric series at regular ticks: current values and counter rates.
 
 A value depends only on the samples shortly before its tick. Series are therefore cut by time and
-the pieces evaluated independently, however long or busy a series is. Repeated samples have no
-effect on values or rates, so no shuffle is spent on removing them.
+the pieces evaluated independently, however long or busy a series is.
 """
 
 from collections.abc import Iterable, Sequence
@@ -41,11 +40,16 @@ def values_at_ticks(
     sampled, block = F.unix_micros("sampled_at"), F.col("block")
     expires = sampled + lookback_s * MICROS
 
+    # Only the last sample before a tick is ever current, which bounds the rows of a block.
+    latest = samples.groupBy(*SERIES, ceil_to(sampled, step_s * MICROS).alias("slot")).agg(
+        F.max("sampled_at").alias("sampled_at"), F.max_by("value", "sampled_at").alias("value")
+    )
+
     # A sample near the end of a block is also current in the next one, so it goes to both.
     blocks = F.sequence(floor_to(sampled, block_us), expires - 1, F.lit(block_us))
     replaced = F.lead("sampled_at").over(Window.partitionBy(block, *SERIES).orderBy("sampled_at"))
     return (
-        samples.withColumn("block", F.explode(blocks))
+        latest.withColumn("block", F.explode(blocks))
         .withColumn("until_us", F.least(F.unix_micros(replaced), expires, block + block_us))
         .where(F.col("value").isNotNull())
         .select(
@@ -71,6 +75,7 @@ def rates_at_ticks(
     counters = (
         select(samples, {metric for metric, _ in ranges})
         .where(is_finite("value"))
+        .distinct()
         .withColumn("range_s", F.explode(F.array(*wanted)))
         .where(F.col("range_s").isNotNull())
     )

@@ -54,9 +54,8 @@ def daily_coverage_sketches(archive: DataFrame) -> DataFrame:
 
 def coverage(sketches: DataFrame) -> DataFrame:
     """Distinct counts for each of the given daily sketches and, with a null date, over them all."""
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("stations", "readings")
-    ]
+    counted = ("stations", "readings")
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
     keys = ["source_country", "event_date"]
     return sketches.groupingSets([keys, keys[:1]], *keys).agg(
         F.sum("row_count").alias("row_count"), *estimates

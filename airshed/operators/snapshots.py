@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.text import unless_blank
-from airshed.functions.times import HOUR, floor_time, rfc_3339_text
+from airshed.functions.times import rfc_3339_text
 from airshed.operators.relational import lookup
 from airshed.operators.responses import sensors
 from airshed.operators.stations import (
@@ -112,7 +112,7 @@ def poll_means(snapshots: DataFrame) -> DataFrame:
 
 def gauge_history(snapshots: DataFrame) -> DataFrame:
     """The gauges after every poll. They start at 0 and stand still while a pollutant is absent."""
-    line = Timeline(["deployment_id"], ["requested_at", "poll_id"], floor_time("requested_at", HOUR))
+    line = Timeline.by_time(snapshots.sparkSession, ["deployment_id"], ["requested_at", "poll_id"])
     return (
         fill_forward(poll_means(snapshots), line, GAUGES)
         .withColumns({name: F.zeroifnull(name) for name in GAUGES})

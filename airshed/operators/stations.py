@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.text import normalize, or_empty
-from airshed.functions.times import HOUR, floor_time
 from airshed.operators.relational import lookup
 from airshed.operators.responses import sensors
 from airshed.operators.timelines import Timeline, running_sum, stretches
@@ -74,19 +73,23 @@ def poller_can_read() -> Column:
     return F.col("strict_id").isNotNull() & F.col("reading").isNotNull()
 
 
-def reading_pivot(stations: DataFrame, hours: DataFrame, *carried: str) -> DataFrame:
-    """Each station's pollutants side by side, each from its last listed sensor."""
+def reading_pivot(stations: DataFrame, hours: DataFrame) -> DataFrame:
+    """The stations that have a reading, with their pollutants side by side."""
+    return last_listed_readings(stations, hours).where(F.col("updated_at").isNotNull())
+
+
+def last_listed_readings(stations: DataFrame, hours: DataFrame, *carried: str) -> DataFrame:
+    """Every station with each pollutant's value from its last listed sensor, or null."""
     last_listed = [
         F.max_by("reading", F.when(F.col("pollutant") == name, F.col("sensor_pos"))).alias(name)
         for name in POLLUTANTS
     ]
     return (
-        with_readings(sensors(stations), hours)
+        with_readings(sensors(stations, keep_bare_stations=True), hours)
         .groupBy(*LISTING, F.col("name").alias("location"), *carried)
         .agg(*last_listed)
         .withColumn("updated_at", F.greatest(*[f"{name}.time_text" for name in POLLUTANTS]))
         .withColumns({name: F.col(name)["value"] for name in POLLUTANTS})
-        .where(F.col("updated_at").isNotNull())
     )
 
 
@@ -134,11 +137,10 @@ def sensor_versions(stations: DataFrame) -> DataFrame:
     """A catalog with a new version whenever a sensor's pollutant, unit or station changes."""
     tracked = ["pollutant", "unit", "name", "locality"]
     listings = sensors(stations).withColumnRenamed("lenient_id", "sensor_id")
-    by_listing = Timeline(
-        ["sensor_id"], ["requested_at", *LISTING, "sensor_pos"], floor_time("requested_at", HOUR)
-    )
+    spark, key = stations.sparkSession, ["sensor_id"]
+    by_listing = Timeline.by_time(spark, key, ["requested_at", *LISTING, "sensor_pos"])
     versions = stretches(listings, by_listing, same=tracked).withColumn("version", F.lit(1))
-    by_version = Timeline(["sensor_id"], ["first"], floor_time("first.requested_at", HOUR))
+    by_version = Timeline.by_time(spark, key, ["first.requested_at", "first"])
     return running_sum(versions, by_version, "version").select(
         "sensor_id",
         F.col("version").cast("int"),

@@ -5,12 +5,16 @@ consecutive blocks, such as hours. The blocks are worked on in parallel, and onl
 of each are brought together to mend the seams.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from airshed.functions.numbers import floor_to
+from airshed.functions.times import HOUR, MICROS
+
 Accumulator = Callable[[DataFrame, WindowSpec], DataFrame]
 Adjacency = Callable[[Column, Column], Column]
 
@@ -25,6 +29,19 @@ class Timeline:
     order: Sequence[str]
     block: Column
 
+    @classmethod
+    def by_time(
+        cls, spark: SparkSession, keys: Sequence[str], order: Sequence[str], block_s: int = HOUR
+    ) -> "Timeline":
+        """Blocks of at most `block_s` seconds of the first order column.
+
+        Blocks shrink as the cluster grows: 24 such spans are cut into at least as many blocks as
+        there are shuffle partitions, so that a single key can keep every task busy.
+        """
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        width_us = block_s * MICROS // math.ceil(partitions / 24)
+        return cls(keys, order, floor_to(F.unix_micros(order[0]), width_us))
+
 
 def so_far(window: WindowSpec) -> WindowSpec:
     """The frame from the first row up to and including the current one."""

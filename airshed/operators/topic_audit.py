@@ -37,9 +37,9 @@ def rows_by_run(raw: DataFrame, processed: DataFrame) -> DataFrame:
         F.min("kafka_offset").alias("first_offset"),
         F.max("kafka_offset").alias("last_offset"),
     )
-    return messages.join(processed.groupBy(*run).count(), run, "left").select(
-        *run, "raw_rows", F.zeroifnull("count").alias("processed_rows"), "first_offset", "last_offset"
-    )
+    yields = F.zeroifnull("count").alias("processed_rows")
+    joined = messages.join(processed.groupBy(*run).count(), run, "left")
+    return joined.select(*run, "raw_rows", yields, "first_offset", "last_offset")
 
 
 def hourly_batch_counts(messages: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late measurements reach the lake, to judge when a day's figures are complete."""
+    """How late measurements reach the lake, to tell when a day's figures are complete."""
     return sketches.arrival_delays(archive(spark, data_dir))
 
 

@@ -1,5 +1,6 @@
 WITH requests AS (
-    SELECT DISTINCT call_id, regexp_replace(arg_job, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS job,
+    SELECT DISTINCT call_id,
+           regexp_replace(arg_job, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS job,
            regexp_replace(arg_date, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS date_text
     FROM tool_calls WHERE tool = 'trigger_job'
 )

@@ -11,10 +11,10 @@ WITH answers AS (
                 WHEN used_ratio IS NULL THEN 'storage'
                 WHEN job_label IS NULL THEN 'jobs' END AS failed_signal
     FROM answers JOIN storage_usage USING (probe_id) LEFT JOIN latest_job USING (probe_id)
-), judged AS (
+), checked AS (
     SELECT probe_id, trunc(lag)::BIGINT AS kafka_lag, storage_label, job_label,
            if(lag > 500 OR used_ratio > 0.9 OR minutes_ago > 180, 'degraded', 'healthy') AS verdict
     FROM signals WHERE failed_signal IS NULL
 )
 SELECT probe_id, deployment_id, kafka_lag, j.storage_label, j.job_label, verdict, failed_signal
-FROM signals LEFT JOIN judged j USING (probe_id)
+FROM signals LEFT JOIN checked j USING (probe_id)

@@ -24,7 +24,8 @@ WITH attempts AS (
     LEFT JOIN attempts USING (deployment_id)
     LEFT JOIN gauges USING (deployment_id)
 ), bounds AS (
-    SELECT *, unnest(['0.10', '0.25', '0.50', '1.00', '2.50', '5.00', '10.00', '30.00', '+Inf']) AS le
+    SELECT *,
+           unnest(['0.10', '0.25', '0.50', '1.00', '2.50', '5.00', '10.00', '30.00', '+Inf']) AS le
     FROM deployments
 ), buckets AS (
     SELECT deployment_id, le, coalesce(runs, 0)::VARCHAR AS runs

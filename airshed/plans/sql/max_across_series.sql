@@ -1,6 +1,6 @@
 WITH latest AS (
-    SELECT *, NOT isnan(value)
-              AND sampled_at > (SELECT max(sampled_at) FROM metric_samples) - to_seconds(300) AS live
+    SELECT *, sampled_at > (SELECT max(sampled_at) FROM metric_samples) - to_seconds(300)
+              AND NOT isnan(value) AS live
     FROM metric_samples
     QUALIFY row_number() OVER (
         PARTITION BY deployment_id, metric, labels ORDER BY sampled_at DESC) = 1

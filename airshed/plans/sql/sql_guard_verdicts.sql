@@ -1,6 +1,7 @@
 WITH requests AS (
     SELECT DISTINCT call_id,
-           coalesce(lower(regexp_replace(arg_sql, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')), '') AS text
+           coalesce(lower(regexp_replace(arg_sql, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')), '')
+               AS text
     FROM tool_calls WHERE tool = 'run_sql'
 ), read AS (
     SELECT *, nullif(regexp_extract(text, '^(select|with|show|describe|explain)'), '') AS prefix,

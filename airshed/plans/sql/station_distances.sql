@@ -4,7 +4,7 @@ WITH positions AS (
     WHERE city IS NOT NULL AND location IS NOT NULL AND abs(latitude) <= 90
       AND abs(longitude) <= 180
     QUALIFY row_number() OVER (
-        PARTITION BY city, location ORDER BY kafka_timestamp DESC, latitude DESC, longitude DESC) = 1
+        PARTITION BY city, location ORDER BY (kafka_timestamp, latitude, longitude) DESC) = 1
 )
 SELECT a.city, a.location, b.city AS neighbour_city, b.location AS neighbour_location,
        round(2 * 6371000 * asin(least(1, sqrt(

@@ -1,5 +1,5 @@
 -- uses: scan_locations, scan_sensors, first_live_sensors
-WITH judged AS (
+WITH checked AS (
     SELECT poll_id, location_pos, name AS location,
            CASE WHEN listed_sensors = 0 THEN 'no_sensors'
                 WHEN (poll_id, location_pos) NOT IN (
@@ -10,6 +10,6 @@ WITH judged AS (
                 ) THEN 'no_reading' END AS reason
     FROM scan_locations
 )
-SELECT *, poll_id NOT IN (SELECT poll_id FROM judged WHERE reason IS NULL) AS poll_failed
-FROM judged
+SELECT *, poll_id NOT IN (SELECT poll_id FROM checked WHERE reason IS NULL) AS poll_failed
+FROM checked
 WHERE reason IS NOT NULL

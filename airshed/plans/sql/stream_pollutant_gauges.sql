@@ -1,7 +1,8 @@
 -- uses: processed_zone
 WITH polls AS (
     SELECT source_country,
-           lower(regexp_replace(parameter, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')) AS pollutant,
+           lower(regexp_replace(parameter, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'))
+               AS pollutant,
            fetched_at AS poll_time, avg(value) AS mean, count(*) AS size
     FROM processed_zone
     WHERE source_country IS NOT NULL AND fetched_at IS NOT NULL

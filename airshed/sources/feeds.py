@@ -55,7 +55,8 @@ def table_feed(spark: SparkSession, data_dir: str, name: str) -> tuple[FolderFee
     first copied into smaller ones. Any other table is streamed where it lies.
     """
     rows = read_table(spark, data_dir, name)
-    files, cores = len(rows.inputFiles()), spark.sparkContext.defaultParallelism
+    files, _ = Folder(spark, table_path(data_dir, name)).size()
+    cores = spark.sparkContext.defaultParallelism
     if files >= 2 * cores:
         rows_per_file = max(1, math.ceil(rows.count() / files))
         files_per_batch = max(cores, cores * MAX_ROWS_PER_FILE // rows_per_file)

@@ -31,7 +31,9 @@ class AlertStates(LiveTable):
         rule string, deployment_id bigint, labels string, state string, active_since timestamp,
         times_fired bigint"""
 
-    def __init__(self, spark: SparkSession, path: str, rules: Sequence[AlertRule] = INGESTION_RULES):
+    def __init__(
+        self, spark: SparkSession, path: str, rules: Sequence[AlertRule] = INGESTION_RULES
+    ):
         super().__init__(spark, path)
         self._rules = rules
         self._reach_us = max(series.LOOKBACK_S, *[rule.range_s for rule in rules]) * MICROS

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def drain(stream: DataFrame, progress_path: str, handle: BatchHandler, mode: str = "append") -> None:
+def drain(
+    stream: DataFrame, progress_path: str, handle: BatchHandler, mode: str = "append"
+) -> None:
     """Hand over the available input batch by batch, record the progress, and stop.
 
     A batch that was handled but not yet recorded is handed over again after a restart, with the

@@ -17,7 +17,9 @@ class PollutantGauges(LiveTable):
     """
 
     keys = ("source_country", "pollutant")
-    schema = "source_country string, pollutant string, poll_time timestamp, total double, readings bigint"
+    schema = """
+        source_country string, pollutant string, poll_time timestamp, total double,
+        readings bigint"""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -115,11 +117,11 @@ class LatestReadings(LiveTable):
         measurement_time timestamp, kafka_timestamp timestamp"""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        recency = ("measurement_time", "kafka_timestamp", "kafka_partition", "kafka_offset", "value")
+        recency = ("measurement_time", "kafka_timestamp", "kafka_partition", "kafka_offset")
         shown = ("value", "unit", "measurement_time", "kafka_timestamp")
         return (
             stream.dropna(subset=["city", "location", "measurement_time"])
             .groupBy(*self.keys)
-            .agg(F.max(F.struct(*recency, "unit")).alias("latest"))
+            .agg(F.max(F.struct(*recency, "value", "unit")).alias("latest"))
             .select(*self.keys, *[f"latest.{name}" for name in shown])
         )

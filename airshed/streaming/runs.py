@@ -24,9 +24,8 @@ class RunState(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._unrecovered = VersionedTable(
-            spark, f"{path}/unrecovered", "deployment_id bigint, finished_at timestamp, run_id bigint"
-        )
+        failure = "deployment_id bigint, finished_at timestamp, run_id bigint"
+        self._unrecovered = VersionedTable(spark, f"{path}/unrecovered", failure)
 
     def read(self) -> DataFrame:
         return super().read().drop("last_success")
@@ -47,7 +46,9 @@ class RunRates(LiveTable):
     """
 
     keys = ("window_start",)
-    schema = "window_start timestamp, runs bigint, run_errors bigint, run_rate double, error_rate double"
+    schema = """
+        window_start timestamp, runs bigint, run_errors bigint, run_rate double,
+        error_rate double"""
 
     def __init__(self, spark: SparkSession, path: str, length_s: int = 1_800, slide_s: int = 300):
         super().__init__(spark, path)

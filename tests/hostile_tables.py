@@ -1,7 +1,7 @@
 """Small input tables in which odd rows are the rule.
 
-Everything is made up for the tests, including the deliberately corrupted JSON, pages and SQL. Values
-come from short lists, so ties, repeats and exact boundaries are frequent.
+Everything is made up for the tests, including the deliberately corrupted JSON, pages and SQL.
+Values come from short lists, so ties, repeats and exact boundaries are frequent.
 """
 
 import json
@@ -178,7 +178,7 @@ class _Maker(Random):
 
     def archived_measurements(self):
         centres = [(0.0, 179.99), (89.99, 0.0), (-45.0, 10.0), (0.0, 0.0)]
-        places = [(90.0, 10.0), (90.0, -170.0), (0.0, 180.0), (0.0, -180.0), (-0.0, 0.0), (0.0, 0.0)]
+        places = [(90.0, 10.0), (90.0, -170.0), (0.0, 180.0), (0.0, -180.0), (-0.0, 0), (0.0, 0)]
         for _ in range(90):
             north, east = self.choice(centres)
             east += self.uniform(-0.1, 0.1) if north < 89 else self.uniform(-180, 180)
@@ -213,7 +213,8 @@ class _Maker(Random):
                 continue
             day = self.rarely(day, date(1969, 12, 31), chance=0.003)
             mean = self.one(0.0, 35.0, 35.0000001, 36.0, 50.0, 80.25, -3.0)
-            statistics = [self.rarely(v, NAN, INF, -INF, chance=0.01) for v in (mean, mean + 5, mean)]
+            sound = (mean, mean + 5, mean)
+            statistics = [self.rarely(value, NAN, INF, -INF, chance=0.01) for value in sound]
             snapshot = self.moment(4, 86_400)
             yield from self.repeated(
                 (day, self.choice(CITIES), self.choice(PARAMETERS), self.choice(UNITS), *statistics)
@@ -240,7 +241,10 @@ class _Maker(Random):
                     "sensors": [
                         {
                             "id": self.choice(ids),
-                            "parameter": {"name": self.choice(PARAMETERS), "units": self.choice(UNITS)},
+                            "parameter": {
+                                "name": self.choice(PARAMETERS),
+                                "units": self.choice(UNITS),
+                            },
                         }
                         for _ in range(self.one(0, 1, 4, 8))
                     ],
@@ -248,7 +252,8 @@ class _Maker(Random):
                 for _ in range(self.one(0, 1, 3, 6))
             ]
             status, body = self.rarely(200, None, 500), self.body({"results": stations})
-            yield poll, self.one(1, 1, 1, 2, 3, 4, 5, 6, 9, 20), self.moment(16, 1_800), status, body
+            deployment = self.one(1, 1, 1, 2, 3, 4, 5, 6, 9, 20)
+            yield poll, deployment, self.moment(16, 1_800), status, body
 
     def sensor_pages(self):
         odd_paths = ["/sensors/1/hours\n", "/sensors/-1/hours", f"/sensors/{'1' * 19}/hours", ""]
@@ -260,14 +265,15 @@ class _Maker(Random):
                 }
                 for _ in range(self.one(0, 1, 1, 4))
             ]
-            path = self.rarely(f"/sensors/{self.randrange(6)}/hours", "/sensors/02/hours", *odd_paths)
+            path = f"/sensors/{self.randrange(6)}/hours"
+            path = self.rarely(path, "/sensors/02/hours", *odd_paths)
             body = self.body({"results": results})
             yield request, self.randrange(155), path, START, self.rarely(200, None, 429), body
 
     def poll_runs(self):
         ids = self.sample(range(500), 500)
-        success_rates = {1: (300, 0.3), 2: (40, 0.1), 3: (20, 0), 4: (9, 1), 5: (1, 1), 9: (60, 0.5)}
-        for deployment, (runs, rate) in success_rates.items():
+        pollers = {1: (300, 0.3), 2: (40, 0.1), 3: (20, 0), 4: (9, 1), 5: (1, 1), 9: (60, 0.5)}
+        for deployment, (runs, rate) in pollers.items():
             for _ in range(runs):
                 duration = self.one(0.1, 0.3, 2.5, 30.0, 31.0, -1.0, None, NAN, INF, -INF)
                 finished = self.moment(60, 1_800) + timedelta(seconds=self.one(0, 0, 15, 615))
@@ -281,14 +287,16 @@ class _Maker(Random):
         }
         for run, stage, record, attempt in sorted(keys):
             when, succeeded = self.moment(5, 3_600), self.random() < 0.6
-            yield from self.repeated((run, self.one(1, 2, 9), stage, record, attempt, when, succeeded))
+            row = (run, self.one(1, 2, 9), stage, record, attempt, when, succeeded)
+            yield from self.repeated(row)
 
     def tool_calls(self):
         tools = ["latest_readings"] * 4 + ["run_sql"] * 3 + ["Run_SQL", 'a "b"\\\n\r c', ""]
         dates = ["2025-06-01", "\u00a02025-05-30 ", "2025-06-20", "2025-6-2", "2025-02-30", None]
         for call in range(700):
             yield from self.repeated(
-                (call, self.one(1, 1, 2, 3, 9, 20, 21), self.rarely(self.choice(tools), "trigger_job"))
+                (call, self.one(1, 1, 2, 3, 9, 20, 21))
+                + (self.rarely(self.choice(tools), "trigger_job"),)
                 + (self.moment(18, 1_800), self.one(0, 7, 2**40, None), self.random() < 0.2)
                 + (self.one(*CITIES, "\u2003", "MILL", "_"), self.choice(STATEMENTS))
                 + self.one((" transform", self.choice(dates)), (self.one(None, "\t"), "2025-06-02"))
@@ -326,12 +334,14 @@ class _Maker(Random):
         for scrape in range(150):
             counts = sorted(self.one(0, 0, 5, 9, 10, 10.5) for _ in BOUNDS)
             buckets = [
-                f'ingestion_run_duration_seconds_bucket{{le="{self.rarely(le, "1", chance=0.01)}"}} '
+                "ingestion_run_duration_seconds_bucket"
+                f'{{le="{self.rarely(le, "1", chance=0.01)}"}} '
                 f"{self.rarely(count, 'NaN', '+Inf', -1, chance=0.02)}"
                 for le, count in zip(BOUNDS, counts)
                 for _ in range(self.rarely(1, 0, 2, chance=0.01))
             ]
-            lines = buckets + self.sample(PAGE_LINES, 3) + self.sample(BAD_PAGE_LINES, self.one(0, 1))
+            lines = buckets + self.sample(PAGE_LINES, 3)
+            lines += self.sample(BAD_PAGE_LINES, self.one(0, 1))
             self.shuffle(lines)
             body = self.rarely("\n".join(lines), None, "")
             yield scrape, self.randrange(5), "poller", self.one("a", "A"), self.moment(3, 15), body

@@ -26,8 +26,9 @@ POSITION = "position struct<latitude: double, longitude: double>"
 def series():
     """Per key, its (time, value) pairs in order. One key is null and one holds most rows."""
     random = Random(3)
+    values = [1, 1, 1, 2, None]
     return {
-        key: [(t, random.choice([1, 1, 1, 2, None])) for t in sorted(random.sample(range(400), size))]
+        key: [(t, random.choice(values)) for t in sorted(random.sample(range(400), size))]
         for key, size in (("hot", 300), (None, 40), ("single", 1))
     }
 

@@ -30,7 +30,7 @@ def check(apply, function, cases: dict, kind="string"):
 
 
 def test_strip_removes_unicode_white_space_only(apply):
-    check(apply, text.strip, {"　\t a b \n\x85": "a b", "​x\x1f": "​x\x1f"})
+    check(apply, text.strip, {"\u3000\t a b\u00a0\n\x85": "a b", "\u200bx\x1f": "\u200bx\x1f"})
 
 
 def test_shortest_decimal_has_the_digits_of_python(apply):
@@ -42,7 +42,7 @@ def test_shortest_decimal_has_the_digits_of_python(apply):
 
     random = Random(1)
     values = [12.0, -0.0, 4e-4, 1e-3, 1e7, 1.25e7, 2e23, 1e23, 2.82879384806159e17, 2.0**60]
-    values += [float(f"{random.randrange(1, 999)}e{random.randrange(-30, 30)}") for _ in range(2000)]
+    values += [float(f"{random.randint(1, 999)}e{random.randint(-30, 30)}") for _ in range(2000)]
     values += [random.uniform(-1, 1) * 10 ** random.randrange(-9, 15) for _ in range(2000)]
     assert apply(numbers.shortest_decimal, values, "double") == list(map(expected, values))
 
@@ -60,7 +60,8 @@ def test_one_decimal_sends_only_exact_ties_to_even(apply):
 
 def test_parse_decimal_takes_nothing_but_a_number(apply):
     numeric = {"7": 7.0, "-.5": -0.5, "+7.": 7.0, "1e2": 100.0}
-    check(apply, numbers.parse_decimal, numeric | dict.fromkeys([" 1", "1\n", "1d", "NaN", "", "."]))
+    others = dict.fromkeys([" 1", "1\n", "1d", "NaN", "", "."])
+    check(apply, numbers.parse_decimal, numeric | others)
 
 
 def test_iso_times_are_utc_unless_zoned(apply):
@@ -106,7 +107,7 @@ def test_json_safe_reaches_into_nested_values(spark):
     rows = spark.sql(
         """SELECT named_struct(
                'price', 1.50, 'nothing', NULL, 'times', array(TIMESTAMP '2025-05-31 08:00:00.5Z'),
-               'by_day', map(DATE '2025-05-31', 2.25), 'absent', CAST(NULL AS STRUCT<d: DATE>)) AS x"""
+               'by_day', map(DATE '2025-05-31', 2.25), 'absent', CAST(NULL AS STRUCT<d: DATE>)) x"""
     )
     rendered = json_rows.json_object(json_rows.json_safe(F.col("x"), rows.schema["x"].dataType))
     assert json.loads(rows.select(rendered).first()[0]) == {

@@ -36,7 +36,8 @@ def envelope(*readings, city="Qelmora") -> bytes:
         {"parameter": "pm25", "value": value, "unit": unit, "lastUpdated": time}
         for value, unit, time in readings
     ]
-    return json.dumps({"result": {"city": city, "location": "Pier", "measurements": listed}}).encode()
+    station = {"city": city, "location": "Pier", "measurements": listed}
+    return json.dumps({"result": station}).encode()
 
 
 class Site:
@@ -63,7 +64,8 @@ def site(spark, tmp_path):
 
 
 def test_repeats_collapse_within_a_message_but_not_across_messages(spark):
-    payload = envelope((12, "a", "2025-06-01T08:00:00.25Z"), (12.0, "b", "2025-06-01T09:00:00.25+01"))
+    in_utc, zoned = "2025-06-01T08:00:00.25Z", "2025-06-01T09:00:00.25+01"
+    payload = envelope((12, "a", in_utc), (12.0, "b", zoned))
     rows = measurements(raw_messages(messages_of(spark, payload, payload), CLOCK))
     texts = [f"Qelmora||Pier||pm25||12.0||2025-06-01 08:00:00.25||0||{offset}" for offset in (0, 1)]
     expected = [(i, "a", hashlib.sha256(text.encode()).hexdigest()) for i, text in enumerate(texts)]
@@ -73,12 +75,12 @@ def test_repeats_collapse_within_a_message_but_not_across_messages(spark):
 def test_bytes_that_are_not_utf8_are_archived_and_quarantined(spark):
     # The corrupted bytes are made up for the test.
     rejected = rejected_messages(raw_messages(messages_of(spark, b"\xff{"), CLOCK))
-    assert tuples(rejected.select("reason", "payload")) == [("malformed", "�{")]
+    assert tuples(rejected.select("reason", "payload")) == [("malformed", "\ufffd{")]
 
 
 def test_kafka_records_get_the_columns_of_the_topic(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    converted = from_kafka(small_table(spark, schema, [(None, b"{}", "air", 0, 0, CLOCK)]))
+    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+    converted = from_kafka(small_table(spark, schema, [(None, b"{}", 0, 0, CLOCK)]))
     assert converted.dtypes == messages_of(spark).dtypes
     assert_same(converted, messages_of(spark, b"{}"))
 
@@ -103,12 +105,13 @@ def test_batches_without_usable_messages_are_reported(spark, site):
     for payloads in ([], [b"made up, not JSON"]):
         site.topic.append(messages_of(spark, *payloads))
         site.ingest()
-    assert [(report.status, report.curated_rows) for report in site.reports] == [("empty", 0), ("ok", 0)]
+    outcomes = [(report.status, report.curated_rows) for report in site.reports]
+    assert outcomes == [("empty", 0), ("ok", 0)]
     assert site.curated().count() == 0
 
 
 @pytest.mark.parametrize("failing_move", [1, 2, 9], ids=["before receipt", "after it", "midway"])
-def test_a_crash_at_any_point_stores_nothing_twice(spark, site, hostile_dir, monkeypatch, failing_move):
+def test_a_crash_stores_nothing_twice(spark, site, hostile_dir, monkeypatch, failing_move):
     moves, move = [], Folder.move
 
     def unreliable(folder, source, target):

@@ -94,10 +94,11 @@ def test_alerts_log_each_change_once_even_if_a_batch_ends_within_a_tick(
 ):
     samples = read_table(spark, hostile_dir, "metric_samples")
     feed = FolderFeed(f"{tmp_path}/feed", SCHEMAS["metric_samples"])
-    order = F.struct(F.col("sampled_at").alias("at"), F.col("metric").alias("name"))
+    seconds = F.unix_seconds("sampled_at") - int(START.timestamp())
+    order = F.struct(seconds.alias("at"), F.col("metric").alias("name"))
     cuts = [
-        F.struct(F.lit(START + timedelta(seconds=s)).alias("at"), F.lit("ingestion_d").alias("name"))
-        for s in (-(10**6), 8_000, 88_200, 91_807, 93_600, 10**6)
+        F.struct(F.lit(second).cast("long").alias("at"), F.lit("ingestion_d").alias("name"))
+        for second in (-(10**6), 8_000, 88_200, 91_807, 93_600, 10**6)
     ]
     for step, (start, end) in enumerate(pairwise(cuts)):
         feed.append(samples.where((order >= start) & (order < end)))

@@ -17,10 +17,12 @@ from airshed.pollutants import MICROGRAMS
 from airshed.sources.tables import small_table
 from tests.helpers import assert_same, records, stated, tuples
 
-DAYS = "event_date date, city string, parameter string, unit string, avg_value double, min_value double"
+DAYS = """event_date date, city string, parameter string, unit string, avg_value double,
+    min_value double"""
 READINGS = """city string, location string, parameter string, unit string,
     measurement_time timestamp, value double"""
-PROFILES = "city string, location string, hour_of_day int, median_value double, relative_level double"
+PROFILES = """city string, location string, hour_of_day int, median_value double,
+    relative_level double"""
 
 
 def is_sane(prediction: float) -> bool:
@@ -88,7 +90,8 @@ def test_pm10_estimates_beat_the_training_median(spark, sample_dir):
     training = {key: pm10 for key, pm10 in pairs.items() if pm10 and key[2].hour % 5}
     rows = tuples(predictions.estimate_missing_pm10(spark, sample_dir))
     assert [(row[:3], row[3], row[5]) for row in rows] == [
-        (key, "test" if pairs[key] else "fill", pairs[key]) for key in sorted(pairs - training.keys())
+        (key, "test" if pairs[key] else "fill", pairs[key])
+        for key in sorted(pairs.keys() - training.keys())
     ]
     tested, usual = [row[5:] for row in rows if row[3] == "test"], median(training.values())
     error = median(abs(predicted - pm10) for pm10, predicted in tested)

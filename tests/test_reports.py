@@ -74,7 +74,7 @@ def test_rules_are_settings(spark):
     shared = {"metric": "queue", "summary": "made up", "service": "broker"}
     rules = [
         AlertRule(name="long", signal="value", threshold=9, hold_s=20, **shared),
-        AlertRule(name="very_long", signal="value", threshold=16, or_equal=True, hold_s=0, **shared),
+        AlertRule(name="longest", signal="value", threshold=16, or_equal=True, hold_s=0, **shared),
         AlertRule(name="growing", signal="rate", range_s=120, threshold=0.07, hold_s=90, **shared),
     ]
     episodes = alerts.evaluate(samples, series.last_sample_time(samples), rules)
@@ -86,8 +86,8 @@ def test_rules_are_settings(spark):
         ("long", 0, "pending"),
         ("long", 30, "firing"),
         ("long", 120, "inactive"),
-        ("very_long", 60, "firing"),
-        ("very_long", 120, "inactive"),
+        ("longest", 60, "firing"),
+        ("longest", 120, "inactive"),
     ]
     with pytest.raises(ValueError):
         AlertRule(name="no_range", signal="rate", threshold=1, hold_s=0, **shared)
@@ -96,10 +96,11 @@ def test_rules_are_settings(spark):
 def test_monthly_summaries_list_each_parameter_and_unit_in_order(spark, hostile_dir):
     summaries = cities.monthly_city_summary(spark, hostile_dir)
     assert_same(summaries.drop("summary_json"), stated(hostile_dir, "monthly_city_totals"))
-    expected = {}
-    for grain, parameter, unit, city, month, *rest in tuples(stated(hostile_dir, "city_month_subtotals")):
+    expected, fields = {}, ["parameter", "unit", "mean", "max", "samples"]
+    subtotals = tuples(stated(hostile_dir, "city_month_subtotals"))
+    for grain, parameter, unit, city, month, *statistics in subtotals:
         if grain == "city_month":
-            entry = dict(zip(["parameter", "unit", "mean", "max", "samples"], [parameter, unit, *rest]))
+            entry = dict(zip(fields, [parameter, unit, *statistics]))
             expected.setdefault((city, f"{month:%Y-%m}"), []).append(pytest.approx(entry))
     for row in records(summaries):
         assert json.loads(row["summary_json"]) == expected[row["city"], row["month_text"]]

@@ -22,4 +22,5 @@ def test_query_matches_its_sql(spark, request, name, tables):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_runs_on_empty_tables(spark, empty_dir, name):
     rows = QUERIES[name](spark, empty_dir).collect()
-    assert bool(rows) == (name in ("tool_call_stats", "describe_curated_table", "explain_statement"))
+    never_empty = ("tool_call_stats", "describe_curated_table", "explain_statement")
+    assert bool(rows) == (name in never_empty)
