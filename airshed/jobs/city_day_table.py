@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from airshed.operators import city_days
 from airshed.operators.city_days import CITY_DAY_KEYS
 from airshed.operators.measurements import measurements, raw_messages
-from airshed.operators.relational import lookup
 from airshed.sources.versions import KeyedTable
 
 _SCHEMA = """
@@ -47,7 +46,7 @@ class CityDayTable:
             {"word": F.shiftright("msg_offset", 6), "bit": F.expr("shiftleft(1L, msg_offset & 63)")}
         )
         fresh = (
-            lookup(marked, self._ledger.read(before=version), _LEDGER_KEYS, "left")
+            marked.join(self._ledger.read(before=version), list(_LEDGER_KEYS), "left")
             .withColumn("bits", F.zeroifnull("bits"))
             .where("bits & bit = 0")
         )

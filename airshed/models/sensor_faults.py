@@ -71,9 +71,10 @@ def _compare(readings: DataFrame, neighbours: DataFrame) -> DataFrame:
         .agg(F.avg("level").alias("neighbour_level"))
         .withColumnsRenamed(dict(zip(STATION, _NEIGHBOUR)))
     )
-    asked = lookup(levels, neighbours.select(*STATION, *_NEIGHBOUR), STATION)
+    links = materialize(neighbours.select(*STATION, *_NEIGHBOUR), "neighbours")
+    asked = lookup(levels, links, STATION)
     return (
-        lookup(asked, witnesses, [*_NEIGHBOUR, "parameter", "unit", "hour"])
+        lookup(asked, witnesses.hint("merge"), [*_NEIGHBOUR, "parameter", "unit", "hour"])
         .withColumn("gap", F.col("level") - F.col("neighbour_level"))
         .drop("hour", "level")
     )

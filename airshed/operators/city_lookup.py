@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.text import normalize, or_empty
-from airshed.operators.relational import lookup
 from airshed.operators.stations import last_listed_readings, search_text
 from airshed.operators.timelines import Timeline, fill_forward
 from airshed.pollutants import POLLUTANTS
@@ -51,7 +50,7 @@ def _polls(deployments: DataFrame, stations: DataFrame, hours: DataFrame) -> Dat
     """Each poll with the `candidates` that could answer, in the order of its one response."""
     limits = deployments.select("deployment_id", "location_limit")
     within_limit = (
-        lookup(stations, limits, ["deployment_id"], "left")
+        stations.join(limits, "deployment_id", "left")
         .where(F.col("location_pos") < F.coalesce("location_limit", F.lit(DEFAULT_LOCATION_LIMIT)))
         .withColumn("text", search_text())
     )

@@ -137,7 +137,7 @@ def daily_rank(days: DataFrame) -> DataFrame:
     in_band = Window.partitionBy(*contest, "band").orderBy(F.desc("level"))
     ranks = lookup(levels.withColumn("in_band", _tied_before(in_band)), bands, [*contest, "band"])
     city_rank = (1 + F.col("in_higher_bands") + F.col("in_band")).alias("city_rank")
-    return lookup(entries, ranks, [*contest, "level"]).select(
+    return lookup(entries, ranks.hint("merge"), [*contest, "level"]).select(
         *CITY_DAY_KEYS, "avg_value", city_rank, "cities"
     )
 

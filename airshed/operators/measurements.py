@@ -52,7 +52,9 @@ def parse_envelopes(raw: DataFrame) -> DataFrame:
     frame_schema = f"found array<{ENVELOPE_SCHEMA}>, complete boolean, misfit string"
     frame = F.col("frame")
     fits = frame["misfit"].isNull() & frame["complete"] & (F.size(frame["found"]) == 1)
-    reshaped = F.to_json(parse_object("payload", ENVELOPE_SCHEMA.replace("double", "variant")))
+    # Without an exponent, -0.0 would be read as a decimal and lose its sign, changing the event id.
+    signed = F.regexp_replace("payload", r'("value"\s*:\s*-0\.0++)(?![\deE])', "$1e0")
+    reshaped = F.to_json(parse_object(signed, ENVELOPE_SCHEMA.replace("double", "variant")))
     envelope = F.when(fits, frame["found"][0]).otherwise(
         F.from_json(reshaped, ENVELOPE_SCHEMA, _STRICT_JSON)
     )

@@ -56,8 +56,11 @@ def identity_groups(archive: DataFrame) -> DataFrame:
     hubs = placed.groupBy("position").agg(F.min("node").alias("other"))
     links = lookup(placed, hubs, ["position"]).withColumnRenamed("node", "one")
     components = connected_components(links)
-    names = lookup(sightings.select("node").distinct(), components, ["node"], "left").select(
-        "node.*", F.coalesce("component", "node").alias("cluster")
+    names = (
+        sightings.select("node")
+        .distinct()
+        .join(components, "node", "left")
+        .select("node.*", F.coalesce("component", "node").alias("cluster"))
     )
     return _name_clusters(names, prefix="group", size="group_size")
 
@@ -73,8 +76,8 @@ def hotspots(
         .agg(F.avg("value").alias("mean_value"))
         .where(comparable("mean_value") > threshold)
     )
-    points = materialize(lookup(high, positions, STATION), "high-stations")
-    areas = proximity.clusters(points, "reading_date", radius_m).drop("position")
+    points = materialize(high.join(positions, list(STATION)), "high-stations")
+    areas = proximity.clusters(points, "reading_date", radius_m).select(*high.columns, "cluster")
     return _name_clusters(areas, prefix="hotspot", size="stations")
 
 

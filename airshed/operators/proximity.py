@@ -52,7 +52,7 @@ def nearest(points: DataFrame, count: int, radius_m: int) -> DataFrame:
     found = targets.select("level", "cell", F.struct("id", "position", "point").alias("target"))
     straight = geo.length(*[F.col("point")[a] - F.col("target.point")[a] for a in geo.AXES])
     pairs = (
-        searches.join(found, ["level", "cell"])
+        searches.join(found.hint("merge"), ["level", "cell"])
         .where(straight <= F.col("reach"))
         .select(
             "position",

@@ -12,6 +12,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no
     later step relies on its partitioning. That fails in the usual case, where the table was
     grouped by the same keys. Joining on a struct of the keys gives the join shuffles of its own.
+
+    Spark broadcasts a table that it estimates to be small. Estimates from compressed files are far
+    too low, so a table that grows like the rows themselves should carry the hint "merge".
     """
     facts = [name for name in table.columns if name not in keys]
     keyed = table.select(F.struct(*keys).alias("_key"), *facts)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from airshed.functions.text import unless_blank
 from airshed.functions.times import rfc_3339_text
-from airshed.operators.relational import lookup
 from airshed.operators.responses import sensors
 from airshed.operators.stations import (
     LISTING,
@@ -35,7 +34,7 @@ def snapshots(deployments: DataFrame, stations: DataFrame, hours: DataFrame) ->
         F.col("city").alias("city_filter"),
     )
     polled = (
-        lookup(stations, settings, ["deployment_id"])
+        stations.join(settings, "deployment_id")
         .where(F.col("location_pos") < F.col("location_limit"))
         .where(mentions(search_text(), F.col("city_filter")))
         .withColumns(

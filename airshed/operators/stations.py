@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.text import normalize, or_empty
-from airshed.operators.relational import lookup
 from airshed.operators.responses import sensors
 from airshed.operators.timelines import Timeline, running_sum, stretches
 from airshed.pollutants import POLLUTANTS
@@ -65,7 +64,8 @@ def with_readings(sensor_rows: DataFrame, hours: DataFrame) -> DataFrame:
         .groupBy("poll_id", F.col("sensor_id").alias("lenient_id"))
         .agg(F.max_by(reading, "request_id").alias("reading"))
     )
-    return lookup(sensor_rows, readings, ["poll_id", "lenient_id"], "left")
+    # No key can be hot: a poll lists its sensors in one response. Neither side is ever small.
+    return sensor_rows.join(readings.hint("merge"), ["poll_id", "lenient_id"], "left")
 
 
 def poller_can_read() -> Column:

@@ -31,7 +31,7 @@ ARROW_TYPES = {
 CITIES = ["Qelmora", "Qelmora", "qelmora ", "L'Anse", "Ярск", "\uff21", "\U0001f332", "", None]
 PARAMETERS = ["pm25", "pm25", "pm25", "pm10", "pm10", "co", "\u00a0PM25\t", "pm2.5", ""]
 UNITS = ["µg/m³"] * 6 + ["ppm", "", None]
-NUMBERS = [0, 12, 12.0, 35.5, -999, 0.001, 4e-4, 1e7, 1.25e7, 9999999.5, 0.1 + 0.2]
+NUMBERS = [-0.0, 12, 12.0, 35.5, -999, 0.001, 4e-4, 1e7, 1.25e7, 9999999.5, 0.1 + 0.2]
 WRONG_TYPES = [None, True, 7, "12", "NaN", "", [], [1], {}, '{"id":1,"value":2}']
 TIME_TEXTS = [
     "2025-06-01T08:00:00Z",
