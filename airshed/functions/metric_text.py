@@ -44,7 +44,11 @@ def sample_labels(line: Column) -> Column:
             ),
         )
     )
-    return F.when(line.contains("="), F.array_join(ordered["pair"], ",")).otherwise("")
+    return (
+        F.when(line.contains('",'), F.array_join(ordered["pair"], ","))
+        .when(line.contains("{"), F.regexp_extract(line, r"(?s)\{(.*)\}", 1))
+        .otherwise("")
+    )
 
 
 def sample_value(line: Column) -> Column:

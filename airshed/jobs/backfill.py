@@ -34,13 +34,15 @@ def backfill(
     """Replace the rows of some event dates; the new curated rows get `clock` as snapshot time.
 
     Any message may hold a reading of any date, so the whole raw zone is read, once for all dates.
-    Only partitions that hold one of the dates are rewritten. Repeating a backfill changes nothing.
-    Nothing else may write to the lake meanwhile.
+    Only partitions that hold one of the dates are rewritten. Repeating a backfill changes nothing,
+    or completes it if it was interrupted. Nothing else may write to the lake meanwhile.
     """
     if not job.strip():
         raise ValueError("a backfill needs a job name")
     dates = sorted({business_date(str(day)) for day in business_dates})
     raw = lake.raw.read_existing(spark)
+    for zone in (lake.processed, lake.curated):
+        zone.finish_replacements(spark)
     ensure_table(spark, table, lake.curated)
     if not dates:
         return

@@ -74,7 +74,7 @@ def _compare(readings: DataFrame, neighbours: DataFrame) -> DataFrame:
     links = materialize(neighbours.select(*STATION, *_NEIGHBOUR), "neighbours")
     asked = lookup(levels, links, STATION)
     return (
-        lookup(asked, witnesses.hint("merge"), [*_NEIGHBOUR, "parameter", "unit", "hour"])
+        asked.join(witnesses.hint("merge"), [*_NEIGHBOUR, "parameter", "unit", "hour"])
         .withColumn("gap", F.col("level") - F.col("neighbour_level"))
         .drop("hour", "level")
     )

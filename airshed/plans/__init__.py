@@ -2,5 +2,6 @@
 
 A query that runs a job does so in a new working folder, with a fixed clock, so it is repeatable
 and touches nothing that exists. To run a job on a real lake, use `airshed.jobs`,
-`airshed.streaming` or the command line.
+`airshed.streaming` or the command line. Queries that need the catalog make a database `airshed_*`,
+so run those with the default in-memory catalog.
 """

@@ -25,7 +25,7 @@ from airshed.sources.zones import Lake
 from airshed.streaming.lake import BatchReport, ingest, log_batch
 
 # The restart and the backfill begin with a lake that holds the messages sent before this time.
-FIRST_RUN_UNTIL = datetime(2025, 6, 1, 12, tzinfo=UTC)
+CUTOFF = datetime(2025, 6, 1, 12, tzinfo=UTC)
 
 
 def raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +91,12 @@ def stream_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_days.merge(spark.table(str(table)))
 
 
-def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_after_stop(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Rehearse restarts of the lake job, and count what each run stored per topic partition.
 
-    The first run sees the early messages. The second, an hour later, sees all; it fails once
-    between writing a batch and recording it, and is started again. The third finds nothing new.
+    The first run sees the messages sent before `cutoff`. The second, an hour later, sees all; it
+    fails once between writing a batch and recording it, and is started again. The third finds
+    nothing new.
     """
     messages = read_table(spark, data_dir, "topic_messages")
     root, table = working_folder(spark, "lake"), new_curated_table_name(spark)
@@ -111,7 +112,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         interrupted.append(report)
         raise InterruptedError(f"rehearsed failure after writing batch {report.batch_id}")
 
-    is_early = F.col("msg_timestamp") < FIRST_RUN_UNTIL
+    is_early = F.col("msg_timestamp") < cutoff
     topic.append(messages.where(is_early))
     run(0)
     topic.append(messages.where(~is_early))
@@ -130,15 +131,17 @@ def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return tool_calls.backfill_requests(read_table(spark, data_dir, "tool_calls"))
 
 
-def backfill_business_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair a lake whose later messages were archived but never transformed.
+def backfill_business_dates(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """Repair a lake whose messages from `cutoff` on were archived but never transformed.
 
     The dates that the call log asks for are rebuilt a day later. Returns the curated table merged
     to city-days, each with its snapshot date.
     """
     lake, table = Lake.under(working_folder(spark, "lake")), new_curated_table_name(spark)
     lake.raw.append(_raw(spark, data_dir))
-    early = lake.raw.read(spark).where(F.col("kafka_timestamp") < FIRST_RUN_UNTIL)
+    early = lake.raw.read(spark).where(F.col("kafka_timestamp") < cutoff)
     lake.processed.append(measurements(early))
     lake.curated.append(city_days.curated_rows(lake.processed.read(spark), CLOCK))
 

@@ -4,9 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+_AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every expression costs several JVM calls each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster or the caller has set a value.
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -22,12 +28,15 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A JSON object that repeats a key keeps the last value instead of being undecodable.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Recording the Python call site of every expression costs several JVM calls each.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def get_session(name: str = "airshed", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session. The master, sizing and metastore are left to `spark-submit`."""
-    builder = SparkSession.builder.appName(name)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**_AT_START, **(settings or {})})
+    spark = builder.getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for key, value in _DEFAULTS.items():
+        if not chosen.contains(key):
+            spark.conf.set(key, value)
+    return spark

@@ -14,18 +14,16 @@ class Folder:
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._fs.makeQualified(root)
 
+    @property
+    def path(self) -> str:
+        """The full path, with its file system."""
+        return self._root.toString()
+
     def create(self) -> None:
         """Make the folder and its parents if they are absent."""
         if not self.exists():
             self._fs.mkdirs(self._root)
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a uniquely named subfolder that lasts until the application ends."""
-        child = self._child(f"{prefix}-{uuid4().hex}")
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return child.toString()
-
     def exists(self, name: str = ".") -> bool:
         """Whether a name, by default the folder itself, exists."""
         return self._fs.exists(self._child(name))
@@ -48,10 +46,6 @@ class Folder:
         if not self._fs.rename(self._child(source), destination):
             raise OSError(f"could not move {source} to {destination.toString()}")
 
-    def remove_own(self, name: str) -> None:
-        """Remove a subfolder that the caller itself made earlier in this run."""
-        self._fs.delete(self._child(name), True)
-
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._child(name))
@@ -72,3 +66,20 @@ class Folder:
 
     def _child(self, name: str):
         return self._as_path(self._root, name)
+
+
+class OwnFolder(Folder):
+    """A uniquely named folder that is made on the spot. No other kind is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+        self._fs.mkdirs(self._root)
+
+    def remove(self) -> None:
+        """Remove the folder and its content."""
+        self._fs.delete(self._root, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._fs.deleteOnExit(self._root)

@@ -1,9 +1,11 @@
 """Parquet tables that change by numbered writes, such as one per micro-batch.
 
 Each write goes to its own folder and counts once Spark has marked it as complete. Readers never
-see half a write, and a write that is repeated after a crash takes the place of the first try.
+see half a write. One that is repeated after a crash becomes a further attempt at the same version,
+and the last complete attempt is the one that is read.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,35 +19,44 @@ _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class VersionedTable:
-    """The folders `version=0`, `version=1` and so on below one path."""
+    """The folders `version=N/attempt=M` below one path."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark, self._path, self._schema = spark, path, schema
+        self._spark, self._path, self._schema = spark, path, f"{schema}, {VERSION} bigint"
+        self._folder = Folder(spark, path)
 
     def versions(self, before: int | None = None) -> list[int]:
         """The numbers of the complete writes, ascending."""
-        markers = Folder(self._spark, self._path).find(f"{VERSION}=*/_SUCCESS")
-        numbers = sorted(int(marker.split("/")[0].partition("=")[2]) for marker in markers)
-        return [number for number in numbers if before is None or number < before]
+        return [number for number in self._complete() if before is None or number < before]
 
-    def write(self, rows: DataFrame, version: int) -> DataFrame:
-        """Store one version and return it as stored."""
-        writer = rows.write.mode("overwrite").option(_MARK_COMPLETE, True)
-        writer.parquet(f"{self._path}/{VERSION}={version}")
-        return self.read([version]).drop(VERSION)
+    def write(self, rows: DataFrame, version: int) -> None:
+        """Store one version."""
+        attempt = len(self._folder.find(_folder_name(version, "*")))
+        writer = rows.write.option(_MARK_COMPLETE, True)
+        writer.parquet(f"{self._path}/{_folder_name(version, attempt)}")
 
     def read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of some versions, each with its `version`."""
-        schema = f"{self._schema}, {VERSION} bigint"
         if not versions:
-            return small_table(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", self._path)
-        return reader.parquet(*[f"{self._path}/{VERSION}={version}" for version in versions])
+            return small_table(self._spark, self._schema)
+        attempts = self._complete()
+        paths = [f"{self._path}/{_folder_name(number, attempts[number])}" for number in versions]
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        return reader.parquet(*paths).drop("attempt")
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest version, or of the newest before a given one."""
         return self.read(self.versions(before)[-1:]).drop(VERSION)
 
+    def _complete(self) -> dict[int, int]:
+        """The last complete attempt at each version, by ascending version."""
+        markers = self._folder.find(f"{_folder_name('*', '*')}/_SUCCESS")
+        return dict(sorted(tuple(map(int, re.findall(r"\d+", marker))) for marker in markers))
+
+
+def _folder_name(version: int | str, attempt: int | str) -> str:
+    return f"{VERSION}={version}/attempt={attempt}"
+
 
 class KeyedTable:
     """A table with one row per key, updated at a cost that follows the size of the change.

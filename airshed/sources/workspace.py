@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.sources.files import Folder
+from airshed.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -22,7 +22,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def working_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder below the shared one. It is removed when the application ends."""
-    return Folder(spark, shared_folder(spark)).create_temporary(f"airshed-{purpose}")
+    folder = OwnFolder(spark, shared_folder(spark), f"airshed-{purpose}")
+    folder.remove_at_exit()
+    return folder.path
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

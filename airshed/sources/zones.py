@@ -7,9 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from airshed.sources.files import Folder
+from airshed.sources.files import Folder, OwnFolder
 from airshed.sources.tables import SCHEMAS, small_table
-from airshed.sources.workspace import materialize
 
 RAW_SCHEMA = """
     kafka_timestamp timestamp, kafka_partition bigint, kafka_offset bigint, kafka_key string,
@@ -23,6 +22,8 @@ CURATED_SCHEMA = SCHEMAS["curated_partials"]
 
 # Spark and Hive skip folders whose names start with an underscore.
 _STAGING = "_staging"
+_REPLACED = "_replaced"
+_JOURNAL = "_files_to_replace"
 
 
 @dataclass(frozen=True)
@@ -54,33 +55,42 @@ class Zone:
         """Add rows."""
         self._writer(rows).mode("append").parquet(self.path)
 
-    def replace_dates(self, rows: DataFrame, dates: Iterable[date]) -> None:
-        """Make `rows`, which may come from this zone, the whole content of the given partitions."""
-        rows = materialize(rows, "replacement")
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-
-        # A dynamic overwrite does not touch a partition for which it has no rows.
-        filled = {row[0] for row in rows.select(self.partition).distinct().collect()}
-        folder, nothing = Folder(rows.sparkSession, self.path), rows.drop(self.partition).limit(0)
-        for day in set(dates) - filled:
-            if folder.exists(name := f"{self.partition}={day}"):
-                nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
-
-    def staging_area(self, name: str) -> "Zone":
-        """A zone of the same layout inside this one, which readers of this one do not see."""
-        return replace(self, path=f"{self.path}/{_STAGING}/{name}")
-
-    def adopt(self, spark: SparkSession, name: str) -> None:
+    def stage(self, rows: DataFrame, label: str) -> tuple[OwnFolder, DataFrame]:
+        """Write rows to a new staging area, hidden from readers, and return it with its rows."""
+        area = OwnFolder(rows.sparkSession, f"{self.path}/{_STAGING}", label)
+        staged = replace(self, path=area.path)
+        staged.append(rows)
+        return area, staged.read(rows.sparkSession)
+
+    def adopt(self, spark: SparkSession, area_name: str) -> None:
         """Move the files of a staging area into the zone. Repeating it moves what is left."""
-        folder, area = Folder(spark, self.path), f"{_STAGING}/{name}/"
+        folder, area = Folder(spark, self.path), f"{_STAGING}/{area_name}/"
         pattern = f"{self.partition}=*/*.parquet" if self.partition else "*.parquet"
         for file in folder.find(area + pattern):
             folder.move(file, file.removeprefix(area))
 
-    def drop_staging_area(self, spark: SparkSession, name: str) -> None:
-        """Remove a staging area that this run made and has emptied with `adopt`."""
-        Folder(spark, self.path).remove_own(f"{_STAGING}/{name}")
+    def replace_dates(self, rows: DataFrame, dates: Iterable[date]) -> None:
+        """Make `rows`, which may come from this zone, the whole content of the given partitions.
+
+        The old files are kept below `_replaced`. They are listed in a journal before the first one
+        moves, so `finish_replacements` can complete the exchange after a crash.
+        """
+        folder = Folder(rows.sparkSession, self.path)
+        area, _ = self.stage(rows, "replacement")
+        old_files = [file for day in dates for file in folder.find(f"{self.partition}={day}/*")]
+        area.write_text(_JOURNAL, "\n".join(old_files))
+        self.finish_replacements(rows.sparkSession)
+        area.remove()
+
+    def finish_replacements(self, spark: SparkSession) -> None:
+        """Carry out every exchange of files that has a journal and has not been completed."""
+        folder = Folder(spark, self.path)
+        for journal in folder.find(f"{_STAGING}/*/{_JOURNAL}"):
+            area_name = journal.split("/")[1]
+            for file in filter(folder.exists, folder.read_text(journal).splitlines()):
+                folder.move(file, f"{_REPLACED}/{area_name}/{file}")
+            self.adopt(spark, area_name)
+            folder.move(journal, f"{_REPLACED}/{area_name}/{_JOURNAL}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.partition is None:

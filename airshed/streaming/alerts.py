@@ -47,11 +47,11 @@ class AlertStates(LiveTable):
         if end_us is None:
             return small_table(batch.sparkSession, self.schema)
         states = self._table.read(before=batch_id)
-        changes = self._log.write(self._changes(states, samples, start_us, end_us - 1), batch_id)
+        self._log.write(self._changes(states, samples, start_us, end_us - 1), batch_id)
         in_reach = F.col("sampled_at") >= _instant(end_us - self._reach_us)
         self._recent.write(samples.where(in_reach), batch_id)
         watched = self._watched(batch).unionByName(states, allowMissingColumns=True)
-        return _advance(watched, changes).where("is_news").drop("is_news")
+        return _advance(watched, self._log.read([batch_id])).where("is_news").drop("is_news")
 
     def read(self) -> DataFrame:
         """The states at the last tick, even if that tick is not settled yet."""

@@ -8,18 +8,17 @@ that finds the receipt finishes the moves; one that does not has made nothing vi
 import json
 import logging
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators.city_days import curated_rows
 from airshed.operators.measurements import measurements, raw_messages
 from airshed.sources.catalog import TableName, add_partition, ensure_table
-from airshed.sources.files import Folder
+from airshed.sources.files import Folder, OwnFolder
 from airshed.sources.topics import Topic
-from airshed.sources.zones import Lake, Zone
+from airshed.sources.zones import Lake
 from airshed.streaming.drain import drain
 
 log = logging.getLogger(__name__)
@@ -29,14 +28,14 @@ BATCH_LIMIT = 5_000_000
 
 @dataclass(frozen=True)
 class BatchReport:
-    """What one batch added to the zones, and under which name it was staged."""
+    """What one batch added to the zones, and the names of its three staging areas."""
 
     batch_id: int
     raw_rows: int
     processed_rows: int
     curated_rows: int
     snapshot_date: str
-    staged_as: str
+    staged_as: list[str] = field(repr=False)
 
     @property
     def status(self) -> str:
@@ -69,16 +68,15 @@ def ingest(
 
     def store_batch(messages: DataFrame, batch_id: int) -> None:
         receipt = f"{batch_id}.json"
-        is_retry = receipts.exists(receipt)
-        if is_retry:
-            report = BatchReport(**json.loads(receipts.read_text(receipt)))
+        if receipts.exists(receipt):
+            report, new_areas = BatchReport(**json.loads(receipts.read_text(receipt))), []
         else:
-            report = _stage(messages, batch_id, lake, clock or datetime.now(UTC))
+            report, new_areas = _stage(messages, batch_id, lake, clock or datetime.now(UTC))
             receipts.write_text(receipt, json.dumps(asdict(report)))
-        for zone in (lake.raw, lake.processed, lake.curated):
-            zone.adopt(spark, report.staged_as)
-            if not is_retry:
-                zone.drop_staging_area(spark, report.staged_as)
+        for zone, area_name in zip((lake.raw, lake.processed, lake.curated), report.staged_as):
+            zone.adopt(spark, area_name)
+        for area in new_areas:
+            area.remove()
         if report.curated_rows:
             add_partition(spark, table, lake.curated, date.fromisoformat(report.snapshot_date))
         on_batch(report)
@@ -86,17 +84,16 @@ def ingest(
     drain(topic.stream(spark, batch_limit), f"{progress_path}/stream", store_batch)
 
 
-def _stage(messages: DataFrame, batch_id: int, lake: Lake, clock: datetime) -> BatchReport:
-    """Write a batch to the staging areas. Each step reads the files of the one before it."""
-    name = f"batch-{batch_id}-{uuid4().hex}"
+def _stage(
+    messages: DataFrame, batch_id: int, lake: Lake, clock: datetime
+) -> tuple[BatchReport, list[OwnFolder]]:
+    """Write a batch to new staging areas. Each step reads the files of the one before it."""
+    label = f"batch-{batch_id}"
+    raw_area, raw = lake.raw.stage(raw_messages(messages, clock), label)
+    processed_area, processed = lake.processed.stage(measurements(raw), label)
+    curated_area, curated = lake.curated.stage(curated_rows(processed, clock), label)
 
-    def staged(zone: Zone, rows: DataFrame) -> DataFrame:
-        area = zone.staging_area(name)
-        area.append(rows)
-        return area.read(rows.sparkSession)
-
-    raw = staged(lake.raw, raw_messages(messages, clock))
-    processed = staged(lake.processed, measurements(raw))
-    curated = staged(lake.curated, curated_rows(processed, clock))
+    areas = [raw_area, processed_area, curated_area]
+    counts = [rows.count() for rows in (raw, processed, curated)]
     day = clock.astimezone(UTC).date().isoformat()
-    return BatchReport(batch_id, raw.count(), processed.count(), curated.count(), day, name)
+    return BatchReport(batch_id, *counts, day, [area.name for area in areas]), areas

@@ -35,8 +35,8 @@ class RunState(LiveTable):
         earlier = self._table.read(before=batch_id).join(added, "deployment_id", "left_semi")
         totals = runs.merge_totals(added.union(earlier.select(*added.columns)))
         failures = runs.failures(batch).unionByName(self._unrecovered.latest(before=batch_id))
-        unrecovered = self._unrecovered.write(runs.unrecovered(failures, totals), batch_id)
-        return runs.with_streaks(totals, unrecovered)
+        self._unrecovered.write(runs.unrecovered(failures, totals), batch_id)
+        return runs.with_streaks(totals, self._unrecovered.read([batch_id]))
 
 
 class RunRates(LiveTable):

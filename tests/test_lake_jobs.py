@@ -40,6 +40,18 @@ def envelope(*readings, city="Qelmora") -> bytes:
     return json.dumps({"result": station}).encode()
 
 
+def fail_one_move(monkeypatch, number):
+    moves, move = [], Folder.move
+
+    def unreliable(folder, source, target):
+        moves.append(source)
+        if len(moves) == number:
+            raise OSError("the storage went away")
+        move(folder, source, target)
+
+    monkeypatch.setattr(Folder, "move", unreliable)
+
+
 class Site:
     """A topic, a lake and a table name of a test's own."""
 
@@ -112,15 +124,7 @@ def test_batches_without_usable_messages_are_reported(spark, site):
 
 @pytest.mark.parametrize("failing_move", [1, 2, 9], ids=["before receipt", "after it", "midway"])
 def test_a_crash_stores_nothing_twice(spark, site, hostile_dir, monkeypatch, failing_move):
-    moves, move = [], Folder.move
-
-    def unreliable(folder, source, target):
-        moves.append(source)
-        if len(moves) == failing_move:
-            raise OSError("the storage went away")
-        move(folder, source, target)
-
-    monkeypatch.setattr(Folder, "move", unreliable)
+    fail_one_move(monkeypatch, failing_move)
     site.topic.append(read_table(spark, hostile_dir, "topic_messages"))
     with pytest.raises(StreamingQueryException):
         site.ingest()
@@ -173,6 +177,24 @@ def test_backfill_replaces_only_its_dates_in_every_snapshot(spark, site):
     assert set(Path(site.lake.processed.path, "event_date=2025-06-02").iterdir()) == untouched
 
 
+@pytest.mark.parametrize("failing_move", [3, 7], ids=["in processed", "in curated"])
+def test_an_interrupted_backfill_loses_no_other_date(spark, site, monkeypatch, failing_move):
+    payload = envelope((10, "u", "2025-06-01T08:00:00Z"), (5, "u", "2025-06-02T08:00:00Z"))
+    site.topic.append(messages_of(spark, payload))
+    site.ingest()
+    zones = (site.lake.processed, site.lake.curated)
+    before = [zone.read(spark).toArrow() for zone in zones]
+
+    fail_one_move(monkeypatch, failing_move)
+    with pytest.raises(OSError):
+        backfill(spark, site.lake, site.table, "transform", ["2025-06-01"], CLOCK)
+    assert sum(zone.read(spark).count() for zone in zones) < 4
+    backfill(spark, site.lake, site.table, "transform", ["2025-06-01"], CLOCK)
+    for zone, rows in zip(zones, before):
+        assert_same(zone.read(spark), rows)
+        assert list(Path(zone.path).glob("_replaced/*/*/*.parquet"))
+
+
 @pytest.mark.parametrize(
     ("job", "day"),
     [(" ", "2025-06-01"), ("x", "2025-6-1"), ("x", "2025-02-30"), ("x", "20250601"), ("x", "")],

@@ -124,7 +124,7 @@ def test_keyed_table_folds_old_versions_and_ignores_unfinished_ones(spark, tmp_p
     assert all("version=4" in file for file in table.read().inputFiles())
     assert tuples(table.read(before=2)) == [(None, 1), ("a", 2)]
 
-    (tmp_path / "version=5").mkdir()
+    (tmp_path / "version=5" / "attempt=0").mkdir(parents=True)
     assert table.next_version() == 5
 
 
