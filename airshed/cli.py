@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from airshed.jobs.backfill import backfill, business_date
@@ -49,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("airshed").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (SqlError, ValueError, FileExistsError, FileNotFoundError) as error:
+    except (SqlError, AnalysisException, ValueError, FileExistsError, FileNotFoundError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -63,6 +63,7 @@ def ingest(
     `clock` gives `ingested_at` and the snapshot time; by default each batch takes the time of its
     start. Late readings are never dropped: they keep their event date and add a curated row.
     """
+    Folder(spark, lake.curated.path).create()
     ensure_table(spark, table, lake.curated)
     receipts = Folder(spark, f"{progress_path}/receipts")
 

@@ -1,6 +1,7 @@
 """The command line, from landed responses to SQL answers."""
 
 import json
+import os
 
 import pytest
 
@@ -21,9 +22,9 @@ def run(spark, capsys):
     return command
 
 
-def test_poll_ingest_backfill_and_ask(run, tiny_dir, tmp_path):
+def test_from_poll_to_sql_with_a_relative_lake_path(run, tiny_dir, tmp_path):
     topic = ("--topic", tmp_path / "topic")
-    lake = ("--lake", tmp_path / "lake", "--table", "cli.curated")
+    lake = ("--lake", os.path.relpath(tmp_path / "lake"), "--table", "cli.curated")
     run("poll", "--data", tiny_dir, *topic)
     run("ingest", *topic, *lake, "--clock", "2025-07-01")
     run("backfill", *lake, "2025-06-20")
