@@ -1,13 +1,13 @@
 """Connected components by randomised contraction.
 
-The method is that of Boegeholz, Brand and Todor, "In-database connected component analysis"
+The method follows Boegeholz, Brand and Todor, "In-database connected component analysis"
 (ICDE 2020). The graph shrinks by a constant factor per pass whatever its shape, so even a long
 chain needs only a logarithmic number of passes.
 """
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.relational import lookup
@@ -47,10 +47,17 @@ def _remaining(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours comes first in a random order."""
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id"))
-        for end in ("one", "other")
-    ]
-    ends = edges.withColumn("node", F.explode(F.array("one", "other")))
-    return ends.groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("component"))
+    """Store a `component` for each node; nodes that get the same one are merged.
+
+    In a random order, each node picks its first neighbour and that neighbour's own pick, and takes
+    the earlier of the two. Looking two steps ahead collapses a star of any size in one pass.
+    """
+
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("id"))
+
+    both_ways = edges.toDF("node", "neighbour").union(edges.select("other", "one"))
+    picks = both_ways.groupBy("node").agg(F.min(ranked("neighbour"))["id"].alias("pick"))
+    earlier = F.least(ranked("pick"), ranked("second_pick"))["id"].alias("component")
+    two_steps = lookup(picks, picks.toDF("pick", "second_pick"), ["pick"])
+    return materialize(two_steps.select("node", earlier), "merges")

@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether a query survives a much larger input."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
@@ -15,18 +16,20 @@ from airshed.sources.tables import read_table
 from airshed.sources.workspace import materialize, shared_folder
 from tests.helpers import assert_same, settings, stated
 
-BATCH_QUERIES = {name: q for name, q in all_queries().items() if q.__module__ != live.__name__}
+BATCH_QUERIES = [query for query in all_queries().values() if query.__module__ != live.__name__]
+
+
+@pytest.fixture(autouse=True)
+def unabridged_plans(spark):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield
 
 
 def plan_of(rows) -> str:
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
-        return rows._jdf.queryExecution().executedPlan().toString()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", BATCH_QUERIES)
-def test_no_step_uses_python_a_product_of_tables_or_a_single_window(
-    spark, tiny_dir, monkeypatch, name
-):
+def test_no_step_uses_python_a_cross_join_or_a_global_window(spark, tiny_dir, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
 
     def recording(writer, *arguments):
@@ -34,8 +37,9 @@ def test_no_step_uses_python_a_product_of_tables_or_a_single_window(
         write(writer, *arguments)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    plans.append(plan_of(BATCH_QUERIES[name](spark, tiny_dir)))
-    for plan in plans:
+    with ThreadPoolExecutor(4) as pool:
+        results = list(pool.map(lambda query: plan_of(query(spark, tiny_dir)), BATCH_QUERIES))
+    for plan in plans + results:
         assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoopJoin", plan)
         assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 

@@ -1,5 +1,7 @@
 """Every query that plain SQL can state gives the same rows, on usual, hostile and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from airshed.plans import plain_sql
@@ -8,19 +10,41 @@ from tests.helpers import assert_same, stated
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if plain_sql.exists(name)]
+UNSTATED = [name for name in QUERIES if name not in STATED]
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """Run the selected cases four at a time, since one small query leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+
+    def run(name: str, data_dir: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    pool, futures = ThreadPoolExecutor(4), {}
+    for item in selected:
+        name, tables = item.callspec.params["name"], item.callspec.params["tables"]
+        futures[name, tables] = pool.submit(run, name, request.getfixturevalue(tables))
+    yield lambda name, tables: futures[name, tables].result()
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "hostile_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = stated(data_dir, name)
+def test_query_matches_its_sql(request, result_of, name, tables):
+    expected = stated(request.getfixturevalue(tables), name)
     assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, data_dir), expected)
+    assert_same(result_of(name, tables), expected)
+
+
+@pytest.mark.parametrize("tables", ["hostile_dir"])
+@pytest.mark.parametrize("name", UNSTATED)
+def test_query_without_sql_survives_hostile_tables(result_of, name, tables):
+    assert result_of(name, tables).num_columns > 0
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    rows = QUERIES[name](spark, empty_dir).collect()
+def test_query_runs_on_empty_tables(result_of, name, tables):
     never_empty = ("tool_call_stats", "describe_curated_table", "explain_statement")
-    assert bool(rows) == (name in never_empty)
+    assert (result_of(name, tables).num_rows > 0) == (name in never_empty)
