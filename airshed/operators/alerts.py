@@ -185,40 +185,27 @@ def stale_run_episodes(
     threshold leave no room for one, so each block is first reduced to its first and last success.
     """
     patience_s = int(rule.threshold)
-    success = F.when(F.col("succeeded"), F.col("finished_at"))
-    block = floor_time(success, max(patience_s, 1)).alias("block")
-    deployment = Window.partitionBy("deployment_id").orderBy("block")
-    everything = deployment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    blocks = (
-        runs.groupBy("deployment_id", block)
-        .agg(F.min("finished_at").alias("first_run"), F.max(success).alias("last_success"))
-        .withColumn("first_success", F.when(F.col("block").isNotNull(), F.col("first_run")))
-        .withColumns(
-            {
-                "is_first": F.row_number().over(deployment) == 1,
-                "next_success": F.lead("first_success").over(deployment),
-                "log_start": F.min("first_run").over(everything),
-                "first_ever": F.min("first_success").over(everything),
-            }
-        )
+    before_any = runs.groupBy("deployment_id").agg(
+        F.min("finished_at").alias("start"),
+        F.lit(0).alias("last_success_s"),
+        F.min(F.when(F.col("succeeded"), F.col("finished_at"))).alias("next_success"),
     )
-
-    def wait(start: str, last_success_s: Column, end: str) -> Column:
-        overdue_us = (last_success_s.cast("long") + patience_s + 1) * MICROS
-        first_us = ceil_to(F.greatest(F.unix_micros(start), overdue_us), STEP_S * MICROS)
-        last = F.least(F.timestamp_micros(F.unix_micros(end) - 1), now)
-        return F.struct(
-            F.timestamp_micros(first_us).alias("first"), floor_time(last, STEP_S).alias("last")
-        )
-
-    before_any = F.when(F.col("is_first"), wait("log_start", F.lit(0), "first_ever"))
-    after_block = F.when(
-        F.col("block").isNotNull(),
-        wait("last_success", F.unix_seconds("last_success"), "next_success"),
+    in_order = Window.partitionBy("deployment_id").orderBy("start")
+    after_blocks = (
+        runs.where("succeeded")
+        .groupBy("deployment_id", floor_time("finished_at", max(patience_s, 1)))
+        .agg(F.min("finished_at").alias("first_success"), F.max("finished_at").alias("start"))
+        .withColumn("last_success_s", F.unix_seconds("start"))
+        .withColumn("next_success", F.lead("first_success").over(in_order))
     )
+    waits = before_any.union(after_blocks.select(*before_any.columns))
+
+    overdue_us = (F.col("last_success_s") + patience_s + 1) * MICROS
+    first_us = ceil_to(F.greatest(F.unix_micros("start"), overdue_us), STEP_S * MICROS)
+    end = F.least(F.timestamp_micros(F.unix_micros("next_success") - 1), now)
     first, last = F.col("first"), F.col("last")
     return (
-        blocks.select("deployment_id", F.inline(F.array(before_any, after_block)))
+        waits.withColumns({"first": F.timestamp_micros(first_us), "last": floor_time(end, STEP_S)})
         .where(first <= last)
         .select("deployment_id", *_milestones(first, last, F.lit(rule.hold_s), now))
     )

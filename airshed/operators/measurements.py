@@ -67,27 +67,24 @@ def parse_envelopes(raw: DataFrame) -> DataFrame:
 
 def measurements(raw: DataFrame) -> DataFrame:
     """The processed-zone rows: one per valid measurement, counted once within its message."""
-    station, reading = F.col("envelope.result"), F.col("reading")
-    stations = parse_envelopes(raw).select(
+    station = ("country", "city", "location")
+    envelopes = parse_envelopes(raw).select(
         parse_iso_8601(F.col("envelope.fetched_at")).alias("fetched_at"),
         F.col("envelope.country").alias("source_country"),
-        *[station[name].alias(name) for name in ("country", "city", "location")],
-        *[station["coordinates"][name].alias(name) for name in ("latitude", "longitude")],
-        _sorted_readings(station["measurements"]).alias("readings"),
+        *[f"envelope.result.{name}" for name in station],
+        "envelope.result.coordinates",
+        _sorted_readings(F.col("envelope.result.measurements")).alias("readings"),
         *raw.columns,
     )
-    flat = stations.withColumn("reading", F.explode(_first_of_equals(F.col("readings")))).select(
+    flat = envelopes.withColumn("reading", F.explode(_first_of_equals(F.col("readings")))).select(
         "fetched_at",
         "source_country",
-        "country",
-        "city",
-        "location",
-        "latitude",
-        "longitude",
-        reading["identity"]["parameter"].alias("parameter"),
-        reading["identity"]["value"].alias("value"),
-        reading["unit"].alias("unit"),
-        reading["identity"]["time"].alias("measurement_time"),
+        *station,
+        "coordinates.*",
+        "reading.identity.parameter",
+        "reading.identity.value",
+        "reading.unit",
+        "reading.identity.measurement_time",
         "kafka_timestamp",
         "kafka_partition",
         "kafka_offset",
@@ -139,7 +136,7 @@ def _sorted_readings(listed: Column) -> Column:
         identity = F.struct(
             measurement["parameter"].alias("parameter"),
             measurement["value"].alias("value"),
-            parse_iso_8601(measurement["lastUpdated"]).alias("time"),
+            parse_iso_8601(measurement["lastUpdated"]).alias("measurement_time"),
         )
         unit = measurement["unit"]
         return F.struct(identity.alias("identity"), place.alias("place"), unit.alias("unit"))

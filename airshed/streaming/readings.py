@@ -72,7 +72,8 @@ class HourlyCityMeans(LiveTable):
     """Hourly city means that count a repeatedly polled reading once.
 
     By default every reading is remembered, so that none is dropped or counted twice however late
-    it comes. `remember_for`, such as '30 days', bounds the state and ignores older readings.
+    it comes; that calls for the RocksDB state store, which `get_session` selects. `remember_for`,
+    such as '30 days', bounds the state instead and ignores older readings.
     """
 
     keys = ("hour_start", "city", "parameter", "unit")
