@@ -41,6 +41,7 @@ class AlertStates(LiveTable):
         self._log = VersionedTable(spark, f"{path}/transitions", _TRANSITION_SCHEMA)
 
     def changed_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Log the changes at the newly settled ticks, and return new and changed alerts."""
         earlier = self._recent.latest(before=batch_id)
         samples = batch.unionByName(earlier)
         start_us, end_us = _newest_us(earlier), _newest_us(samples)

@@ -22,6 +22,7 @@ class PollutantGauges(LiveTable):
         readings bigint"""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        """Turn each wanted measurement into a partial sum of its poll."""
         return (
             stream.dropna(subset=["source_country", "fetched_at"])
             .select(
@@ -35,6 +36,7 @@ class PollutantGauges(LiveTable):
         )
 
     def changed_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The gauges whose latest poll the batch begins or adds to."""
         sums = ("total", "readings", "added")
         return (
             batch.withColumn("added", F.lit(1))
@@ -86,6 +88,7 @@ class HourlyCityMeans(LiveTable):
         self._remember_for = remember_for
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        """Drop the readings seen before, and aggregate the rest by hour."""
         # State compares bytes, so -0.0 is turned into 0.0 by adding zero.
         readings = stream.where(F.col("measurement_time").isNotNull()).select(
             floor_time("measurement_time", HOUR).alias("hour_start"),
@@ -118,6 +121,7 @@ class LatestReadings(LiveTable):
         measurement_time timestamp, kafka_timestamp timestamp"""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        """Keep the newest reading per key; the order of the messages breaks ties."""
         recency = ("measurement_time", "kafka_timestamp", "kafka_partition", "kafka_offset")
         shown = ("value", "unit", "measurement_time", "kafka_timestamp")
         return (

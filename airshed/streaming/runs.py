@@ -28,9 +28,11 @@ class RunState(LiveTable):
         self._unrecovered = VersionedTable(spark, f"{path}/unrecovered", failure)
 
     def read(self) -> DataFrame:
+        """One row per poller."""
         return super().read().drop("last_success")
 
     def changed_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the failures not yet followed by a success, and return the batch's pollers."""
         added = runs.totals(batch)
         earlier = self._table.read(before=batch_id).join(added, "deployment_id", "left_semi")
         totals = runs.merge_totals(added.union(earlier.select(*added.columns)))
@@ -55,6 +57,7 @@ class RunRates(LiveTable):
         self._length_s, self._slide_s = length_s, slide_s
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        """Count each run in every window that covers its end."""
         window = F.window("finished_at", f"{self._length_s} seconds", f"{self._slide_s} seconds")
         return (
             stream.groupBy(window)
