@@ -40,3 +40,8 @@ def get_session(name: str = "airshed", settings: Mapping[str, str] | None = None
         if not chosen.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

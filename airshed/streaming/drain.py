@@ -1,11 +1,16 @@
 """Running a stream until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from airshed.session import is_local
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def drain(
     stream: DataFrame, progress_path: str, handle: BatchHandler, mode: str = "append"
@@ -16,8 +21,26 @@ def drain(
     same id and rows, so `handle` has to be idempotent.
     """
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress_path)
-    query = writer.foreachBatch(handle).trigger(availableNow=True).start()
+    with _state_sized_to_machine(stream.sparkSession):
+        query = writer.foreachBatch(handle).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
+    """In local mode, start a stream with a partition per core unless a number has been chosen.
+
+    Adaptive execution does not merge stateful partitions, so by default every batch would commit
+    200 state stores. A stream copies the session's settings when it starts.
+    """
+    if not is_local(spark) or spark.conf.get(_PARTITIONS, None):
+        yield
+        return
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)

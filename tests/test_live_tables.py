@@ -15,7 +15,7 @@ from airshed.sources.versions import KeyedTable
 from airshed.streaming.alerts import AlertStates
 from airshed.streaming.readings import HourlyCityMeans, LatestReadings, PollutantGauges
 from airshed.streaming.runs import RunRates, RunState
-from tests.helpers import assert_same, at, stated, tuples
+from tests.helpers import assert_same, at, settings, stated, tuples
 from tests.hostile_tables import START
 
 
@@ -114,6 +114,20 @@ def test_alerts_log_each_change_once_even_if_a_batch_ends_within_a_tick(
     assert_same(table.transitions(), settled)
 
 
+def test_local_state_has_a_partition_per_core_unless_told_otherwise(spark, tmp_path, tiny_dir):
+    feed, partitions = table_feed(spark, tiny_dir, "poll_runs")[0], "spark.sql.shuffle.partitions"
+
+    def state_partitions(name: str) -> int:
+        RunRates(spark, f"{tmp_path}/{name}").update(feed.stream(spark))
+        return len(list(tmp_path.glob(f"{name}/progress/state/0/[0-9]*")))
+
+    with settings(spark, {partitions: "3"}):
+        assert state_partitions("chosen") == 3
+        spark.conf.unset(partitions)
+        assert state_partitions("default") == spark.sparkContext.defaultParallelism
+        assert spark.conf.get(partitions, None) is None
+
+
 def test_keyed_table_folds_old_versions_and_ignores_unfinished_ones(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "FULL_EVERY", 2)
     schema = "key string, value int"
