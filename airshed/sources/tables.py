@@ -75,14 +75,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of JSON or text documents so that every core can help to parse it.
+    """Read a table of JSON or text documents so that every core can help to parse it."""
+    return spread(read_table(spark, data_dir, name), table_path(data_dir, name))
 
-    Such documents compress so well that one small file holds a lot of work. A table too small to
-    be split among the cores is shuffled by its id; a larger one is read as it lies.
+
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """Give every core a share of the documents that were read from a path.
+
+    Documents compress so well that one small file holds a lot of work. A table too small to be
+    split among the cores is shuffled by its first column; a larger one is read as it lies.
     """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    files, size = Folder(spark, table_path(data_dir, name)).size()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files, size = Folder(rows.sparkSession, path).size()
     if files >= cores or size >= cores * _SPLITTABLE_BYTES_PER_CORE:
         return rows
     return rows.repartition(cores, rows.columns[0])
