@@ -56,10 +56,14 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Add a small text file that appears whole or not at all."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Add a small file that appears whole or not at all."""
         draft = f"_draft-{uuid4().hex}"
         stream = self._fs.create(self._child(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
