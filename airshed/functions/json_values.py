@@ -4,10 +4,13 @@ A schema declares the objects and lists of a document. Leaves whose type matters
 `variant` and read with `json_string` or `json_number`, which can tell 7 from "7".
 """
 
-from pyspark.sql import Column
+from uuid import uuid4
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_END = "end of document"
+# Drawn anew in every run, so that no document can imitate it.
+END_MARKER = uuid4().hex
 
 # JSON types by the first four letters of the type that Spark infers for a value.
 _JSON_TYPES = {
@@ -22,17 +25,21 @@ _JSON_TYPES = {
 }
 
 
-def parse_object(text: Column | str, schema: str) -> Column:
+def parse_object(spark: SparkSession, text: Column | str, schema: str) -> Column:
     """Read one well-formed JSON object with a declared schema; anything else is null.
 
     A part with the wrong shape becomes null without harming its neighbours. Spark's parser stops
     after the first value and would accept '{} junk', so the text is parsed as the first element
     of a list, and counts only if the marker that follows it is found in second place.
+
+    A repeated key keeps its last value. Spark does that only with a setting, which is made here on
+    the session that will run the expression.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]')))
 
     def unframe(pair: Column) -> Column:
-        complete = F.try_variant_get(pair, "$[1]", "string") == _END
+        complete = F.try_variant_get(pair, "$[1]", "string") == END_MARKER
         return F.when(complete, F.try_variant_get(pair, "$[0]", schema))
 
     return F.transform(F.array(framed), unframe)[0]

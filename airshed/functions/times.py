@@ -16,6 +16,12 @@ _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d(?:\.\d+)?"
 _RFC_3339 = rf"{_DATE}[Tt]{_CLOCK}(?:[Zz]|[+-]\d\d:\d\d)"
 _ISO_8601 = rf"{_DATE}(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?"
+_OTHER_ISO_FORMS = (
+    (r"\A(\d{8}T\d{4})(\d\d)", "$1:$2"),
+    (r"\A(\d{8}T\d\d)(\d\d)", "$1:$2"),
+    (r"\A(\d{4})(\d\d)(\d\d)T", "$1-$2-$3T"),
+    (r"(?<=:\d\d:\d\d),", "."),
+)
 
 # Epoch milliseconds at the start of the years 1 and 10000.
 _FIRST_MILLI = -62_135_596_800_000
@@ -77,12 +83,16 @@ def parse_rfc_3339(text: Column) -> Column:
 def parse_iso_8601(text: Column) -> Column:
     """Read an instant that may lack its zone (UTC), its seconds or its time; else null.
 
-    The text is checked first because a cast would read '12:30' as a time on the day of the run.
+    The basic form, like '20250601T080000Z', and a decimal comma are read too. The text is checked
+    first because a cast would read '12:30' as a time on the day of the run.
     """
-    with_time = F.regexp_replace(text, rf"\A({_DATE})\z", "$1T00:00")
+    extended = text
+    for form, replacement in _OTHER_ISO_FORMS:
+        extended = F.regexp_replace(extended, form, replacement)
+    with_time = F.regexp_replace(extended, rf"\A({_DATE})\z", "$1T00:00")
     with_seconds = F.regexp_replace(with_time, r"\A(.{16})(?!:)", "$1:00")
     with_zone = F.regexp_replace(with_seconds, r"\A(.{19}[.\d]*)\z", "$1Z")
-    completed = F.when(matches(text, _ISO_8601), with_zone.try_cast("timestamp"))
+    completed = F.when(matches(extended, _ISO_8601), with_zone.try_cast("timestamp"))
     return F.coalesce(parse_rfc_3339(text), completed)
 
 

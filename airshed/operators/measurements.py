@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.json_values import parse_object
+from airshed.functions.json_values import END_MARKER, parse_object
 from airshed.functions.numbers import shortest_decimal
 from airshed.functions.text import is_blank, or_empty
 from airshed.functions.times import parse_iso_8601, utc_date, utc_wall_clock
@@ -48,14 +48,16 @@ def parse_envelopes(raw: DataFrame) -> DataFrame:
     rewritten with its misshapen parts set to null. The frame around the payload exposes text
     after the object, which the parser would otherwise ignore.
     """
-    framed = F.concat(F.lit('{"found":['), "payload", F.lit('],"complete":true}'))
-    frame_schema = f"found array<{ENVELOPE_SCHEMA}>, complete boolean, misfit string"
-    frame = F.col("frame")
-    fits = frame["misfit"].isNull() & frame["complete"] & (F.size(frame["found"]) == 1)
+    name = f"found_{END_MARKER}"
+    framed = F.concat(F.lit(f'{{"{name}":['), "payload", F.lit(f',{{"source":"{END_MARKER}"}}]}}'))
+    frame_schema = f"{name} array<{ENVELOPE_SCHEMA}>, misfit string"
+    found = F.col("frame")[name]
+    fits = F.col("frame.misfit").isNull() & (F.get(found, 1)["source"] == END_MARKER)
     # Without an exponent, -0.0 would be read as a decimal and lose its sign, changing the event id.
     signed = F.regexp_replace("payload", r'("value"\s*:\s*-0\.0++)(?![\deE])', "$1e0")
-    reshaped = F.to_json(parse_object(signed, ENVELOPE_SCHEMA.replace("double", "variant")))
-    envelope = F.when(fits, frame["found"][0]).otherwise(
+    any_numbers = ENVELOPE_SCHEMA.replace("double", "variant")
+    reshaped = F.to_json(parse_object(raw.sparkSession, signed, any_numbers))
+    envelope = F.when(fits, found[0]).otherwise(
         F.from_json(reshaped, ENVELOPE_SCHEMA, _STRICT_JSON)
     )
     return (

@@ -42,7 +42,7 @@ def with_lag(probes: DataFrame) -> DataFrame:
     fits = (number >= -(2.0**63)) & (number < 2.0**63)
     usable = (json_string(answer["status"]) == "success") & fits
     return (
-        probes.withColumn("answer", parse_object("lag_body", LAG_RESPONSE))
+        probes.withColumn("answer", parse_object(probes.sparkSession, "lag_body", LAG_RESPONSE))
         .withColumn("lag", F.when(usable, number))
         .drop("answer")
     )
@@ -51,7 +51,7 @@ def with_lag(probes: DataFrame) -> DataFrame:
 def with_storage(probes: DataFrame) -> DataFrame:
     """Add the bytes, ratio and label of the first report with a capacity, or nulls."""
     capacities = F.transform(
-        parse_object("storage_body", STORAGE_RESPONSE)["beans"],
+        parse_object(probes.sparkSession, "storage_body", STORAGE_RESPONSE)["beans"],
         lambda bean: F.struct(
             F.zeroifnull(json_number(bean["CapacityUsed"])).alias("used_bytes"),
             json_number(bean["CapacityTotal"]).alias("total_bytes"),
@@ -81,7 +81,7 @@ def with_jobs(probes: DataFrame) -> DataFrame:
 
     both = F.concat(listed("activeapps", "active"), listed("completedapps", "completed"))
     return (
-        probes.withColumn("answer", parse_object("jobs_body", JOBS_RESPONSE))
+        probes.withColumn("answer", parse_object(probes.sparkSession, "jobs_body", JOBS_RESPONSE))
         .withColumn("jobs", F.when(F.col("answer").isNotNull(), both))
         .drop("answer")
     )
@@ -120,7 +120,7 @@ def with_latest_job(probes: DataFrame) -> DataFrame:
     )
 
 
-def status(probes: DataFrame, limits: StatusLimits = StatusLimits()) -> DataFrame:
+def status(probes: DataFrame, *carried: str, limits: StatusLimits = StatusLimits()) -> DataFrame:
     """Each probe's verdict, 'healthy' or 'degraded', or else the first signal that failed."""
     lag, ratio, minutes = F.col("lag"), F.col("used_ratio"), F.col("minutes_ago")
     signals = {"lag": lag, "storage": ratio, "jobs": minutes}
@@ -135,6 +135,7 @@ def status(probes: DataFrame, limits: StatusLimits = StatusLimits()) -> DataFram
     return with_latest_job(with_storage(with_lag(probes))).select(
         "probe_id",
         "deployment_id",
+        *carried,
         *[F.when(failed.isNull(), answer).alias(name) for name, answer in answers.items()],
         failed.alias("failed_signal"),
     )

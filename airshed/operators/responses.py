@@ -33,12 +33,23 @@ _ID_LIMIT = 2**53
 
 def stations(location_pages: DataFrame) -> DataFrame:
     """One row per listed station. Its unread `sensors` list is kept for `sensors`."""
-    results = parse_object("body", LOCATION_RESPONSE)["results"]
-    listed = location_pages.where(F.col("http_status") == _HTTP_OK).select(
+    listed = stations_and_errors(location_pages.where(F.col("http_status") == _HTTP_OK))
+    return listed.where(F.col("location_pos").isNotNull()).drop("error")
+
+
+def stations_and_errors(location_pages: DataFrame) -> DataFrame:
+    """The `stations`, and for each page without any one row that has the page's `error`, if any."""
+    response = parse_object(location_pages.sparkSession, "body", LOCATION_RESPONSE)
+    listed = location_pages.withColumn("response", computed_once(response)).select(
         "poll_id",
-        F.posexplode(results).alias("location_pos", "station"),
         "deployment_id",
         "requested_at",
+        "response.results",
+        _error(F.col("response").isNotNull()).alias("error"),
+    )
+    station = F.posexplode_outer(F.when(F.col("error").isNull(), F.col("results")))
+    listed = listed.select(
+        "poll_id", station.alias("location_pos", "station"), *listed.drop("results").columns[1:]
     )
     country_id = F.col("station.country.id")
     return listed.withColumns(
@@ -87,6 +98,28 @@ def sensors(
 
 def sensor_hours(sensor_pages: DataFrame) -> DataFrame:
     """One row per hourly result. A value that is not a number spoils its whole response."""
+    usable = F.when(_sensor_error().isNull(), F.col("results"))
+    return (
+        _with_results(sensor_pages.where(F.col("http_status") == _HTTP_OK))
+        .select("request_id", "poll_id", "sensor_id", F.inline(usable))
+        .select("request_id", "result_pos", "poll_id", "sensor_id", "value", "time_text")
+        .withColumn("measured_at", parse_rfc_3339(F.col("time_text")))
+    )
+
+
+def failed_station_lists(location_pages: DataFrame) -> DataFrame:
+    """The pages that `stations` cannot read, without their body but with an `error`."""
+    readable = parse_object(location_pages.sparkSession, "body", "struct<results: variant>")
+    return _failed(location_pages, _error(readable.isNotNull()))
+
+
+def failed_sensor_pages(sensor_pages: DataFrame) -> DataFrame:
+    """The pages that `sensor_hours` cannot read, without their body but with an `error`."""
+    return _failed(_with_results(sensor_pages), _sensor_error()).drop("sensor_id", "results")
+
+
+def _with_results(sensor_pages: DataFrame) -> DataFrame:
+    """Add `sensor_id` and `results`, which is null unless the body is a JSON object."""
 
     def read(result: Column, place: Column) -> Column:
         return F.struct(
@@ -96,27 +129,32 @@ def sensor_hours(sensor_pages: DataFrame) -> DataFrame:
             or_empty(json_string(result["period"]["datetimeTo"]["utc"])).alias("time_text"),
         )
 
+    def listed(response: Column) -> Column:
+        results = F.coalesce(F.transform(response["results"], read), F.array())
+        return F.when(response.isNotNull(), results)
+
     sensor_id = F.regexp_extract("request_path", _SENSOR_PATH, 1).try_cast("long")
-    results = F.transform(parse_object("body", SENSOR_RESPONSE)["results"], read)
-    decodable = F.forall("results", lambda hour: hour["value"].isNotNull() | hour["is_absent"])
-    usable = F.when(F.col("sensor_id").isNotNull() & decodable, F.col("results"))
-    return (
-        sensor_pages.where(F.col("http_status") == _HTTP_OK)
-        .withColumns({"sensor_id": sensor_id, "results": results})
-        .select("request_id", "poll_id", "sensor_id", F.inline(usable))
-        .select("request_id", "result_pos", "poll_id", "sensor_id", "value", "time_text")
-        .withColumn("measured_at", parse_rfc_3339(F.col("time_text")))
-    )
+    response = parse_object(sensor_pages.sparkSession, "body", SENSOR_RESPONSE)
+    results = F.transform(F.array(response), listed)[0]
+    return sensor_pages.withColumns({"sensor_id": sensor_id, "results": results})
+
+
+def _sensor_error() -> Column:
+    numeric = F.forall("results", lambda hour: hour["value"].isNotNull() | hour["is_absent"])
+    bad_path = F.when(F.col("sensor_id").isNull(), "bad_request_path")
+    return F.coalesce(_error(numeric.eqNullSafe(True)), bad_path)
 
 
-def failed_responses(pages: DataFrame) -> DataFrame:
-    """The pages of either kind that cannot be read, without their body but with an `error`."""
+def _error(decodable: Column) -> Column:
     status = F.col("http_status")
-    error = (
+    return (
         F.when(status.isNull(), "no_response")
         .when(status != _HTTP_OK, "http_error")
-        .when(parse_object("body", "struct<results: variant>").isNull(), "undecodable")
+        .when(~decodable, "undecodable")
     )
+
+
+def _failed(pages: DataFrame, error: Column) -> DataFrame:
     checked = pages.withColumn("error", computed_once(error))
     return checked.where(F.col("error").isNotNull()).drop("body")
 

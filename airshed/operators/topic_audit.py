@@ -125,8 +125,9 @@ def field_census(raw: DataFrame) -> DataFrame:
         ),
     )
     known_paths = list(_paths(T.DataType.fromDDL(ENVELOPE_SCHEMA)))
+    parsed = parse_object(raw.sparkSession, "payload", _ANY_OBJECT)
     return (
-        raw.select("kafka_timestamp", parse_object("payload", _ANY_OBJECT).alias("top"))
+        raw.select("kafka_timestamp", parsed.alias("top"))
         .select("kafka_timestamp", F.inline(objects))
         .select("kafka_timestamp", "prefix", F.explode("fields").alias("name", "value"))
         .groupBy(

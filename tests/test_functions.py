@@ -68,6 +68,7 @@ def test_iso_times_are_utc_unless_zoned(apply):
     noon = at("2025-06-01T12:00")
     readable = ["2025-06-01T12:00", "2025-06-01 12:00:00", "2025-06-01T12:00Z"]
     readable += ["2025-06-01T19:00+07", "2025-06-01T17:30:00+0530", "2025-06-01T11:00:00.0-01:00"]
+    readable += ["20250601T120000Z", "20250601T1730+0530", "2025-06-01T12:00:00,0Z"]
     unreadable = ["", "2025", "12:30", "2025-02-30", "2025-06-01T25:00:00Z", "today", None]
     cases = dict.fromkeys(readable, noon) | dict.fromkeys(unreadable)
     check(apply, times.parse_iso_8601, cases | {"2025-06-01": at("2025-06-01")})
@@ -96,11 +97,17 @@ def test_flexible_times_stay_within_the_years_1_to_9999(apply):
     check(apply, lambda x: F.unix_micros(times.parse_flexible_time(F.parse_json(x))), cases)
 
 
-def test_only_one_whole_object_counts_as_well_formed(apply):
+def test_only_one_whole_object_counts_as_well_formed(spark, apply):
     # The broken documents are made up for the test.
     broken = ['{"a":1} x', '{"a":1}]', "{},{}", "{'a':1}", '{"a":NaN}', '{"a":1,}', "[{}]", "null"]
-    cases = dict.fromkeys(broken, False) | dict.fromkeys(["{}", ' {"a":[1]}\n'], True)
-    check(apply, lambda x: json_values.parse_object(x, "struct<a: variant>").isNotNull(), cases)
+    broken += ['{},"end of document"', '{},"end of document"]']
+    sound = ["{}", ' {"a":[1]}\n', '{"b":1,"b":2}']
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+
+    def is_object(x):
+        return json_values.parse_object(spark, x, "struct<a: variant>").isNotNull()
+
+    check(apply, is_object, dict.fromkeys(broken, False) | dict.fromkeys(sound, True))
 
 
 def test_json_safe_reaches_into_nested_values(spark):
