@@ -30,11 +30,6 @@ def ceil_to(value: Column, step: Column | int) -> Column:
     return value + F.pmod(-value, step)
 
 
-def magnitude_band(value: Column, bands_per_doubling: int = 64) -> Column:
-    """A band number that never falls as the value rises, for cutting values into ranges."""
-    return F.signum(value) * F.rint(F.log2(F.abs(value) + 1) * bands_per_doubling)
-
-
 def parse_decimal(text: Column) -> Column:
     """Read text that is just a decimal number. A cast alone would also take ' 1', '1d' or 'NaN'."""
     return F.when(matches(text, DECIMAL_NUMBER), text.try_cast("double"))

@@ -7,6 +7,7 @@ from airshed.functions.text import normalize, or_empty
 from airshed.operators.stations import last_listed_readings, search_text
 from airshed.operators.timelines import Timeline, fill_forward
 from airshed.pollutants import POLLUTANTS
+from airshed.sources.workspace import materialize
 
 DEFAULT_LOCATION_LIMIT = 3
 
@@ -31,7 +32,8 @@ def answer_requests(
 
     # An as-of join: polls and calls on one timeline, where a poll precedes calls at its own time.
     events = asked.unionByName(_polls(deployments, stations, hours), allowMissingColumns=True)
-    line = Timeline.by_time(events.sparkSession, ["deployment_id"], ["at", "call_id", "poll_id"])
+    events = materialize(events, "polls-and-calls")
+    line = Timeline.by_rows(events, ["deployment_id"], ["at", "call_id", "poll_id"])
     offered = fill_forward(events, line, ["candidates"]).where(F.col("call_id").isNotNull())
 
     city, answer = F.col("city"), F.col("answer")

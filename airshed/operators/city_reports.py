@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airshed.functions.json_rows import json_object
-from airshed.functions.numbers import comparable, floor_to, magnitude_band
+from airshed.functions.numbers import comparable, floor_to
 from airshed.operators.city_days import CITY_DAY_KEYS, merged
 from airshed.operators.relational import lookup
+from airshed.operators.timelines import Timeline
 from airshed.pollutants import HIGH_PM25, MICROGRAMS
+from airshed.sources.workspace import materialize
 
 _SERIES = ("city", "parameter", "unit")
 _SUMMARY = ("avg_value", "max_value", "sample_count")
@@ -117,11 +119,12 @@ def daily_rank(days: DataFrame) -> DataFrame:
     parallel: a rank adds the cities in higher bands to those higher in the same band.
     """
     contest = ["event_date", "parameter", "unit"]
-    entries = _in_cities(days).withColumn("level", comparable("avg_value"))
+    entries = _in_cities(days).select(*CITY_DAY_KEYS, "avg_value")
+    entries = materialize(entries.withColumn("level", comparable("avg_value")), "city-levels")
     levels = (
         entries.groupBy(*contest, "level")
         .agg(F.count("*").alias("tied"))
-        .withColumn("band", magnitude_band(F.col("level"), bands_per_doubling=8))
+        .withColumn("band", Timeline.by_rows(entries, contest, ["level"]).block)
     )
     whole = Window.partitionBy(*contest)
     bands = (

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.numbers import magnitude_band
 from airshed.operators.relational import lookup
 from airshed.operators.timelines import Timeline, running_sum
 from airshed.sources.workspace import materialize
@@ -29,7 +28,8 @@ def split_by_size(
 def distributed_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Each group's exact median, found by counting along ranges of values in parallel."""
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    line = Timeline(keys, [value], magnitude_band(F.col(value)))
+    counts = materialize(counts, "value-counts")
+    line = Timeline.by_rows(counts, keys, [value])
     ranked = running_sum(counts.withColumn("_through", F.col("_copies")), line, "_through")
     halves = counts.groupBy(*keys).agg((F.sum("_copies") / 2).alias("_half"))
     is_middle = F.col("_half").between(F.col("_through") - F.col("_copies"), F.col("_through"))

@@ -98,9 +98,7 @@ def gaps(readings: DataFrame, expected_every_s: int = HOUR) -> DataFrame:
         pause = seconds_between(earlier["measurement_time"], later["measurement_time"])
         return pause <= expected_every_s
 
-    unbroken = stretches(
-        readings, _timeline(readings), adjacent=on_time, keep=F.col("following").isNotNull()
-    )
+    unbroken = stretches(*_timeline(readings), adjacent=on_time, keep=F.isnotnull("following"))
     before, after = F.col("last.measurement_time"), F.col("following.measurement_time")
     return unbroken.select(
         *CHANNEL,
@@ -113,7 +111,7 @@ def gaps(readings: DataFrame, expected_every_s: int = HOUR) -> DataFrame:
 def stuck(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     """The stretches in which a channel repeats exactly one value. Gaps in time do not end one."""
     constant = stretches(
-        readings, _timeline(readings), same=["value"], keep=F.col("length") >= min_readings
+        *_timeline(readings, "value"), same=["value"], keep=F.col("length") >= min_readings
     )
     return constant.select(
         *CHANNEL,
@@ -171,5 +169,6 @@ def diurnal_profiles(readings: DataFrame, max_group_rows: int = MAX_GROUP_ROWS)
     return hours.withColumn("relative_level", F.try_divide("median_value", usual))
 
 
-def _timeline(readings: DataFrame) -> Timeline:
-    return Timeline.by_time(readings.sparkSession, CHANNEL, ["measurement_time"], DAY)
+def _timeline(readings: DataFrame, *columns: str) -> tuple[DataFrame, Timeline]:
+    stored = materialize(readings.select(*CHANNEL, "measurement_time", *columns), "readings")
+    return stored, Timeline.by_rows(stored, CHANNEL, ["measurement_time"])

@@ -198,7 +198,7 @@ def outages(runs: DataFrame) -> DataFrame:
 
 
 def _run_timeline(runs: DataFrame) -> Timeline:
-    return Timeline.by_time(runs.sparkSession, ["deployment_id"], RUN_ORDER)
+    return Timeline.by_rows(runs, ["deployment_id"], RUN_ORDER)
 
 
 def _finite_duration() -> Column:

@@ -1,6 +1,6 @@
 """What a poller makes of its responses: station snapshots, their envelopes and its gauges."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.text import unless_blank
@@ -15,35 +15,39 @@ from airshed.operators.stations import (
 )
 from airshed.operators.timelines import Timeline, fill_forward
 from airshed.pollutants import POLLUTANTS
+from airshed.sources.workspace import materialize
 
 SOURCE = "airfeed"
 GAUGES = tuple(f"{name}_avg" for name in POLLUTANTS)
 STATION_FIELDS = ("location", "city", "country", "latitude", "longitude")
 
 
-def snapshots(deployments: DataFrame, stations: DataFrame, hours: DataFrame) -> DataFrame:
-    """One row per polled station that has a reading, with its `measurements` in sensor order.
-
-    A deployment's station limit applies before its city filter. For each pollutant the first
-    listed sensor that has a reading is used.
-    """
+def polled_stations(deployments: DataFrame, stations: DataFrame) -> DataFrame:
+    """The stations that a poller looks at. Its station limit applies before its city filter."""
     settings = deployments.select(
         "deployment_id",
         "location_limit",
         F.col("country").alias("source_country"),
         F.col("city").alias("city_filter"),
     )
-    polled = (
+    return (
         stations.join(settings, "deployment_id")
         .where(F.col("location_pos") < F.col("location_limit"))
         .where(mentions(search_text(), F.col("city_filter")))
-        .withColumns(
-            {
-                "location": F.col("name"),
-                "city": unless_blank(F.col("locality"), F.col("name")),
-                "country": unless_blank(F.col("country_code"), F.col("source_country")),
-            }
-        )
+    )
+
+
+def snapshots(deployments: DataFrame, stations: DataFrame, hours: DataFrame) -> DataFrame:
+    """One row per polled station that has a reading, with its `measurements` in sensor order.
+
+    For each pollutant the first listed sensor that has a reading is used.
+    """
+    polled = polled_stations(deployments, stations).withColumns(
+        {
+            "location": F.col("name"),
+            "city": unless_blank(F.col("locality"), F.col("name")),
+            "country": unless_blank(F.col("country_code"), F.col("source_country")),
+        }
     )
     measurement = F.struct(
         "sensor_pos",
@@ -92,6 +96,41 @@ def snapshot_measurements(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def request_costs(polls: DataFrame, polled: DataFrame, hours: DataFrame, budget: int) -> DataFrame:
+    """Per poll, the API requests that it needs, and what a `budget` of requests would cost it.
+
+    The first request fetches the station list. Then each sensor of the `polled` stations costs one,
+    unless an earlier sensor of its station and pollutant had a reading.
+    """
+    poll = Window.partitionBy("poll_id")
+    place, found = F.struct("location_pos", "pollutant"), F.col("reading").isNotNull()
+    earlier = poll.orderBy(place, "sensor_pos").rowsBetween(Window.unboundedPreceding, -1)
+    request_no = 1 + F.row_number().over(poll.orderBy("location_pos", "sensor_pos"))
+    per_station = (
+        with_readings(sensors(polled).where(F.col("strict_id").isNotNull()), hours)
+        .withColumn("served", F.last(F.when(found, place), True).over(earlier).eqNullSafe(place))
+        .where(~F.col("served"))
+        .withColumn("is_lost", found & (request_no > budget))
+        .groupBy(*LISTING)
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(found).alias("found"),
+            F.count_if("is_lost").alias("lost"),
+        )
+    )
+    return (
+        polls.join(per_station, "poll_id", "left")
+        .groupBy("poll_id", "deployment_id")
+        .agg(
+            (1 + F.zeroifnull(F.sum("requests"))).alias("requests_needed"),
+            F.zeroifnull(F.sum("found")).alias("measurements"),
+            F.zeroifnull(F.sum("lost")).alias("measurements_lost"),
+            F.count_if(F.col("found") > 0).alias("stations"),
+            F.count_if(F.expr("lost > 0 AND lost = found")).alias("stations_lost"),
+        )
+    )
+
+
 def poll_means(snapshots: DataFrame) -> DataFrame:
     """Per poll, the count and the mean (null if none) of each pollutant, whatever the unit."""
 
@@ -111,9 +150,10 @@ def poll_means(snapshots: DataFrame) -> DataFrame:
 
 def gauge_history(snapshots: DataFrame) -> DataFrame:
     """The gauges after every poll. They start at 0 and stand still while a pollutant is absent."""
-    line = Timeline.by_time(snapshots.sparkSession, ["deployment_id"], ["requested_at", "poll_id"])
+    means = materialize(poll_means(snapshots), "poll-means")
+    line = Timeline.by_rows(means, ["deployment_id"], ["requested_at", "poll_id"])
     return (
-        fill_forward(poll_means(snapshots), line, GAUGES)
+        fill_forward(means, line, GAUGES)
         .withColumns({name: F.zeroifnull(name) for name in GAUGES})
         .withColumn("updated_at_s", F.unix_seconds("requested_at"))
         .drop("requested_at")

@@ -12,6 +12,7 @@ from airshed.functions.text import normalize, or_empty
 from airshed.operators.responses import sensors
 from airshed.operators.timelines import Timeline, running_sum, stretches
 from airshed.pollutants import POLLUTANTS
+from airshed.sources.workspace import materialize
 
 LISTING = ("poll_id", "location_pos")
 SEARCHED_FIELDS = ("name", "locality", "timezone")
@@ -137,10 +138,11 @@ def sensor_versions(stations: DataFrame) -> DataFrame:
     """A catalog with a new version whenever a sensor's pollutant, unit or station changes."""
     tracked = ["pollutant", "unit", "name", "locality"]
     listings = sensors(stations).withColumnRenamed("lenient_id", "sensor_id")
-    spark, key = stations.sparkSession, ["sensor_id"]
-    by_listing = Timeline.by_time(spark, key, ["requested_at", *LISTING, "sensor_pos"])
-    versions = stretches(listings, by_listing, same=tracked).withColumn("version", F.lit(1))
-    by_version = Timeline.by_time(spark, key, ["first.requested_at", "first"])
+    key, order = ["sensor_id"], ["requested_at", *LISTING, "sensor_pos"]
+    listings = materialize(listings.select(*key, *order, *tracked), "listings")
+    versions = stretches(listings, Timeline.by_rows(listings, key, order), same=tracked)
+    versions = materialize(versions.withColumn("version", F.lit(1)), "sensor-versions")
+    by_version = Timeline.by_rows(versions, key, ["first"])
     return running_sum(versions, by_version, "version").select(
         "sensor_id",
         F.col("version").cast("int"),

@@ -1,25 +1,26 @@
 """Ordered work per key that does not put a whole key into one task.
 
 A window partitioned by key sorts all of a hot key's rows on one core. Here each key is cut into
-consecutive blocks, such as hours. The blocks are worked on in parallel, and only one or two rows
-of each are brought together to mend the seams.
+consecutive blocks. The blocks are worked on in parallel, and only one or two rows of each are
+brought together to mend the seams.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-
-from airshed.functions.numbers import floor_to
-from airshed.functions.times import HOUR, MICROS
+from pyspark.sql.types import ArrayType
 
 Accumulator = Callable[[DataFrame, WindowSpec], DataFrame]
 Adjacency = Callable[[Column, Column], Column]
 
 _BLOCK = "_block"
 
+_BLOCKS_PER_PARTITION = 8
+_MIN_MEAN_BLOCK_ROWS = 256
+_EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -30,17 +31,27 @@ class Timeline:
     block: Column
 
     @classmethod
-    def by_time(
-        cls, spark: SparkSession, keys: Sequence[str], order: Sequence[str], block_s: int = HOUR
-    ) -> "Timeline":
-        """Blocks of at most `block_s` seconds of the first order column.
+    def by_rows(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
+        """Blocks of about equally many rows, cut at a sample of the rows' own keys and order.
 
-        Blocks shrink as the cluster grows: 24 such spans are cut into at least as many blocks as
-        there are shuffle partitions, so that a single key can keep every task busy.
+        A burst at one instant is thus split, and a long sparse key is not. There are a few blocks
+        per shuffle partition at most, which bounds both the sample and the seams of any key. These
+        columns are read twice more, so rows that are costly to compute should be stored first.
         """
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        width_us = block_s * MICROS // math.ceil(partitions / 24)
-        return cls(keys, order, floor_to(F.unix_micros(order[0]), width_us))
+        place = F.struct(*[F.col(name).alias(f"c{n}") for n, name in enumerate([*keys, *order])])
+        places = rows.select(place.alias("place"))
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        stride = max(_MIN_MEAN_BLOCK_ROWS, rows.count() // (_BLOCKS_PER_PARTITION * partitions))
+        sample = F.collect_set(F.when(F.xxhash64("place") % stride == 0, F.col("place")))
+        count, text = places.agg(F.size(sample), F.to_json(sample, _EXACT_TIMES)).first()
+        cuts = F.from_json(F.lit(text), ArrayType(places.schema[0].dataType), _EXACT_TIMES)
+
+        def bisect(passed: Column, step: Column) -> Column:
+            reached = F.get(F.sort_array(cuts), passed + step - 1) <= place
+            return F.when(reached, passed + step).otherwise(passed)
+
+        steps = [2**power for power in range(count.bit_length(), -1, -1)]
+        return cls(keys, order, F.aggregate(F.lit(steps), F.lit(0), bisect))
 
 
 def so_far(window: WindowSpec) -> WindowSpec:

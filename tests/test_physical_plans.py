@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether a query survives a much larger input."""
 
 import re
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
@@ -9,12 +10,12 @@ from pyspark.sql import DataFrameWriter
 
 from airshed.operators.measurements import measurements, raw_messages
 from airshed.operators.timelines import Timeline
-from airshed.plans import cities, history, live, monitoring, operations
+from airshed.plans import cities, history, live, monitoring
 from airshed.plans.common import CLOCK
 from airshed.plans.registry import all_queries
 from airshed.sources.tables import read_table
 from airshed.sources.workspace import materialize, shared_folder
-from tests.helpers import assert_same, settings, stated
+from tests.helpers import settings
 
 BATCH_QUERIES = [query for query in all_queries().values() if query.__module__ != live.__name__]
 
@@ -62,13 +63,15 @@ def test_the_worst_days_are_cut_down_before_the_shuffle(spark, tiny_dir):
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
-def test_blocks_shrink_with_the_cluster_and_results_stay(spark, sample_dir):
-    runs = read_table(spark, sample_dir, "poll_runs")
-    with settings(spark, {"spark.sql.shuffle.partitions": "240"}):
-        line = Timeline.by_time(spark, ["deployment_id"], ["finished_at"])
-        assert runs.select(line.block).distinct().count() >= 240
-        for query in (operations.run_state_history, operations.failure_outages):
-            assert_same(query(spark, sample_dir), stated(sample_dir, query.__name__))
+@pytest.mark.parametrize("seconds", ["id * 86400", "0"], ids=["sparse key", "one instant"])
+def test_neither_a_block_nor_the_seams_of_a_hot_key_grow_with_the_cluster(spark, seconds):
+    rows = spark.range(60_000).selectExpr("1 AS key", f"timestamp_seconds({seconds}) AS at", "id")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        line = Timeline.by_rows(rows, ["key"], ["at", "id"])
+    blocks = rows.select(line.block).toArrow()[0].to_pylist()
+    assert blocks == sorted(blocks)
+    sizes = Counter(blocks)
+    assert len(sizes) < 300 and max(sizes.values()) < 3_000
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
