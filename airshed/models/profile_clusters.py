@@ -10,7 +10,7 @@ from airshed.operators.readings import STATION
 from airshed.sources.workspace import materialize
 
 _HOURS = 24
-_MAX_ITERATIONS = 300
+_ITERATIONS = 300
 
 
 def cluster_stations(profiles: DataFrame, clusters: int = 4, seed: int = 7) -> DataFrame:
@@ -53,16 +53,18 @@ def _shapes(profiles: DataFrame) -> DataFrame:
 
 
 def _assign(shapes: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Add `prediction`. A fit that leaves a cluster empty is repeated from a wider start."""
+    """Add `prediction`. A fit that does not settle or leaves a cluster empty is tried again."""
     wanted = shapes.select("shape").distinct().limit(clusters).count()
     if wanted < 2:
         return shapes.withColumn("prediction", F.lit(0))
     points = shapes.withColumn("features", array_to_vector("shape"))
     for attempt in range(1, 11):
+        patience = _ITERATIONS * attempt
         means = KMeans(
-            k=wanted, seed=seed + attempt, initSteps=2 * attempt, maxIter=_MAX_ITERATIONS, tol=1e-9
+            k=wanted, seed=seed + attempt, initSteps=2 * attempt, maxIter=patience, tol=1e-9
         )
         model = means.fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        if filled == wanted and model.summary.numIter < patience:
             return model.transform(points)
-    raise RuntimeError(f"k-means did not find {wanted} non-empty clusters")
+    raise RuntimeError(f"k-means did not converge to {wanted} non-empty clusters")

@@ -4,9 +4,14 @@ Real pollution reaches the neighbours too, so the ratio between two nearby stati
 band. For each pair the model learns that band: the median and spread of the logarithm of the
 ratio. A reading is suspect when it leaves the band with every neighbour, in the same direction;
 one neighbour that agrees clears it, so a faulty station does not incriminate those around it.
+
+A band learned from a short history is pulled toward a wide prior. A reading that no neighbour
+witnessed is compared with its station's own usual level instead.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.times import HOUR, floor_time
@@ -23,48 +28,51 @@ _IQR_TO_SIGMA = 1 / 1.349
 # No two instruments agree more closely than this, as a difference of logarithms.
 _MIN_SPREAD = 0.05
 
+# The widest band, which holds without history, and the hours of history that it counts as.
+_PRIOR_SPREAD = 1.0
+_PRIOR_HOURS = 2
+
 
-def fault_scores(
-    readings: DataFrame, neighbours: DataFrame, min_hours: int = 12, max_score: float = 5.0
-) -> DataFrame:
-    """Score each reading that has a neighbour with at least `min_hours` of shared history.
+def fault_scores(readings: DataFrame, neighbours: DataFrame, max_score: float = 5.0) -> DataFrame:
+    """Score every reading. `suspect` tells whether its `score` exceeds `max_score`.
 
-    `expected_value` is what the neighbours suggest. `score` is the disagreement with the most
-    agreeing of them, in standard deviations, and `suspect` tells whether it exceeds `max_score`.
-    With one neighbour only, both stations of a disagreeing pair are suspect.
+    The score is a disagreement with `expected_value` in standard deviations. `basis` names what
+    the reading was compared with: the most agreeing of its 'neighbours', else its station's
+    'own_history', else 'all_stations' that measure the same. Negative values teach no band.
     """
-    compared = materialize(_compare(readings, neighbours), "neighbour-readings")
-    pair = [*CHANNEL, *_NEIGHBOUR]
-    quartiles = log_quantiles(F.col("gap"), [0.25, 0.5, 0.75])
-    spread = F.greatest((quartiles[2] - quartiles[0]) * _IQR_TO_SIGMA, F.lit(_MIN_SPREAD))
-    bands = (
-        compared.groupBy(*pair)
-        .agg(F.count("*").alias("hours"), quartiles[1].alias("usual_gap"), spread.alias("spread"))
-        .where(F.col("hours") >= min_hours)
+    levels = readings.select(
+        *CHANNEL,
+        "measurement_time",
+        "value",
+        floor_time("measurement_time", HOUR).alias("hour"),
+        (F.signum("value") * F.log1p(F.abs("value"))).alias("level"),
     )
-    surprise = (F.col("gap") - F.col("usual_gap")) / F.col("spread")
-    expected = F.expm1(F.avg(F.col("neighbour_level") + F.col("usual_gap")))
+    levels = materialize(levels, "levels")
+    opinions = _by_neighbours(levels, neighbours).unionByName(
+        _by_history(levels), allowMissingColumns=True
+    )
+
+    def by_best_basis(aggregate: Callable[[Column], Column], value: Column) -> Column:
+        return F.coalesce(aggregate(F.when(witnessed, value)), aggregate(value))
+
+    witnessed = F.col("basis") == "neighbours"
+    expected = F.greatest("expected_level", F.lit(0.0))
+    surprise = (F.col("level") - expected) / F.col("spread")
+    least_above, least_below = by_best_basis(F.min, surprise), -by_best_basis(F.max, surprise)
     return (
-        lookup(compared, bands, pair)
-        .groupBy(*CHANNEL, "measurement_time", "value")
+        opinions.groupBy(*CHANNEL, "measurement_time", "value")
         .agg(
-            F.count("*").alias("neighbours"),
-            F.greatest(expected, F.lit(0.0)).alias("expected_value"),
-            F.greatest(F.min(surprise), -F.max(surprise), F.lit(0.0)).alias("score"),
+            by_best_basis(F.max, F.col("basis")).alias("basis"),
+            F.count_if(witnessed).alias("neighbours"),
+            F.expm1(by_best_basis(F.avg, expected)).alias("expected_value"),
+            F.greatest(least_above, least_below, F.lit(0.0)).alias("score"),
         )
         .withColumn("suspect", F.col("score") > max_score)
     )
 
 
-def _compare(readings: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Each reading beside each neighbour's level in that hour, unless that one is negative."""
-    levels = readings.select(
-        *CHANNEL,
-        "measurement_time",
-        "value",
-        floor_time("measurement_time", HOUR).alias("hour"),
-        (F.signum("value") * F.log1p(F.abs("value"))).alias("level"),
-    )
+def _by_neighbours(levels: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Each reading beside what each neighbour with a reading in that hour expects of it."""
     witnesses = (
         levels.where(F.col("value") >= 0)
         .groupBy(*CHANNEL, "hour")
@@ -73,8 +81,28 @@ def _compare(readings: DataFrame, neighbours: DataFrame) -> DataFrame:
     )
     links = materialize(neighbours.select(*STATION, *_NEIGHBOUR), "neighbours")
     asked = lookup(levels, links, STATION)
-    return (
-        asked.join(witnesses.hint("merge"), [*_NEIGHBOUR, "parameter", "unit", "hour"])
-        .withColumn("gap", F.col("level") - F.col("neighbour_level"))
-        .drop("hour", "level")
+    compared = asked.join(witnesses.hint("merge"), [*_NEIGHBOUR, "parameter", "unit", "hour"])
+    compared, pair = materialize(compared, "neighbour-readings"), [*CHANNEL, *_NEIGHBOUR]
+    return _with_band(compared, pair, "neighbour_level").withColumn("basis", F.lit("neighbours"))
+
+
+def _by_history(levels: DataFrame) -> DataFrame:
+    """Each reading beside its channel's usual level, which starts from that of all stations."""
+    kind, median = ["parameter", "unit"], log_quantiles(F.col("level"), 0.5)
+    common = levels.where(F.col("value") >= 0).groupBy(*kind).agg(median.alias("common_level"))
+    compared = lookup(levels, common, kind, "left").fillna(0.0, ["common_level"])
+    basis = F.when(F.col("hours") > 0, "own_history").otherwise("all_stations")
+    return _with_band(compared, CHANNEL, "common_level").withColumn("basis", basis)
+
+
+def _with_band(rows: DataFrame, keys: Sequence[str], guide: str) -> DataFrame:
+    """Add `expected_level` and `spread`, from each group's usual distance to a guide."""
+    quartiles = log_quantiles(F.col("level") - F.col(guide), [0.25, 0.5, 0.75]).alias("quartiles")
+    bands = rows.where("value >= 0").groupBy(*keys).agg(F.count("*").alias("hours"), quartiles)
+    low, usual, high = (F.zeroifnull(F.col("quartiles")[index]) for index in range(3))
+    trust = F.zeroifnull(F.col("hours") / (F.col("hours") + _PRIOR_HOURS))
+    seen = F.greatest((high - low) * _IQR_TO_SIGMA, F.lit(_MIN_SPREAD))
+    spread = F.least(trust * seen + (1 - trust) * _PRIOR_SPREAD, F.lit(_PRIOR_SPREAD))
+    return lookup(rows, bands, keys, "left").withColumns(
+        {"expected_level": F.col(guide) + trust * usual, "spread": spread}
     )

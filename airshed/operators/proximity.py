@@ -19,6 +19,9 @@ from airshed.sources.workspace import materialize
 # Distances are compared in whole metres, so a point up to this much farther away may still tie.
 _TIE_M = 1.001
 
+# A metre-wide cell with this many points is a crowd, and is first tried with only its least ids.
+_CROWD = 64
+
 # Two cells are compared through this many points of each. If that settles nothing, they split.
 _POINTS_PER_CELL = 24
 
@@ -37,15 +40,15 @@ def nearest(points: DataFrame, count: int, radius_m: int) -> DataFrame:
     side = widest / F.pow(2, "level")
 
     # Of the ids that share one position, only the least few can be anyone's neighbour.
-    targets = (
-        _first(points, ["position"], ["id"], wanted)
-        .withColumn("point", geo.point_in_space(F.col("position")))
-        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(finest))))
-        .withColumn("cell", geo.cell_of(F.col("point"), side))
-    )
+    sites = _first(points, ["position"], ["id"], wanted)
+    sites = materialize(sites.withColumn("point", geo.point_in_space(F.col("position"))), "sites")
+    targets = sites.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(finest))))
+    targets = targets.withColumn("cell", geo.cell_of(F.col("point"), side))
+    reaches, settled = _search_reach(targets, wanted, radius_m), _closest_in_crowds(sites, wanted)
+    if settled is not None:
+        reaches = reaches.join(settled, "position", "left_anti")
     searches = (
-        _search_reach(targets, wanted, radius_m)
-        .withColumn("level", F.floor(F.log2(widest / F.col("reach"))).cast("int"))
+        reaches.withColumn("level", F.floor(F.log2(widest / F.col("reach"))).cast("int"))
         .withColumn("point", geo.point_in_space(F.col("position")))
         .withColumn("cell", F.explode(geo.cells_around(F.col("point"), F.col("reach"), side)))
     )
@@ -66,6 +69,8 @@ def nearest(points: DataFrame, count: int, radius_m: int) -> DataFrame:
         .groupBy("position")
         .agg(F.sort_array(F.collect_list(F.struct("distance_m", "neighbour"))).alias("closest"))
     )
+    if settled is not None:
+        closest = closest.unionByName(settled)
     others = F.slice(F.filter("closest", lambda near: near["neighbour"] != F.col("id")), 1, count)
     return (
         lookup(points, closest, ["position"])
@@ -74,6 +79,36 @@ def nearest(points: DataFrame, count: int, radius_m: int) -> DataFrame:
     )
 
 
+def _closest_in_crowds(sites: DataFrame, wanted: int) -> DataFrame | None:
+    """The positions that have enough points at distance 0, with those; None without any crowd.
+
+    Such ties go to the least ids, so only the least ids of each cell are tried. An answer counts
+    only if no untried id could have been part of it. All other positions get the full search.
+    """
+    side = 1.0
+    celled = sites.withColumn("cell", geo.cell_of(F.col("point"), side))
+    if celled.groupBy("cell").count().where(F.col("count") >= _CROWD).isEmpty():
+        return None
+    least = _first(celled, ["cell"], ["id"], _CROWD).groupBy("cell")
+    least = least.agg(F.sort_array(F.collect_list(F.struct("id", "position"))).alias("least"))
+
+    def near(target: Column) -> Column:
+        distance = geo.distance_m(F.col("position"), target["position"])
+        return F.struct(distance.alias("distance_m"), target["id"].alias("neighbour"))
+
+    tied = F.filter(F.transform("least", near), lambda found: found["distance_m"] == 0)
+    closest = F.slice(F.sort_array(F.flatten(F.collect_list(F.slice(tied, 1, wanted)))), 1, wanted)
+    last_chosen = F.get("closest", wanted - 1)["neighbour"]
+    asking = sites.withColumn("cell", F.explode(geo.cells_around(F.col("point"), _TIE_M / 2, side)))
+    answers = (
+        lookup(asking.select("position", "cell").distinct(), least, ["cell"])
+        .groupBy("position")
+        .agg(closest.alias("closest"), F.min(F.get("least", _CROWD - 1)["id"]).alias("tried_to"))
+        .where(last_chosen <= F.coalesce("tried_to", last_chosen))
+    )
+    return materialize(answers.drop("tried_to"), "crowds")
+
+
 def _search_reach(targets: DataFrame, wanted: int, radius_m: int) -> DataFrame:
     """How far each position has to look: to the far corner of a box known to hold enough points."""
     boxes = (
@@ -141,10 +176,10 @@ def _linked_cells(sites: DataFrame, within: str, radius_m: int, side: float) ->
         links.append(tried.where("linked").select("nodes"))
         unsettled = tried.where("not linked").join(links[-1], "nodes", "left_anti")
         if unsettled.isEmpty():
-            break
+            return reduce(DataFrame.union, links).select("nodes.*")
         pairs = _pairs_of_halves(unsettled, sites, side)
         side /= 2
-    return reduce(DataFrame.union, links).select("nodes.*")
+    raise RuntimeError(f"some cells are neither linked nor apart after {_MAX_SPLITS} splits")
 
 
 def _sampled_cells(sites: DataFrame, side: float, *carried: str) -> DataFrame:

@@ -22,7 +22,8 @@ log = logging.getLogger(__name__)
 def forecast_city_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day PM2.5 forecasts for the last two weeks. Their error is written to the log."""
     forecasts = city_forecast.backtest(curated_city_days(spark, data_dir))
-    log.info("forecast errors: %s", city_forecast.test_errors(forecasts).first().asDict())
+    if log.isEnabledFor(logging.INFO):
+        log.info("forecast errors: %s", city_forecast.test_errors(forecasts).first().asDict())
     return forecasts
 
 
@@ -35,8 +36,10 @@ def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_missing_pm10(spark: SparkSession, data_dir: str) -> DataFrame:
     """PM10 estimated from PM2.5 where it is missing or held out. The error is logged."""
     pairs = _dust_pairs(spark, data_dir)
-    estimates = materialize(pm10_estimates.estimate(pairs), "pm10-estimates")
-    log.info("PM10 errors: %s", pm10_estimates.test_errors(pairs, estimates).first().asDict())
+    estimates = pm10_estimates.estimate(pairs)
+    if log.isEnabledFor(logging.INFO):
+        estimates = materialize(estimates, "pm10-estimates")
+        log.info("PM10 errors: %s", pm10_estimates.test_errors(pairs, estimates).first().asDict())
     return estimates
 
 

@@ -3,13 +3,13 @@
 import math
 import statistics
 from collections import defaultdict
-from itertools import accumulate, combinations, groupby
+from itertools import accumulate, combinations, groupby, islice
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.functions.geo import EARTH_RADIUS_M
+from airshed.functions.geo import EARTH_RADIUS_M, point_in_space
 from airshed.operators import proximity, readings
 from airshed.operators.components import connected_components
 from airshed.operators.medians import distributed_median
@@ -164,6 +164,17 @@ def test_nearest_equals_brute_force(spark, places):
     assert tuples(proximity.nearest(points, 3, 10_000)) == expected
 
 
+def test_a_crowd_within_a_metre_is_settled_by_its_least_ids(spark):
+    crowd = scatter(Random(9), 3_000, 10, 10, 5e-6)
+    sites = small_table(spark, f"id int, {POSITION}", enumerate(crowd))
+    sites = sites.withColumn("point", point_in_space(F.col("position")))
+    settled = proximity._closest_in_crowds(sites, 4).collect()
+    assert len(settled) > 2_950
+    for here, closest in settled:
+        tied = (number for number, there in enumerate(crowd) if metres(here, there) == 0)
+        assert closest == [(0, number) for number in islice(tied, 4)]
+
+
 def test_clusters_equal_brute_force_where_samples_cannot_decide(spark, places):
     random = Random(8)
     degree_m = math.radians(EARTH_RADIUS_M)

@@ -1,9 +1,10 @@
 """The models beat their baselines on held-out data and never look at what they predict."""
 
 import math
+from collections import defaultdict
 from datetime import date, timedelta
 from random import Random
-from statistics import fmean, median
+from statistics import fmean, median, median_low
 
 import numpy as np
 import pytest
@@ -21,6 +22,7 @@ DAYS = """event_date date, city string, parameter string, unit string, avg_value
     min_value double"""
 READINGS = """city string, location string, parameter string, unit string,
     measurement_time timestamp, value double"""
+LINKS = "city string, location string, neighbour_city string, neighbour_location string"
 PROFILES = """city string, location string, hour_of_day int, median_value double,
     relative_level double"""
 
@@ -29,6 +31,18 @@ def is_sane(prediction: float) -> bool:
     return math.isfinite(prediction) and prediction >= 0
 
 
+def assert_reports_errors(report, cases, slack=1e-9):
+    """Compare with the errors of some (city, actual, predicted, baseline)."""
+    errors = defaultdict(list)
+    for city, actual, *guesses in cases:
+        errors[city].append([abs(guess - actual) for guess in guesses])
+    for city, *reported in tuples(report):
+        model, baseline = zip(*errors.pop(city))
+        averages = [average(own) for own in (model, baseline) for average in (fmean, median_low)]
+        assert reported == pytest.approx([len(model), *averages], abs=slack)
+    assert not errors
+
+
 def test_the_forecast_beats_repeating_the_previous_day(spark, large_dir):
     means = {
         (row["city"], row["event_date"]): row["avg_value"]
@@ -47,9 +61,8 @@ def test_the_forecast_beats_repeating_the_previous_day(spark, large_dir):
     error = fmean(abs(predicted - actual) for *_, actual, _, predicted in rows)
     assert error < 0.9 * fmean(abs(previous - actual) for *_, actual, previous, _ in rows)
 
-    report = records(predictions.forecast_errors(spark, large_dir))
-    weights = [row["test_rows"] for row in report]
-    assert fmean([row["model_mean_error"] for row in report], weights) == pytest.approx(error)
+    cases = [(city, actual, predicted, previous) for city, _, actual, previous, predicted in rows]
+    assert_reports_errors(predictions.forecast_errors(spark, large_dir), cases)
 
 
 @pytest.mark.parametrize("day", [date(2025, 5, 18), date(2025, 5, 27)])
@@ -96,8 +109,9 @@ def test_pm10_estimates_beat_the_training_median(spark, sample_dir):
     tested, usual = [row[5:] for row in rows if row[3] == "test"], median(training.values())
     error = median(abs(predicted - pm10) for pm10, predicted in tested)
     assert error < 0.9 * median(abs(usual - pm10) for pm10, _ in tested)
-    report = records(predictions.pm10_estimate_errors(spark, sample_dir))
-    assert sum(row["test_rows"] for row in report) == len(tested)
+    # The baseline is an approximate median, so it may be a neighbour of the exact one.
+    cases = [(row[0], *row[5:], usual) for row in rows if row[3] == "test"]
+    assert_reports_errors(predictions.pm10_estimate_errors(spark, sample_dir), cases, slack=0.2)
 
 
 def test_held_out_pm10_does_not_affect_the_estimates(spark, hostile_dir):
@@ -159,7 +173,7 @@ def test_a_lone_spike_is_suspect_but_shared_smog_is_not(spark):
             rows.append(("Q", site, "pm25", MICROGRAMS, CLOCK + timedelta(hours=hour), value))
     links = small_table(
         spark,
-        "city string, location string, neighbour_city string, neighbour_location string",
+        LINKS,
         [("Q", site, "Q", other) for site in sites for other in sites if other != site],
     )
     scores = sensor_faults.fault_scores(small_table(spark, READINGS, rows), links)
@@ -167,8 +181,25 @@ def test_a_lone_spike_is_suspect_but_shared_smog_is_not(spark):
     assert tuples(scores.where("suspect").select("location", "value")) == [("A", 900), ("C", -999)]
 
 
-def test_sentinel_values_in_the_archive_are_suspect_and_most_readings_are_not(spark, sample_dir):
-    scores = records(predictions.sensor_fault_scores(spark, sample_dir))
-    sentinels = [row["suspect"] for row in scores if row["value"] == -999]
-    assert sentinels and all(sentinels)
+def test_readings_without_neighbours_or_history_are_scored_too(spark):
+    values = [("Old", 20.0)] * 30 + [("Old", 900.0), ("New", 25.0), ("Dead", -999.0)]
+    rows = [
+        ("Q", site, "pm25", MICROGRAMS, CLOCK + timedelta(hours=hour), value)
+        for hour, (site, value) in enumerate(values)
+    ]
+    readings = small_table(spark, READINGS, rows)
+    scores = sensor_faults.fault_scores(readings, small_table(spark, LINKS))
+    assert tuples(scores.groupBy("location", "value", "basis", "suspect").count()) == [
+        ("Dead", -999, "all_stations", True, 1),
+        ("New", 25, "own_history", False, 1),
+        ("Old", 20, "own_history", False, 30),
+        ("Old", 900, "own_history", True, 1),
+    ]
+
+
+def test_all_sentinel_values_in_the_archive_are_suspect_and_most_readings_are_not(spark, large_dir):
+    scores = records(predictions.sensor_fault_scores(spark, large_dir).select("value", "suspect"))
+    values = stated(large_dir, "distinct_readings")["value"].to_pylist()
+    assert len(scores) == len(values)
+    assert sum(row["suspect"] for row in scores if row["value"] == -999) == values.count(-999) > 0
     assert fmean(row["suspect"] for row in scores) < 0.03
