@@ -16,11 +16,6 @@ def find_table(service: SqlService, table: TableName) -> None:
         raise SqlError(f"the catalog does not list {table}")
 
 
-def list_partitions(service: SqlService, table: TableName) -> list[str]:
-    """A table's partitions, like 'snapshot_date=2025-05-31', up to the service's row cap."""
-    return [row["partition"] for row in service.run(f"SHOW PARTITIONS {table}").records()]
-
-
 def describe_columns(service: SqlService, table: TableName) -> list[tuple[str, int, str, bool]]:
     """Each column's name, ordinal from 1, type, and whether it partitions the table.
 
