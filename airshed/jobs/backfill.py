@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from airshed.operators.city_days import curated_rows
 from airshed.operators.measurements import measurements
-from airshed.sources.catalog import TableName, ensure_table, recover_partitions
+from airshed.sources.catalog import TableName, publish_curated, recover_partitions
+from airshed.sources.files import Folder
 from airshed.sources.zones import Lake
 
 log = logging.getLogger(__name__)
@@ -43,7 +44,8 @@ def backfill(
     raw = lake.raw.read_existing(spark)
     for zone in (lake.processed, lake.curated):
         zone.finish_replacements(spark)
-    ensure_table(spark, table, lake.curated)
+    Folder(spark, lake.curated.path).create()
+    publish_curated(spark, table, lake.curated)
     if not dates:
         return
     requested = F.col("event_date").isin([F.lit(str(day)).cast("date") for day in dates])

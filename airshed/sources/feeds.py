@@ -1,10 +1,11 @@
 """Folders of Parquet files that are read as streams, in bounded batches."""
 
 import math
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ MAX_ROWS_PER_FILE = 1_000_000
 
 @dataclass(frozen=True)
 class FolderFeed:
-    """A growing folder whose files hold up to `rows_per_file` rows each."""
+    """A growing folder whose files should hold up to `rows_per_file` rows each, or one file."""
 
     path: str
     schema: str
@@ -34,11 +35,14 @@ class FolderFeed:
 
     def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
         """The files, oldest first, as many at a time as fit `batch_limit` rows but at least one."""
-        Folder(spark, self.path).create()
+        folder = Folder(spark, self.path)
+        folder.create()
         reader = spark.readStream.schema(self.schema)
         if batch_limit is not None:
             reader = reader.option("maxFilesPerTrigger", max(1, batch_limit // self.rows_per_file))
-        return reader.parquet(self.path)
+        # Spark streams a folder or a pattern, but not a file that is named plainly.
+        parent, _, name = folder.path.rpartition("/")
+        return reader.parquet(f"{parent}/{{{name}}}" if folder.is_file() else self.path)
 
 
 def replay_sizes(rows: DataFrame) -> tuple[int, int]:
@@ -74,18 +78,21 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return feed.stream(spark, batch_limit)
 
 
-def stream_table_in_steps(
-    spark: SparkSession, data_dir: str, name: str, time: str, steps: int = 2
-) -> Iterator[DataFrame]:
-    """Replay a stored table in order of time. Drain the stream each time that it is yielded.
+def stream_in_time_order(rows: DataFrame, time: str, batch_rows: int) -> Iterator[DataFrame]:
+    """Replay rows in spans of time of about `batch_rows` each. Drain the stream at each yield.
 
-    Files that are written together reach a stream in any order, so each span of time is added
-    only after the one before it has been taken, and forms one batch.
+    Files that are written together reach a stream in any order. So the spans are written in one
+    pass, but each is moved into the feed only after the one before it has been taken.
     """
-    rows, micros = read_table(spark, data_dir, name), F.unix_micros(time)
-    first, last = (bound or 0 for bound in rows.agg(F.min(micros), F.max(micros)).first())
-    feed = FolderFeed(working_folder(spark, "feed"), SCHEMAS[name])
-    for start, end in pairwise(first + (last + 1 - first) * i // steps for i in range(steps + 1)):
-        bounds = [F.timestamp_micros(F.lit(bound)) for bound in (start, end - 1)]
-        feed.append(rows.where(F.col(time).between(*bounds)))
-        yield feed.stream(spark)
+    spark, steps = rows.sparkSession, math.ceil(rows.count() / batch_rows)
+    timed = rows.withColumn("_micros", F.unix_micros(time).cast("double"))
+    shares = [step / steps for step in range(1, steps)]
+    cuts = timed.approxQuantile("_micros", shares, 0.05 / steps) if shares else []
+    splits = sorted({-math.inf, *cuts, sys.float_info.max, math.inf})
+    spans = Bucketizer(splits=splits, inputCol="_micros", outputCol="span").transform(timed)
+    spans = spans.drop("_micros").hint("rebalance", "span")
+    folder = Folder(spark, working_folder(spark, "feed"))
+    spans.write.partitionBy("span").parquet(f"{folder.path}/spans")
+    for span in sorted(folder.find("spans/span=*"), key=lambda name: float(name.split("=")[1])):
+        folder.move_into([span], "feed")
+        yield spark.readStream.schema(rows.schema).parquet(f"{folder.path}/feed/*")

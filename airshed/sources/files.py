@@ -1,9 +1,13 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_CALLS = 32
+
 
 class Folder:
     """A folder on the cluster's storage. Names are relative to it."""
@@ -39,13 +43,32 @@ class Folder:
         found = self._fs.globStatus(self._child(pattern)) or []
         return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
 
+    def is_file(self) -> bool:
+        """Whether the path is that of a single file after all."""
+        return self._fs.isFile(self._root)
+
     def move(self, source: str, target: str) -> None:
-        """Rename a file, making the target's folder if it is absent."""
+        """Rename a file or folder. The target's parent must exist, and the target must not."""
         destination = self._child(target)
-        self._fs.mkdirs(destination.getParent())
         if not self._fs.rename(self._child(source), destination):
             raise OSError(f"could not move {source} to {destination.toString()}")
 
+    def move_into(self, sources: Sequence[str], parent: str) -> None:
+        """Move files and folders of data files into a folder, many at a time.
+
+        A folder moves whole, unless there is one of its name already, which then gets its files.
+        """
+
+        def moves(source: str) -> list[tuple[str, str]]:
+            target = f"{parent}/{source.rpartition('/')[2]}"
+            if not self.exists(target):
+                return [(source, target)]
+            return [(file, target + file.removeprefix(source)) for file in self.find(f"{source}/*")]
+
+        self._fs.mkdirs(self._child(parent))
+        planned = [move for some in _in_parallel(moves, sources) for move in some]
+        _in_parallel(lambda move: self.move(*move), planned)
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._child(name))
@@ -87,3 +110,9 @@ class OwnFolder(Folder):
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends."""
         self._fs.deleteOnExit(self._root)
+
+
+def _in_parallel[T, R](call: Callable[[T], R], items: Sequence[T]) -> list[R]:
+    # Each thread needs a connection of its own, which only pays for several calls.
+    with ThreadPoolExecutor(min(_PARALLEL_CALLS, len(items) // 4 + 1)) as pool:
+        return list(pool.map(call, items))

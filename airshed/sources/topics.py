@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.sources.feeds import FolderFeed
+from airshed.sources.files import Folder
 from airshed.sources.tables import SCHEMAS
+from airshed.sources.zones import Zone
 
 # `monotonically_increasing_id` counts the rows of a task in its lower 33 bits.
 _ROWS_PER_TASK = 2**33
@@ -30,6 +32,7 @@ class KafkaTopic:
     servers: str
     name: str
     starting_offsets: str = "earliest"
+    max_message_bytes: int = 1_000_000
 
     def stream(self, spark: SparkSession, batch_limit: int) -> DataFrame:
         """The messages, `batch_limit` at a time. Expired offsets do not stop the stream."""
@@ -42,8 +45,11 @@ class KafkaTopic:
         }
         return from_kafka(spark.readStream.load(format="kafka", **options))
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send each `payload` as an unkeyed message, at least once."""
+    def publish(self, messages: DataFrame, delivery: str) -> None:
+        """Send each `payload` as an unkeyed message, at least once.
+
+        Spark's Kafka sink has no transactions, so a `delivery` that is repeated is sent again.
+        """
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
         records = messages.select(F.col("payload").alias("value"))
         records.write.save(format="kafka", mode="append", **options)
@@ -54,12 +60,25 @@ class FolderTopic(FolderFeed):
     """A topic kept as Parquet files, for one publisher at a time."""
 
     schema: str = SCHEMAS["topic_messages"]
+    max_message_bytes: int = 2**31
 
-    def publish(self, messages: DataFrame) -> None:
-        """Add each `payload` as an unkeyed message sent at `sent_at`.
+    def publish(self, messages: DataFrame, delivery: str) -> None:
+        """Add each `payload` as an unkeyed message sent at `sent_at`, once per `delivery`.
 
-        Every task writes one topic partition and continues that partition's offsets.
+        Repeating a delivery of that name only completes it, in case it was interrupted.
         """
+        spark, zone = messages.sparkSession, Zone(self.path, self.schema)
+        receipts = Folder(spark, f"{self.path}/_deliveries")
+        if receipts.exists(delivery):
+            zone.adopt(spark, receipts.read_text(delivery))
+            return
+        area, _ = zone.stage(self._numbered(messages), "delivery")
+        receipts.write_text(delivery, area.name)
+        zone.adopt(spark, area.name)
+        area.remove()
+
+    def _numbered(self, messages: DataFrame) -> DataFrame:
+        """Every task fills one topic partition and continues that partition's offsets."""
         ends = (
             self.read(messages.sparkSession)
             .groupBy("msg_partition")
@@ -71,14 +90,12 @@ class FolderTopic(FolderFeed):
                 "place": F.monotonically_increasing_id() % _ROWS_PER_TASK,
             }
         )
-        self.append(
-            placed.join(ends, "msg_partition", "left").select(
-                (F.zeroifnull("next_offset") + F.col("place")).alias("msg_offset"),
-                "msg_partition",
-                F.col("sent_at").alias("msg_timestamp"),
-                F.lit(None).cast("binary").alias("msg_key"),
-                F.col("payload").cast("binary").alias("msg_value"),
-            )
+        return placed.join(ends, "msg_partition", "left").select(
+            (F.zeroifnull("next_offset") + F.col("place")).alias("msg_offset"),
+            "msg_partition",
+            F.col("sent_at").alias("msg_timestamp"),
+            F.lit(None).cast("binary").alias("msg_key"),
+            F.col("payload").cast("binary").alias("msg_value"),
         )
 
 

@@ -23,7 +23,8 @@ CURATED_SCHEMA = SCHEMAS["curated_partials"]
 # Spark and Hive skip folders whose names start with an underscore.
 _STAGING = "_staging"
 _REPLACED = "_replaced"
-_JOURNAL = "_files_to_replace"
+_JOURNAL = "_partitions_to_replace"
+_CLEARED = "_partitions_cleared"
 
 
 @dataclass(frozen=True)
@@ -59,38 +60,42 @@ class Zone:
         """Write rows to a new staging area, hidden from readers, and return it with its rows."""
         area = OwnFolder(rows.sparkSession, f"{self.path}/{_STAGING}", label)
         staged = replace(self, path=area.path)
-        staged.append(rows)
+        try:
+            staged.append(rows)
+        except Exception:
+            area.remove()
+            raise
         return area, staged.read(rows.sparkSession)
 
     def adopt(self, spark: SparkSession, area_name: str) -> None:
-        """Move the files of a staging area into the zone. Repeating it moves what is left."""
-        folder, area = Folder(spark, self.path), f"{_STAGING}/{area_name}/"
-        pattern = f"{self.partition}=*/*.parquet" if self.partition else "*.parquet"
-        for file in folder.find(area + pattern):
-            folder.move(file, file.removeprefix(area))
+        """Move the content of a staging area into the zone. Repeating it moves what is left."""
+        folder = Folder(spark, self.path)
+        pattern = f"{self.partition}=*" if self.partition else "*.parquet"
+        folder.move_into(folder.find(f"{_STAGING}/{area_name}/{pattern}"), ".")
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[date]) -> None:
         """Make `rows`, which may come from this zone, the whole content of the given partitions.
 
-        The old files are kept below `_replaced`. They are listed in a journal before the first one
-        moves, so `finish_replacements` can complete the exchange after a crash.
+        Whole folders are exchanged, and the old ones are kept below `_replaced`. They are listed in
+        a journal first, so `finish_replacements` can complete the exchange after a crash.
         """
-        folder = Folder(rows.sparkSession, self.path)
         area, _ = self.stage(rows, "replacement")
-        old_files = [file for day in dates for file in folder.find(f"{self.partition}={day}/*")]
-        area.write_text(_JOURNAL, "\n".join(old_files))
+        area.write_text(_JOURNAL, "\n".join(f"{self.partition}={day}" for day in dates))
         self.finish_replacements(rows.sparkSession)
         area.remove()
 
     def finish_replacements(self, spark: SparkSession) -> None:
-        """Carry out every exchange of files that has a journal and has not been completed."""
+        """Complete every exchange that has a journal, whose name tells how far it has come."""
         folder = Folder(spark, self.path)
         for journal in folder.find(f"{_STAGING}/*/{_JOURNAL}"):
             area_name = journal.split("/")[1]
-            for file in filter(folder.exists, folder.read_text(journal).splitlines()):
-                folder.move(file, f"{_REPLACED}/{area_name}/{file}")
+            old = list(filter(folder.exists, folder.read_text(journal).splitlines()))
+            folder.move_into(old, f"{_REPLACED}/{area_name}")
+            folder.move(journal, f"{_STAGING}/{area_name}/{_CLEARED}")
+        for journal in folder.find(f"{_STAGING}/*/{_CLEARED}"):
+            area_name = journal.split("/")[1]
             self.adopt(spark, area_name)
-            folder.move(journal, f"{_REPLACED}/{area_name}/{_JOURNAL}")
+            folder.move(journal, f"{_REPLACED}/{area_name}/{_CLEARED}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.partition is None:

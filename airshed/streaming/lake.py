@@ -3,22 +3,30 @@
 Plain appends would be repeated when a batch is retried. So a batch is first written to hidden
 staging areas, then a receipt is saved, and only then are its files moved into the zones. A retry
 that finds the receipt finishes the moves; one that does not has made nothing visible yet.
+
+A stream cannot hand over less than a file. What exceeds the batch limit is stored in several parts,
+each a range of partitions and offsets with a receipt of its own.
 """
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from airshed.functions.numbers import floor_to
 from airshed.operators.city_days import curated_rows
 from airshed.operators.measurements import measurements, raw_messages
-from airshed.sources.catalog import TableName, add_partition, ensure_table
+from airshed.sources.catalog import TableName, add_partition, publish_curated
 from airshed.sources.files import Folder, OwnFolder
+from airshed.sources.tables import spread
 from airshed.sources.topics import Topic
-from airshed.sources.zones import Lake
+from airshed.sources.zones import Lake, Zone
 from airshed.streaming.drain import drain
 
 log = logging.getLogger(__name__)
@@ -28,9 +36,14 @@ BATCH_LIMIT = 5_000_000
 
 @dataclass(frozen=True)
 class BatchReport:
-    """What one batch added to the zones, and the names of its three staging areas."""
+    """What one part of a batch added to the zones, and the names of its three staging areas.
+
+    `next_part` is the partition and offset at which the batch goes on, if it does.
+    """
 
     batch_id: int
+    part: int
+    next_part: list[int] | None
     raw_rows: int
     processed_rows: int
     curated_rows: int
@@ -58,43 +71,91 @@ def ingest(
     clock: datetime | None = None,
     on_batch: Callable[[BatchReport], None] = log_batch,
 ) -> None:
-    """Store all new messages and publish the curated zone as `table`, then stop.
+    """Store new messages, publish the curated zone as `table` and `city_days`, then stop.
 
     `clock` gives `ingested_at` and the snapshot time; by default each batch takes the time of its
     start. Late readings are never dropped: they keep their event date and add a curated row.
     """
     Folder(spark, lake.curated.path).create()
-    ensure_table(spark, table, lake.curated)
+    publish_curated(spark, table, lake.curated)
     receipts = Folder(spark, f"{progress_path}/receipts")
 
-    def store_batch(messages: DataFrame, batch_id: int) -> None:
-        receipt = f"{batch_id}.json"
+    def store_part(rest: DataFrame, batch_id: int, part: int, cuts: Iterator) -> BatchReport:
+        receipt = f"{batch_id}.{part}.json" if part else f"{batch_id}.json"
         if receipts.exists(receipt):
             report, new_areas = BatchReport(**json.loads(receipts.read_text(receipt))), []
         else:
-            report, new_areas = _stage(messages, batch_id, lake, clock or datetime.now(UTC))
-            receipts.write_text(receipt, json.dumps(asdict(report)))
+            now, end = clock or datetime.now(UTC), next(cuts, None)
+            new_areas, counts = _stage(rest.where(_before(*end)) if end else rest, lake, now)
+            day, names = now.astimezone(UTC).date().isoformat(), [area.name for area in new_areas]
+            report = BatchReport(batch_id, part, end, *counts, day, names)
+            try:
+                receipts.write_text(receipt, json.dumps(asdict(report)))
+            finally:
+                if not receipts.exists(receipt):
+                    _remove(new_areas)
         for zone, area_name in zip((lake.raw, lake.processed, lake.curated), report.staged_as):
             zone.adopt(spark, area_name)
-        for area in new_areas:
-            area.remove()
+        _remove(new_areas)
         if report.curated_rows:
             add_partition(spark, table, lake.curated, date.fromisoformat(report.snapshot_date))
-        on_batch(report)
+        return report
+
+    def store_batch(messages: DataFrame, batch_id: int) -> None:
+        def cuts_of_rest() -> Iterator[list[int]]:
+            # This starts only at the first part without a receipt, and so sees what is left then.
+            yield from _cuts(rest, batch_limit)
+
+        rest, cuts = messages, cuts_of_rest()
+        for part in count():
+            report = store_part(rest, batch_id, part, cuts)
+            on_batch(report)
+            if not report.next_part:
+                return
+            rest = messages.where(~_before(*report.next_part))
 
     drain(topic.stream(spark, batch_limit), f"{progress_path}/stream", store_batch)
 
 
-def _stage(
-    messages: DataFrame, batch_id: int, lake: Lake, clock: datetime
-) -> tuple[BatchReport, list[OwnFolder]]:
-    """Write a batch to new staging areas. Each step reads the files of the one before it."""
-    label = f"batch-{batch_id}"
-    raw_area, raw = lake.raw.stage(raw_messages(messages, clock), label)
-    processed_area, processed = lake.processed.stage(measurements(raw), label)
-    curated_area, curated = lake.curated.stage(curated_rows(processed, clock), label)
+def _cuts(messages: DataFrame, limit: int) -> Iterator[list[int]]:
+    """The partitions and offsets at which a new part must start, so that none exceeds the limit."""
+    ranges = messages.groupBy("msg_partition", floor_to(F.col("msg_offset"), limit).alias("start"))
+    taken = 0
+    for partition, start, size in sorted(ranges.count().collect()):
+        if taken and taken + size > limit:
+            yield [partition, start]
+            taken = 0
+        taken += size
 
-    areas = [raw_area, processed_area, curated_area]
-    counts = [rows.count() for rows in (raw, processed, curated)]
-    day = clock.astimezone(UTC).date().isoformat()
-    return BatchReport(batch_id, *counts, day, [area.name for area in areas]), areas
+
+def _before(partition: int, offset: int) -> Column:
+    own = F.col("msg_partition")
+    return (own < partition) | ((own == partition) & (F.col("msg_offset") < offset))
+
+
+def _stage(messages: DataFrame, lake: Lake, clock: datetime) -> tuple[list[OwnFolder], list[int]]:
+    """Write messages to a new staging area in each zone, counting the rows as they are written.
+
+    Each step reads the files of the one before it. A failure leaves no area behind.
+    """
+    areas, counts = [], []
+    with ExitStack() as on_failure:
+        on_failure.callback(_remove, areas)
+
+        def stage(zone: Zone, rows: DataFrame) -> DataFrame:
+            written = Observation()
+            area, stored = zone.stage(rows.observe(written, F.count("*").alias("rows")), "batch")
+            areas.append(area)
+            counts.append(written.get["rows"] if stored.inputFiles() else 0)
+            return stored
+
+        raw = stage(lake.raw, raw_messages(messages, clock))
+        processed = stage(lake.processed, measurements(spread(raw, areas[0].path)))
+        stage(lake.curated, curated_rows(processed, clock))
+        on_failure.pop_all()
+    return areas, counts
+
+
+def _remove(areas: list[OwnFolder]) -> None:
+    for area in areas:
+        area.remove()
