@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from airshed.operators import city_days
 from airshed.operators.city_days import CITY_DAY_KEYS
 from airshed.operators.measurements import measurements, raw_messages
+from airshed.sources.tables import small_table
 from airshed.sources.versions import KeyedTable
+from airshed.sources.workspace import materialize
 
 _SCHEMA = """
     event_date date, city string, parameter string, unit string, avg_value double,
@@ -37,6 +39,7 @@ class CityDayTable:
             raise FileExistsError("the table has been written to already")
         merged = city_days.merge_sound(partials).drop("partials")
         stamps = {"change": F.lit("kept"), "merge_no": F.lit(0).cast("long")}
+        self._ledger.upsert(small_table(partials.sparkSession, _LEDGER_SCHEMA), 0)
         self._rows.upsert(merged.withColumns(stamps), 0)
 
     def merge(self, messages: DataFrame, clock: datetime) -> None:
@@ -45,8 +48,9 @@ class CityDayTable:
         marked = messages.withColumns(
             {"word": F.shiftright("msg_offset", 6), "bit": F.expr("shiftleft(1L, msg_offset & 63)")}
         )
+        words = marked.select(*_LEDGER_KEYS).distinct()
         fresh = (
-            marked.join(self._ledger.read(before=version), list(_LEDGER_KEYS), "left")
+            marked.join(self._ledger.read(version, keys=words), list(_LEDGER_KEYS), "left")
             .withColumn("bits", F.zeroifnull("bits"))
             .where("bits & bit = 0")
         )
@@ -64,13 +68,14 @@ class CityDayTable:
         return self._rows.read().withColumn("change", change).drop("merge_no")
 
     def _changed_rows(self, added: DataFrame, version: int) -> DataFrame:
-        was_stored = F.col("merge_no").isNotNull()
-        change = F.when(~F.bool_or(was_stored), "inserted").when(F.count("*") > 1, "updated")
+        added = materialize(added, "added-days")
+        days = added.agg(F.collect_set(F.unix_date("event_date"))).first()[0]
+        dates = [F.expr(f"date_from_unix_date({day})") for day in days]
+        change = F.when(F.count("*") > 1, "updated").otherwise("inserted")
         return (
-            self._rows.read()
+            self._rows.read(version, keys=added, where=F.col("event_date").isin(dates))
             .unionByName(added, allowMissingColumns=True)
             .groupBy(*CITY_DAY_KEYS)
             .agg(*city_days.merged(), change.alias("change"))
-            .where(F.col("change").isNotNull())
             .withColumn("merge_no", F.lit(version).cast("long"))
         )

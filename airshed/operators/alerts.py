@@ -27,7 +27,7 @@ class AlertRule:
 
     The signal is the metric's current 'value', its 'age' (the seconds since the epoch time that
     it holds) or its 'rate' over `range_s`. It must exceed the threshold, or with `or_equal` reach
-    it, for `hold_s` seconds.
+    it, for `hold_s` seconds. A notifier sends `summary` as the title and `description` as the text.
     """
 
     name: str
@@ -36,6 +36,7 @@ class AlertRule:
     threshold: float
     hold_s: int
     summary: str
+    description: str = ""
     range_s: int = 0
     or_equal: bool = False
     severity: str = "warning"
@@ -56,6 +57,7 @@ NO_SUCCESSFUL_RUN = AlertRule(
     hold_s=600,
     severity="critical",
     summary="The poller last succeeded more than 90 minutes ago",
+    description="For 10 minutes, the newest successful run has been over 90 minutes old.",
 )
 INGESTION_RULES = (
     NO_SUCCESSFUL_RUN,
@@ -67,6 +69,7 @@ INGESTION_RULES = (
         or_equal=True,
         hold_s=300,
         summary="The poller's last three or more runs all failed",
+        description="For 5 minutes, the streak of failed runs has stood at 3 or above.",
     ),
     AlertRule(
         name="publish_error_rate",
@@ -76,6 +79,7 @@ INGESTION_RULES = (
         threshold=0.05,
         hold_s=900,
         summary="Publishing to the topic keeps failing",
+        description="For 15 minutes, the 15-minute rate of failed publishes has topped 3 a minute.",
     ),
     AlertRule(
         name="run_error_rate",
@@ -85,6 +89,7 @@ INGESTION_RULES = (
         threshold=0.01,
         hold_s=900,
         summary="The poller's runs fail too often",
+        description="For 15 minutes, the 30-minute rate of failed runs has topped 36 an hour.",
     ),
 )
 
@@ -153,7 +158,7 @@ def _milestones(first: Column, last: Column, hold_s: Column, now: Column) -> lis
 
 
 def transitions(episodes: DataFrame, rules: Sequence[AlertRule] = INGESTION_RULES) -> DataFrame:
-    """One row per change of state, as a notifier needs them."""
+    """One row per change of state, with the rule's settings that a notifier needs."""
     fires_at_once = F.col("firing_at").eqNullSafe(F.col("pending_at"))
     changes = F.create_map(
         F.lit("pending"),
@@ -163,10 +168,24 @@ def transitions(episodes: DataFrame, rules: Sequence[AlertRule] = INGESTION_RULE
         F.lit("inactive"),
         "resolved_at",
     )
+    changed_at = F.col("changed_at")
+    previous = (
+        F.when(changed_at == F.col("pending_at"), "inactive")
+        .when(changed_at > F.col("firing_at"), "firing")
+        .otherwise("pending")
+    )
+    texts = ("severity", "service", "summary", "description")
     return (
-        episodes.select(*ALERT, F.explode(changes).alias("state", "changed_at"), "pending_at")
-        .where(F.col("changed_at").isNotNull())
-        .withColumns({field: rule_setting(rules, field) for field in ("severity", "service")})
+        episodes.select("*", F.explode(changes).alias("state", "changed_at"))
+        .where(changed_at.isNotNull())
+        .select(
+            *ALERT,
+            "changed_at",
+            previous.alias("previous_state"),
+            "state",
+            F.col("pending_at").alias("active_since"),
+            *[rule_setting(rules, field).alias(field) for field in texts],
+        )
     )
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators.measurements import measurements, raw_messages
 from airshed.plans.common import CLOCK
-from airshed.sources.feeds import stream_table, stream_table_in_steps
+from airshed.sources.feeds import replay_sizes, stream_in_time_order, stream_table
+from airshed.sources.tables import read_table
 from airshed.sources.workspace import working_folder
 from airshed.streaming.alerts import AlertStates
 from airshed.streaming.live_table import LiveTable
@@ -25,8 +26,10 @@ def stream_run_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alert_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each alert is inactive, pending or firing once all samples have arrived."""
     table = AlertStates(spark, working_folder(spark, "live"))
-    for samples in stream_table_in_steps(spark, data_dir, "metric_samples", "sampled_at"):
-        table.update(samples)
+    samples = read_table(spark, data_dir, "metric_samples")
+    _, batch_rows = replay_sizes(samples)
+    for stream in stream_in_time_order(samples, "sampled_at", batch_rows):
+        table.update(stream)
     return table.read()
 
 

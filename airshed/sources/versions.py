@@ -2,15 +2,17 @@
 
 Each write goes to its own folder and counts once Spark has marked it as complete. Readers never
 see half a write. One that is repeated after a crash becomes a further attempt at the same version,
-and the last complete attempt is the one that is read.
+and the last complete attempt is the one that is read. Versions are numbered from 0 without gaps, so
+the newest is found by bisection, and only the folders that are read are listed.
 """
 
-import re
+from bisect import bisect_left
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.operators.relational import lookup
 from airshed.sources.files import Folder
 from airshed.sources.tables import small_table
 
@@ -25,9 +27,20 @@ class VersionedTable:
         self._spark, self._path, self._schema = spark, path, f"{schema}, {VERSION} bigint"
         self._folder = Folder(spark, path)
 
-    def versions(self, before: int | None = None) -> list[int]:
-        """The numbers of the complete writes, ascending."""
-        return [number for number in self._complete() if before is None or number < before]
+    def next_version(self) -> int:
+        """The number after that of the last complete write."""
+        oldest = 0
+        if not self.has(oldest):
+            left = self._folder.find(f"{VERSION}=*")
+            oldest = min((int(name.partition("=")[2]) for name in left), default=0)
+        span = 1
+        while self.has(oldest + span):
+            span *= 2
+        return oldest + bisect_left(range(span), True, key=lambda step: not self.has(oldest + step))
+
+    def has(self, version: int) -> bool:
+        """Whether a version is complete."""
+        return bool(self._complete_attempts(version))
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Store one version."""
@@ -39,19 +52,18 @@ class VersionedTable:
         """The rows of some versions, each with its `version`."""
         if not versions:
             return small_table(self._spark, self._schema)
-        attempts = self._complete()
-        paths = [f"{self._path}/{_folder_name(number, attempts[number])}" for number in versions]
+        names = [_folder_name(number, max(self._complete_attempts(number))) for number in versions]
+        paths = [f"{self._path}/{name}" for name in names]
         reader = self._spark.read.schema(self._schema).option("basePath", self._path)
         return reader.parquet(*paths).drop("attempt")
 
-    def latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the newest version, or of the newest before a given one."""
-        return self.read(self.versions(before)[-1:]).drop(VERSION)
+    def appended(self, before: int | None = None) -> DataFrame:
+        """The rows of all versions, or of all before a given one."""
+        return self.read(range(self.next_version() if before is None else before)).drop(VERSION)
 
-    def _complete(self) -> dict[int, int]:
-        """The last complete attempt at each version, by ascending version."""
-        markers = self._folder.find(f"{_folder_name('*', '*')}/_SUCCESS")
-        return dict(sorted(tuple(map(int, re.findall(r"\d+", marker))) for marker in markers))
+    def _complete_attempts(self, version: int) -> list[int]:
+        markers = self._folder.find(f"{_folder_name(version, '*')}/_SUCCESS")
+        return [int(marker.split("/")[1].partition("=")[2]) for marker in markers]
 
 
 def _folder_name(version: int | str, attempt: int | str) -> str:
@@ -73,7 +85,7 @@ class KeyedTable:
 
     def next_version(self) -> int:
         """The number after that of the last complete upsert."""
-        return max(self._log.versions(), default=-1) + 1
+        return self._log.next_version()
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace rows, one per key. Doing a version again changes nothing."""
@@ -81,18 +93,28 @@ class KeyedTable:
             earlier = self._log.read(self._live_versions(version))
             merged = self._newest(earlier.unionByName(rows.withColumn(VERSION, F.lit(version))))
             rows = merged.drop(VERSION)
-        self._log.write(rows, version)
+        # Sorted files let a filter on the first key skip most of them.
+        self._log.write(rows.sortWithinPartitions(self._keys[0]), version)
+
+    def read(
+        self, before: int | None = None, keys: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The table now, or as it was before a version.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before a version."""
+        `keys`, a table of wanted keys, and `where`, a condition on keys, pick rows before the
+        versions are merged, so that the other rows are not shuffled.
+        """
         versions = self._live_versions(before)
         rows = self._log.read(versions)
+        if where is not None:
+            rows = rows.where(where)
+        if keys is not None:
+            rows = lookup(rows, keys.select(*self._keys), self._keys, "left_semi")
         return (self._newest(rows) if len(versions) > 1 else rows).drop(VERSION)
 
-    def _live_versions(self, before: int | None) -> list[int]:
-        versions = self._log.versions(before)
-        full = max((number for number in versions if number % self.FULL_EVERY == 0), default=0)
-        return [number for number in versions if number >= full]
+    def _live_versions(self, before: int | None) -> range:
+        end = self.next_version() if before is None else before
+        return range(max(end - 1, 0) // self.FULL_EVERY * self.FULL_EVERY, end)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in rows.columns if name not in self._keys])

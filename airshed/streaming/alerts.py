@@ -1,6 +1,7 @@
 """Tracking alerts live, with the same operators that evaluate them over stored metrics."""
 
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,22 +9,31 @@ from pyspark.sql import functions as F
 from airshed.functions.times import MICROS, floor_time
 from airshed.operators import alerts, series
 from airshed.operators.alerts import ALERT, INGESTION_RULES, AlertRule
+from airshed.operators.relational import lookup
+from airshed.sources.files import Folder
 from airshed.sources.tables import SCHEMAS, small_table
 from airshed.sources.versions import VERSION, VersionedTable
+from airshed.sources.workspace import materialize
 from airshed.streaming.live_table import LiveTable
 
-_TRANSITION_SCHEMA = """
-    rule string, deployment_id bigint, labels string, state string, changed_at timestamp,
-    pending_at timestamp, severity string, service string"""
+# An entry with the weight -1 withdraws an earlier one that a late sample proved wrong.
+_LOG_SCHEMA = """
+    rule string, deployment_id bigint, labels string, changed_at timestamp, previous_state string,
+    state string, active_since timestamp, severity string, service string, summary string,
+    description string, weight bigint"""
+
+_SOURCE = ["deployment_id", "labels"]
+_STEP_US = series.STEP_S * MICROS
+_BEFORE_ANY_SAMPLE_US = -62_135_596_800 * MICROS
 
 
 class AlertStates(LiveTable):
     """The state of every alert, and a log that holds each change of state once.
 
     Time is that of the newest sample of any series, so a series that falls silent is still
-    evaluated. A tick is settled, and its changes are logged, once a later sample has arrived.
-    Samples should come in order of time; a late one counts only for ticks not yet settled.
-    Between batches only each alert's state and the samples still within a rule's reach are kept.
+    evaluated. A batch evaluates the ticks since the last one. Where it brings samples for earlier
+    ticks, just those sources are wound back and evaluated again, so the result is that of batch
+    evaluation in whatever order samples arrive.
     """
 
     keys = ALERT
@@ -35,37 +45,67 @@ class AlertStates(LiveTable):
         self, spark: SparkSession, path: str, rules: Sequence[AlertRule] = INGESTION_RULES
     ):
         super().__init__(spark, path)
-        self._rules = rules
+        self._spark, self._rules = spark, rules
         self._reach_us = max(series.LOOKBACK_S, *[rule.range_s for rule in rules]) * MICROS
-        self._recent = VersionedTable(spark, f"{path}/recent", SCHEMAS["metric_samples"])
-        self._log = VersionedTable(spark, f"{path}/transitions", _TRANSITION_SCHEMA)
+        self._samples = VersionedTable(spark, f"{path}/samples", SCHEMAS["metric_samples"])
+        self._log = VersionedTable(spark, f"{path}/transitions", _LOG_SCHEMA)
+        self._clocks = Folder(spark, f"{path}/clocks")
 
     def changed_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Log the changes at the newly settled ticks, and return new and changed alerts."""
-        earlier = self._recent.latest(before=batch_id)
-        samples = batch.unionByName(earlier)
-        start_us, end_us = _newest_us(earlier), _newest_us(samples)
-        if end_us is None:
-            return small_table(batch.sparkSession, self.schema)
+        """Log the changes that a batch brings, and return the new and changed alerts."""
+        self._samples.write(series.select(batch, {rule.metric for rule in self._rules}), batch_id)
+        added = self._samples.read([batch_id])
+        done_us, now_us = self._clock_us(batch_id - 1), self._set_clock(batch, batch_id)
         states = self._table.read(before=batch_id)
-        self._log.write(self._changes(states, samples, start_us, end_us - 1), batch_id)
-        in_reach = F.col("sampled_at") >= _instant(end_us - self._reach_us)
-        self._recent.write(samples.where(in_reach), batch_id)
-        watched = self._watched(batch).unionByName(states, allowMissingColumns=True)
-        return _advance(watched, self._log.read([batch_id])).where("is_news").drop("is_news")
-
-    def read(self) -> DataFrame:
-        """The states at the last tick, even if that tick is not settled yet."""
-        states = super().read()
-        recent = self._recent.latest(before=self._table.next_version())
-        now_us = _newest_us(recent)
-        if now_us is None or now_us % (series.STEP_S * MICROS):
-            return states
-        return _advance(states, self._changes(states, recent, now_us, now_us)).drop("is_news")
+        changes = self._changes(states, self._in_reach(done_us + 1, batch_id), done_us + 1, now_us)
+        undone = small_table(self._spark, _LOG_SCHEMA)
+
+        late = added.where(F.col("sampled_at") <= _instant(done_us - done_us % _STEP_US))
+        first_us = late.agg(F.unix_micros(F.min("sampled_at"))).first()[0]
+        if first_us is not None:
+            sources = materialize(late.select(*_SOURCE).distinct(), "late-sources")
+
+            def of_late(rows: DataFrame) -> DataFrame:
+                return lookup(rows, sources, _SOURCE, "left_semi")
+
+            logged = self._log.read(self._batches_since(first_us, batch_id)).drop(VERSION)
+            logged = of_late(logged.where(F.col("changed_at") >= _instant(first_us)))
+            undone = materialize(_net(logged), "undone-changes")
+            states = _wind_back(states, undone)
+            samples = of_late(self._in_reach(first_us, batch_id))
+            redone = self._changes(of_late(states), samples, first_us, now_us)
+            on_time = lookup(changes, sources, _SOURCE, "left_anti")
+            changes = _net(on_time.union(redone).union(undone.withColumn("weight", F.lit(-1))))
+
+        self._log.write(changes, batch_id)
+        valid = _net(undone.union(self._log.read([batch_id]).drop(VERSION)))
+        touched = self._watched(added).union(undone.select(*ALERT))
+        return _advance(states, valid, touched)
 
     def transitions(self) -> DataFrame:
-        """Every settled change of state, with the rule's severity and service."""
-        return self._log.read(self._log.versions(before=self._table.next_version())).drop(VERSION)
+        """Every change of state that stands, with the rule's severity, service and texts."""
+        return _net(self._log.appended(before=self.next_batch_id())).drop("weight")
+
+    def _set_clock(self, batch: DataFrame, batch_id: int) -> int:
+        if not self._clocks.exists(str(batch_id)):
+            before = F.lit(self._clock_us(batch_id - 1))
+            newest = batch.agg(F.greatest(F.unix_micros(F.max("sampled_at")), before)).first()[0]
+            self._clocks.write_text(str(batch_id), str(newest))
+        return self._clock_us(batch_id)
+
+    def _clock_us(self, batch_id: int) -> int:
+        """The time of the newest sample up to and including a batch."""
+        return _BEFORE_ANY_SAMPLE_US if batch_id < 0 else int(self._clocks.read_text(str(batch_id)))
+
+    def _batches_since(self, first_us: int, before: int) -> list[int]:
+        """The batches that can hold anything from a time on. Older ones are never opened."""
+        return list(takewhile(lambda n: self._clock_us(n) >= first_us, reversed(range(before))))
+
+    def _in_reach(self, first_us: int, batch_id: int) -> DataFrame:
+        """The samples that the ticks from a time on depend on."""
+        since_us = max(first_us - self._reach_us, _BEFORE_ANY_SAMPLE_US)
+        samples = self._samples.read(self._batches_since(since_us, batch_id + 1)).drop(VERSION)
+        return samples.where(F.col("sampled_at") >= _instant(since_us))
 
     def _watched(self, samples: DataFrame) -> DataFrame:
         """The alerts that the samples' series give rise to."""
@@ -74,50 +114,58 @@ class AlertStates(LiveTable):
         return seen.withColumn("rule", F.explode(F.array_compact(F.array(*names)))).select(*ALERT)
 
     def _changes(
-        self, states: DataFrame, samples: DataFrame, first_us: int | None, last_us: int
+        self, states: DataFrame, samples: DataFrame, first_us: int, last_us: int
     ) -> DataFrame:
         """The transitions at the ticks between two times, given the states before the first."""
-        now = _instant(last_us)
-        ticks = alerts.true_ticks(samples, now, self._rules)
-        if first_us is None:
-            return alerts.transitions(alerts.episodes(ticks, now, self._rules), self._rules)
-
+        first, now = _instant(first_us), _instant(last_us)
         # An open episode continues from one true tick that carries the episode's start.
         still_open = states.where(F.col("state") != "inactive").select(
             *ALERT,
             floor_time(_instant(first_us - 1), series.STEP_S).alias("tick"),
             F.col("active_since").alias("since"),
         )
-        ticks = ticks.where(F.col("tick") >= _instant(first_us)).unionByName(still_open)
-        changes = alerts.transitions(alerts.episodes(ticks, now, self._rules), self._rules)
-        return changes.where(F.col("changed_at") >= _instant(first_us))
-
-
-def _advance(states: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply transitions to states, which start inactive; `is_news` marks new and changed ones."""
-    state = F.col("state")
-    updates = changes.withColumns(
-        {
-            "active_since": F.when(state != "inactive", F.col("pending_at")),
-            "times_fired": (state == "firing").cast("long"),
-        }
+        ticks = alerts.true_ticks(samples, now, self._rules).where(F.col("tick") >= first)
+        episodes = alerts.episodes(ticks.unionByName(still_open), now, self._rules)
+        changes = alerts.transitions(episodes, self._rules).where(F.col("changed_at") >= first)
+        return changes.withColumn("weight", F.lit(1).cast("long"))
+
+
+def _net(entries: DataFrame) -> DataFrame:
+    """Log entries without those that cancel each other."""
+    summed = entries.groupBy(entries.drop("weight").columns).agg(F.sum("weight").alias("weight"))
+    return summed.where(F.col("weight") != 0)
+
+
+def _wind_back(states: DataFrame, undone: DataFrame) -> DataFrame:
+    """The states as they were before their last changes."""
+    first = F.min(F.struct("changed_at", "previous_state", "active_since")).alias("first")
+    steps = undone.groupBy(*ALERT).agg(first, F.count_if(F.col("state") == "firing").alias("fired"))
+    return lookup(states, steps, ALERT, "left").select(
+        *ALERT,
+        F.coalesce("first.previous_state", "state").alias("state"),
+        F.coalesce("first.active_since", "active_since").alias("active_since"),
+        (F.col("times_fired") - F.zeroifnull("fired")).alias("times_fired"),
     )
+
+
+def _advance(states: DataFrame, changes: DataFrame, touched: DataFrame) -> DataFrame:
+    """Apply changes to states, which start inactive, and return the changed and touched alerts."""
+    updates = changes.withColumn("times_fired", (F.col("state") == "firing").cast("long"))
+    news = updates.unionByName(touched, allowMissingColumns=True).withColumn("is_news", F.lit(True))
     newest = F.max(F.struct("changed_at", "state", "active_since"))
     return (
-        states.unionByName(updates, allowMissingColumns=True)
+        states.unionByName(news, allowMissingColumns=True)
         .groupBy(*ALERT)
         .agg(
             F.coalesce(newest["state"], F.lit("inactive")).alias("state"),
-            newest["active_since"].alias("active_since"),
+            F.when(newest["state"] != "inactive", newest["active_since"]).alias("active_since"),
             F.zeroifnull(F.sum("times_fired")).alias("times_fired"),
-            ((F.count("changed_at") > 0) | (F.count(state) == 0)).alias("is_news"),
+            F.bool_or("is_news").alias("is_news"),
         )
+        .where("is_news")
+        .drop("is_news")
     )
 
 
-def _newest_us(samples: DataFrame) -> int | None:
-    return samples.agg(F.unix_micros(F.max("sampled_at"))).first()[0]
-
-
 def _instant(epoch_us: int) -> Column:
     return F.timestamp_micros(F.lit(epoch_us))

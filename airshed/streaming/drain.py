@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,16 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
+# State that remembers every reading outgrows the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = Lock()
+
 
 def drain(
     stream: DataFrame, progress_path: str, handle: BatchHandler, mode: str = "append"
@@ -21,7 +32,7 @@ def drain(
     same id and rows, so `handle` has to be idempotent.
     """
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress_path)
-    with _state_sized_to_machine(stream.sparkSession):
+    with _state_settings(stream.sparkSession):
         query = writer.foreachBatch(handle).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -30,17 +41,21 @@ def drain(
 
 
 @contextmanager
-def _state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
-    """In local mode, start a stream with a partition per core unless a number has been chosen.
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for a stream, which copies them when it starts. Those already chosen are kept.
 
     Adaptive execution does not merge stateful partitions, so by default every batch would commit
-    200 state stores. A stream copies the session's settings when it starts.
+    200 state stores. In local mode there is one per core instead.
     """
-    if not is_local(spark) or spark.conf.get(_PARTITIONS, None):
-        yield
-        return
-    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_PARTITIONS)
+    wanted = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        wanted[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    with _starting:
+        added = [key for key in wanted if spark.conf.get(key, None) is None]
+        for key in added:
+            spark.conf.set(key, wanted[key])
+        try:
+            yield
+        finally:
+            for key in added:
+                spark.conf.unset(key)

@@ -22,11 +22,15 @@ class LiveTable:
 
     def update(self, stream: DataFrame) -> None:
         """Take in what the stream has that is new, batch by batch, and stop."""
+        drain(self.prepare(stream), self._progress_path, self.apply, mode="update")
 
-        def store_batch(batch: DataFrame, batch_id: int) -> None:
-            self._table.upsert(self.changed_rows(batch, batch_id), batch_id)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one batch. Doing the last one again changes nothing."""
+        self._table.upsert(self.changed_rows(batch, batch_id), batch_id)
 
-        drain(self.prepare(stream), self._progress_path, store_batch, mode="update")
+    def next_batch_id(self) -> int:
+        """The number after that of the last complete batch."""
+        return self._table.next_version()
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""

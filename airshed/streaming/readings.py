@@ -1,6 +1,6 @@
 """Live tables fed by a stream of processed measurements."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.text import normalize
@@ -73,9 +73,8 @@ class PollutantGauges(LiveTable):
 class HourlyCityMeans(LiveTable):
     """Hourly city means that count a repeatedly polled reading once.
 
-    By default every reading is remembered, so that none is dropped or counted twice however late
-    it comes; that calls for the RocksDB state store, which `get_session` selects. `remember_for`,
-    such as '30 days', bounds the state instead and ignores older readings.
+    Every reading is remembered, in state that lies on disk, so that none is dropped or counted
+    twice however late it comes.
     """
 
     keys = ("hour_start", "city", "parameter", "unit")
@@ -83,10 +82,6 @@ class HourlyCityMeans(LiveTable):
         hour_start timestamp, city string, parameter string, unit string, readings bigint,
         avg_value double, max_value double"""
 
-    def __init__(self, spark: SparkSession, path: str, remember_for: str | None = None):
-        super().__init__(spark, path)
-        self._remember_for = remember_for
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Drop the readings seen before, and aggregate the rest by hour."""
         # State compares bytes, so -0.0 is turned into 0.0 by adding zero.
@@ -99,8 +94,6 @@ class HourlyCityMeans(LiveTable):
             "measurement_time",
             (F.col("value") + 0.0).alias("value"),
         )
-        if self._remember_for:
-            readings = readings.withWatermark("hour_start", self._remember_for)
         return (
             readings.dropDuplicates()
             .groupBy(*self.keys)

@@ -4,41 +4,73 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators import runs
-from airshed.sources.versions import VersionedTable
+from airshed.sources.versions import VERSION, VersionedTable
+from airshed.sources.workspace import materialize
 from airshed.streaming.live_table import LiveTable
 
 
 class RunState(LiveTable):
     """Each poller's counters, histogram, failure streak and last success.
 
-    Runs may arrive in any order, and a late success shortens a streak, so the failures since the
-    last success have to be remembered. A poller that never succeeds has any number of them, so
-    they are kept in a table rather than in one value of per-key state.
+    A batch only appends its failures to a log and updates its own pollers. Runs may arrive in any
+    order, though, and a success that is older than a known failure cuts a streak somewhere in the
+    middle. Only then, and only for that poller, are logged failures counted again.
     """
 
     keys = ("deployment_id",)
     schema = """
         deployment_id bigint, runs_total bigint, run_errors_total bigint, duration_sum double,
         bucket_counts array<bigint>, last_success struct<finished_at: timestamp, run_id: bigint>,
-        consecutive_failures bigint, last_success_s bigint"""
+        consecutive_failures bigint, last_success_s bigint,
+        streak_end struct<finished_at: timestamp, run_id: bigint>"""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         failure = "deployment_id bigint, finished_at timestamp, run_id bigint"
-        self._unrecovered = VersionedTable(spark, f"{path}/unrecovered", failure)
+        self._failures = VersionedTable(spark, f"{path}/failures", failure)
 
     def read(self) -> DataFrame:
         """One row per poller."""
-        return super().read().drop("last_success")
+        return super().read().drop("last_success", "streak_end")
 
     def changed_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the failures not yet followed by a success, and return the batch's pollers."""
+        """Log the failures not yet followed by a success, and return the batch's pollers."""
         added = runs.totals(batch)
-        earlier = self._table.read(before=batch_id).join(added, "deployment_id", "left_semi")
-        totals = runs.merge_totals(added.union(earlier.select(*added.columns)))
-        failures = runs.failures(batch).unionByName(self._unrecovered.latest(before=batch_id))
-        self._unrecovered.write(runs.unrecovered(failures, totals), batch_id)
-        return runs.with_streaks(totals, self._unrecovered.read([batch_id]))
+        earlier = self._table.read(before=batch_id, keys=added)
+        old_streaks = earlier.selectExpr(
+            "deployment_id", "last_success AS old_success", "consecutive_failures", "streak_end"
+        )
+        merged = runs.merge_totals(added.union(earlier.select(*added.columns)))
+        pollers = materialize(merged.join(old_streaks, "deployment_id", "left"), "pollers")
+        self._failures.write(runs.unrecovered(runs.failures(batch), pollers), batch_id)
+
+        failures = self._failures.read([batch_id]).drop(VERSION)
+        goes_on = F.col("last_success").eqNullSafe(F.col("old_success"))
+        cut = pollers.where(~goes_on & (F.col("streak_end") > F.col("last_success")))
+        since_us = cut.agg(F.unix_micros(F.min("last_success.finished_at"))).first()[0]
+        if since_us is not None:
+            is_recent = F.col("finished_at") >= F.timestamp_micros(F.lit(since_us))
+            logged = self._failures.appended(before=batch_id).where(is_recent)
+            logged = logged.join(cut, "deployment_id", "left_semi")
+            failures = failures.union(runs.unrecovered(logged, cut))
+
+        ones = failures.select("deployment_id", F.lit(1), F.struct(*runs.RUN_ORDER))
+        streaks = (
+            pollers.where(goes_on)
+            .select("deployment_id", "consecutive_failures", "streak_end")
+            .union(ones)
+            .groupBy("deployment_id")
+            .agg(
+                F.sum("consecutive_failures").alias("consecutive_failures"),
+                F.max("streak_end").alias("streak_end"),
+            )
+        )
+        return (
+            pollers.select(*added.columns)
+            .join(streaks, "deployment_id", "left")
+            .withColumn("last_success_s", F.unix_seconds("last_success.finished_at"))
+            .fillna(0, ["consecutive_failures", "last_success_s"])
+        )
 
 
 class RunRates(LiveTable):

@@ -1,5 +1,6 @@
 """Live tables reach the batch result through stops, repeated batches and any order of arrival."""
 
+import shutil
 from datetime import timedelta
 from itertools import pairwise
 
@@ -77,16 +78,45 @@ def test_a_late_success_shortens_a_streak_and_leaves_other_pollers_alone(spark,
     assert streaks_after((0, 1, False), (6, 2, False)) == {1: 2, 2: 2}
 
 
-def test_bounded_memory_ignores_only_readings_that_are_too_old(spark, tmp_path):
+def test_a_batch_stores_only_its_own_failures(spark, tmp_path):
+    table = RunState(spark, str(tmp_path))
+    for run in range(3):
+        table.apply(small_table(spark, SCHEMAS["poll_runs"], [(run, 1, START, 1.0, False)]), run)
+    assert table.read().first().consecutive_failures == 3
+    assert spark.read.parquet(f"{tmp_path}/failures").count() == 3
+
+
+def test_no_reading_is_too_late_and_the_state_lies_on_disk(spark, tmp_path):
     schema = """city string, location string, parameter string, unit string,
         measurement_time timestamp, value double"""
     feed = FolderFeed(f"{tmp_path}/feed", schema)
-    table = HourlyCityMeans(spark, f"{tmp_path}/live", remember_for="2 days")
-    for days in (["2025-06-10"], ["2025-06-10", "2025-06-09", "2025-06-01"]):
+    table = HourlyCityMeans(spark, f"{tmp_path}/live")
+    for days in (["2025-06-10"], ["2025-06-10", "2020-06-01"]):
         feed.append(small_table(spark, schema, [("Q", "P", "co", "ppm", at(d), 1.0) for d in days]))
         table.update(feed.stream(spark))
     hours = tuples(table.read().select("hour_start", "readings"))
-    assert hours == [(at("2025-06-09"), 1), (at("2025-06-10"), 1)]
+    assert hours == [(at("2020-06-01"), 1), (at("2025-06-10"), 1)]
+    assert "RocksDB" in (tmp_path / "live/progress/offsets/0").read_text()
+
+
+def test_an_alert_fires_even_if_its_series_arrives_after_another(spark, tmp_path):
+    table, metric = AlertStates(spark, str(tmp_path)), "ingestion_consecutive_failures"
+    for poller in (0, 1):
+        hour = [(poller, metric, "", START + timedelta(minutes=n), 5.0) for n in range(61)]
+        table.apply(small_table(spark, SCHEMAS["metric_samples"], hour), poller)
+    expected = [("consecutive_failures", poller, "", "firing", START, 1) for poller in (0, 1)]
+    assert tuples(table.read()) == expected
+    fired = table.transitions().where("state = 'firing'").select("changed_at")
+    assert tuples(fired) == [(START + timedelta(minutes=5),)] * 2
+
+
+def test_alerts_equal_batch_evaluation_in_any_order_of_arrival(spark, tmp_path, hostile_dir):
+    samples = read_table(spark, hostile_dir, "metric_samples")
+    table = AlertStates(spark, str(tmp_path))
+    for part in range(3):
+        table.apply(samples.where(F.pmod(F.xxhash64("metric", "sampled_at"), 3) == part), part)
+    assert_same(table.read(), stated(hostile_dir, "stream_alert_states"))
+    assert_same(table.transitions(), stated(hostile_dir, "alert_transitions"))
 
 
 def test_alerts_log_each_change_once_even_if_a_batch_ends_within_a_tick(
@@ -109,9 +139,7 @@ def test_alerts_log_each_change_once_even_if_a_batch_ends_within_a_tick(
             table.update(feed.stream(spark))
 
     assert_same(table.read(), stated(hostile_dir, "stream_alert_states"))
-    changes = spark.createDataFrame(stated(hostile_dir, "alert_transitions"))
-    settled = changes.where(F.col("changed_at") < START + timedelta(seconds=93_600))
-    assert_same(table.transitions(), settled)
+    assert_same(table.transitions(), stated(hostile_dir, "alert_transitions"))
 
 
 def test_local_state_has_a_partition_per_core_unless_told_otherwise(spark, tmp_path, tiny_dir):
@@ -140,6 +168,10 @@ def test_keyed_table_folds_old_versions_and_ignores_unfinished_ones(spark, tmp_p
 
     (tmp_path / "version=5" / "attempt=0").mkdir(parents=True)
     assert table.next_version() == 5
+    for version in range(4):
+        shutil.rmtree(tmp_path / f"version={version}")
+    wanted = small_table(spark, "key string", [(None,), ("b",), ("absent",)])
+    assert tuples(table.read(keys=wanted)) == [(None, None), ("b", 4)]
 
 
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path, tiny_dir):
