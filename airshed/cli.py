@@ -5,6 +5,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -14,15 +15,17 @@ from pyspark.sql import DataFrame
 from airshed.jobs.backfill import backfill, business_date
 from airshed.jobs.city_day_table import CityDayTable
 from airshed.jobs.compaction import compact
-from airshed.jobs.poller import publish_snapshots
-from airshed.jobs.scraper import store_scrapes
+from airshed.jobs.coverage import CoverageTable, between
+from airshed.jobs.poller import Poller
+from airshed.jobs.scraper import SeriesStore, monitor
 from airshed.jobs.sql_service import MAX_ROWS, TIMEOUT_S, SqlError, SqlService
+from airshed.jobs.tool_service import ARGUMENTS, TOOLS, ToolService, logged_call
 from airshed.operators import alerts, metric_pages, series
 from airshed.operators.measurements import measurements, raw_messages
-from airshed.plans.common import ingestion_pages
+from airshed.plans.common import ingestion_pages, landed_polls
 from airshed.plans.registry import all_queries
 from airshed.session import get_session
-from airshed.sources.catalog import TableName, ensure_table
+from airshed.sources.catalog import TableName, create_database, publish_curated
 from airshed.sources.feeds import MAX_ROWS_PER_FILE, FolderFeed
 from airshed.sources.tables import SCHEMAS, read_documents, read_table
 from airshed.sources.text_pages import write_pages
@@ -70,15 +73,12 @@ def _query(options: Options) -> None:
 
 
 def _poll(options: Options) -> None:
-    """Publish a snapshot per station and poll from landed API responses."""
-    spark = get_session()
-    published = publish_snapshots(
-        read_table(spark, options.data, "deployments"),
-        read_documents(spark, options.data, "location_pages"),
-        read_documents(spark, options.data, "sensor_pages"),
-        _topic(options),
-    )
-    print(f"published {published.count()} messages")
+    """Publish a snapshot per station of each landed poll that is new, and log those runs."""
+    spark, topic = get_session(), _topic(options)
+    if isinstance(topic, KafkaTopic) and not options.progress:
+        raise ValueError("polling to Kafka needs --progress")
+    poller = Poller(spark, topic, options.progress or f"{options.topic}/_poller")
+    print(f"published {poller.publish_new(*landed_polls(spark, options.data))} messages")
 
 
 def _ingest(options: Options) -> None:
@@ -91,7 +91,8 @@ def _ingest(options: Options) -> None:
 def _backfill(options: Options) -> None:
     """Rebuild some event dates from the raw zone."""
     lake, clock = Lake.under(options.lake), options.clock or datetime.now(UTC)
-    backfill(get_session(), lake, options.table, options.job, options.dates, clock)
+    with _logged(options, "trigger_job", job=options.job, date=" ".join(map(str, options.dates))):
+        backfill(get_session(), lake, options.table, options.job, options.dates, clock)
 
 
 def _compact(options: Options) -> None:
@@ -110,15 +111,36 @@ def _upsert(options: Options) -> None:
     table.read().groupBy("change").count().show()
 
 
-def _sql(options: Options) -> None:
-    """Run one guarded SQL statement and print its rows as JSON."""
+def _coverage(options: Options) -> None:
+    """Estimate distinct stations and readings over a range of dates, from stored daily sketches."""
     spark = get_session()
+    table, dates = CoverageTable(spark, options.folder), between(options.first, options.last)
     if options.lake:
-        ensure_table(spark, options.table, Lake.under(options.lake).curated)
-    service = SqlService(
-        spark, options.table.database, options.max_rows, options.timeout, not options.allow_writes
-    )
-    result = service.run(options.statement)
+        table.refresh(Lake.under(options.lake).processed.read_existing(spark).where(dates))
+    _deliver(table.estimate(options.first, options.last), options)
+
+
+def _ask(options: Options) -> None:
+    """Call one tool, such as that for a city's latest readings, and print its response."""
+    given = {name: getattr(options, name) for name in ARGUMENTS}
+    tools = ToolService(get_session(), options.data, _sql_service(options), options.folder)
+    reply = tools.ask(options.tool, options.deployment, options.clock, **given)
+    if reply.outcome != "ok":
+        raise ValueError(f"{reply.outcome}: {reply.error}")
+    print(reply.response)
+
+
+def _serve(options: Options) -> None:
+    """Answer a whole table of tool requests."""
+    spark = get_session()
+    tools = ToolService(spark, options.data, _sql_service(options), options.folder)
+    _deliver(tools.serve(spark.read.parquet(options.requests)), options)
+
+
+def _sql(options: Options) -> None:
+    """Run one guarded SQL statement and print its rows as JSON."""
+    with _logged(options, "run_sql", sql=options.statement):
+        result = _sql_service(options, not options.allow_writes).run(options.statement)
     answer = {"rows": result.records(), "elapsed_s": round(result.elapsed_s, 3)}
     print(json.dumps(answer, ensure_ascii=False))
 
@@ -134,9 +156,12 @@ def _export_metrics(options: Options) -> None:
 
 
 def _store_scrapes(options: Options) -> None:
-    """Parse scraped pages into the tables `samples` and `rejected` of a folder."""
-    pages = read_documents(get_session(), options.data, "metric_scrapes")
-    store_scrapes(pages, f"{options.folder}/samples", f"{options.folder}/rejected")
+    """Store new scrapes as series, follow the alerts on them, and give the log of their changes."""
+    spark = get_session()
+    store = SeriesStore(spark, f"{options.folder}/series", f"{options.folder}/progress")
+    states = AlertStates(spark, f"{options.folder}/alerts", options.rules)
+    monitor(read_documents(spark, options.data, "metric_scrapes"), store, states)
+    _deliver(states.transitions(), options)
 
 
 def _alerts(options: Options) -> None:
@@ -170,6 +195,20 @@ def _deliver(rows: DataFrame, options: Options) -> None:
         rows.show(truncate=60)
 
 
+def _sql_service(options: Options, read_only: bool = True) -> SqlService:
+    spark = get_session()
+    create_database(spark, options.table.database)
+    if options.lake:
+        publish_curated(spark, options.table, Lake.under(options.lake).curated)
+    return SqlService(spark, options.table.database, options.max_rows, options.timeout, read_only)
+
+
+def _logged(options: Options, tool: str, **arguments: str) -> AbstractContextManager:
+    if not options.call_log:
+        return nullcontext()
+    return logged_call(get_session(), options.call_log, tool, options.deployment, **arguments)
+
+
 def _topic(options: Options) -> Topic:
     if options.topic.startswith("kafka://"):
         servers, _, name = options.topic.removeprefix("kafka://").partition("/")
@@ -208,8 +247,14 @@ _SHARED = {
     },
     "--clock": {"type": instant, "help": "time to stamp rows with (default: now)"},
     "--rules": {"type": rules_file, "default": alerts.INGESTION_RULES, "help": "JSON rules file"},
+    "--max-rows": {"type": int, "default": MAX_ROWS},
+    "--timeout": {"type": float, "default": TIMEOUT_S, "help": "seconds for a statement"},
+    "--deployment": {"type": int, "default": 0, "help": "the deployment that makes the call"},
+    "--call-log": {"help": "folder to which the outcome of this call is added"},
 }
 _TOPIC = ("--topic", "--starting-offsets", "--rows-per-file")
+_SQL = ("--table", "--max-rows", "--timeout")
+_LOGGED = ("--deployment", "--call-log")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -225,12 +270,14 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list)
     command("query", _query, "--data", "--output").add_argument("name")
-    command("poll", _poll, "--data", *_TOPIC)
+
+    job = command("poll", _poll, "--data", *_TOPIC)
+    job.add_argument("--progress", help="folder for progress and logs (default: TOPIC/_poller)")
 
     job = command("ingest", _ingest, *_TOPIC, "--batch-limit", "--lake", "--table", "--clock")
     job.add_argument("--progress", help="folder for saved progress (default: LAKE/progress)")
 
-    job = command("backfill", _backfill, "--lake", "--table", "--clock")
+    job = command("backfill", _backfill, "--lake", "--table", "--clock", *_LOGGED)
     job.add_argument("--job", default="transform", help="name under which the run is logged")
     job.add_argument("dates", nargs="+", type=business_date, metavar="YYYY-MM-DD")
 
@@ -241,18 +288,30 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--messages", required=True, help="Parquet file or folder of topic messages")
     job.add_argument("--start-from-lake", help="first fill a new table from this lake")
 
-    job = command("sql", _sql, "--table")
-    job.add_argument("statement")
-    job.add_argument("--lake", help="register this lake's curated zone if the catalog lacks it")
-    job.add_argument("--max-rows", type=int, default=MAX_ROWS)
-    job.add_argument("--timeout", type=float, default=TIMEOUT_S, help="seconds")
-    job.add_argument("--allow-writes", action="store_true", help="turn the read-only guard off")
+    job = command("coverage", _coverage, "--folder", "--output")
+    job.add_argument("--lake", help="first refresh the sketches of these dates from this lake")
+    for bound in ("--first", "--last"):
+        job.add_argument(bound, type=business_date, metavar="YYYY-MM-DD")
+
+    sql = command("sql", _sql, *_SQL, *_LOGGED)
+    sql.add_argument("statement")
+    sql.add_argument("--allow-writes", action="store_true", help="turn the read-only guard off")
+
+    ask = command("ask", _ask, "--data", "--folder", "--deployment", "--clock", *_SQL)
+    ask.add_argument("tool", choices=TOOLS)
+    for name in ARGUMENTS:
+        ask.add_argument(f"--{name}", help="argument of the tool")
+
+    serve = command("serve", _serve, "--data", "--folder", "--output", *_SQL)
+    serve.add_argument("--requests", required=True, help="Parquet rows shaped like tool_calls")
+    for job in (sql, ask, serve):
+        job.add_argument("--lake", help="register this lake's curated zone if the catalog lacks it")
 
     job = command("export-metrics", _export_metrics, "--data", "--folder")
     job.add_argument("page", choices=["ingestion", "tools"])
     job.add_argument("--file-per-page", action="store_true", help="one folder per deployment")
 
-    command("store-scrapes", _store_scrapes, "--data", "--folder")
+    command("store-scrapes", _store_scrapes, "--data", "--folder", "--rules", "--output")
     command("alerts", _alerts, "--data", "--rules", "--output")
 
     job = command("live", _live, *_TOPIC, "--batch-limit", "--folder", "--rules", "--output")

@@ -34,23 +34,22 @@ def sample_metric(line: Column) -> Column:
 
 def sample_labels(line: Column) -> Column:
     """The label pairs as written, stably sorted by name, so that a series has one spelling."""
-    ordered = F.sort_array(
-        F.transform(
-            F.regexp_extract_all(line, F.lit(_PAIR), 0),
-            lambda pair, place: F.struct(
-                F.substring_index(pair, "=", 1).alias("name"),
-                place.alias("place"),
-                pair.alias("pair"),
-            ),
-        )
-    )
     return (
-        F.when(line.contains('",'), F.array_join(ordered["pair"], ","))
+        F.when(line.contains('",'), _in_order(F.regexp_extract_all(line, F.lit(_PAIR), 0)))
         .when(line.contains("{"), F.regexp_extract(line, r"(?s)\{(.*)\}", 1))
         .otherwise("")
     )
 
 
+def target_labels(line: Column, job: Column, instance: Column) -> Column:
+    """`sample_labels` with the scraped job and instance. Own labels of those names are renamed."""
+    own = F.transform(
+        F.regexp_extract_all(line, F.lit(_PAIR), 0),
+        lambda pair: F.regexp_replace(pair, r"\A(job|instance)=", "exported_$1="),
+    )
+    return _in_order(F.concat(own, F.array(_pair("job", job), _pair("instance", instance))))
+
+
 def sample_value(line: Column) -> Column:
     """The number at the end of a sample line."""
     return F.substring_index(F.substring_index(line, " ", -1), "\t", -1).try_cast("double")
@@ -58,9 +57,7 @@ def sample_value(line: Column) -> Column:
 
 def labelled(metric: str, label: str, text: Column) -> Column:
     """A sample name with one label, escaping backslashes, quotes and line feeds."""
-    for plain, escaped in (("\\", r"\\"), ('"', r"\""), ("\n", r"\n")):
-        text = F.replace(text, F.lit(plain), F.lit(escaped))
-    return F.concat(F.lit(f'{metric}{{{label}="'), text, F.lit('"}'))
+    return F.concat(F.lit(f"{metric}{{"), _pair(label, text), F.lit("}"))
 
 
 def six_decimals(value: Column) -> Column:
@@ -70,3 +67,17 @@ def six_decimals(value: Column) -> Column:
         .when(value == float("-inf"), "-Inf")
         .otherwise(F.format_string("%.6f", value))
     )
+
+
+def _pair(label: str, text: Column) -> Column:
+    for plain, escaped in (("\\", r"\\"), ('"', r"\""), ("\n", r"\n")):
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    return F.concat(F.lit(f'{label}="'), text, F.lit('"'))
+
+
+def _in_order(pairs: Column) -> Column:
+    def sortable(pair: Column, place: Column) -> Column:
+        name = F.substring_index(pair, "=", 1)
+        return F.struct(name.alias("name"), place.alias("place"), pair.alias("pair"))
+
+    return F.array_join(F.sort_array(F.transform(pairs, sortable))["pair"], ",")

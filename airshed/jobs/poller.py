@@ -1,11 +1,23 @@
 """The poller's job: from landed API responses to one message per station and poll."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from uuid import uuid4
 
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from airshed.functions.times import seconds_between
 from airshed.operators import responses, snapshots
+from airshed.sources.tables import SCHEMAS
 from airshed.sources.topics import Topic
+from airshed.sources.versions import VersionedTable
 from airshed.sources.workspace import materialize
 
+# One row per envelope, or a single one without `record_no` for a poll that has none.
+_OUTBOX_SCHEMA = """
+    delivery string, run_id bigint, deployment_id bigint, sent_at timestamp, finished_at timestamp,
+    error string, record_no bigint, payload string"""
+
 
 def publish_snapshots(
     deployments: DataFrame,
@@ -14,8 +26,113 @@ def publish_snapshots(
     topic: Topic,
     source: str = snapshots.SOURCE,
 ) -> DataFrame:
-    """Publish an envelope for each station that has a reading, and return those snapshots."""
+    """Publish all the given polls, and return their snapshots. `Poller` publishes only new ones."""
     stations, hours = responses.stations(location_pages), responses.sensor_hours(sensor_pages)
     published = materialize(snapshots.snapshots(deployments, stations, hours), "snapshots")
-    topic.publish(snapshots.envelopes(published, source))
+    topic.publish(snapshots.envelopes(published, source), uuid4().hex)
     return published
+
+
+class Poller:
+    """Publishes each poll once, and logs it as a run with its attempts.
+
+    New polls are first written to an outbox, then delivered, and last entered in the run log, which
+    is also the record of progress. After a crash the outbox is delivered again under the same name.
+    """
+
+    def __init__(
+        self, spark: SparkSession, topic: Topic, progress_path: str, source: str = snapshots.SOURCE
+    ):
+        def table(name: str, schema: str) -> VersionedTable:
+            return VersionedTable(spark, f"{progress_path}/{name}", schema)
+
+        self._topic, self._source = topic, source
+        self._outbox = table("outbox", _OUTBOX_SCHEMA)
+        self._attempts = table("attempts", SCHEMAS["poll_attempts"])
+        self._runs = table("runs", f"{SCHEMAS['poll_runs']}, error string")
+
+    def publish_new(
+        self,
+        deployments: DataFrame,
+        location_pages: DataFrame,
+        sensor_pages: DataFrame,
+        on_published: Callable[[], None] = lambda: None,
+    ) -> int:
+        """Publish the polls that have no run yet, however old, and return the number of messages.
+
+        A poll counts as landed with its station list, so its sensor responses must land first.
+        """
+        version, sent = self._runs.next_version(), 0
+        if self._outbox.has(version):
+            sent += self._deliver(version, on_published)
+            version += 1
+        done = self._runs.appended(version).select(F.col("run_id").alias("poll_id"))
+        known = location_pages.join(deployments, "deployment_id", "left_semi")
+        new = materialize(known.join(done, "poll_id", "left_anti"), "new-polls")
+        if new.isEmpty():
+            return sent
+        self._outbox.write(self._prepare(deployments, new, sensor_pages), version)
+        return sent + self._deliver(version, on_published)
+
+    def runs(self) -> DataFrame:
+        """The run log, shaped like `poll_runs`, with each failed run's `error`."""
+        return self._runs.appended()
+
+    def attempts(self) -> DataFrame:
+        """The attempt log, shaped like `poll_attempts`."""
+        return self._attempts.appended(before=self._runs.next_version())
+
+    def _prepare(self, deployments: DataFrame, lists: DataFrame, pages: DataFrame) -> DataFrame:
+        """The outbox rows of some polls."""
+        pages = pages.join(lists.select("poll_id"), "poll_id", "left_semi")
+        stations = responses.stations(lists)
+        found = snapshots.snapshots(deployments, stations, responses.sensor_hours(pages))
+        envelopes = snapshots.envelopes(found, self._source).drop("sent_at")
+        ends = pages.groupBy("poll_id").agg(F.max("requested_at").alias("last_request"))
+        unreadable = responses.failed_station_lists(lists).select("poll_id", "error")
+        polled = snapshots.polled_stations(deployments, stations).groupBy("poll_id").count()
+        for facts in (ends, unreadable, polled, envelopes):
+            lists = lists.join(facts.hint("merge"), "poll_id", "left")
+
+        error = (
+            F.when(F.col("error").isNotNull(), "bad_response")
+            .when(F.col("count").isNull(), "no_stations")
+            .when(F.col("payload").isNull(), "no_readings")
+        )
+        place = F.row_number().over(Window.partitionBy("poll_id").orderBy("location_pos"))
+        return lists.select(
+            F.lit(uuid4().hex).alias("delivery"),
+            F.col("poll_id").alias("run_id"),
+            "deployment_id",
+            F.col("requested_at").alias("sent_at"),
+            F.greatest("requested_at", "last_request").alias("finished_at"),
+            error.alias("error"),
+            F.when(F.col("payload").isNotNull(), place.cast("long")).alias("record_no"),
+            "payload",
+        )
+
+    def _deliver(self, version: int, on_published: Callable[[], None]) -> int:
+        """Publish and log one version of the outbox. A record that is too large fails its run."""
+        fits = F.octet_length("payload") <= self._topic.max_message_bytes
+        outbox = self._outbox.read([version]).withColumn("accepted", fits)
+        delivery, sent = outbox.agg(F.first("delivery"), F.count_if("accepted")).first()
+        if sent:
+            self._topic.publish(outbox.where("accepted"), delivery)
+        on_published()
+
+        def attempts(stage: str, record_no: str, time: str, succeeded: str) -> list[str]:
+            numbers = f"bigint({record_no}) AS record_no", "1L AS attempt_no"
+            outcome = f"{time} AS attempted_at", f"{succeeded} AS succeeded"
+            return ["run_id", "deployment_id", f"'{stage}' AS stage", *numbers, *outcome]
+
+        fetches = outbox.where("record_no IS NULL OR record_no = 1")
+        fetches = fetches.selectExpr(*attempts("fetch", "0", "sent_at", "isnull(error)"))
+        records = outbox.where("record_no IS NOT NULL")
+        records = records.selectExpr(*attempts("publish", "record_no", "finished_at", "accepted"))
+        self._attempts.write(fetches.union(records), version)
+
+        error = F.coalesce(F.max("error"), F.when(~F.bool_and("accepted"), "publish_failed"))
+        duration = seconds_between("sent_at", "finished_at").alias("duration_s")
+        runs = outbox.groupBy("run_id", "deployment_id", "finished_at", duration)
+        self._runs.write(runs.agg(error.isNull().alias("succeeded"), error.alias("error")), version)
+        return sent

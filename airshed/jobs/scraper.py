@@ -1,13 +1,102 @@
-"""Storing the samples of scraped metrics pages."""
+"""The monitor's job: storing scraped metrics pages, and following the alerts on them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airshed.operators import scrapes
+from airshed.operators.relational import lookup
+from airshed.operators.scrapes import TARGET
+from airshed.operators.timelines import Timeline, fill_forward
+from airshed.sources.tables import SCHEMAS
+from airshed.sources.versions import VERSION, VersionedTable
+from airshed.sources.workspace import materialize, store
+from airshed.streaming.alerts import AlertStates
+
+_SCRAPE = "scrape_id bigint, deployment_id bigint, job string, target string, scraped_at timestamp"
+_MOMENT = [*TARGET, "scraped_at"]
 
 
 def store_scrapes(pages: DataFrame, samples_path: str, rejected_path: str) -> DataFrame:
-    """Append valid lines to one table and all others to a second, and return the first."""
-    scrapes.rejected_lines(pages).write.mode("append").parquet(rejected_path)
-    samples = scrapes.samples(pages)
-    samples.write.mode("append").parquet(samples_path)
-    return pages.sparkSession.read.schema(samples.schema).parquet(samples_path)
+    """Write valid lines to one new table and all others to a second, and return the first."""
+    store(scrapes.rejected_lines(pages), rejected_path)
+    return store(scrapes.samples(pages), samples_path)
+
+
+class SeriesStore:
+    """Scrapes as the series that alerts and the dashboard read, each stored once.
+
+    A ledger of the stored scrapes and their series is written last, so an interrupted run has no
+    effect. Stored rows are final: a scrape that lands late is stored, but does not revise the stale
+    markers of the one after it, nor replace one of the same target and time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, progress_path: str):
+        series = "series array<struct<metric: string, labels: string>>"
+        rejected = f"{_SCRAPE}, line_no int, line string"
+        self._samples = VersionedTable(spark, f"{path}/samples", SCHEMAS["metric_samples"])
+        self._rejected = VersionedTable(spark, f"{path}/rejected", rejected)
+        self._ledger = VersionedTable(spark, progress_path, f"{_SCRAPE}, {series}")
+
+    def add_new(self, pages: DataFrame) -> None:
+        """Store the scrapes that are new. Of a target's scrapes at one time, the last id counts.
+
+        A series that a target's previous scrape had and this one lacks gets a null value.
+        """
+        version = self.next_version()
+        ledger = self._ledger.appended(version)
+        new = materialize(pages.join(ledger, "scrape_id", "left_anti"), "new-scrapes")
+        if new.isEmpty():
+            return
+        last = F.max(F.struct("scrape_id", "body")).alias("last")
+        counting = new.groupBy(*_MOMENT).agg(last).join(ledger, _MOMENT, "left_anti")
+        parsed = materialize(scrapes.with_series(counting.select(*_MOMENT, "last.*")), "series")
+
+        present = parsed.select(*_MOMENT, F.inline(F.arrays_zip("series", "values")))
+        gone = F.explode(F.array_except("previous", "series")).alias("series")
+        stale = _with_previous(parsed, ledger).select(*_MOMENT, gone)
+        samples = present.unionByName(stale, allowMissingColumns=True).selectExpr(
+            "deployment_id", "series.*", "scraped_at AS sampled_at", "`values` AS value"
+        )
+        self._samples.write(samples, version)
+        self._rejected.write(scrapes.rejected_lines(new), version)
+        entries = new.drop("body").join(parsed.select("scrape_id", "series"), "scrape_id", "left")
+        self._ledger.write(entries, version)
+
+    def next_version(self) -> int:
+        """How many runs have stored something."""
+        return self._ledger.next_version()
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """All samples, or those that one run added, shaped like `metric_samples`."""
+        versions = range(self.next_version()) if version is None else [version]
+        return self._samples.read(versions).drop(VERSION)
+
+    def rejected_lines(self) -> DataFrame:
+        """The lines that were set aside, with their scrape."""
+        return self._rejected.appended(before=self.next_version())
+
+
+def monitor(pages: DataFrame, series: SeriesStore, alerts: AlertStates) -> None:
+    """Store the new scrapes, and bring the alerts and their log up to date with the store."""
+    series.add_new(pages)
+    for version in range(alerts.next_batch_id(), series.next_version()):
+        alerts.apply(series.read(version), version)
+
+
+def _with_previous(new: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add to new scrapes the series of their target's `previous` scrape, be it new or stored."""
+    new = new.select(*_MOMENT, "series")
+    starts = new.groupBy(*TARGET).agg(F.min("scraped_at").alias("start"))
+    # Of the stored scrapes before a target's first new one, only the last matters.
+    time_if_later = F.when(F.col("scraped_at") > F.col("start"), F.col("scraped_at"))
+    stored = (
+        lookup(ledger.where(F.col("series").isNotNull()), starts, TARGET)
+        .groupBy(*TARGET, time_if_later)
+        .agg(F.max(F.struct("scraped_at", "series")).alias("last"))
+        .select(*TARGET, "last.*")
+    )
+    offers = new.union(stored).selectExpr(*_MOMENT, "series AS previous", "true AS is_offer")
+    events = new.withColumn("is_offer", F.lit(False)).unionByName(offers, allowMissingColumns=True)
+    blocks = Timeline.by_rows(new, TARGET, ["scraped_at"]).block
+    line = Timeline(TARGET, ["scraped_at", "is_offer"], blocks)
+    return fill_forward(events, line, ["previous"]).where(~F.col("is_offer"))

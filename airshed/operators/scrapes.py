@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions import metric_text
 from airshed.functions.numbers import is_finite
+from airshed.operators.relational import computed_once
 from airshed.operators.runs import DURATION_BOUNDS
 
 TARGET = ("deployment_id", "job", "target")
@@ -50,12 +51,45 @@ def rejected_lines(scrapes: DataFrame) -> DataFrame:
     return lines.select("scrape_id", "line_no", *TARGET, "scraped_at", "line")
 
 
-def target_uptime(scrapes: DataFrame) -> DataFrame:
-    """How often each target gave a page free of rejected lines, and whether it does now."""
+def is_up() -> Column:
+    """Whether a scrape gave a page that is free of rejected lines."""
+    return F.col("body").isNotNull() & F.forall(_content_lines(), metric_text.is_sample)
+
+
+def with_series(scrapes: DataFrame) -> DataFrame:
+    """Replace `body` by `series`, each a metric and its labels, and by their `values`.
+
+    Labels name the target too. Every scrape has the series `up`, and only one that is up has more.
+    Where a series repeats, `up` or else the first line wins. Nothing is shuffled.
+    """
+
+    def read(line: Column, place: Column) -> Column:
+        labels = metric_text.target_labels(line, F.col("job"), F.col("target"))
+        series = F.struct(metric_text.sample_metric(line).alias("metric"), labels.alias("labels"))
+        value = metric_text.sample_value(line)
+        return F.struct(series.alias("series"), place.alias("place"), value.alias("value"))
+
+    def is_first(sample: Column, place: Column) -> Column:
+        return ~sample["series"].eqNullSafe(F.get("listed", place - 1)["series"])
+
+    lines = F.when(is_up(), F.array_prepend(_content_lines(), "up 1")).otherwise(F.lit(["up 0"]))
+    listed = scrapes.withColumn("listed", computed_once(F.sort_array(F.transform(lines, read))))
+    return (
+        listed.withColumn("listed", F.filter("listed", is_first))
+        .withColumns({"series": F.col("listed.series"), "values": F.col("listed.value")})
+        .drop("body", "listed")
+    )
+
+
+def _content_lines() -> Column:
     lines = F.transform(F.split("body", "\n"), metric_text.clean_line)
-    all_valid = F.forall(F.filter(lines, metric_text.is_content), metric_text.is_sample)
+    return F.filter(lines, metric_text.is_content)
+
+
+def target_uptime(scrapes: DataFrame) -> DataFrame:
+    """How often each target was up, and whether it is now."""
     return (
-        scrapes.withColumn("up", F.col("body").isNotNull() & all_valid)
+        scrapes.withColumn("up", is_up())
         .groupBy(*TARGET)
         .agg(
             F.count("*").alias("scrapes"),

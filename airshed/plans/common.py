@@ -21,13 +21,17 @@ def new_curated_table_name(spark: SparkSession) -> TableName:
     return TableName(database, "curated_partials")
 
 
+def landed_polls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What a poller reads: the deployments, their station lists and their sensor responses."""
+    pages = [read_documents(spark, data_dir, f"{kind}_pages") for kind in ("location", "sensor")]
+    return read_table(spark, data_dir, "deployments"), *pages
+
+
 def polled_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots that the pollers make of the landed responses."""
-    return snapshots.snapshots(
-        read_table(spark, data_dir, "deployments"),
-        responses.stations(read_documents(spark, data_dir, "location_pages")),
-        responses.sensor_hours(read_documents(spark, data_dir, "sensor_pages")),
-    )
+    deployments, lists, hours = landed_polls(spark, data_dir)
+    stations = responses.stations(lists)
+    return snapshots.snapshots(deployments, stations, responses.sensor_hours(hours))
 
 
 def ingestion_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.jobs.coverage import CoverageTable
 from airshed.operators import places, readings, sketches
 from airshed.plans.common import archive, archived_readings
-from airshed.sources.workspace import store, working_folder
+from airshed.sources.workspace import working_folder
 
 
 def distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +50,9 @@ def approx_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches, and estimate from them each country's stations and readings."""
-    daily = sketches.daily_coverage_sketches(archive(spark, data_dir))
-    return sketches.coverage(store(daily, f"{working_folder(spark, 'coverage')}/daily"))
+    table = CoverageTable(spark, working_folder(spark, "coverage"))
+    table.refresh(archive(spark, data_dir))
+    return table.estimate()
 
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:

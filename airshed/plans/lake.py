@@ -1,14 +1,17 @@
 """From the topic to the three zones, and the upkeep of those zones."""
 
+from contextlib import suppress
 from datetime import UTC, datetime, timedelta
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.functions.times import utc_hour
 from airshed.jobs.backfill import backfill
 from airshed.jobs.city_day_table import CityDayTable
 from airshed.jobs.compaction import compact
+from airshed.jobs.poller import Poller
 from airshed.operators import city_days, tool_calls, topic_audit
 from airshed.operators.measurements import (
     event_id_text,
@@ -16,9 +19,9 @@ from airshed.operators.measurements import (
     raw_messages,
     rejected_messages,
 )
-from airshed.plans.common import CLOCK, new_curated_table_name
-from airshed.sources.feeds import replay_sizes, table_feed
-from airshed.sources.tables import read_documents, read_table
+from airshed.plans.common import CLOCK, landed_polls, new_curated_table_name
+from airshed.sources.feeds import replay_sizes
+from airshed.sources.tables import read_documents, read_table, table_path
 from airshed.sources.topics import FolderTopic
 from airshed.sources.workspace import store, working_folder
 from airshed.sources.zones import Lake
@@ -86,11 +89,36 @@ def envelope_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the topic into a new lake, and return its curated table merged to city-days."""
     root, table = working_folder(spark, "lake"), new_curated_table_name(spark)
-    topic, batch_limit = table_feed(spark, data_dir, "topic_messages")
-    ingest(spark, topic, Lake.under(root), table, f"{root}/progress", batch_limit, CLOCK)
+    topic = FolderTopic(table_path(data_dir, "topic_messages"))
+    ingest(spark, topic, Lake.under(root), table, f"{root}/progress", clock=CLOCK)
     return city_days.merge(spark.table(str(table)))
 
 
+def new_polls_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse three daily runs of poller and lake job, and return the city-days that each added.
+
+    The first sees the polls of even hours. The second sees all; its poller fails once between
+    publishing and recording that, and is started again. The third finds nothing new.
+    """
+    deployments, lists, hours = landed_polls(spark, data_dir)
+    root, table = working_folder(spark, "lake"), new_curated_table_name(spark)
+    topic = FolderTopic(f"{root}/topic")
+    poller = Poller(spark, topic, f"{root}/poller")
+
+    def interrupt() -> None:
+        raise InterruptedError("rehearsed failure after publishing")
+
+    for day, landed in enumerate([lists.where(utc_hour("requested_at") % 2 == 0), lists, lists]):
+        if day == 1:
+            with suppress(InterruptedError):
+                poller.publish_new(deployments, landed, hours, on_published=interrupt)
+        poller.publish_new(deployments, landed, hours)
+        clock = CLOCK + timedelta(days=day)
+        ingest(spark, topic, Lake.under(root), table, f"{root}/progress", clock=clock)
+    merged = city_days.merge(spark.table(str(table)), "snapshot_date")
+    return merged.select("snapshot_date", *merged.drop("snapshot_date").columns)
+
+
 def resume_after_stop(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Rehearse restarts of the lake job, and count what each run stored per topic partition.
 

@@ -1,12 +1,19 @@
 """Scraped pages, stored metric series, alerts and the dashboard."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airshed.functions.times import DAY, plus_seconds
-from airshed.jobs.scraper import store_scrapes
+from airshed.jobs.scraper import SeriesStore, monitor, store_scrapes
 from airshed.operators import alerts, dashboard, scrapes, series
 from airshed.sources.tables import read_documents, read_table
 from airshed.sources.workspace import working_folder
+from airshed.streaming.alerts import AlertStates
+
+# The first of the three rehearsed runs of the monitor sees the scrapes before this time.
+CUTOFF = datetime(2025, 6, 28, 1, 30, tzinfo=UTC)
 
 # The counters whose rates the dashboard and the alerts use, with their ranges in seconds.
 COUNTER_RANGES = (
@@ -23,6 +30,22 @@ def scrape_to_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_scrapes(_scrapes(spark, data_dir), f"{folder}/samples", f"{folder}/rejected")
 
 
+def scrapes_to_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store scrapes as series in three runs, which see some, all and nothing new; return those."""
+    store = _new_series_store(spark)
+    for landed in _landings(spark, data_dir):
+        store.add_new(landed)
+    return store.read()
+
+
+def scrapes_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the alerts through the three runs of `scrapes_to_series`, and return their log."""
+    store, states = _new_series_store(spark), AlertStates(spark, working_folder(spark, "alerts"))
+    for landed in _landings(spark, data_dir):
+        monitor(landed, store, states)
+    return states.transitions()
+
+
 def rejected_scrape_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of scraped pages that are not valid samples, which mark their target as down."""
     return scrapes.rejected_lines(_scrapes(spark, data_dir))
@@ -80,6 +103,16 @@ def _scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir, "metric_scrapes")
 
 
+def _new_series_store(spark: SparkSession) -> SeriesStore:
+    root = working_folder(spark, "monitor")
+    return SeriesStore(spark, f"{root}/series", f"{root}/progress")
+
+
+def _landings(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    pages = _scrapes(spark, data_dir)
+    return [pages.where(F.col("scraped_at") < CUTOFF), pages, pages]
+
+
 def _samples_and_now(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
     samples = read_table(spark, data_dir, "metric_samples")
     return samples, series.last_sample_time(samples)

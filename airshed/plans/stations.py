@@ -5,23 +5,24 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.jobs.poller import publish_snapshots
-from airshed.operators import city_lookup, responses, snapshots, stations, tool_calls
+from airshed.jobs.poller import Poller, publish_snapshots
+from airshed.operators import city_lookup, responses, runs, snapshots, stations, tool_calls
 from airshed.operators.stations import LISTING
-from airshed.plans.common import polled_snapshots
+from airshed.plans.common import landed_polls, polled_snapshots
 from airshed.sources.tables import read_documents, read_table
 from airshed.sources.topics import FolderTopic
-from airshed.sources.workspace import store, working_folder
+from airshed.sources.workspace import materialize, store, working_folder
 
 log = logging.getLogger(__name__)
 
 
 def scan_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listed station, in list order. Unreadable pages are counted in the log."""
-    pages = read_documents(spark, data_dir, "location_pages")
-    for error, count in responses.failed_responses(pages).groupBy("error").count().collect():
+    parsed = responses.stations_and_errors(read_documents(spark, data_dir, "location_pages"))
+    parsed = materialize(parsed.drop("sensors"), "stations")
+    for error, count in parsed.where(F.col("error").isNotNull()).groupBy("error").count().collect():
         log.warning("skipped %d station lists: %s", count, error)
-    return responses.stations(pages).drop("sensors")
+    return parsed.where(F.col("location_pos").isNotNull()).drop("error")
 
 
 def scan_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +38,9 @@ def scan_sensor_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API responses of both kinds that timed out, were refused or cannot be decoded."""
-    lists, hours = (
-        responses.failed_responses(read_documents(spark, data_dir, f"{kind}_pages")).withColumn(
-            "kind", F.lit(kind)
-        )
-        for kind in ("location", "sensor")
-    )
+    _, lists, hours = landed_polls(spark, data_dir)
+    lists = responses.failed_station_lists(lists).withColumn("kind", F.lit("location"))
+    hours = responses.failed_sensor_pages(hours).withColumn("kind", F.lit("sensor"))
     return lists.unionByName(hours, allowMissingColumns=True).select(
         "kind", "poll_id", "request_id", "requested_at", "http_status", "error"
     )
@@ -84,13 +82,27 @@ def sensor_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one JSON snapshot per station and poll, and return the published measurements."""
-    published = publish_snapshots(
-        read_table(spark, data_dir, "deployments"),
-        read_documents(spark, data_dir, "location_pages"),
-        read_documents(spark, data_dir, "sensor_pages"),
-        FolderTopic(working_folder(spark, "topic")),
-    )
-    return snapshots.snapshot_measurements(published)
+    topic = FolderTopic(working_folder(spark, "topic"))
+    return snapshots.snapshot_measurements(publish_snapshots(*landed_polls(spark, data_dir), topic))
+
+
+def record_poll_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all polls, and return each run as the poller's own logs tell it."""
+    root = working_folder(spark, "poller")
+    poller = Poller(spark, FolderTopic(f"{root}/topic"), f"{root}/progress")
+    poller.publish_new(*landed_polls(spark, data_dir))
+    sent = F.count_if((F.col("stage") == "publish") & F.col("succeeded")).alias("published")
+    logged, published = poller.runs(), poller.attempts().groupBy("run_id").agg(sent)
+    state = runs.state_history(logged).select("run_id", "consecutive_failures", "last_success_s")
+    return logged.join(published, "run_id").join(state, "run_id")
+
+
+def poll_request_budget(spark: SparkSession, data_dir: str, budget: int = 10) -> DataFrame:
+    """The API requests that each poll needs, and what a budget of requests would cost it."""
+    deployments, lists, hours = landed_polls(spark, data_dir)
+    polls = lists.join(deployments, "deployment_id", "left_semi")
+    polled = snapshots.polled_stations(deployments, responses.stations(lists))
+    return snapshots.request_costs(polls, polled, responses.sensor_hours(hours), budget)
 
 
 def station_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:

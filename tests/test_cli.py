@@ -8,7 +8,7 @@ import pytest
 from airshed.cli import main
 from airshed.plans.registry import all_queries
 from airshed.sources.tables import read_table
-from tests.helpers import assert_same, stated
+from tests.helpers import assert_same, duck, stated, tuples
 
 
 @pytest.fixture
@@ -22,15 +22,24 @@ def run(spark, capsys):
     return command
 
 
-def test_from_poll_to_sql_with_a_relative_lake_path(run, tiny_dir, tmp_path):
+def test_from_poll_to_sql_with_a_relative_lake_path(spark, run, tiny_dir, tmp_path):
     topic = ("--topic", tmp_path / "topic")
     lake = ("--lake", os.path.relpath(tmp_path / "lake"), "--table", "cli.curated")
     run("poll", "--data", tiny_dir, *topic)
+    assert run("poll", "--data", tiny_dir, *topic) == "published 0 messages\n"
     run("ingest", *topic, *lake, "--clock", "2025-07-01")
-    run("backfill", *lake, "2025-06-20")
-    answer = json.loads(run("sql", *lake, "select sum(sample_count) n from curated"))
+    log = ("--call-log", f"{tmp_path}/calls")
+    run("backfill", *lake, *log, "2025-06-20")
+    answer = json.loads(run("sql", *lake, "select sum(sample_count) n from city_days"))
     assert answer["rows"] == [{"n": stated(tiny_dir, "poll_and_publish").num_rows}]
-    assert main(["sql", "--table", "cli.curated", "drop table curated"]) == 1
+    assert main(["sql", "--table", "cli.curated", *log, "drop table curated"]) == 1
+    logged = spark.read.parquet(log[1]).select("tool", "outcome")
+    assert tuples(logged) == [("run_sql", "rejected"), ("trigger_job", "ok")]
+
+    sketches = ("coverage", "--folder", tmp_path / "sketches")
+    run(*sketches, *lake[:2])
+    assert "2025-06-20" in run(*sketches, "--first", "2025-06-20")
+    assert "2025-06-20" not in run(*sketches, "--last", "2025-06-19")
 
     assert "2025-06-20" in run("compact", *lake[:2], "--target", tmp_path / "compact")
     assert "inserted" in run("upsert", "--messages", topic[1], "--folder", tmp_path / "days")
@@ -48,7 +57,7 @@ def test_monitoring_commands(spark, run, tiny_dir, tmp_path):
     run("export-metrics", "tools", "--data", tiny_dir, "--folder", tmp_path / "pages")
     assert "tool_calls_total" in next(tmp_path.glob("pages/*.txt")).read_text()
     run("store-scrapes", "--data", tiny_dir, "--folder", tmp_path)
-    assert spark.read.parquet(f"{tmp_path}/samples").count() > 0
+    assert spark.read.parquet(f"{tmp_path}/series/samples").count() > 0
 
     rule = {"name": "dusty", "metric": "air_quality_pm25_avg", "signal": "value"}
     rule |= {"threshold": 1, "hold_s": 60, "summary": "made up"}
@@ -58,3 +67,14 @@ def test_monitoring_commands(spark, run, tiny_dir, tmp_path):
     read_table(spark, tiny_dir, "poll_runs").write.parquet(f"{tmp_path}/runs")
     live = ("--topic", tmp_path / "runs", "--folder", tmp_path / "live")
     assert "runs_total" in run("live", "run-state", *live)
+
+
+def test_one_city_can_be_asked_for(run, tiny_dir, tmp_path):
+    answers = stated(tiny_dir, "latest_by_city").to_pylist()
+    answer = next(row for row in answers if row["status"] == "ok")
+    call = duck(tiny_dir, f"FROM tool_calls WHERE call_id = {answer['call_id']}").to_pylist()[0]
+    where = ("--data", tiny_dir, "--folder", tmp_path, "--deployment", call["deployment_id"])
+    asked = ("--city", call["arg_city"], "--clock", call["called_at"])
+    response = json.loads(run("ask", "latest_readings", *where, *asked))
+    for name in ("location", "pm25", "pm10", "co", "updated_at"):
+        assert response.get(name) == answer[name]

@@ -8,19 +8,21 @@ from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from airshed.jobs.backfill import backfill
 from airshed.jobs.city_day_table import CityDayTable
 from airshed.jobs.compaction import compact
-from airshed.jobs.poller import publish_snapshots
-from airshed.operators import city_days
+from airshed.jobs.poller import Poller
+from airshed.operators import city_days, topic_audit
 from airshed.operators.measurements import measurements, raw_messages, rejected_messages
 from airshed.plans.common import CLOCK
 from airshed.sources.catalog import TableName
 from airshed.sources.files import Folder
 from airshed.sources.tables import SCHEMAS, read_table, small_table
-from airshed.sources.topics import FolderTopic, from_kafka
+from airshed.sources.topics import FolderTopic, KafkaTopic, from_kafka
 from airshed.sources.zones import Lake
 from airshed.streaming.lake import ingest
 from tests.helpers import assert_same, at, records, stated, tuples
@@ -97,6 +99,51 @@ def test_kafka_records_get_the_columns_of_the_topic(spark):
     assert_same(converted, messages_of(spark, b"{}"))
 
 
+def test_kafka_gets_the_batch_limit_and_unkeyed_messages(spark, monkeypatch):
+    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+    calls, topic = [], KafkaTopic("broker.example:9092", "air")
+
+    def load(_, **options):
+        calls.append(options)
+        return small_table(spark, schema)
+
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda w, **how: calls.extend([how, w._df]))
+    assert topic.stream(spark, 50).dtypes == messages_of(spark).dtypes
+    topic.publish(small_table(spark, "poll_id int, payload string", [(1, "{}")]), "first")
+    common = {"format": "kafka", "kafka.bootstrap.servers": "broker.example:9092"}
+    reading = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": 50, "failOnDataLoss": False}
+    assert calls[0] == common | reading | {"subscribe": "air"}
+    assert calls[1] == common | {"mode": "append", "topic": "air"}
+    assert records(calls[2]) == [{"value": "{}"}]
+
+
+def test_zone_quarantine_and_census_agree_on_what_is_well_formed(spark):
+    # The odd and broken payloads are made up for the test.
+    sound = envelope((1, "u", ""))
+    repeating = [b'{"a":1,"a":2,' + body[1:] for body in (sound, envelope((1, "u", ""), "xyz"))]
+    escaping = [sound + suffix for suffix in (b'],"x":[1', b',"end of document"', b",{}]}")]
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    raw = raw_messages(messages_of(spark, *repeating, *escaping), CLOCK)
+    assert tuples(measurements(raw).select("kafka_offset")) == [(0,), (1,)]
+    rejected = rejected_messages(raw).select("kafka_offset", "reason")
+    assert tuples(rejected) == [(offset, "malformed") for offset in (2, 3, 4)]
+    assert topic_audit.field_census(raw).where("path = 'result'").first().occurrences == 2
+
+
+def test_the_limit_bounds_the_parts_of_a_large_file_across_a_restart(spark, site, monkeypatch):
+    payloads = [envelope((value, "u", "2025-06-01T08:00:00Z")) for value in range(110)]
+    FolderTopic(site.topic.path).append(messages_of(spark, *payloads).coalesce(1))
+    fail_one_move(monkeypatch, 3)
+    with pytest.raises(StreamingQueryException):
+        site.ingest(batch_limit=50)
+    site.ingest(batch_limit=40)
+    counts = [(report.part, report.raw_rows, report.processed_rows) for report in site.reports]
+    assert counts == [(0, 50, 50), (1, 30, 30), (2, 30, 30)]
+    view = spark.table(f"{site.table.database}.city_days")
+    assert tuples(view.select("avg_value", "sample_count", "partials")) == [(54.5, 110, 3)]
+
+
 def test_ingest_fills_the_zones_in_bounded_batches(spark, site, hostile_dir):
     site.topic.append(read_table(spark, hostile_dir, "topic_messages"))
     site.ingest(batch_limit=200)
@@ -122,7 +169,7 @@ def test_batches_without_usable_messages_are_reported(spark, site):
     assert site.curated().count() == 0
 
 
-@pytest.mark.parametrize("failing_move", [1, 2, 9], ids=["before receipt", "after it", "midway"])
+@pytest.mark.parametrize("failing_move", [1, 2, 4], ids=["before receipt", "after it", "midway"])
 def test_a_crash_stores_nothing_twice(spark, site, hostile_dir, monkeypatch, failing_move):
     fail_one_move(monkeypatch, failing_move)
     site.topic.append(read_table(spark, hostile_dir, "topic_messages"))
@@ -132,6 +179,7 @@ def test_a_crash_stores_nothing_twice(spark, site, hostile_dir, monkeypatch, fai
 
     raw, processed = site.lake.raw.read(spark), site.lake.processed.read(spark)
     assert raw.count() == 600
+    assert not list(site.root.glob("*/*/_staging/**/*.parquet"))
     assert processed.count() == stated(hostile_dir, "processed_zone").num_rows
     assert raw.select("ingested_at").union(processed.select("ingested_at")).distinct().count() == 1
     assert_same(city_days.merge(site.curated()), stated(hostile_dir, "daily_city_rollup"))
@@ -140,7 +188,8 @@ def test_a_crash_stores_nothing_twice(spark, site, hostile_dir, monkeypatch, fai
 def test_published_messages_are_valid_input_to_the_lake(spark, site, hostile_dir):
     tables = ("deployments", "location_pages", "sensor_pages")
     for _ in range(2):
-        publish_snapshots(*[read_table(spark, hostile_dir, name) for name in tables], site.topic)
+        poller = Poller(spark, site.topic, f"{site.root}/poller")
+        poller.publish_new(*[read_table(spark, hostile_dir, name) for name in tables])
     site.ingest()
 
     sent = records(site.topic.read(spark))
@@ -151,7 +200,7 @@ def test_published_messages_are_valid_input_to_the_lake(spark, site, hostile_dir
     assert {len(found["result"]["coordinates"]) for found in envelopes} == {0, 1, 2}
     columns = ["city", "location", "latitude", "parameter", "value", "unit"]
     once = spark.createDataFrame(stated(hostile_dir, "poll_and_publish").select(columns))
-    assert_same(site.lake.processed.read(spark).select(columns), once.union(once))
+    assert_same(site.lake.processed.read(spark).select(columns), once)
 
 
 def test_backfill_replaces_only_its_dates_in_every_snapshot(spark, site):
@@ -177,7 +226,7 @@ def test_backfill_replaces_only_its_dates_in_every_snapshot(spark, site):
     assert set(Path(site.lake.processed.path, "event_date=2025-06-02").iterdir()) == untouched
 
 
-@pytest.mark.parametrize("failing_move", [3, 7], ids=["in processed", "in curated"])
+@pytest.mark.parametrize("failing_move", [3, 4, 8, 9])
 def test_an_interrupted_backfill_loses_no_other_date(spark, site, monkeypatch, failing_move):
     payload = envelope((10, "u", "2025-06-01T08:00:00Z"), (5, "u", "2025-06-02T08:00:00Z"))
     site.topic.append(messages_of(spark, payload))
