@@ -33,7 +33,7 @@ SECOND_PERSON = """
 """.split()
 
 _NEARBY_WORDS = 4
-_STEM_LETTERS = 4
+_STEM_LETTERS = (4, 5, 6)
 _EDGE_MARKS = string.punctuation + "¡¿«»“”„‘’…"
 _LOOKALIKES = bytes.maketrans(b"013457@$!", b"oieastasi")
 _OBFUSCATED = r"\pL[0-9@$!*#]+\pL|\pL[._-]\pL[._-]\pL"
@@ -50,9 +50,9 @@ def terms(texts: pa.Array) -> pa.Array:
     """The distinct terms of each text: even hashes for its words, and odd ones for their stems."""
     split = words.split(texts)
     distinct, codes = split.coded()
-    hashes = np.concatenate(_word_and_stem(_bare(distinct)))
+    hashes = _word_and_stems(_bare(distinct))
     known, place = np.unique(hashes, return_inverse=True)
-    uses = place.reshape(2, -1)[:, codes] + words.owners(split.bounds) * len(known)
+    uses = place.reshape(hashes.shape)[:, codes] + words.owners(split.bounds) * len(known)
     text, term = np.divmod(np.unique(uses, return_counts=True)[0], len(known))
     return pa.ListArray.from_arrays(np.searchsorted(text, range(len(texts) + 1)), known[term])
 
@@ -62,7 +62,8 @@ def features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     split = words.split(texts)
     distinct, codes = split.coded()
     bare, count = _bare(distinct), np.diff(split.bounds)
-    word, stem = (words.look_up(*lexicon, hashes)[codes] for hashes in _word_and_stem(bare))
+    word, *stems = (words.look_up(*lexicon, hashes) for hashes in _word_and_stems(bare))
+    word, stem = word[codes], np.max(stems, axis=0)[codes]
 
     def per_word(values: pa.Array) -> np.ndarray:
         return np.asarray(values)[codes]
@@ -96,12 +97,12 @@ def _bare(strings: pa.Array) -> pa.Array:
     return pc.utf8_lower(pc.utf8_trim(strings, _EDGE_MARKS))
 
 
-def _word_and_stem(bare: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The two terms of each word, read with digits and symbols as the letters they stand for."""
+def _word_and_stems(bare: pa.Array) -> np.ndarray:
+    """A column of terms per word, read with digits and symbols as the letters they stand for."""
     data, offsets = words.raw_bytes(bare)
     plain = words.from_bytes(words.translate(data, _LOOKALIKES), offsets)
-    stems = pc.utf8_slice_codeunits(plain, 0, _STEM_LETTERS)
-    return words.hashes(plain).view(np.int64) & ~1, words.hashes(stems).view(np.int64) | 1
+    stems = [words.hashes(pc.utf8_slice_codeunits(plain, 0, size)) | 1 for size in _STEM_LETTERS]
+    return np.array([words.hashes(plain) << 1, *stems]).view(np.int64)
 
 
 def _nearness(addresses: np.ndarray, split: words.Words) -> np.ndarray:

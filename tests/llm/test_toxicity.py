@@ -15,7 +15,7 @@ from tests.llm.corpora import ODD_ROWS, documents, insulting, labels, prose, wit
 
 
 def test_features_of_a_worked_example():
-    lexicon = Lexicon(terms(pa.array(["gronkish"])).values.to_numpy(), np.array([0.5, 0.5]))
+    lexicon = Lexicon(terms(pa.array(["gronkish"])).values.to_numpy(), np.full(4, 0.5))
     rows = features(pa.array(["YOU are GR0NK1SH!! gronky", "", "gronkish", "you"]), lexicon)
     assert dict(zip(FEATURES, rows[0])) == {
         "word_density": 0.125,
