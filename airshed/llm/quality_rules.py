@@ -58,7 +58,8 @@ def judge(
     passing = rows.where("NOT base_failed")
 
     ratios = F.array(*(F.col(part) / F.greatest(whole, F.lit(1)) for part, whole in _RATIOS))
-    drawn = passing.orderBy(F.xxhash64(F.lit(seed), *rows.columns)).limit(tree_count * rows_per_tree)
+    shuffled = passing.orderBy(F.xxhash64(F.lit(seed), *rows.columns))
+    drawn = shuffled.limit(tree_count * rows_per_tree)
     sample = tasks.to_matrix(drawn.select(ratios).toArrow()[0], len(_RATIOS))
     forest = trees.isolation_forest(sample, tree_count, rows_per_tree, seed)
 

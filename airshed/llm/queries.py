@@ -32,9 +32,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     documents = tables.documents(spark, data_dir)
     model = toxicity.fit(documents, tables.read(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
     scored = toxicity.score(documents, model)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,9 @@ _SPANS = """
     refers_to_record string, page_id long, url string, payload_digest string, payload binary,
     headers map<string, string>"""
 
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 _BATCH_BYTES = 4 * 2**20
@@ -122,9 +124,11 @@ def index(spans: DataFrame) -> DataFrame:
     pages = spans.where(F.col("record_type").isin("response", "revisit"))
     sized = pages.withColumn("own_bytes", F.length("payload").cast("long"))
     stored = materialize(sized.drop("payload", "headers", "problem"), "warc-index")
-    responses = stored.where("record_type = 'response'").groupBy("record_id")
-    responses = responses.agg(F.min("page_id").alias("refers_to"), F.min("own_bytes").alias("bytes"))
-    responses = responses.withColumnRenamed("record_id", "refers_to_record")
+    responses = (
+        stored.where("record_type = 'response'")
+        .groupBy(F.col("record_id").alias("refers_to_record"))
+        .agg(F.min("page_id").alias("refers_to"), F.min("own_bytes").alias("bytes"))
+    )
     revisits = stored.where("record_type = 'revisit'").drop("own_bytes")
     resolved = lookup(revisits, responses.hint("merge"), ["refers_to_record"], "left")
     own = stored.where("record_type = 'response'").withColumnRenamed("own_bytes", "bytes")

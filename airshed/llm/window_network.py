@@ -101,7 +101,8 @@ class WindowNetwork:
             member_odds[run] += hidden[run] @ to_member[number]
         result = np.empty(len(targets))
         learning = gradient is not None
-        result[order] = _choose(class_odds, group, learning) + _choose(member_odds, member, learning)
+        result[order] = _choose(class_odds, group, learning)
+        result[order] += _choose(member_odds, member, learning)
         if not learning:
             return result
 

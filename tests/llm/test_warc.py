@@ -45,7 +45,8 @@ def pages(spark, rows):
     ],
 )
 def test_records_after_damage_are_recovered(compress, damage, problem):
-    first, middle, last = (warc_records.encode(HEADERS, b, compress) for b in (b"a", b"middle", b""))
+    blocks = (b"a", b"middle", b"")
+    first, middle, last = (warc_records.encode(HEADERS, block, compress) for block in blocks)
     assert salvaged(first + damage(middle) + last) == [b"a", problem, b""]
 
 
@@ -96,7 +97,8 @@ def test_pages_come_back_with_copies_as_revisits(spark, tmp_path):
     for page_id, _, html, original in cases:
         payload = (html or "").encode()
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        expected[page_id, len(payload), digest, "revisit" if original else "response", original] += 1
+        kind = "revisit" if original else "response"
+        expected[page_id, len(payload), digest, kind, original] += 1
     assert Counter(tuple(row)[:5] for row in warc.index(spans).collect()) == expected
     stored = records(spans)
     assert {row["payload"].decode() for row in stored} == {long, tricky, "only", ""}

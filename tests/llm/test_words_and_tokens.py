@@ -10,7 +10,8 @@ from airshed.llm import tasks, tokens, words
 from tests.llm.corpora import ODD_ROWS, prose, token_ids, tokenizer
 
 _PARTS = [*" \n\t\r\x0b\x1c\x00aB1.'<é  　\u0085漢🙂", "'s", " the", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(_PARTS), max_size=14).map("".join), min_size=1, max_size=6)
+_TEXT = st.lists(st.sampled_from(_PARTS), max_size=14).map("".join)
+TEXTS = st.lists(_TEXT, min_size=1, max_size=6)
 EXAMPLES = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
 
@@ -27,14 +28,15 @@ def test_words_are_runs_without_ascii_white_space(texts):
 
 
 def test_hashes_are_equal_just_for_equal_strings():
-    strings = ["", "a", "a\x00", "abcdefgh12345678", "12345678abcdefgh", *prose(1, 9000).split()] * 2
+    strings = ["", "a", "a\x00", "abcdefgh12345678", "12345678abcdefgh"]
+    strings = 2 * [*strings, *prose(1, 9000).split()]
     found = words.hashes(pa.array(strings)).tolist()
     assert len(set(zip(strings, found))) == len(set(strings)) == len(set(found))
 
 
 def test_shingles_do_not_depend_on_neighbouring_texts():
-    texts = ["a b", "", "a b c d", "b c d", "a b"]
-    first, none, longer, exact, last = grouped(*words.shingle_hashes(words.split(pa.array(texts)), 3))
+    split = words.split(pa.array(["a b", "", "a b c d", "b c d", "a b"]))
+    first, none, longer, exact, last = grouped(*words.shingle_hashes(split, 3))
     assert (first, none, longer[1:]) == (last, [], exact)
     assert len({*first, *longer}) == 3
 
