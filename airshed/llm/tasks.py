@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -20,7 +21,7 @@ from airshed.sources.workspace import working_folder
 
 SLICE_BYTES = 2**20
 
-_contexts_with_package = WeakSet()
+_contexts_with_package, _shipping = WeakSet(), Lock()
 
 
 def whole_text(name: str = "text") -> Column:
@@ -101,13 +102,17 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
 def _ship_package(spark: SparkSession) -> None:
     """Send this package to the executors once, unless it came zipped through `--py-files`."""
     root = Path(airshed.__file__).parent
-    if spark.sparkContext in _contexts_with_package or not root.is_dir():
-        return
+    with _shipping:
+        if spark.sparkContext not in _contexts_with_package and root.is_dir():
+            folder = Folder(spark, working_folder(spark, "package"))
+            folder.write_bytes("airshed-tasks.zip", _zipped(root))
+            spark.sparkContext.addPyFile(f"{folder.path}/airshed-tasks.zip")
+            _contexts_with_package.add(spark.sparkContext)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in root.rglob("*.py"):
-            archive.write(source, source.relative_to(root.parent))
-    folder = Folder(spark, working_folder(spark, "package"))
-    folder.write_bytes("airshed-tasks.zip", content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/airshed-tasks.zip")
-    _contexts_with_package.add(spark.sparkContext)
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    return content.getvalue()
