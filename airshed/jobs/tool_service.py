@@ -52,9 +52,9 @@ class ToolService:
     def serve(self, requests: DataFrame) -> DataFrame:
         """Answer and log each distinct request, as of the time at which it was made.
 
-        `outcome` is 'ok', with a short `answer` and the whole `response` as JSON, or else 'rejected'
-        or 'failed', with an `error`. All requests for one tool are answered together, and each is
-        logged with an equal share of the time that this took.
+        `outcome` is 'ok', with a short `answer` and the whole `response` as JSON, or else
+        'rejected' or 'failed', with an `error`. All requests for one tool are answered together,
+        and each is logged with an equal share of the time that this took.
         """
         requests = materialize(requests.select(*_REQUEST).distinct(), "requests")
         handlers = (self._latest_readings, self._run_sql, self._get_status, self._trigger_job)
