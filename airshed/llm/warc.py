@@ -25,7 +25,7 @@ _HTTP_HEAD = (
 )
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL_CHARACTERS = "%/:?#[]@!$&'()*+,;="
-_BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES, _ROW_BYTES = 4 * 2**20, 2**10
 
 
 def write(
@@ -89,7 +89,7 @@ def scan(
     Each row covers `length` bytes of `file` from `offset`, and together they cover every byte. A
     gap has a `problem` and no other content. A record has its type, ids, `url`, `headers` and
     `payload`. Its `payload_digest` is computed, except for a revisit, which only states one. Files
-    are streamed in parallel, and a task holds little more than its largest record.
+    are streamed in parallel, and a task holds one record or gzip member at a time.
     """
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -98,7 +98,7 @@ def scan(
                 rows, size = [], 0
                 for span in warc_records.salvage(file, max_record_bytes):
                     rows.append((name, span.offset, span.length, span.problem, *_fields(span)))
-                    size += span.length + (len(span.record.block) if span.record else 0)
+                    size += _ROW_BYTES + (span.record.size if span.record else 0)
                     if size >= _BATCH_BYTES:
                         yield list(zip(*rows))
                         rows, size = [], 0

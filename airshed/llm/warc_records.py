@@ -3,7 +3,7 @@
 import re
 import zlib
 from base64 import b32encode
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from hashlib import algorithms_guaranteed, new, sha1
 from typing import NamedTuple
 
@@ -29,6 +29,11 @@ class Record(NamedTuple):
     headers: dict[str, str]
     block: bytes
 
+    @property
+    def size(self) -> int:
+        """About how many bytes the record holds."""
+        return len(self.block) + sum(map(len, [*self.headers, *self.headers.values()]))
+
     @property
     def payload(self) -> bytes:
         """The block without its HTTP headers, if it has any."""
@@ -64,28 +69,17 @@ def encode(headers: Mapping[str, str], block: bytes, compress: bool = True) -> b
 
 
 def salvage(file: pa.NativeFile, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Span]:
-    """Divide a whole file, plain or with a gzip member per record, into records and gaps.
+    """Divide a whole file, plain or made of gzip members, into records and gaps.
 
     A record must pass its gzip checksum, have a version line and the mandatory headers, end where
     its length says, and match its block digest. After a failure the search goes on at the next
     gzip signature or version line. All bytes up to the next sound record make one gap, which
     carries the first problem met.
+
+    A member may hold several records, of `max_record_bytes` together. These, and any gaps between
+    them, all get the offset and length of the member, since they can only be fetched with it.
     """
-    source, offset, gap = _Source(file), 0, None
-    while offset < source.size:
-        try:
-            is_member = source.read(offset, len(_GZIP_START)) == _GZIP_START
-            record, length = (_member if is_member else _plain)(source, offset, max_record_bytes)
-        except Damaged as problem:
-            gap = gap or Span(offset, 0, None, str(problem))
-            offset = source.next_start(offset + 1)
-            continue
-        if gap:
-            yield gap._replace(length=offset - gap.offset)
-        yield Span(offset, length, record, None)
-        offset, gap = offset + length, None
-    if gap:
-        yield gap._replace(length=source.size - gap.offset)
+    return _spans(_Source(file), _member_or_plain, max_record_bytes)
 
 
 class _Source:
@@ -111,8 +105,39 @@ class _Source:
         return self.size
 
 
-def _member(source: _Source, offset: int, limit: int) -> tuple[Record, int]:
-    """The record in the gzip member at the offset, and the member's length."""
+def _spans(
+    source: _Source, read: Callable[[_Source, int, int], list[Span]], limit: int
+) -> Iterator[Span]:
+    """What `read` finds at one place after another, and a gap wherever it finds only damage."""
+    offset, gap = 0, None
+    while offset < source.size:
+        try:
+            found = read(source, offset, limit)
+        except Damaged as problem:
+            gap = gap or Span(offset, 0, None, str(problem))
+            offset = source.next_start(offset + 1)
+            continue
+        if gap:
+            yield gap._replace(length=offset - gap.offset)
+        yield from found
+        offset, gap = offset + found[0].length, None
+    if gap:
+        yield gap._replace(length=source.size - gap.offset)
+
+
+def _member_or_plain(source: _Source, offset: int, limit: int) -> list[Span]:
+    """The content of the gzip member at the offset, or else the uncompressed record there."""
+    if source.read(offset, len(_GZIP_START)) != _GZIP_START:
+        return _plain(source, offset, limit)
+    content, length = _inflated(source, offset, limit)
+    inside = list(_spans(_Source(pa.BufferReader(content)), _plain, limit))
+    if not any(span.record for span in inside):
+        raise Damaged(inside[0].problem if inside else "empty gzip member")
+    return [span._replace(offset=offset, length=length) for span in inside]
+
+
+def _inflated(source: _Source, offset: int, limit: int) -> tuple[bytearray, int]:
+    """The bytes that the gzip member at the offset holds, and the member's length."""
     inflater, content, used = zlib.decompressobj(_GZIP_FORMAT), bytearray(), 0
     while not inflater.eof:
         compressed = source.read(offset + used, min(used + _FIRST_READ_BYTES, _BUFFER_BYTES))
@@ -125,14 +150,11 @@ def _member(source: _Source, offset: int, limit: int) -> tuple[Record, int]:
         if len(content) > limit:
             raise Damaged("record too large")
         used += len(compressed)
-    record, length = _plain(_Source(pa.BufferReader(content)), 0, limit)
-    if length != len(content):
-        raise Damaged("gzip member holds more than one record")
-    return record, used - len(inflater.unused_data)
+    return content, used - len(inflater.unused_data)
 
 
-def _plain(source: _Source, offset: int, limit: int) -> tuple[Record, int]:
-    """The uncompressed record at the offset, and its length."""
+def _plain(source: _Source, offset: int, limit: int) -> list[Span]:
+    """The one uncompressed record at the offset."""
     head = source.read(offset, _FIRST_READ_BYTES)
     if not _VERSION_LINE.match(head):
         raise Damaged("no version line")
@@ -152,7 +174,7 @@ def _plain(source: _Source, offset: int, limit: int) -> tuple[Record, int]:
     block = source.read(start, size)
     if not _agrees(headers.get("warc-block-digest", ""), block):
         raise Damaged("wrong block digest")
-    return Record(headers, block), length
+    return [Span(offset, length, Record(headers, block), None)]
 
 
 def _headers(head: bytes) -> dict[str, str]:

@@ -34,7 +34,7 @@ def pages(spark, rows):
     [
         (True, lambda r: r[:-6] + b"??" + r[-4:], "corrupt gzip member"),
         (True, lambda r: gzip.compress(b"other content"), "no version line"),
-        (False, lambda r: gzip.compress(r + r), "gzip member holds more than one record"),
+        (True, lambda r: gzip.compress(b""), "empty gzip member"),
         (False, lambda r: b"junk WARC/1.1\r\n \x1f\x8b\x08 junk" * 999, "no version line"),
         (False, lambda r: r.replace(b"middle", b"muddle"), "wrong block digest"),
         (False, lambda r: r.replace(b"Length: 6", b"Length: 5"), "wrong content length"),
@@ -71,6 +71,16 @@ def test_ends_of_files_and_oversized_records():
     assert salvaged(record, max_record_bytes=10**5) == ["record too large"]
 
 
+def test_records_that_share_a_gzip_member_are_recovered_around_damage():
+    a, b, c, d = (warc_records.encode(HEADERS, block, False) for block in (b"a", b"b", b"c", b"d"))
+    member = gzip.compress(b + b"junk" + c)
+    spans = list(warc_records.salvage(pa.BufferReader(a + member + d)))
+    found = [span.problem or span.record.block for span in spans]
+    assert found == [b"a", b"b", "no version line", b"c", b"d"]
+    places = [(0, len(a)), *[(len(a), len(member))] * 3, (len(a + member), len(d))]
+    assert [span[:2] for span in spans] == places
+
+
 def test_a_record_inside_a_sound_one_is_only_content():
     inner = warc_records.encode(HEADERS, b"inner", compress=False)
     assert salvaged(warc_records.encode(HEADERS, inner, compress=False)) == [inner]
@@ -122,6 +132,16 @@ def test_small_copies_stay_responses_and_damage_is_logged(spark, tmp_path):
     assert found == [(1, "revisit", None, None), (2, "response", 2, None), (3, "response", 2, None)]
 
 
+def test_an_archive_that_was_gzipped_as_a_whole_is_read(spark, tmp_path):
+    rows = [(n, "http://a.example/", html) for n, html in enumerate(["abc", "abc", "xy"])]
+    warc.write(pages(spark, rows), f"{tmp_path}/plain", CAPTURED, compress=False)
+    plain = b"".join(file.read_bytes() for file in tmp_path.glob("plain/*.warc"))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(plain))
+    index = warc.index(warc.scan(spark, f"{tmp_path}/whole.warc.gz"))
+    found = tuples(index.select("page_id", "payload_bytes", "refers_to"))
+    assert found == [(0, 3, None), (1, 3, 0), (2, 2, None)]
+
+
 def test_no_pages_make_no_records(spark, tmp_path):
     assert warc.write(pages(spark, []), str(tmp_path), CAPTURED).collect() == []
     assert warc.index(warc.scan(spark, str(tmp_path))).collect() == []
