@@ -1,21 +1,27 @@
 """A corpus as bit-packed token ids: one file per range of document ids, and a manifest."""
 
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.llm import task_files, tasks, tokens
 from airshed.llm.token_shards import Shard, ShardWriter
+from airshed.operators.relational import lookup
 from airshed.sources.files import Folder
 
 _MANIFEST = "shard int, file string, first_doc_id long, n_documents long, n_tokens long"
+_PARTS = "start long, stop long, first long, ids binary"
 _IDS_PER_READ = 2**18
 
+# Ranges meet the files that hold them in stripes of so many consecutive ids.
+STRIPE_IDS = 2**22
+
 
 def write(
     documents: DataFrame,
@@ -75,6 +81,67 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     return tasks.per_partition(shards.repartition(max(shards.count(), 1)), read_shards, schema)
 
 
+def read_ranges(ranges: DataFrame, path: str, stripe_ids: int = STRIPE_IDS) -> DataFrame:
+    """Add to each row the `ids` at the corpus positions from its `start` to before its `stop`.
+
+    Only the blocks that hold those ids are fetched, so a trainer can draw its windows in any order.
+    A range may cross documents and files. Positions outside the corpus have no ids, and a null or
+    reversed range has none at all. Repeated ranges are read once and keep their rows.
+    """
+    spark = ranges.sparkSession
+    folder = Folder(spark, path).path
+
+    def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        parts = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for name, of_file in groupby(parts, itemgetter("file")):
+            with task_files.open_file(f"{folder}/{name}") as file:
+                yield from _fetch(Shard(file), of_file)
+
+    ends = ["start", "stop"]
+    rows = ranges.select(F.struct("*").alias("row"), *(F.col(end).cast("long") for end in ends))
+    parts = _parts(rows.select(ends).distinct(), manifest(spark, folder), stripe_ids)
+    # Parts are tiny beside what they fetch, so adaptive execution must not merge their tasks.
+    task_count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    in_order = parts.repartitionByRange(task_count, "first", *ends).sortWithinPartitions("first")
+    fetched = tasks.per_partition(in_order, read_parts, _PARTS)
+    pieces = F.array_sort(F.collect_list(F.struct("first", "ids")))["ids"]
+    joined = F.aggregate(pieces, F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids")
+    found = lookup(rows, fetched.groupBy(ends).agg(joined).hint("merge"), ends, "left")
+    row = F.col("row").withField("ids", F.coalesce("ids", F.lit(b"")))
+    return found.select(row.alias("row")).select("row.*")
+
+
+def _parts(ranges: DataFrame, shards: DataFrame, stripe_ids: int) -> DataFrame:
+    """Ranges cut at the edges of files and stripes: each part is from `first` to before `after`."""
+
+    def stripes(first: Column, stop: Column) -> Column:
+        ends = (F.call_function("div", place, F.lit(stripe_ids)) for place in (first, stop - 1))
+        return F.explode(F.when(first < stop, F.sequence(*ends))).alias("stripe")
+
+    start, total = F.col("start"), shards.agg(F.sum("n_tokens")).first()[0] or 0
+    limit = start + F.col("n_tokens")
+    held = shards.select("file", start.alias("base"), limit.alias("limit"), stripes(start, limit))
+    wanted = ranges.select("*", stripes(F.greatest(start, F.lit(0)), F.least("stop", F.lit(total))))
+    edge = F.col("stripe") * stripe_ids
+    first, after = F.greatest(start, "base", edge), F.least("stop", "limit", edge + stripe_ids)
+    met = wanted.where("start < stop").join(held.hint("merge"), "stripe")
+    return met.where(first < after).withColumns({"first": first, "after": after})
+
+
+def _fetch(shard: Shard, parts: Iterator[dict]) -> Iterator[list]:
+    """The ids of some parts that lie in one file, in batches of bounded size."""
+    rows, size = [], 0
+    for part in parts:
+        ids = shard.read(part["first"] - part["base"], part["after"] - part["base"])
+        rows.append((part["start"], part["stop"], part["first"], ids.astype("<u4").tobytes()))
+        size += len(ids)
+        if size >= _IDS_PER_READ:
+            yield list(zip(*rows))
+            rows, size = [], 0
+    if rows:
+        yield list(zip(*rows))
+
+
 def _documents(shard: Shard, start: int) -> Iterator[list]:
     cuts = np.flatnonzero(np.diff(shard.bounds[:-1] // _IDS_PER_READ, prepend=-1))
     for first, stop in pairwise([*cuts, len(shard.doc_ids)]):

@@ -7,6 +7,7 @@ import pytest
 
 from airshed.llm import task_files, token_files
 from airshed.llm.token_shards import Shard, ShardWriter, pack_bits, unpack_bits
+from airshed.sources.tables import small_table
 from tests.helpers import records, settings
 from tests.llm.corpora import ODD_ROWS, documents, prose, token_ids, with_extras
 
@@ -62,6 +63,23 @@ def test_documents_come_back_in_id_order_from_many_files(spark, tmp_path):
         token_files.write(documents(spark, rows), path)
 
 
+def test_ranges_are_read_across_documents_and_files(spark, tmp_path):
+    rows = [(number, prose(number, number)) for number in range(40)]
+    corpus = [token for _, text in rows for token in [*token_ids(text), 2]]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        token_files.write(documents(spark, rows), str(tmp_path), block_ids=64)
+    whole = [(start, start + 257) for start in range(0, len(corpus) + 300, 100)]
+    whole += [(0, 1), (0, 1), (199, 200), (200, 400), (-7, 3), (0, 2**62)]
+    empty = [(5, 5), (9, 2), (None, 4), (4, None), (-9, -2)]
+    ranges = with_extras(small_table(spark, "start long, stop long", whole + empty))
+
+    result = token_files.read_ranges(ranges, str(tmp_path), stripe_ids=200)
+    assert result.columns == ranges.columns
+    found = [(r["start"], r["stop"], *np.frombuffer(r["ids"], "<u4")) for r in records(result)]
+    expected = [(start, stop, *corpus[max(start, 0) : stop]) for start, stop in whole]
+    assert Counter(found) == Counter(expected + empty)
+
+
 def test_the_width_follows_the_vocabulary_and_the_end_id(spark, tmp_path):
     name = "word_bpe_49k.json"
     vocabulary = f"{os.environ['TOKENIZER_DIR']}/{name}"
@@ -74,6 +92,8 @@ def test_the_width_follows_the_vocabulary_and_the_end_id(spark, tmp_path):
 def test_no_documents_make_an_empty_corpus(spark, tmp_path):
     token_files.write(documents(spark, []), str(tmp_path))
     assert token_files.read(spark, str(tmp_path)).collect() == []
+    ranges = small_table(spark, "start long, stop long", [(0, 9)])
+    assert token_files.read_ranges(ranges, str(tmp_path)).collect() == [(0, 9, b"")]
 
 
 def test_a_task_that_fails_and_runs_again_leaves_one_whole_file(tmp_path):
