@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from airshed.functions.numbers import ceil_to
 from airshed.functions.times import DAY, MICROS, floor_time, plus_seconds, seconds_between
 from airshed.operators import series
-from airshed.operators.series import STEP_S
+from airshed.operators.series import SPAN, STEP_S
 from airshed.operators.timelines import Timeline, stretches
 
 ALERT = ("rule", "deployment_id", "labels")
@@ -98,53 +98,67 @@ def evaluate(
     samples: DataFrame, now: Column, rules: Sequence[AlertRule] = INGESTION_RULES
 ) -> DataFrame:
     """Every episode of every rule up to now, with the rule's severity, service and summary."""
-    found = episodes(true_ticks(samples, now, rules), now, rules)
+    found = episodes(true_spans(samples, now, rules), now, rules)
     return found.withColumns(
         {field: rule_setting(rules, field) for field in ("severity", "service", "summary")}
     )
 
 
-def true_ticks(samples: DataFrame, now: Column, rules: Sequence[AlertRule]) -> DataFrame:
-    """One row per alert and `tick` at which its condition holds, with `since` equal to the tick.
+def true_spans(samples: DataFrame, now: Column, rules: Sequence[AlertRule]) -> DataFrame:
+    """Disjoint spans, from `first_tick` to `last_tick`, in which an alert's condition holds.
 
-    Rules of one kind share a single pass over the samples.
+    A condition is tested once for all the ticks that share a sample or a rate. Rules of one kind
+    share a single pass over the samples.
     """
     gauges = {rule.metric for rule in rules if not rule.range_s}
     ranges = [(rule.metric, rule.range_s) for rule in rules if rule.range_s]
     signals = []
     if gauges:
-        current = series.values_at_ticks(series.select(samples, gauges), now)
+        current = series.value_spans(series.select(samples, gauges), now)
         signals.append(current.withColumn("range_s", F.lit(0)))
     if ranges:
-        rates = series.rates_at_ticks(samples, ranges, now)
+        rates = series.rate_spans(samples, ranges, now)
         signals.append(rates.withColumnRenamed("rate", "value"))
-    columns = [*series.SERIES, "range_s", "tick", "value"]
+    columns = [*series.SERIES, "range_s", *SPAN, "value"]
     return (
         reduce(DataFrame.union, [signal.select(*columns) for signal in signals])
-        .withColumn("rule", F.explode(F.array(*[F.when(_holds(r), r.name) for r in rules])))
+        .select(*series.SERIES, F.inline(F.array(*map(_breach, rules))), "last_tick")
         .where(F.col("rule").isNotNull())
-        .select(*ALERT, "tick", F.col("tick").alias("since"))
+        .select(*ALERT, *SPAN)
     )
 
 
-def _holds(rule: AlertRule) -> Column:
-    level = F.unix_seconds("tick") - F.col("value") if rule.signal == "age" else F.col("value")
+def _breach(rule: AlertRule) -> Column:
+    """The `rule` and the `first_tick` of a span from which it holds, or null if it never does.
+
+    Only an age changes within a span, and it only grows, so the last tick decides.
+    """
+    first = F.col("first_tick")
+    if rule.signal == "age":
+        reached_s = F.greatest(F.col("value") + rule.threshold, F.unix_seconds(first))
+        before = floor_time(F.timestamp_seconds(F.floor(reached_s)), STEP_S)
+        first = F.when(_holds(rule, before), before).otherwise(plus_seconds(before, STEP_S))
+    breach = F.struct(F.lit(rule.name).alias("rule"), first.alias("first_tick"))
+    return F.when(_holds(rule, F.col("last_tick")), breach)
+
+
+def _holds(rule: AlertRule, tick: Column) -> Column:
+    level = F.unix_seconds(tick) - F.col("value") if rule.signal == "age" else F.col("value")
     breached = level >= rule.threshold if rule.or_equal else level > rule.threshold
     applies = (F.col("range_s") == rule.range_s) & (F.col("metric") == rule.metric)
-    return breached & applies & ~F.isnan("value")
+    return applies & breached & ~F.isnan("value")
 
 
-def episodes(ticks: DataFrame, now: Column, rules: Sequence[AlertRule]) -> DataFrame:
-    """Join consecutive true ticks. An episode is pending from the `since` of its first tick."""
-    line = Timeline(ALERT, ["tick", "since"], floor_time("tick", DAY))
-    unbroken = stretches(
-        ticks,
-        line,
-        adjacent=lambda earlier, later: seconds_between(earlier["tick"], later["tick"]) == STEP_S,
-    )
-    hold_s = rule_setting(rules, "hold_s")
-    first, last = F.col("first.since"), F.col("last.tick")
-    return unbroken.select(*ALERT, *_milestones(first, last, hold_s, now))
+def episodes(spans: DataFrame, now: Column, rules: Sequence[AlertRule]) -> DataFrame:
+    """Join the true spans that have no false tick between them."""
+
+    def adjacent(earlier: Column, later: Column) -> Column:
+        return seconds_between(earlier["last_tick"], later["first_tick"]) == STEP_S
+
+    line = Timeline(ALERT, SPAN, floor_time("first_tick", DAY))
+    first, last = F.col("first.first_tick"), F.col("last.last_tick")
+    milestones = _milestones(first, last, rule_setting(rules, "hold_s"), now)
+    return stretches(spans, line, adjacent=adjacent).select(*ALERT, *milestones)
 
 
 def _milestones(first: Column, last: Column, hold_s: Column, now: Column) -> list[Column]:

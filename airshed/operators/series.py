@@ -15,6 +15,7 @@ from airshed.functions.times import HOUR, MICROS, plus_seconds, seconds_between
 from airshed.operators.trailing import TrailingRange
 
 SERIES = ("deployment_id", "metric", "labels")
+SPAN = ("first_tick", "last_tick")
 
 # Seconds between evaluations, and for how many seconds a sample stays current.
 STEP_S = 15
@@ -36,6 +37,14 @@ def values_at_ticks(
     samples: DataFrame, now: Column, step_s: int = STEP_S, lookback_s: int = LOOKBACK_S
 ) -> DataFrame:
     """Each series' current sample at every `tick` up to now. A null value ends the series."""
+    spans = value_spans(samples, now, step_s, lookback_s)
+    return _each_tick(spans, step_s).select(*SERIES, "tick", "sampled_at", "value")
+
+
+def value_spans(
+    samples: DataFrame, now: Column, step_s: int = STEP_S, lookback_s: int = LOOKBACK_S
+) -> DataFrame:
+    """Each sample with the ticks at which it is current, from `first_tick` to `last_tick`."""
     block_us = max(HOUR, lookback_s) * MICROS
     sampled, block = F.unix_micros("sampled_at"), F.col("block")
     expires = sampled + lookback_s * MICROS
@@ -48,18 +57,13 @@ def values_at_ticks(
     # A sample near the end of a block is also current in the next one, so it goes to both.
     blocks = F.sequence(floor_to(sampled, block_us), expires - 1, F.lit(block_us))
     replaced = F.lead("sampled_at").over(Window.partitionBy(block, *SERIES).orderBy("sampled_at"))
-    return (
+    current = (
         latest.withColumn("block", F.explode(blocks))
         .withColumn("until_us", F.least(F.unix_micros(replaced), expires, block + block_us))
         .where(F.col("value").isNotNull())
-        .select(
-            *SERIES,
-            _ticks(F.greatest(sampled, block), F.col("until_us"), now, step_s).alias("tick"),
-            "sampled_at",
-            "value",
-        )
-        .withColumn("tick", F.timestamp_micros("tick"))
     )
+    spans = _on_ticks(current, F.greatest(sampled, block), now, step_s)
+    return spans.select(*SERIES, *SPAN, "sampled_at", "value")
 
 
 def rates_at_ticks(
@@ -71,6 +75,14 @@ def rates_at_ticks(
     restart, the new value is the growth. The rate is per second between the first and the last
     sample of the range; nothing is extrapolated.
     """
+    spans = rate_spans(samples, ranges, now, step_s)
+    return _each_tick(spans, step_s).select(*SERIES, "range_s", "tick", "growth", "rate")
+
+
+def rate_spans(
+    samples: DataFrame, ranges: Sequence[tuple[str, int]], now: Column, step_s: int = STEP_S
+) -> DataFrame:
+    """Like `rates_at_ticks`, with one row for the ticks whose ranges hold the same samples."""
     wanted = [F.when(F.col("metric") == metric, range_s) for metric, range_s in sorted(set(ranges))]
     counters = (
         select(samples, {metric for metric, _ in ranges})
@@ -79,14 +91,9 @@ def rates_at_ticks(
         .withColumn("range_s", F.explode(F.array(*wanted)))
         .where(F.col("range_s").isNotNull())
     )
-    spans = _growth_spans(counters)
-    return spans.select(
-        *SERIES,
-        "range_s",
-        _ticks(F.col("event_us"), F.col("until_us"), now, step_s).alias("tick"),
-        "growth",
-        (F.col("growth") / F.col("elapsed_s")).alias("rate"),
-    ).withColumn("tick", F.timestamp_micros("tick"))
+    spans = _on_ticks(_growth_spans(counters), F.col("event_us"), now, step_s)
+    rate = (F.col("growth") / F.col("elapsed_s")).alias("rate")
+    return spans.select(*SERIES, "range_s", *SPAN, "growth", rate)
 
 
 def _growth_spans(counters: DataFrame) -> DataFrame:
@@ -127,11 +134,19 @@ def _increase(earlier: Column, later: Column) -> Column:
     return F.when(later < earlier, later).otherwise(later - earlier)
 
 
-def _ticks(from_us: Column, until_us: Column, now: Column, step_s: int) -> Column:
-    """A row for each tick from one time and before another, but not after now."""
-    step_us = step_s * MICROS
-    first, last = ceil_to(from_us, step_us), F.least(until_us - 1, F.unix_micros(now))
-    return F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step_us))))
+def _on_ticks(periods: DataFrame, from_us: Column, now: Column, step_s: int) -> DataFrame:
+    """Narrow periods that end before `until_us` to their ticks up to now, if they have any."""
+    first = F.timestamp_micros(ceil_to(from_us, step_s * MICROS))
+    last_us = F.least(F.col("until_us") - 1, F.unix_micros(now))
+    last = F.timestamp_micros(floor_to(last_us, step_s * MICROS))
+    spans = periods.withColumns({"first_tick": first, "last_tick": last})
+    return spans.where("first_tick <= last_tick")
+
+
+def _each_tick(spans: DataFrame, step_s: int) -> DataFrame:
+    ticks_us = F.sequence(*map(F.unix_micros, SPAN), F.lit(step_s * MICROS))
+    ticks = spans.withColumn("tick", F.explode(ticks_us))
+    return ticks.withColumn("tick", F.timestamp_micros("tick"))
 
 
 def max_across(samples: DataFrame, now: Column, lookback_s: int = LOOKBACK_S) -> DataFrame:

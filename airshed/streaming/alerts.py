@@ -6,7 +6,7 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.times import MICROS, floor_time
+from airshed.functions.times import MICROS
 from airshed.operators import alerts, series
 from airshed.operators.alerts import ALERT, INGESTION_RULES, AlertRule
 from airshed.operators.relational import lookup
@@ -117,15 +117,16 @@ class AlertStates(LiveTable):
         self, states: DataFrame, samples: DataFrame, first_us: int, last_us: int
     ) -> DataFrame:
         """The transitions at the ticks between two times, given the states before the first."""
-        first, now = _instant(first_us), _instant(last_us)
-        # An open episode continues from one true tick that carries the episode's start.
+        first_tick_us = first_us + -first_us % _STEP_US
+        first, now = _instant(first_tick_us), _instant(last_us)
         still_open = states.where(F.col("state") != "inactive").select(
             *ALERT,
-            floor_time(_instant(first_us - 1), series.STEP_S).alias("tick"),
-            F.col("active_since").alias("since"),
+            F.col("active_since").alias("first_tick"),
+            _instant(first_tick_us - _STEP_US).alias("last_tick"),
         )
-        ticks = alerts.true_ticks(samples, now, self._rules).where(F.col("tick") >= first)
-        episodes = alerts.episodes(ticks.unionByName(still_open), now, self._rules)
+        spans = alerts.true_spans(samples, now, self._rules).where(F.col("last_tick") >= first)
+        spans = spans.withColumn("first_tick", F.greatest("first_tick", first))
+        episodes = alerts.episodes(spans.unionByName(still_open), now, self._rules)
         changes = alerts.transitions(episodes, self._rules).where(F.col("changed_at") >= first)
         return changes.withColumn("weight", F.lit(1).cast("long"))
 

@@ -67,6 +67,24 @@ def test_envelopes_hold_the_measurements_in_sensor_order(spark, hostile_dir):
     assert sorted(listed) == tuples(stated(hostile_dir, "poll_and_publish").select(columns))
 
 
+def test_an_age_is_breached_from_within_the_span_of_one_sample(spark):
+    start = int(CLOCK.timestamp())
+    values = [start, start - 0.5, start + 0.5, start + 226, -math.inf, math.inf, math.nan, -1e300]
+    rows = [(n, "done_at", "", CLOCK, float(value)) for n, value in enumerate(values)]
+    shared = {"metric": "done_at", "signal": "age", "threshold": 60, "hold_s": 0, "summary": ""}
+    rules = [AlertRule(name="over", **shared), AlertRule(name="reached", or_equal=True, **shared)]
+    samples = small_table(spark, SCHEMAS["metric_samples"], rows)
+    spans = alerts.true_spans(samples, F.lit(CLOCK + timedelta(hours=1)), rules)
+    seconds = [(F.unix_seconds(end) - start).alias(end) for end in series.SPAN]
+    first_ticks = {
+        "over": {0: 75, 1: 60, 2: 75, 4: 0, 7: 0},
+        "reached": {0: 60, 1: 60, 2: 75, 4: 0, 7: 0},
+    }
+    assert tuples(spans.select("rule", "deployment_id", *seconds)) == [
+        (rule, *first, 285) for rule, firsts in first_ticks.items() for first in firsts.items()
+    ]
+
+
 def test_rules_are_settings(spark):
     values = {0: 10.0, 60: 16.0, 120: 3.0, 180: 3.0}
     rows = [(1, "queue", "", CLOCK + timedelta(seconds=s), value) for s, value in values.items()]
