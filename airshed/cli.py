@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from airshed.jobs.backfill import backfill, business_date
+from airshed.jobs.backfill import backfill, business_date, order_feed, run_orders
 from airshed.jobs.city_day_table import CityDayTable
 from airshed.jobs.compaction import compact
 from airshed.jobs.coverage import CoverageTable, between
@@ -95,6 +95,14 @@ def _backfill(options: Options) -> None:
         backfill(get_session(), lake, options.table, options.job, options.dates, clock)
 
 
+def _run_backfills(options: Options) -> None:
+    """Carry out the backfills that the tool service has accepted since the last run."""
+    lake, clock = Lake.under(options.lake), options.clock or datetime.now(UTC)
+    orders, progress = order_feed(options.tools), f"{options.tools}/backfill-progress"
+    dates = run_orders(get_session(), orders, lake, options.table, progress, clock)
+    print(f"rebuilt {', '.join(map(str, dates)) or 'nothing'}")
+
+
 def _compact(options: Options) -> None:
     """Rewrite the processed zone into a new folder, without retried copies."""
     processed = Lake.under(options.lake).processed.read_existing(get_session())
@@ -281,6 +289,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--job", default="transform", help="name under which the run is logged")
     job.add_argument("dates", nargs="+", type=business_date, metavar="YYYY-MM-DD")
 
+    job = command("run-backfills", _run_backfills, "--lake", "--table", "--clock")
+    job.add_argument("--tools", required=True, help="the --folder of `ask` and `serve`")
+
     job = command("compact", _compact, "--lake")
     job.add_argument("--target", required=True, help="new folder for the compacted zone")
 

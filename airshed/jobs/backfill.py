@@ -4,14 +4,16 @@ import logging
 from collections.abc import Iterable
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators.city_days import curated_rows
 from airshed.operators.measurements import measurements
 from airshed.sources.catalog import TableName, publish_curated, recover_partitions
+from airshed.sources.feeds import FolderFeed
 from airshed.sources.files import Folder
 from airshed.sources.zones import Lake
+from airshed.streaming.drain import drain
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +26,35 @@ def business_date(text: str) -> date:
     return day
 
 
+def order_feed(tools_path: str) -> FolderFeed:
+    """The backfills that the tool service has accepted, below the folder that it keeps."""
+    return FolderFeed(f"{tools_path}/backfills", "call_id bigint, job string, business_date date")
+
+
+def run_orders(
+    spark: SparkSession,
+    orders: FolderFeed,
+    lake: Lake,
+    table: TableName,
+    progress_path: str,
+    clock: datetime,
+) -> list[date]:
+    """Rebuild the dates of all orders that have not been carried out yet, and return those dates.
+
+    The waiting orders share one pass over the raw zone, and a date that was ordered many times is
+    rebuilt once. If the run fails, they all keep waiting.
+    """
+    rebuilt = set()
+
+    def rebuild(batch: DataFrame, batch_id: int) -> None:
+        dates = [day for (day,) in batch.select("business_date").distinct().collect()]
+        backfill(spark, lake, table, f"orders-{batch_id}", dates, clock)
+        rebuilt.update(dates)
+
+    drain(orders.stream(spark), progress_path, rebuild)
+    return sorted(rebuilt)
+
+
 def backfill(
     spark: SparkSession,
     lake: Lake,

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.text import strip
+from airshed.jobs.backfill import order_feed
 from airshed.jobs.sql_replay import replay
 from airshed.jobs.sql_service import SqlRefused, SqlService
 from airshed.operators import city_lookup, probes, responses, tool_calls
@@ -34,14 +35,13 @@ _LOG_SCHEMA = f"{SCHEMAS['tool_calls']}, outcome string, answer string"
 class ToolService:
     """Answers from the tables of a data folder and a SQL service.
 
-    Below `path` it keeps its log, `calls`, and the accepted `backfills`, which it only hands over.
+    Below `path` it keeps its log, `calls`, and the accepted `backfills`, for `run_orders`.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, sql: SqlService, path: str):
         self._spark, self._data_dir, self._sql = spark, data_dir, sql
-        order = "call_id bigint, job string, business_date date"
         self.calls = FolderFeed(f"{path}/calls", _LOG_SCHEMA)
-        self.backfills = FolderFeed(f"{path}/backfills", order)
+        self.backfills = order_feed(path)
 
     def ask(
         self, tool: str, deployment_id: int, at: datetime | None = None, **arguments: str | None

@@ -30,6 +30,9 @@ def test_from_poll_to_sql_with_a_relative_lake_path(spark, run, tiny_dir, tmp_pa
     run("ingest", *topic, *lake, "--clock", "2025-07-01")
     log = ("--call-log", f"{tmp_path}/calls")
     run("backfill", *lake, *log, "2025-06-20")
+    tools, order = tmp_path / "tools", ("--job", "transform", "--date", "2025-06-20")
+    run("ask", "trigger_job", "--data", tiny_dir, "--folder", tools, *order)
+    assert run("run-backfills", *lake, "--tools", tools) == "rebuilt 2025-06-20\n"
     answer = json.loads(run("sql", *lake, "select sum(sample_count) n from city_days"))
     assert answer["rows"] == [{"n": stated(tiny_dir, "poll_and_publish").num_rows}]
     assert main(["sql", "--table", "cli.curated", *log, "drop table curated"]) == 1

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from airshed.jobs.backfill import backfill
+from airshed.jobs.backfill import backfill, order_feed, run_orders
 from airshed.jobs.city_day_table import CityDayTable
 from airshed.jobs.compaction import compact
 from airshed.jobs.poller import Poller
@@ -253,6 +253,23 @@ def test_backfill_rejects_blank_jobs_and_invalid_dates(spark, site, job, day):
         backfill(spark, site.lake, site.table, job, [day], CLOCK)
 
 
+def test_ordered_backfills_wait_through_a_failure_and_then_run_once(spark, site):
+    orders, day = order_feed(f"{site.root}/tools"), date(2025, 6, 1)
+    arguments = (orders, site.lake, site.table, f"{site.root}/orders-done", CLOCK)
+    assert run_orders(spark, *arguments) == []
+    orders.append(small_table(spark, orders.schema, [(1, "a", day), (2, "b", day)]))
+    with pytest.raises(StreamingQueryException, match="FileNotFoundError"):
+        run_orders(spark, *arguments)
+
+    payloads = [envelope((value, "u", "2025-06-01T08:00:00Z")) for value in (10, 20)]
+    site.topic.append(messages_of(spark, *payloads))
+    site.ingest(batch_limit=1)
+    assert tuples(site.curated().select("avg_value", "sample_count")) == [(10.0, 1), (20.0, 1)]
+    assert run_orders(spark, *arguments) == [day]
+    assert tuples(site.curated().select("avg_value", "sample_count")) == [(15.0, 2)]
+    assert run_orders(spark, *arguments) == []
+
+
 def test_backfill_refuses_to_rebuild_from_a_missing_raw_zone(spark, site):
     with pytest.raises(FileNotFoundError):
         backfill(spark, site.lake, site.table, "transform", ["2025-06-01"], CLOCK)
