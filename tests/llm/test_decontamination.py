@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -64,6 +65,28 @@ def test_items_are_found_anywhere_and_in_any_layout(spark, index_bytes):
     assert matches(spark, texts, items, index_bytes=index_bytes) == list(expected)
 
 
+def best_similarity(item, text):
+    """The greatest Jaccard similarity of any item-sized window, found without fingerprints."""
+    own, found = (list(zip(*(words[n:] for n in range(5)))) for words in (item, text))
+    windows = (set(found[n : n + len(own)]) for n in range(len(found) - len(own) + 1))
+    return max(len(window & set(own)) / len(window | set(own)) for window in windows)
+
+
+def test_nine_in_ten_edited_items_that_brute_force_finds_are_found(spark):
+    pick, items, texts = random.Random(0), [], []
+    for seed in range(600):
+        item = prose(seed, pick.randint(15, 80)).split()
+        place, (removed, added) = pick.randrange(len(item)), pick.choice([(1, 1), (0, 1), (1, 0)])
+        edited = [*item[:place], *["changed"] * added, *item[place + removed :]]
+        items.append(item)
+        texts.append([*prose(1000 + seed, 9).split(), *edited, *prose(2000 + seed, 9).split()])
+    similar = {n for n, pair in enumerate(zip(items, texts)) if best_similarity(*pair) >= 0.8}
+    result = matches(spark, map(" ".join, texts), enumerate(map(" ".join, items)))
+    found = {n for n, own in enumerate(result) if own}
+    assert found <= similar
+    assert len(found) >= 0.9 * len(similar) > 200
+
+
 def test_shingles_that_items_share_weigh_less(spark):
     items = [(1, "a b c d e f g"), (2, "a b c d e f h")]
     shared = 2 / (1 + math.log(2))
