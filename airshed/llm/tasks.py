@@ -34,6 +34,14 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks should share rows that are tiny beside the work that they cause.
+
+    Adaptive execution sizes tasks by their input, unless a shuffle names its number of partitions.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut texts into runs of about `size` bytes. A text is never cut."""
     lengths = pc.binary_length(texts).to_numpy()

@@ -100,10 +100,8 @@ def read_ranges(ranges: DataFrame, path: str, stripe_ids: int = STRIPE_IDS) -> D
     ends = ["start", "stop"]
     rows = ranges.select(F.struct("*").alias("row"), *(F.col(end).cast("long") for end in ends))
     parts = _parts(rows.select(ends).distinct(), manifest(spark, folder), stripe_ids)
-    # Parts are tiny beside what they fetch, so adaptive execution must not merge their tasks.
-    task_count = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    in_order = parts.repartitionByRange(task_count, "first", *ends).sortWithinPartitions("first")
-    fetched = tasks.per_partition(in_order, read_parts, _PARTS)
+    dealt = parts.repartitionByRange(tasks.task_count(spark), "first", *ends)
+    fetched = tasks.per_partition(dealt.sortWithinPartitions("first"), read_parts, _PARTS)
     pieces = F.array_sort(F.collect_list(F.struct("first", "ids")))["ids"]
     joined = F.aggregate(pieces, F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids")
     found = lookup(rows, fetched.groupBy(ends).agg(joined).hint("merge"), ends, "left")
