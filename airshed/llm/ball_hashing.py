@@ -41,7 +41,9 @@ def links(fingerprints: DataFrame, radius: int, cell_variants: int = CELL_VARIAN
         for rows in _whole_cells(batches, cell_variants // 8 + 1):
             yield _linked(*rows.T, radius)
 
-    cells = _cells(fingerprints, (radius + 1) // 2, cell_variants)
+    stored = materialize(fingerprints, "distinct-fingerprints")
+    dealt = stored.repartition(tasks.task_count(stored.sparkSession), "fingerprint")
+    cells = _cells(dealt, (radius + 1) // 2, cell_variants)
     in_order = cells.repartition("depth", "cell").sortWithinPartitions("depth", "cell")
     return tasks.per_partition(in_order, collide, "one long, other long")
 
