@@ -89,7 +89,7 @@ def scan(
     Each row covers `length` bytes of `file` from `offset`, and together they cover every byte. A
     gap has a `problem` and no other content. A record has its type, ids, `url`, `headers` and
     `payload`. Its `payload_digest` is computed, except for a revisit, which only states one. Files
-    are streamed in parallel, and a task holds one record or gzip member at a time.
+    are streamed in parallel, and a task holds a few records at a time, however they are zipped.
     """
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

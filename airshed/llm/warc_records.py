@@ -3,8 +3,10 @@
 import re
 import zlib
 from base64 import b32encode
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
 from hashlib import algorithms_guaranteed, new, sha1
+from itertools import chain, islice, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,6 +21,7 @@ _RECORD_START = re.compile(re.escape(_GZIP_START) + b"|" + _VERSION_LINE.pattern
 _LONGEST_START = 11
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _MAX_HEADER_BYTES = 2**24
+_CHUNK_BYTES = 2**24
 _BUFFER_BYTES = 2**20
 _FIRST_READ_BYTES = 2**12
 
@@ -76,8 +79,9 @@ def salvage(file: pa.NativeFile, max_record_bytes: int = MAX_RECORD_BYTES) -> It
     gzip signature or version line. All bytes up to the next sound record make one gap, which
     carries the first problem met.
 
-    A member may hold several records, of `max_record_bytes` together. These, and any gaps between
-    them, all get the offset and length of the member, since they can only be fetched with it.
+    A member may hold any number of records. These, and any gaps between them, all get the offset
+    and length of the member, since they can only be fetched with it. If the file ends inside such
+    a member, as after a broken download, the sound records before the cut are kept.
     """
     return _spans(_Source(file), _member_or_plain, max_record_bytes)
 
@@ -85,7 +89,7 @@ def salvage(file: pa.NativeFile, max_record_bytes: int = MAX_RECORD_BYTES) -> It
 class _Source:
     """Buffered reading at any position."""
 
-    def __init__(self, file: pa.NativeFile):
+    def __init__(self, file: "pa.NativeFile | _Member"):
         self._file, self.size = file, file.size()
         self._start, self._buffer = 0, b""
 
@@ -105,8 +109,61 @@ class _Source:
         return self.size
 
 
+class _Member:
+    """The content of a gzip member, which can be read at any position without holding it all.
+
+    One pass finds the member's `length` and whether it `is_whole`, and saves the inflater's state
+    before each chunk. Only the chunks around the last read are kept; others are inflated again.
+    """
+
+    def __init__(self, source: _Source, offset: int):
+        self._source, self._states, self._size = source, [], 0
+        inflater, position = zlib.decompressobj(_GZIP_FORMAT), offset
+        while self._size == len(self._states) * _CHUNK_BYTES:
+            self._states.append((inflater.copy(), position))
+            chunk, position = self._inflate(inflater, position)
+            self._size += len(chunk)
+        self._chunks = {len(self._states) - 1: chunk}
+        self.length, self.is_whole = position - offset, inflater.eof
+
+    def size(self) -> int:
+        """How many bytes the member holds."""
+        return self._size
+
+    def read_at(self, count: int, offset: int) -> bytes:
+        """So many bytes of the content, from the offset on."""
+        stop = offset + count
+        return b"".join(
+            self._chunk(start // _CHUNK_BYTES)[max(offset - start, 0) : stop - start]
+            for start in range(offset - offset % _CHUNK_BYTES, stop, _CHUNK_BYTES)
+        )
+
+    def _chunk(self, number: int) -> bytearray:
+        if number not in self._chunks:
+            inflater, position = self._states[number]
+            self._chunks = {n: chunk for n, chunk in self._chunks.items() if abs(n - number) == 1}
+            self._chunks[number], _ = self._inflate(inflater.copy(), position)
+        return self._chunks[number]
+
+    def _inflate(self, inflater, start: int) -> tuple[bytearray, int]:
+        """The next chunk, which is short only if it is the last, and the position after it."""
+        chunk, used = bytearray(), 0
+        while not inflater.eof and len(chunk) < _CHUNK_BYTES:
+            packed = self._source.read(start + used, min(used + _FIRST_READ_BYTES, _BUFFER_BYTES))
+            try:
+                more = inflater.decompress(packed, _CHUNK_BYTES - len(chunk))
+            except zlib.error as error:
+                raise Damaged("corrupt gzip member") from error
+            if not (packed or more):
+                break
+            chunk += more
+            left_over = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+            used += len(packed) - len(left_over)
+        return chunk, start + used
+
+
 def _spans(
-    source: _Source, read: Callable[[_Source, int, int], list[Span]], limit: int
+    source: _Source, read: Callable[[_Source, int, int], Iterable[Span]], limit: int
 ) -> Iterator[Span]:
     """What `read` finds at one place after another, and a gap wherever it finds only damage."""
     offset, gap = 0, None
@@ -119,38 +176,43 @@ def _spans(
             continue
         if gap:
             yield gap._replace(length=offset - gap.offset)
-        yield from found
-        offset, gap = offset + found[0].length, None
+        for span in found:
+            yield span
+        offset, gap = offset + span.length, None
     if gap:
         yield gap._replace(length=source.size - gap.offset)
 
 
-def _member_or_plain(source: _Source, offset: int, limit: int) -> list[Span]:
+def _member_or_plain(source: _Source, offset: int, limit: int) -> Iterable[Span]:
     """The content of the gzip member at the offset, or else the uncompressed record there."""
     if source.read(offset, len(_GZIP_START)) != _GZIP_START:
         return _plain(source, offset, limit)
-    content, length = _inflated(source, offset, limit)
-    inside = list(_spans(_Source(pa.BufferReader(content)), _plain, limit))
-    if not any(span.record for span in inside):
-        raise Damaged(inside[0].problem if inside else "empty gzip member")
-    return [span._replace(offset=offset, length=length) for span in inside]
-
-
-def _inflated(source: _Source, offset: int, limit: int) -> tuple[bytearray, int]:
-    """The bytes that the gzip member at the offset holds, and the member's length."""
-    inflater, content, used = zlib.decompressobj(_GZIP_FORMAT), bytearray(), 0
-    while not inflater.eof:
-        compressed = source.read(offset + used, min(used + _FIRST_READ_BYTES, _BUFFER_BYTES))
-        if not compressed:
-            raise Damaged("truncated gzip member")
-        try:
-            content += inflater.decompress(compressed, limit + 1 - len(content))
-        except zlib.error as error:
-            raise Damaged("corrupt gzip member") from error
-        if len(content) > limit:
-            raise Damaged("record too large")
-        used += len(compressed)
-    return content, used - len(inflater.unused_data)
+    member = _Member(source, offset)
+    inside = _spans(_Source(member), _plain, limit)
+    if not member.is_whole:
+        inside = _before_cut(inside, member.size())
+
+    # Two gaps never follow each other, so the first two spans tell whether there is any record.
+    first = list(islice(inside, 2))
+    if not any(span.record for span in first):
+        raise Damaged(first[0].problem if first else "empty gzip member")
+    length = member.length if member.is_whole else _next_whole_member(source, offset) - offset
+    return (span._replace(offset=offset, length=length) for span in chain(first, inside))
+
+
+def _before_cut(inside: Iterator[Span], size: int) -> Iterator[Span]:
+    """The leading records of a cut member that have more content after them, and then its gap."""
+    yield from takewhile(lambda span: span.record and span.offset + span.length < size, inside)
+    yield Span(0, 0, None, "truncated gzip member")
+
+
+def _next_whole_member(source: _Source, offset: int) -> int:
+    """Where a cut member really ends. Later members can pass for more of its compressed bytes."""
+    while (offset := source.next_start(offset + 1)) < source.size:
+        with suppress(Damaged):
+            if _Member(source, offset).is_whole:
+                break
+    return offset
 
 
 def _plain(source: _Source, offset: int, limit: int) -> list[Span]:

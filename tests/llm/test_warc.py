@@ -4,6 +4,8 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
+import zlib
 from collections import Counter
 
 import pyarrow as pa
@@ -81,6 +83,53 @@ def test_records_that_share_a_gzip_member_are_recovered_around_damage():
     assert [span[:2] for span in spans] == places
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 97, 4096])
+def test_chunks_of_a_member_join_seamlessly(monkeypatch, chunk_bytes):
+    monkeypatch.setattr(warc_records, "_CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(warc_records, "_BUFFER_BYTES", 50)
+    blocks = [prose(seed, min(chunk_bytes, 300) * seed).encode() for seed in range(6)]
+    member = gzip.compress(b"".join(warc_records.encode(HEADERS, block, False) for block in blocks))
+    spans = list(warc_records.salvage(pa.BufferReader(member * 2)))
+    assert [span.record.block for span in spans] == blocks * 2
+    assert {span[:2] for span in spans} == {(0, len(member)), (len(member), len(member))}
+
+
+def test_a_member_far_above_the_record_limit_is_read_in_little_memory(monkeypatch):
+    monkeypatch.setattr(warc_records, "_CHUNK_BYTES", 2**20)
+    member = gzip.compress(warc_records.encode(HEADERS, b"0" * 10**5, False) * 600, 1)
+    tracemalloc.start()
+    spans = warc_records.salvage(pa.BufferReader(member), max_record_bytes=10**6)
+    sizes = [span.problem or len(span.record.block) for span in spans]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sizes == [10**5] * 600
+    assert peak < 15 * 10**6
+
+
+@pytest.mark.parametrize("later", [[], [b"later", b"last"]])
+def test_a_cut_member_gives_its_records_before_the_cut(later):
+    blocks = [prose(seed, 200).encode() for seed in range(5)]
+    plain = [warc_records.encode(HEADERS, block, False) for block in blocks]
+    # At level 0 the inflater takes whatever follows the cut for content, and reports no error.
+    member = zlib.compress(b"".join(plain), 0, 31)
+    cut = member[: member.index(blocks[3]) + 10]
+    content = cut + b"".join(warc_records.encode(HEADERS, block) for block in later)
+    spans = list(warc_records.salvage(pa.BufferReader(content)))
+    found = [span.problem or span.record.block for span in spans]
+    assert found == [*blocks[:3], "truncated gzip member", *later]
+    assert [span[:2] for span in spans[:4]] == [(0, len(cut))] * 4
+
+
+def test_a_download_broken_anywhere_gives_all_records_that_arrived():
+    blocks = [prose(seed, 150).encode() for seed in range(20)]
+    member = gzip.compress(b"".join(warc_records.encode(HEADERS, block, False) for block in blocks))
+    for cut in range(20, len(member), 101):
+        arrived = zlib.decompressobj(31).decompress(member[:cut]).count(b"\r\n\r\nW")
+        spans = warc_records.salvage(pa.BufferReader(member[:cut]))
+        found = [span.problem or span.record.block for span in spans]
+        assert found == [*blocks[:arrived], "truncated gzip member"]
+
+
 def test_a_record_inside_a_sound_one_is_only_content():
     inner = warc_records.encode(HEADERS, b"inner", compress=False)
     assert salvaged(warc_records.encode(HEADERS, inner, compress=False)) == [inner]
