@@ -1,6 +1,7 @@
 """Finding and removing documents that contain benchmark items."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,16 +43,21 @@ def find_benchmark_items(
     shingle matches only a text that has no other words. Repeated items count once.
 
     The benchmark is broadcast in blocks of about `index_bytes`, with one pass over the texts each.
+    Only matches are stored between the passes, and each block is released after its own.
     """
     context = documents.sparkSession.sparkContext
-    marked = documents.withColumn("matches", F.array().cast(_MATCHES))
-    for number, items in enumerate(_blocks(benchmark, shingle_words, index_bytes)):
-        if number:
-            marked = materialize(marked, "matches")
+    index, found, earlier = None, F.array().cast(_MATCHES), []
+    for items in _blocks(benchmark, shingle_words, index_bytes):
+        if index:
+            hits = documents.select(_text_digest(), F.explode(found).alias("match"))
+            earlier.append(materialize(hits, "matches"))
+            index.destroy()
         index = context.broadcast(BenchmarkIndex(items, radius))
         found = _matches(index, shingle_words, min_similarity)
-        marked = marked.withColumn("matches", F.sort_array(F.concat("matches", found)))
-    return marked
+    if earlier:
+        documents = _with_stored(documents, reduce(DataFrame.union, earlier))
+        found = F.concat("matches", found)
+    return documents.withColumn("matches", F.sort_array(F.array_distinct(found)))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -61,6 +67,18 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     return marked.where(F.size("matches") == 0).select("row.*")
 
 
+def _text_digest() -> Column:
+    return F.unhex(F.sha2(tasks.whole_text(), 256)).alias("digest")
+
+
+def _with_stored(documents: DataFrame, hits: DataFrame) -> DataFrame:
+    """Add the `matches` that earlier passes have stored for each row's text."""
+    per_text = hits.groupBy("digest").agg(F.collect_set("match").alias("earlier"))
+    rows = documents.select(F.struct("*").alias("row"), _text_digest())
+    marked = F.col("row").withField("matches", F.coalesce("earlier", F.array())).alias("row")
+    return lookup(rows, per_text, ["digest"], "left").select(marked).select("row.*")
+
+
 def _matches(index: Broadcast, shingle_words: int, min_similarity: float) -> Column:
     arrow_type = to_arrow_type(DataType.fromDDL(_MATCHES))
 

@@ -9,6 +9,7 @@ from airshed.llm import decontamination, queries, tables
 from airshed.llm.benchmark_index import HammingIndex, window_fingerprints
 from airshed.llm.simhash import majority
 from airshed.sources.tables import small_table
+from airshed.sources.workspace import materialize
 from tests.helpers import records
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_extras
 
@@ -102,6 +103,26 @@ def test_only_contaminated_rows_are_dropped(spark):
     assert Counter((row["doc_id"], row["text"]) for row in records(kept)) == Counter(ODD_ROWS)
 
 
+def test_a_benchmark_of_several_blocks_stores_only_its_matches(spark, monkeypatch):
+    stored = []
+
+    def noted(rows, purpose):
+        stored.append(materialize(rows, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", noted)
+    leaks = [(None, ITEMS[0]), (7, " ".join(ITEMS)), (7, " ".join(ITEMS))]
+    table = with_extras(documents(spark, [*ODD_ROWS, *leaks]))
+    items = benchmark(spark, enumerate(ITEMS))
+    marked = decontamination.find_benchmark_items(table, items, index_bytes=1)
+    assert marked.columns == table.columns
+    found = Counter((r.doc_id, *(m.item_id for m in r.matches)) for r in marked.collect())
+    clean = [(doc_id,) for doc_id, _ in ODD_ROWS]
+    assert found == Counter([*clean, (None, 0), (7, 0, 1, 2, 3), (7, 0, 1, 2, 3)])
+    assert [rows.count() for rows in stored] == [3, 2, 2]
+    assert all("text" not in rows.columns for rows in stored)
+
+
 def test_empty_tables_match_nothing(spark):
     assert matches(spark, [ITEMS[0]], []) == [[]]
     assert matches(spark, [], enumerate(ITEMS)) == []
