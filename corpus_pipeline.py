@@ -3,13 +3,20 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return those documents' columns, extra ones included. A null text counts
 as empty, a null `doc_id` as an id like any other, and an empty table gives an empty result.
+
+Run as a script, it keeps every stage's table in a folder and carries on from there if restarted.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm import decontamination, line_dedup, packing, simhash, tables, toxicity
-from airshed.sources.workspace import store, working_folder
+from airshed.llm.stages import run_stages
+from airshed.session import get_session
+from airshed.sources.workspace import working_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +74,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, storing each one's result in the shared working folder."""
-    folder, docs = working_folder(spark, "corpus"), tables.documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
-    return docs
+    *_, last = run_stages(spark, STAGES, sf_dir, working_folder(spark, "corpus"))
+    return last.rows
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages that the output folder lacks, and print each stage's rows and table."""
+    parser = ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="keeps the table of every stage")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or get_session("corpus-pipeline")
+    for stage in run_stages(spark, STAGES, options.data, options.output):
+        print(stage.name, stage.rows.count(), stage.path, sep="\t", flush=True)
+
+
+if __name__ == "__main__":
+    main()

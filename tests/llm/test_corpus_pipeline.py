@@ -52,3 +52,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     write_tables(spark, str(tmp_path), [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_reports_the_table_of_each_stage(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    write_tables(spark, str(tmp_path), [(1, "one"), (2, None)], [], [])
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", f"{tmp_path}/out"])
+    name, rows, path = capsys.readouterr().out.strip().split("\t")
+    assert (name, rows) == ("best_fit_packing", "2")
+    assert {row["doc_id"] for row in records(spark.read.parquet(path))} == {1, 2}
