@@ -42,15 +42,15 @@ class Timeline:
         places = rows.select(place.alias("place"))
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         stride = max(_MIN_MEAN_BLOCK_ROWS, rows.count() // (_BLOCKS_PER_PARTITION * partitions))
-        sample = F.collect_set(F.when(F.xxhash64("place") % stride == 0, F.col("place")))
-        count, text = places.agg(F.size(sample), F.to_json(sample, _EXACT_TIMES)).first()
+        drawn, sample = places.where(F.xxhash64("place") % stride == 0), F.collect_set("place")
+        count, text = drawn.agg(F.size(sample), F.to_json(sample, _EXACT_TIMES)).first()
         cuts = F.from_json(F.lit(text), ArrayType(places.schema[0].dataType), _EXACT_TIMES)
 
         def bisect(passed: Column, step: Column) -> Column:
             reached = F.get(F.sort_array(cuts), passed + step - 1) <= place
             return F.when(reached, passed + step).otherwise(passed)
 
-        steps = [2**power for power in range(count.bit_length(), -1, -1)]
+        steps = [2**power for power in reversed(range(max(count, 1).bit_length()))]
         return cls(keys, order, F.aggregate(F.lit(steps), F.lit(0), bisect))
 
 
