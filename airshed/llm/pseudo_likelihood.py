@@ -3,6 +3,9 @@
 A text's score is the sum, over all its tokens, of the log probability of the token given its
 neighbours on both sides (Salazar and others, "Masked language model scoring", ACL 2020). Tokens are
 lower-case words and runs of punctuation.
+
+The network predicts ids. A common token has an id to itself, and the others are hashed to shared
+ids, whose probability is divided by their counts: P(token) = P(id | neighbours) * P(token | id).
 """
 
 from collections import defaultdict
@@ -13,32 +16,42 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm import tasks, words
 from airshed.llm.window_network import Shape, Trainer, WindowNetwork
+from airshed.operators.relational import lookup
+from airshed.sources.tables import small_table
 from airshed.sources.workspace import materialize
 
-_RARE_ID = 0
 _WEIGHTS_PER_ROW = 512
 
+# Each shared id keeps this count aside for a token that the corpus does not have.
+_UNSEEN_COUNT = 0.5
 
-class Model(NamedTuple):
-    """The hashes of the tokens with the ids 1, 2 and so on, the network, and the other tokens.
 
-    All `rare_tokens` outside the vocabulary have the id 0 and share its probability equally.
-    """
+class Vocabulary(NamedTuple):
+    """The hashes of the tokens with the ids 0, 1 and so on, and how many shared ids follow."""
 
-    vocabulary: np.ndarray
-    network: WindowNetwork
-    rare_tokens: int
+    common: np.ndarray
+    shared_ids: int
 
-    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all tokens, and the bounds of each text's."""
-        split = words.words_and_marks(texts)
-        place = pc.index_in(words.hashes(split.strings).view(np.int64), pa.array(self.vocabulary))
-        return place.fill_null(-1).to_numpy() + 1, split.bounds
+    def ids(self, tokens: np.ndarray) -> np.ndarray:
+        """The id of each token's hash."""
+        ids = pc.index_in(tokens, pa.array(self.common)).fill_null(-1).to_numpy().copy()
+        rare = np.flatnonzero(ids < 0)
+        ids[rare] = len(self.common) + tokens[rare] % self.shared_ids
+        return ids
+
+
+class Model(NamedTuple):
+    """The network, the count of each id, and the `count` of every `token` that shares an id."""
+
+    vocabulary: Vocabulary
+    network: WindowNetwork
+    id_counts: np.ndarray
+    rare_counts: DataFrame
 
 
 def fit(
@@ -49,9 +62,12 @@ def fit(
     rounds: int = 2,
     rate: float = 0.05,
     seed: int = 0,
+    shared_ids: int = 1024,
 ) -> Model:
     """Count every token of the corpus, then train on every token once per epoch.
 
+    The `vocabulary_size - 1` commonest tokens get their own ids, and the others up to `shared_ids`.
+
     An epoch has `rounds` rounds, each over its share of the documents. In a round every task trains
     a copy of the network on its own texts, and the copies are averaged by their numbers of tokens.
     The weights therefore depend a little on how the input is partitioned. A corpus without tokens
@@ -59,58 +75,98 @@ def fit(
     """
     counts = materialize(_token_counts(documents), "token-counts")
     common = counts.orderBy(F.desc("count"), "token").limit(vocabulary_size - 1).toArrow()
-    distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    frequencies = common["count"].to_numpy()
-    network = WindowNetwork(np.r_[total - frequencies.sum(), frequencies], shape, seed)
-    model = Model(common["token"].to_numpy(), network, max(distinct - len(common), 1))
+    own = small_table(documents.sparkSession, "token long", zip(common["token"].to_pylist()))
+    rare = counts.join(F.broadcast(own), "token", "left_anti")
+    shared_ids = max(min(shared_ids, counts.count() - len(common)), 1)
+    vocabulary = Vocabulary(common["token"].to_numpy(), shared_ids)
+    id_counts = np.pad(common["count"].to_numpy(), (0, shared_ids))
+    for shared, count in rare.groupBy(F.pmod("token", shared_ids)).sum("count").collect():
+        id_counts[len(common) + shared] = count
+    network = WindowNetwork(id_counts, shape, seed)
 
     turn = F.pmod(F.xxhash64(tasks.document_key()), rounds)
     for step in range(epochs * rounds):
-        share = documents.where(turn == step % rounds)
-        network.weights += _mean_change(share, model, rate / (1 + step) ** 0.5, seed + step)
-    return model
+        share, step_rate = documents.where(turn == step % rounds), rate / (1 + step) ** 0.5
+        network.weights += _mean_change(share, vocabulary, network, step_rate, seed + step)
+    return Model(vocabulary, network, id_counts, rare)
 
 
-def score(documents: DataFrame, model: Model) -> DataFrame:
+def score(documents: DataFrame, model: Model, broadcast_tokens: int = 2**22) -> DataFrame:
     """`doc_id`, `n_tokens`, `log_likelihood` (natural) and `pseudo_perplexity` of every row.
 
     A text without tokens, or null, has the log likelihood 0 and a null perplexity.
+
+    The counts of the more frequent rare tokens, at most `broadcast_tokens`, are sent to the tasks.
+    All others are joined, so that number changes the cost and not the scores.
     """
+    rare_total = int(model.id_counts[len(model.vocabulary.common) :].sum())
+    is_frequent = F.col("count") > rare_total // (broadcast_tokens + 1)
+    sums = _sums(model, model.rare_counts.where(is_frequent)).alias("sums")
+    rows = documents.select("doc_id", sums).select("doc_id", "sums.*")
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
+
+    gain = F.log(F.col("count") / _UNSEEN_COUNT).alias("gain")
+    gains = model.rare_counts.where(~is_frequent).select("token", gain).hint("merge")
+    found = lookup(rows.select("row", F.explode("pending").alias("token")), gains, ["token"])
+    # Decimals add up alike in any order, so equal texts get equal scores.
+    gained = found.groupBy("row").agg(F.sum(F.col("gain").cast("decimal(18, 12)")).alias("gain"))
+    whole = F.col("log_likelihood") + F.coalesce(F.col("gain").cast("double"), F.lit(0.0))
+    scored = rows.join(gained.hint("merge"), "row", "left").withColumn("log_likelihood", whole)
+    perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens")).alias("pseudo_perplexity")
+    return scored.select("doc_id", "n_tokens", "log_likelihood", perplexity)
+
+
+def _sums(model: Model, counts: DataFrame) -> Column:
+    """A text's score if its `pending` tokens, the rare ones that `counts` lacks, were unseen."""
+    vocabulary, network = model.vocabulary, model.network
+    id_totals, table = model.id_counts + _UNSEEN_COUNT, counts.toArrow().sort_by("token")
+    context = counts.sparkSession.sparkContext
+    known = context.broadcast((table["token"].to_numpy(), table["count"].to_numpy()))
 
     def of_texts(texts: pa.Array) -> pa.Array:
-        ids, bounds = model.ids(texts)
-        each = model.network.log_probabilities(model.network.windows(ids, bounds), ids)
-        each -= (ids == _RARE_ID) * np.log(model.rare_tokens)
-        columns = [np.diff(bounds), words.totals(each, bounds)]
-        return pa.StructArray.from_arrays(columns, ["n_tokens", "log_likelihood"])
+        tokens, bounds = token_hashes(texts)
+        ids = vocabulary.ids(tokens)
+        each = network.log_probabilities(network.windows(ids, bounds), ids)
+        rare = np.flatnonzero(ids >= len(vocabulary.common))
+        distinct, place = np.unique(tokens[rare], return_inverse=True)
+        count = words.look_up(*known.value, distinct)[place]
+        each[rare] += np.log(np.maximum(count, _UNSEEN_COUNT) / id_totals[ids[rare]])
+        lacking = rare[count == 0]
+        pending = pa.ListArray.from_arrays(np.searchsorted(lacking, bounds), tokens[lacking])
+        columns = [np.diff(bounds), words.totals(each, bounds), pending]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "log_likelihood", "pending"])
+
+    return tasks.per_text(of_texts, "n_tokens long, log_likelihood double, pending array<long>")
+
 
-    sums = tasks.per_text(of_texts, "n_tokens long, log_likelihood double").alias("sums")
-    perplexity = F.exp(-F.try_divide("sums.log_likelihood", "sums.n_tokens"))
-    scored = documents.select("doc_id", sums)
-    return scored.select("doc_id", "sums.*", perplexity.alias("pseudo_perplexity"))
+def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all tokens, and the bounds of each text's."""
+    split = words.words_and_marks(texts)
+    return words.hashes(split.strings).view(np.int64), split.bounds
 
 
 def _token_counts(documents: DataFrame) -> DataFrame:
     def of_partition(slices: Iterator[pa.Array]) -> Iterator[list]:
         for texts in slices:
-            hashes = words.hashes(words.words_and_marks(texts).strings)
-            yield np.unique(hashes.view(np.int64), return_counts=True)
+            yield np.unique(token_hashes(texts)[0], return_counts=True)
 
     partial = tasks.from_texts(documents, of_partition, "token long, count long")
     return partial.groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def _mean_change(documents: DataFrame, model: Model, rate: float, seed: int) -> np.ndarray:
+def _mean_change(
+    documents: DataFrame, vocabulary: Vocabulary, current: WindowNetwork, rate: float, seed: int
+) -> np.ndarray:
     """Train in every task and average the changes, with each row of weights summed in one task."""
-    start = model.network.weights
+    start = current.weights
     firsts = np.arange(0, len(start), _WEIGHTS_PER_ROW)
 
     def train(slices: Iterator[pa.Array]) -> Iterator[list]:
-        network, seen = deepcopy(model.network), 0
+        network, seen = deepcopy(current), 0
         trainer = Trainer(network, rate, seed)
-        for ids, bounds in map(model.ids, slices):
-            trainer.learn(ids, bounds)
-            seen += len(ids)
+        for tokens, bounds in map(token_hashes, slices):
+            trainer.learn(vocabulary.ids(tokens), bounds)
+            seen += len(tokens)
         if seen:
             rows = np.split(network.weights - start, firsts[1:])
             yield [firsts, np.full(len(firsts), seen), [row.tobytes() for row in rows]]

@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -59,20 +60,45 @@ def test_training_in_many_tasks_learns_from_both_sides(spark):
     assert shuffled.pseudo_perplexity > 20
 
 
-def test_scores_of_odd_rows_are_sums_over_all_their_tokens(spark):
+@pytest.mark.parametrize("broadcast_tokens", [0, 3000, 2**22])
+def test_scores_of_odd_rows_are_sums_over_all_their_tokens(spark, broadcast_tokens):
     table = with_extras(documents(spark, ODD_ROWS))
     model = pseudo_likelihood.fit(table, vocabulary_size=100)
+    texts = [pseudo_likelihood.token_hashes(pa.array([text or ""])) for _, text in ODD_ROWS]
+    corpus = np.concatenate([tokens for tokens, _ in texts])
+    of_token, of_id = Counter(corpus), Counter(model.vocabulary.ids(corpus))
     expected = []
-    for _, text in ODD_ROWS:
-        ids, bounds = model.ids(pa.array([text or ""]))
+    for tokens, bounds in texts:
+        ids = model.vocabulary.ids(tokens)
         each = model.network.log_probabilities(model.network.windows(ids, bounds), ids)
-        expected.append(each.sum() - (ids == 0).sum() * math.log(model.rare_tokens))
-    scored = records(pseudo_likelihood.score(table, model))
+        shares = [of_token[t] / (of_id[i] + 0.5) for t, i in zip(tokens, ids) if i >= 99]
+        expected.append(each.sum() + sum(map(math.log, shares)))
+    scored = records(pseudo_likelihood.score(table, model, broadcast_tokens))
     assert sorted(row["log_likelihood"] for row in scored) == pytest.approx(sorted(expected))
     assert max(row["n_tokens"] for row in scored) == 40_000
     assert all((row["pseudo_perplexity"] is None) == (row["n_tokens"] == 0) for row in scored)
 
 
+def test_rare_words_score_by_their_own_counts(spark):
+    # The words, and the gibberish that the corpus lacks, are made up for the test.
+    counts = {"the": 300, "often": 95, "seldom": 10, "once": 1, "xqzzkv": 0}
+    corpus = documents(spark, enumerate(Counter(counts).elements()))
+    model = pseudo_likelihood.fit(corpus, vocabulary_size=2, epochs=0)
+    scored = sorted(pseudo_likelihood.score(documents(spark, enumerate(counts)), model).collect())
+    expected = [math.log(max(count, 0.5) / 406) for count in counts.values()]
+    assert [row.log_likelihood for row in scored] == pytest.approx(expected, abs=0.1)
+
+
+def test_rare_words_tell_about_their_neighbours(spark):
+    corpus = documents(spark, [(n, " ".join(counting(n))) for n in range(2000)]).repartition(4)
+    model = pseudo_likelihood.fit(corpus, vocabulary_size=1)
+    unseen = counting(-1)
+    texts = [unseen, random.Random(0).sample(unseen, len(unseen))]
+    table = documents(spark, enumerate(map(" ".join, texts)))
+    natural, shuffled = sorted(pseudo_likelihood.score(table, model).collect())
+    assert 3 * natural.pseudo_perplexity < shuffled.pseudo_perplexity
+
+
 def test_an_empty_corpus_gives_a_model_that_knows_nothing(spark):
     model = pseudo_likelihood.fit(documents(spark, []))
     assert pseudo_likelihood.score(documents(spark, []), model).collect() == []
