@@ -1,7 +1,8 @@
 """Finding benchmark items in texts: sliding SimHash, a Hamming index, and exact verification.
 
 The index follows Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index
-hashing" (CVPR 2012).
+hashing" (CVPR 2012). No radius holds every similar window, so those beyond it are found by a prefix
+filter (Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins", ICDE 2006).
 """
 
 from collections import Counter, defaultdict
@@ -23,6 +24,10 @@ _BLOCK_VALUES = 2**16
 # Of the four flag bytes that a fingerprint's blocks look up, byte i counts only with its bit i.
 _OWN_FLAGS = np.array([1, 2, 4, 8], np.uint8).view(np.uint32)[0]
 
+_ANCHOR_MASK = 2**20 - 1
+# Bounds on the similarity are loosened by this much, so that rounding cannot lose a match.
+_SLACK = 1e-9
+
 
 class Item(NamedTuple):
     """A benchmark item: the hashes of its shingles in order, and the weight of each."""
@@ -77,19 +82,65 @@ class HammingIndex:
         return flags.to_numpy().view(np.uint32) & _OWN_FLAGS
 
 
+class AnchorIndex:
+    """Finds all windows whose similarity to an item can reach `least`, if that is above zero.
+
+    An item's anchors are its heaviest shingles, so many that the others make up less than `least`
+    of its weight. A window without an anchor therefore cannot match.
+    """
+
+    def __init__(self, items: list[Item], least: float):
+        self._items, self._least = items, least - _SLACK
+        each = [self._anchors_of(item) for item in items]
+        anchors = np.concatenate(each)
+        self._listed = np.repeat(np.arange(len(each)), list(map(len, each)))[np.argsort(anchors)]
+        self._anchors, counts = np.unique(anchors, return_counts=True)
+        self._counts, self._bounds = counts, words.bounds_of(counts)
+        self._flags = np.zeros(_ANCHOR_MASK + 1, bool)
+        self._flags[anchors.view(np.int64) & _ANCHOR_MASK] = True
+
+    def search(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Yield the text, the place in the index and the start of each window that may match."""
+        places = np.flatnonzero(self._flags[shingles.view(np.int64) & _ANCHOR_MASK])
+        counts = words.look_up(self._anchors, self._counts, shingles[places])
+        firsts = self._bounds[np.searchsorted(self._anchors, shingles[places])]
+        texts = np.repeat(np.searchsorted(bounds, places, "right") - 1, counts)
+        pairs = np.unique(texts * len(self._items) + self._listed[words.ranges(firsts, counts)])
+        for pair in pairs.tolist():
+            text, listed = divmod(pair, len(self._items))
+            own = shingles[bounds[text] : bounds[text + 1]]
+            for start in self._starts(self._items[listed], own).tolist():
+                yield text, listed, start
+
+    def _anchors_of(self, item: Item) -> np.ndarray:
+        order = np.argsort(item.weights, kind="stable")
+        reached = np.cumsum(item.weights[order])
+        return np.unique(item.shingles[order][reached >= self._least * reached[-1]])
+
+    def _starts(self, item: Item, own: np.ndarray) -> np.ndarray:
+        """The windows that would match if the item had each of its shingles often enough."""
+        order, size = np.argsort(item.shingles), min(len(item.shingles), len(own))
+        weights = words.look_up(item.shingles[order], item.weights[order], own)
+        running = np.pad(np.cumsum([weights, weights == 0], axis=1), ((0, 0), (1, 0)))
+        shared, foreign = running[:, size:] - running[:, :-size]
+        return np.flatnonzero(shared >= self._least * (item.weights.sum() + foreign))
+
+
 class BenchmarkIndex:
-    """Some benchmark items, with one Hamming index for each size of item."""
+    """Some benchmark items, with their anchors and one Hamming index for each size of item."""
 
-    def __init__(self, items: Iterable[Item], radius: int):
-        self._items = defaultdict(list)
+    def __init__(self, items: Iterable[Item], radius: int, least: float):
+        self._items, self._least = defaultdict(list), least
         for item in items:
             self._items[len(item.shingles)].append(item)
         self._indexes = {
             size: HammingIndex(np.array([majority(item.shingles) for item in alike]), radius)
             for size, alike in sorted(self._items.items())
         }
+        self._places = [(size, n) for size, alike in self._items.items() for n in range(len(alike))]
+        self._anchors = AnchorIndex([self._items[size][n] for size, n in self._places], least)
 
-    def matches(self, shingles: np.ndarray, bounds: np.ndarray, least: float) -> list[list[tuple]]:
+    def matches(self, shingles: np.ndarray, bounds: np.ndarray) -> list[list[tuple]]:
         """For each text, the best window of every item whose similarity is at least `least`.
 
         A match is the item's id, the window's first shingle, its distance and its similarity.
@@ -100,7 +151,7 @@ class BenchmarkIndex:
             best = None
             for distance, start in sorted(windows):
                 similarity = weighted_similarity(item, own[start : start + size])
-                if similarity >= least and (best is None or similarity > best[-1]):
+                if similarity >= self._least and (best is None or similarity > best[-1]):
                     best = (item.item_id, start, distance, similarity)
                 if similarity == 1:
                     break
@@ -109,7 +160,7 @@ class BenchmarkIndex:
         return found
 
     def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> dict[tuple, set]:
-        """The distance and start of the near windows, by text, item size and item."""
+        """The distance and start of the near or anchored windows, by text, item size and item."""
         near, text_of, counts = defaultdict(set), words.owners(bounds), np.diff(bounds)
         for size, starts, fingerprints in self._promising_windows(shingles, int(counts.max())):
             for place, number, distance in self._indexes[size].search(fingerprints):
@@ -124,6 +175,12 @@ class BenchmarkIndex:
             if len(shorter := np.flatnonzero(counts[short] < size)):
                 for place, number, distance in index.search(whole[shorter]):
                     near[short[shorter[place]], size, number].add((distance, 0))
+
+        for text, listed, start in self._anchors.search(shingles, bounds):
+            size, number = self._places[listed]
+            window = shingles[bounds[text] : bounds[text + 1]][start : start + size]
+            differing = majority(window) ^ majority(self._items[size][number].shingles)
+            near[text, size, number].add((int(differing).bit_count(), start))
         return near
 
     def _promising_windows(self, shingles: np.ndarray, longest_text: int) -> Iterator[tuple]:

@@ -18,8 +18,8 @@ from airshed.sources.workspace import materialize
 
 _MATCHES = "array<struct<item_id: long, first_word: long, distance: int, similarity: double>>"
 
-# What an index holds for a shingle, for an item at the default radius, and for a size of item.
-_SHINGLE_BYTES, _ITEM_BYTES, _SIZE_BYTES = 16, 7000, 2**16
+# What an index holds for a shingle and for an item at the defaults, and for a size of item.
+_SHINGLE_BYTES, _ITEM_BYTES, _SIZE_BYTES = 23, 7000, 2**16
 
 
 def find_benchmark_items(
@@ -35,8 +35,8 @@ def find_benchmark_items(
     Every window of a text that has as many words as some item gets a SimHash. All items of that
     size within `radius` bits are candidates, and one matches if the weighted Jaccard similarity of
     their shingles reaches `min_similarity`. A shingle in n different items weighs 1 / (1 + ln n),
-    so a shared template counts for less. Case, punctuation and layout are ignored. A whole copy is
-    always found, and an edited one if its fingerprint stays within the radius.
+    so a shared template counts for less. Case, punctuation and layout are ignored. Windows beyond
+    the radius are found through the item's rarest shingles, so none that is similar enough is lost.
 
     A match names the `item_id` and its best window's `first_word` (from 0), `distance` and
     `similarity`. Texts and items without words, or null, match nothing. An item shorter than a
@@ -52,8 +52,8 @@ def find_benchmark_items(
             hits = documents.select(_text_digest(), F.explode(found).alias("match"))
             earlier.append(materialize(hits, "matches"))
             index.destroy()
-        index = context.broadcast(BenchmarkIndex(items, radius))
-        found = _matches(index, shingle_words, min_similarity)
+        index = context.broadcast(BenchmarkIndex(items, radius, min_similarity))
+        found = _matches(index, shingle_words)
     if earlier:
         documents = _with_stored(documents, reduce(DataFrame.union, earlier))
         found = F.concat("matches", found)
@@ -79,12 +79,12 @@ def _with_stored(documents: DataFrame, hits: DataFrame) -> DataFrame:
     return lookup(rows, per_text, ["digest"], "left").select(marked).select("row.*")
 
 
-def _matches(index: Broadcast, shingle_words: int, min_similarity: float) -> Column:
+def _matches(index: Broadcast, shingle_words: int) -> Column:
     arrow_type = to_arrow_type(DataType.fromDDL(_MATCHES))
 
     def search(texts: pa.Array) -> pa.Array:
         shingles, bounds = words.shingle_hashes(words.plain_words(texts), shingle_words)
-        return pa.array(index.value.matches(shingles, bounds, min_similarity), arrow_type)
+        return pa.array(index.value.matches(shingles, bounds), arrow_type)
 
     return tasks.per_text(search, _MATCHES)
 

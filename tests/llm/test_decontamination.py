@@ -88,6 +88,28 @@ def test_nine_in_ten_edited_items_that_brute_force_finds_are_found(spark):
     assert len(found) >= 0.9 * len(similar) > 200
 
 
+@pytest.mark.parametrize("options", [{}, {"radius": 0}])
+def test_every_edited_item_that_is_similar_enough_is_found(spark, options):
+    # The items and their edited copies are made up for the test.
+    pick, items, texts = random.Random(1), [], []
+    for seed in range(300):
+        item = prose(seed, pick.randint(15, 80)).split()
+        place, (removed, added) = pick.randrange(len(item)), pick.choice([(1, 1), (0, 1), (1, 0)])
+        edited = [*item[:place], *["changed"] * added, *item[place + removed :]]
+        items.append(item)
+        texts.append([*prose(1000 + seed, 9).split(), *edited, *prose(2000 + seed, 9).split()])
+    best = map(best_similarity, items, texts)
+    expected = [[(n, round(value, 9))] if value >= 0.8 else [] for n, value in enumerate(best)]
+    result = matches(spark, map(" ".join, texts), enumerate(map(" ".join, items)), **options)
+    assert [[(item_id, value) for item_id, _, value in own] for own in result] == expected
+
+
+def test_items_cut_to_just_the_least_similarity_are_found(spark):
+    items = [prose(seed, 24) for seed in range(100)]
+    texts = [" ".join(item.split()[n % 5 :][:20]) for n, item in enumerate(items)]
+    assert matches(spark, texts, enumerate(items)) == [[(n, 0, 0.8)] for n in range(100)]
+
+
 def test_shingles_that_items_share_weigh_less(spark):
     items = [(1, "a b c d e f g"), (2, "a b c d e f h")]
     shared = 2 / (1 + math.log(2))
