@@ -4,6 +4,8 @@ An hourly value is polled several times before the next appears, so the archive
 of it. A channel is one station's series of one pollutant in one unit.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,15 +25,42 @@ CHANNEL = (*STATION, "parameter", "unit")
 # Scales a median absolute deviation to the standard deviation of normally distributed values.
 MAD_TO_SIGMA = 1.4826
 
-
-def without_retried_copies(archive: DataFrame) -> DataFrame:
-    """The earliest stored row of each event. The same reading in another message is not a copy."""
-    event = ["kafka_offset", "kafka_partition", "measurement_time", "value", "parameter"]
-    earliest_first = Window.partitionBy(*event, *map(or_empty, STATION)).orderBy(
-        "ingested_at", "event_date"
-    )
-    numbered = archive.withColumn("copy", F.row_number().over(earliest_first))
-    return numbered.where(F.col("copy") == 1).drop("copy")
+# Sorting this many archived rows takes a few hundred megabytes.
+ROWS_PER_SORT = 1_000_000
+_SAMPLED_PER_TASK = 100
+
+
+def without_retried_copies(archive: DataFrame, rows_per_task: int = ROWS_PER_SORT) -> DataFrame:
+    """The earliest stored row of each event. The same reading in another message is not a copy.
+
+    Left to itself, the window sorts each file split before its shuffle, at some twenty times the
+    split's size, to drop very few rows. So rows are first dealt to as many tasks as their number
+    needs. Only events whose copies would crowd a task are thinned where they are read. The archive
+    is also counted and sampled, so rows that are costly to compute should be stored first.
+    """
+    names = ["kafka_offset", "kafka_partition", "measurement_time", "value", "parameter"]
+    event = [*names, *map(or_empty, STATION)]
+    # Naming the digest lets the window use the shuffle below instead of adding its own.
+    earliest_first = Window.partitionBy(*event, "_digest").orderBy("ingested_at", "event_date")
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        numbered = rows.withColumn("copy", F.row_number().over(earliest_first))
+        return numbered.where(F.col("copy") == 1).drop("copy")
+
+    total = archive.count()
+    tasks = max(archive.sparkSession.sparkContext.defaultParallelism, ceil(total / rows_per_task))
+    keyed = archive.withColumn("_digest", F.xxhash64(*event))
+    if crowding := _crowding_values(keyed, "_digest", total / tasks):
+        crowds = F.col("_digest").isin(crowding)
+        keyed = keyed.where(~crowds).unionByName(earliest(keyed.where(crowds)))
+    return earliest(keyed.repartition(tasks, "_digest")).drop("_digest")
+
+
+def _crowding_values(rows: DataFrame, key: str, task_rows: float) -> list:
+    """The values of a key that fill about a quarter of a task or more: a few per task at most."""
+    fraction = _SAMPLED_PER_TASK / max(task_rows, _SAMPLED_PER_TASK)
+    counts = rows.sample(fraction, seed=0).groupBy(key).count()
+    return [row[key] for row in counts.where(F.col("count") >= _SAMPLED_PER_TASK / 4).collect()]
 
 
 def distinct(archive: DataFrame, *extra: Column) -> DataFrame:
