compact_processed_zone: shuffle whole rows once

Symptom: Compaction shuffled about eleven times the bytes that it read.
Evidence: On 3.0 million rows, every whole row crossed two shuffles: 264 MB to find copies, then 239 MB to gather dates for writing.
Fix: Deal rows by event date, splitting large dates, and drop copies in the tasks that write. Only rows that may have a copy under another date are shuffled twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 552 -> 559 s, shuffle 5.45 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.12 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2388 -> 2470 s, shuffle 33.64 -> 13.87 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 6.73 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 518 -> 619 s, shuffle 5.54 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.13 GB, longest task 8 -> 18 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.date_layout import DateLayout
 from airshed.operators.readings import without_retried_copies
 from airshed.sources.zones import Zone
 
@@ -16,9 +17,10 @@ def compact(measurements: DataFrame, target_path: str) -> DataFrame:
     target = Zone(target_path, measurements.schema.toDDL(), "event_date")
     if target.exists(spark):
         raise FileExistsError(f"the compacted zone needs a new folder: {target_path}")
-    target.append(without_retried_copies(measurements))
+    dates = DateLayout(measurements)
+    target.append(without_retried_copies(measurements, dates=dates), gathered=True)
 
-    before = measurements.groupBy("event_date").agg(F.count("*").alias("rows_before"))
+    before = dates.rows_per_date("rows_before")
     after = (
         target.read(spark)
         .groupBy("event_date")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from airshed.functions.numbers import is_finite
 from airshed.functions.text import or_empty
 from airshed.functions.times import DAY, HOUR, MICROS, seconds_between, utc_date, utc_hour
+from airshed.operators.date_layout import TASK, DateLayout
 from airshed.operators.medians import MAX_GROUP_ROWS, distributed_median, split_by_size
 from airshed.operators.relational import lookup
 from airshed.operators.timelines import Timeline, stretches
@@ -30,30 +31,45 @@ ROWS_PER_SORT = 1_000_000
 _SAMPLED_PER_TASK = 100
 
 
-def without_retried_copies(archive: DataFrame, rows_per_task: int = ROWS_PER_SORT) -> DataFrame:
+def without_retried_copies(
+    archive: DataFrame, rows_per_task: int = ROWS_PER_SORT, dates: DateLayout | None = None
+) -> DataFrame:
     """The earliest stored row of each event. The same reading in another message is not a copy.
 
     Left to itself, the window sorts each file split before its shuffle, at some twenty times the
     split's size, to drop very few rows. So rows are first dealt to as many tasks as their number
     needs. Only events whose copies would crowd a task are thinned where they are read. The archive
     is also counted and sampled, so rows that are costly to compute should be stored first.
+
+    Given the archive's `dates`, that shuffle also gathers the rows by event date, ready to be
+    written. Only rows that may have a copy under another date are then shuffled twice.
     """
     names = ["kafka_offset", "kafka_partition", "measurement_time", "value", "parameter"]
     event = [*names, *map(or_empty, STATION)]
-    # Naming the digest lets the window use the shuffle below instead of adding its own.
-    earliest_first = Window.partitionBy(*event, "_digest").orderBy("ingested_at", "event_date")
+    digest = F.xxhash64(*event)
 
-    def earliest(rows: DataFrame) -> DataFrame:
+    def earliest(rows: DataFrame, *keys: Column | str) -> DataFrame:
+        # Naming what rows were dealt by lets the window use that shuffle instead of adding its own.
+        earliest_first = Window.partitionBy(*keys).orderBy("ingested_at", "event_date")
         numbered = rows.withColumn("copy", F.row_number().over(earliest_first))
         return numbered.where(F.col("copy") == 1).drop("copy")
 
-    total = archive.count()
+    def across_dates(rows: DataFrame) -> DataFrame:
+        return earliest(rows.repartition(tasks, "_digest"), *event, "_digest")
+
+    total = archive.count() if dates is None else dates.total
     tasks = max(archive.sparkSession.sparkContext.defaultParallelism, ceil(total / rows_per_task))
-    keyed = archive.withColumn("_digest", F.xxhash64(*event))
+    keyed = archive.withColumn("_digest", digest)
     if crowding := _crowding_values(keyed, "_digest", total / tasks):
         crowds = F.col("_digest").isin(crowding)
-        keyed = keyed.where(~crowds).unionByName(earliest(keyed.where(crowds)))
-    return earliest(keyed.repartition(tasks, "_digest")).drop("_digest")
+        keyed = keyed.where(~crowds).unionByName(earliest(keyed.where(crowds), *event, "_digest"))
+    if dates is None:
+        return across_dates(keyed).drop("_digest")
+    if (spanning := dates.spanning_dates()) is not None:
+        keyed = keyed.where(~spanning).unionByName(across_dates(keyed.where(spanning)))
+    dealt = dates.deal(keyed.drop("_digest"), digest, total / tasks)
+    # With the date first, a writer that partitions by it need not sort again.
+    return earliest(dealt, "event_date", *event, TASK).drop(TASK)
 
 
 def _crowding_values(rows: DataFrame, key: str, task_rows: float) -> list:

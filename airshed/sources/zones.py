@@ -52,9 +52,9 @@ class Zone:
             raise FileNotFoundError(f"there is no zone at {self.path}")
         return self.read(spark)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        self._writer(rows).mode("append").parquet(self.path)
+    def append(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Add rows. Those already `gathered` into few tasks per date are not shuffled again."""
+        self._writer(rows, gathered).mode("append").parquet(self.path)
 
     def stage(self, rows: DataFrame, label: str) -> tuple[OwnFolder, DataFrame]:
         """Write rows to a new staging area, hidden from readers, and return it with its rows."""
@@ -97,11 +97,13 @@ class Zone:
             self.adopt(spark, area_name)
             folder.move(journal, f"{_REPLACED}/{area_name}/{_CLEARED}")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, gathered: bool) -> DataFrameWriter:
         if self.partition is None:
             return rows.write
-        # Rebalancing gathers each date into few files, yet splits a date that is large.
-        return rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
+        if not gathered:
+            # Rebalancing gathers each date into few files, yet splits a date that is large.
+            rows = rows.hint("rebalance", self.partition)
+        return rows.write.partitionBy(self.partition)
 
 
 @dataclass(frozen=True)

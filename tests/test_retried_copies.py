@@ -4,11 +4,15 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from airshed.functions.times import utc_date
+from airshed.jobs.compaction import compact
+from airshed.operators.date_layout import DateLayout
 from airshed.operators.readings import without_retried_copies
 from airshed.sources.tables import small_table
-from tests.helpers import assert_same, at
+from tests.helpers import assert_same, at, tuples
 
 SCHEMA = """
     kafka_offset bigint, kafka_partition bigint, measurement_time timestamp, parameter string,
@@ -68,3 +72,56 @@ def test_the_earliest_row_stays_whole_among_nulls_nans_and_signed_zeros(spark, r
     kept = without_retried_copies(small_table(spark, SCHEMA, later * repeats + first))
     assert_same(kept, small_table(spark, SCHEMA, first))
     assert str(kept.where("location = 'Pier'").first().value) == "-0.0"
+
+
+def test_compaction_shuffles_rows_filed_under_their_own_day_once(spark, tmp_path, monkeypatch):
+    archive = archive_of(spark, 2_000, "(id div 2 * 600)")
+    archive = archive.withColumn("event_date", utc_date("measurement_time"))
+    written, write = {}, DataFrameWriter.parquet
+
+    def recording(writer, path):
+        written[path] = writer._df
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    compact(archive, f"{tmp_path}/zone")
+    plan = final_plan(written[f"{tmp_path}/zone"])
+    assert re.findall(r"\b(Sort|Exchange) ", plan) == ["Sort", "Exchange"]
+    assert_same(spark.read.parquet(f"{tmp_path}/zone"), archive.where("id % 2 = 0"))
+
+
+@pytest.mark.parametrize("repeats", [1, 100], ids=["few copies", "crowds"])
+def test_compaction_finds_copies_under_other_dates_and_among_nulls(spark, tmp_path, repeats):
+    def row(measured, city, value, hour, day):
+        time = measured and at(f"2025-06-0{measured}T23:30")
+        stored = at(f"2025-06-09T0{hour}:00"), day and date(2025, 6, day)
+        return 1, 0, time, "pm25", city, "Pier", value, *stored
+
+    nan = float("nan")
+    first, later = zip(
+        (row(1, None, nan, 1, 1), row(1, "", nan, 2, 1)),
+        (row(1, "Q", -0.0, 1, 1), row(1, "Q", 0.0, 2, 1)),
+        (row(None, "Q", 1.0, 1, 2), row(None, "Q", 1.0, 2, 1)),
+        (row(3, "Q", 1.0, 1, 2), row(3, "Q", 1.0, 1, 3)),
+        (row(4, "Q", 1.0, 1, None), row(4, "Q", 1.0, 2, 4)),
+    )
+    report = compact(small_table(spark, SCHEMA, later * repeats + first), f"{tmp_path}/zone")
+    kept = spark.read.schema(SCHEMA).parquet(f"{tmp_path}/zone")
+    assert_same(kept, small_table(spark, SCHEMA, first))
+    counts = report.select(F.day("event_date"), "rows_before", "rows_after").dropna()
+    assert tuples(counts) == [(1, 2 + 3 * repeats, 2), (2, 2, 2), (3, repeats, 0), (4, repeats, 0)]
+
+
+def test_a_large_date_is_split_among_tasks_and_small_dates_stay_whole(spark):
+    day = "if(id < 240000, 0, 1 + id div 2 % 5)"
+    archive = archive_of(spark, 250_000, "(id div 2)").withColumns(
+        {
+            "measurement_time": F.expr(f"timestamp_seconds({day} * 86400)"),
+            "event_date": F.expr(f"date_from_unix_date({day})"),
+        }
+    )
+    kept = without_retried_copies(archive, dates=DateLayout(archive))
+    shares = tuples(kept.groupBy(F.unix_date("event_date"), F.spark_partition_id()).count())
+    assert sum(rows for _, _, rows in shares) == 125_000
+    assert [day for day, _, _ in shares if day] == [1, 2, 3, 4, 5]
+    assert 2 <= sum(day == 0 for day, _, _ in shares) <= 3
