stuck_sensors: shuffle bare readings in channel order

Symptom: Finding stuck sensors shuffled about three times the bytes that it read.
Evidence: 1.4 million readings crossed two shuffles, of 73 and 62 MB. They were sorted by time, so station names compressed poorly, and the second shuffle carried derived columns.
Fix: Let the existing sort put each channel's readings side by side, and derive the bounds and length of a stretch after the shuffle. Its number of tasks follows the row count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 512 -> 496 s, shuffle 1.43 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.35 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2328 -> 1962 s, shuffle 9.28 -> 6.23 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 2.30 GB, longest task 76 -> 38 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 527 -> 586 s, shuffle 1.51 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.35 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -82,10 +82,12 @@ def _crowding_values(rows: DataFrame, key: str, task_rows: float) -> list:
 def distinct(archive: DataFrame, *extra: Column) -> DataFrame:
     """One row per channel and time, with the latest revision's value and any extra aggregates."""
     revision = F.struct("kafka_timestamp", "kafka_partition", "kafka_offset", "value")
-    readings = (
+    # This aggregate sorts by its keys. With the channel first, equal names lie side by side, and
+    # so compress well in its shuffle and in the next.
+    return (
         archive.where(is_finite("value"))
         .dropna(subset=[*CHANNEL, "measurement_time"])
-        .groupBy("measurement_time", *CHANNEL)
+        .groupBy(*CHANNEL, "measurement_time")
         .agg(
             F.max(revision)["value"].alias("value"),
             F.count("*").alias("copies"),
@@ -94,7 +96,6 @@ def distinct(archive: DataFrame, *extra: Column) -> DataFrame:
             *extra,
         )
     )
-    return readings.select(*CHANNEL, *[name for name in readings.columns if name not in CHANNEL])
 
 
 def of_dust(readings: DataFrame, *parameters: str) -> DataFrame:

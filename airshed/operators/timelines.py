@@ -7,6 +7,7 @@ brought together to mend the seams.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,16 +20,21 @@ _BLOCK = "_block"
 
 _BLOCKS_PER_PARTITION = 8
 _MIN_MEAN_BLOCK_ROWS = 256
+_ROWS_WORTH_A_TASK = 100_000
 _EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """How rows are ordered within each key. `block` must never fall as `order` rises."""
+    """How rows are ordered within each key. `block` must never fall as `order` rises.
+
+    `tasks` is how many tasks should share the blocks, if the number of rows is known.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     block: Column
+    tasks: int | None = None
 
     @classmethod
     def by_rows(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
@@ -41,7 +47,9 @@ class Timeline:
         place = F.struct(*[F.col(name).alias(f"c{n}") for n, name in enumerate([*keys, *order])])
         places = rows.select(place.alias("place"))
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        stride = max(_MIN_MEAN_BLOCK_ROWS, rows.count() // (_BLOCKS_PER_PARTITION * partitions))
+        total, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        tasks = min(partitions, max(cores, ceil(total / _ROWS_WORTH_A_TASK)))
+        stride = max(_MIN_MEAN_BLOCK_ROWS, total // (_BLOCKS_PER_PARTITION * partitions))
         drawn, sample = places.where(F.xxhash64("place") % stride == 0), F.collect_set("place")
         count, text = drawn.agg(F.size(sample), F.to_json(sample, _EXACT_TIMES)).first()
         cuts = F.from_json(F.lit(text), ArrayType(places.schema[0].dataType), _EXACT_TIMES)
@@ -51,7 +59,7 @@ class Timeline:
             return F.when(reached, passed + step).otherwise(passed)
 
         steps = [2**power for power in reversed(range(max(count, 1).bit_length()))]
-        return cls(keys, order, F.aggregate(F.lit(steps), F.lit(0), bisect))
+        return cls(keys, order, F.aggregate(F.lit(steps), F.lit(0), bisect), tasks)
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -115,10 +123,14 @@ def stretches(
     """
     keep = F.lit(True) if keep is None else keep
     place = F.struct(*line.order)
-    pieces = rows.select(
+    blocked = rows.withColumn(_BLOCK, line.block)
+    if line.tasks:
+        # The window's own shuffle would carry the columns that are derived below.
+        blocked = blocked.repartition(line.tasks, _BLOCK, *line.keys)
+    pieces = blocked.select(
         *line.keys,
         *same,
-        line.block.alias(_BLOCK),
+        _BLOCK,
         place.alias("first"),
         place.alias("last"),
         F.lit(None).alias("following"),
