@@ -83,16 +83,20 @@ class HourlyCityMeans(LiveTable):
         avg_value double, max_value double"""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Drop the readings seen before, and aggregate the rest by hour."""
+        """Drop the readings seen before, and aggregate the rest by hour.
+
+        Every polled copy is shuffled, in the column order below. It compresses well because the
+        fields that many rows share lie together, and before the names, whose lengths vary.
+        """
         # State compares bytes, so -0.0 is turned into 0.0 by adding zero.
         readings = stream.where(F.col("measurement_time").isNotNull()).select(
+            (F.col("value") + 0.0).alias("value"),
+            "measurement_time",
             floor_time("measurement_time", HOUR).alias("hour_start"),
-            "city",
-            "location",
-            "parameter",
             "unit",
-            "measurement_time",
-            (F.col("value") + 0.0).alias("value"),
+            "parameter",
+            "location",
+            "city",
         )
         return (
             readings.dropDuplicates()

@@ -7,7 +7,9 @@ from itertools import pairwise
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from airshed.functions.times import HOUR, floor_time
 from airshed.operators.measurements import measurements, raw_messages
 from airshed.plans.common import CLOCK
 from airshed.sources.feeds import FolderFeed, table_feed
@@ -19,6 +21,10 @@ from airshed.streaming.runs import RunRates, RunState
 from tests.helpers import assert_same, at, settings, stated, tuples
 from tests.hostile_tables import START
 
+READING_SCHEMA = """
+    city string, location string, parameter string, unit string, measurement_time timestamp,
+    value double"""
+
 
 def update_with_one_crash(table, stream, monkeypatch):
     """Fail after a batch is stored but before it is recorded, then start again."""
@@ -99,6 +105,63 @@ def test_no_reading_is_too_late_and_the_state_lies_on_disk(spark, tmp_path):
     assert "RocksDB" in (tmp_path / "live/progress/offsets/0").read_text()
 
 
+class MeansWithNamesFirst(HourlyCityMeans):
+    """The same means, from readings whose columns stay in the order of the feed."""
+
+    def prepare(self, stream):
+        readings = stream.select(floor_time("measurement_time", HOUR).alias("hour_start"), "*")
+        hours = readings.dropDuplicates().groupBy(*self.keys)
+        means = hours.agg(F.count("*"), F.avg("value"), F.max("value"))
+        return means.toDF(*self.keys, "readings", "avg_value", "max_value")
+
+
+def test_hourly_means_shuffle_less_than_with_names_first(spark, tmp_path, sample_dir, monkeypatch):
+    shuffled, stop = [], StreamingQuery.stop
+
+    def recording(query):
+        node, size = query._jsq.streamingQuery().lastExecution().executedPlan(), 0
+        while node.children().nonEmpty():
+            if node.nodeName() == "Exchange":
+                size += node.longMetric("shuffleBytesWritten").value()
+            node = node.children().head()
+        shuffled.append(size)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", recording)
+    rows = measurements(raw_messages(read_table(spark, sample_dir, "topic_messages"), CLOCK))
+    feed = FolderFeed(f"{tmp_path}/feed", READING_SCHEMA)
+    feed.append(rows.dropna(subset="measurement_time"))
+    tables = HourlyCityMeans(spark, f"{tmp_path}/a"), MeansWithNamesFirst(spark, f"{tmp_path}/b")
+    for table in tables:
+        table.update(feed.stream(spark))
+    assert 0 < shuffled[0] < 0.95 * shuffled[1]
+    assert_same(tables[0].read(), tables[1].read())
+
+
+def test_hourly_means_resume_from_state_stored_in_another_column_order(spark, tmp_path):
+    feed = FolderFeed(f"{tmp_path}/feed", READING_SCHEMA)
+    for kind, values in ((MeansWithNamesFirst, [1.0]), (HourlyCityMeans, [1.0, 3.0])):
+        rows = [("Q", "P", "co", "ppm", at("2025-06-10T08:30"), value) for value in values]
+        feed.append(small_table(spark, READING_SCHEMA, rows))
+        table = kind(spark, f"{tmp_path}/live")
+        table.update(feed.stream(spark))
+    assert tuples(table.read()) == [(at("2025-06-10T08:00"), "Q", "co", "ppm", 2, 2.0, 3.0)]
+
+
+def test_hourly_means_count_repeats_once_among_nulls_and_signed_zeros(spark, tmp_path):
+    hour, later = at("2025-06-10T08:00"), at("2025-06-10T08:30")
+    first = [(None, None, hour, -0.0), (None, "", hour, 0.0), ("Q", "P", None, 9.0)]
+    second = [(None, None, hour, 0.0), (None, None, hour, 2.0), (None, None, later, 2.0)]
+    feed = FolderFeed(f"{tmp_path}/feed", READING_SCHEMA)
+    for batch in (first * 2, [], second + first, [("", None, later, 5.0)]):
+        rows = [(city, location, "co", None, time, value) for city, location, time, value in batch]
+        feed.append(small_table(spark, READING_SCHEMA, rows))
+        table = HourlyCityMeans(spark, f"{tmp_path}/live")
+        table.update(feed.stream(spark))
+    expected = [(hour, None, "co", None, 4, 1.0, 2.0), (hour, "", "co", None, 1, 5.0, 5.0)]
+    assert tuples(table.read()) == expected
+
+
 def test_an_alert_fires_even_if_its_series_arrives_after_another(spark, tmp_path):
     table, metric = AlertStates(spark, str(tmp_path)), "ingestion_consecutive_failures"
     for poller in (0, 1):
